@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from holdfast.domain.rules import rated_score
 from holdfast.functions.aggregates import count_true, flag_maximum, mean, named, row_count, share_true, total
 from holdfast.functions.arithmetic import or_zero, quotient
+from holdfast.operators.distinct import COMMON_BITS, RARE_VALUE, distinct_values, with_value_bits
 
 USAGE_MEASURES = ("usage_count", "usage_duration_secs", "error_count")
 
@@ -58,8 +59,8 @@ def usage_volume_measures() -> dict[str, Column]:
 
 def usage_summary(usage: DataFrame) -> DataFrame:
     """Volume, breadth and beta use per subscription."""
-    counts = named(usage_event_count=row_count(), unique_features_used=F.count_distinct("feature_name"))
-    return usage.groupBy("subscription_id").agg(*counts, *named(**usage_volume_measures()))
+    counts = named(usage_event_count=row_count(), unique_features_used=distinct_values())
+    return with_value_bits(usage, "feature_name").groupBy("subscription_id").agg(*counts, *named(**usage_volume_measures()))
 
 
 def support_summary(tickets: DataFrame) -> DataFrame:
@@ -84,10 +85,10 @@ def churn_summary(churn_events: DataFrame) -> DataFrame:
 def feature_adoption(usage: DataFrame) -> DataFrame:
     """Breadth and volume of product use per subscription, and whether it touched a beta feature."""
     return per_key(
-        usage,
+        with_value_bits(usage, "feature_name"),
         "subscription_id",
         usage_event_count=F.count("usage_id"),
-        unique_features_used=F.count_distinct("feature_name"),
+        unique_features_used=distinct_values(),
         **usage_totals(),
         used_beta_feature=F.max("is_beta_feature"),
     )
@@ -140,11 +141,11 @@ def subscriptions_by_account(subscriptions: DataFrame) -> DataFrame:
 def usage_by_subscription(usage: DataFrame) -> DataFrame:
     """Volume, breadth, beta share and means per subscription."""
     return per_key(
-        usage,
+        with_value_bits(usage, "feature_name"),
         "subscription_id",
         usage_event_count=F.count("usage_id"),
         **usage_totals(),
-        unique_features_used=F.count_distinct("feature_name"),
+        unique_features_used=distinct_values(),
         beta_feature_usage_rate=share_true("is_beta_feature"),
         **usage_means(),
     )
@@ -153,9 +154,8 @@ def usage_by_subscription(usage: DataFrame) -> DataFrame:
 def usage_by_account(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The measures of :func:`usage_by_subscription` over all usage rows of an account.
 
-    The log is reduced to one row per subscription and feature before it meets the subscriptions,
-    which takes the weight off busy subscriptions and still allows an exact count of features.
-    A usage row counts once for every subscription row that carries its id.
+    The log is reduced to about one row per subscription before it meets the subscriptions, so a
+    busy one weighs no more in the join. A usage row counts once per subscription row with its id.
     """
     parts = {
         "rows": row_count(),
@@ -164,15 +164,16 @@ def usage_by_account(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
         **{name: F.sum(name) for name in USAGE_MEASURES},
         **{f"{name}_values": F.count(name) for name in USAGE_MEASURES},
     }
-    per_feature = usage.groupBy("subscription_id", "feature_name").agg(*named(**parts))
+    per_subscription = with_value_bits(usage, "feature_name").groupBy("subscription_id", RARE_VALUE)
+    reduced = per_subscription.agg(F.bit_or(COMMON_BITS).alias(COMMON_BITS), *named(**parts))
     owners = subscriptions.groupBy("subscription_id", "account_id").agg(row_count().alias("copies"))
     sums = {name: total(F.col(name) * F.col("copies")) for name in parts}
     return per_key(
-        per_feature.join(owners, "subscription_id"),
+        reduced.join(owners, "subscription_id"),
         "account_id",
         usage_event_count=sums["identified_rows"],
         **{f"total_{name}": sums[name] for name in USAGE_MEASURES},
-        unique_features_used=F.count_distinct("feature_name"),
+        unique_features_used=distinct_values(),
         beta_feature_usage_rate=quotient(sums["beta_rows"], sums["rows"]),
         **{f"avg_{name}": quotient(sums[name], sums[f"{name}_values"]) for name in USAGE_MEASURES},
     )

@@ -7,43 +7,50 @@ is null. Times carry no zone, and nothing here depends on the session's.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import PLAIN_NUMBER, plain_number
-from holdfast.functions.text import matches, without_point_zero
+from holdfast.functions.numbers import PLAIN_NUMBER
+from holdfast.functions.text import WHITE_SPACE, anchored, bare, matches
 
 
 class Shape(NamedTuple):
-    """A way to write a date: its pattern and, unless it is ISO already, how to rewrite it as ISO."""
+    """A way to write a date: a regular expression, and what its groups hold, in their order."""
 
     pattern: str
-    as_iso: str | None = None
-
-
-_YEAR = r"(?!0000)\d{4}"
-_LOOSE_ISO = rf"{_YEAR}-\d\d?-\d\d?"
-_US = rf"(\d\d?)/(\d\d?)/({_YEAR})"
-_TIME = r"\d\d?:\d\d(?::\d\d)?"
-_GAP = r"\p{IsWhite_Space}+"
-
-ISO_DATE = Shape(rf"{_YEAR}-\d\d-\d\d")
-ISO_TIMESTAMP = Shape(rf"{_YEAR}-\d\d-\d\d \d\d:\d\d(?::\d\d)?")
-LOOSE_ISO_DATE = Shape(_LOOSE_ISO)
-LOOSE_ISO_TIMESTAMP = Shape(rf"({_LOOSE_ISO})(?:{_GAP}|T)({_TIME})", "$1 $2")
-US_DATE = Shape(_US, "$3-$1-$2")
-US_MINUTE = Shape(rf"{_US} (\d\d?:\d\d)", "$3-$1-$2 $4")
-LOOSE_US_TIMESTAMP = Shape(rf"{_US}{_GAP}({_TIME})", "$3-$1-$2 $4")
-SLASHED_DATE = Shape(rf"({_YEAR})/(\d\d)/(\d\d)", "$1-$2-$3")
-COMPACT_DATE = Shape(rf"({_YEAR})(\d\d)(\d\d)", "$1-$2-$3")
-
-WRITTEN_SHAPES = (LOOSE_ISO_DATE, US_DATE, LOOSE_ISO_TIMESTAMP, LOOSE_US_TIMESTAMP, SLASHED_DATE)
-
-UNIX_EPOCH = "1970-01-01"
+    groups: tuple[str, ...]
+
+    def with_time(self, separator: str, time: str) -> Shape:
+        return Shape(f"{self.pattern}(?:{separator})({time})", (*self.groups, "time"))
+
+
+_YEAR = r"((?!0000)\d{4})"
+_YEAR_FIRST = ("year", "month", "day")
+_ANY_TIME = r"\d\d?:\d\d(?::\d\d)?"
+
+ISO_DATE = Shape(rf"{_YEAR}-(\d\d)-(\d\d)", _YEAR_FIRST)
+LOOSE_ISO_DATE = Shape(rf"{_YEAR}-(\d\d?)-(\d\d?)", _YEAR_FIRST)
+SLASHED_DATE = Shape(rf"{_YEAR}/(\d\d)/(\d\d)", _YEAR_FIRST)
+COMPACT_DATE = Shape(rf"{_YEAR}(\d\d)(\d\d)", _YEAR_FIRST)
+US_DATE = Shape(rf"(\d\d?)/(\d\d?)/{_YEAR}", ("month", "day", "year"))
+ISO_TIMESTAMP = ISO_DATE.with_time(" ", r"\d\d:\d\d(?::\d\d)?")
+US_MINUTE = US_DATE.with_time(" ", r"\d\d?:\d\d")
+
+LENIENT_SHAPES = (
+    LOOSE_ISO_DATE,
+    US_DATE,
+    LOOSE_ISO_DATE.with_time(f"{WHITE_SPACE}+|T", _ANY_TIME),
+    US_DATE.with_time(f"{WHITE_SPACE}+", _ANY_TIME),
+    SLASHED_DATE,
+    COMPACT_DATE,
+)
+
+UNIX_EPOCH = date(1970, 1, 1)
 # Day 0 of spreadsheet day numbers, and the day numbers that pass for dates (1954 to 2064).
-SERIAL_EPOCH = "1899-12-30"
+SERIAL_EPOCH = date(1899, 12, 30)
 LIKELY_SERIALS = (20_000, 60_000)
 # The years that nanosecond timestamps can hold, so that exports load in any data frame tool.
 SUPPORTED_YEARS = (1678, 2261)
@@ -54,39 +61,41 @@ _MILLIS_PER_DAY = 86_400_000
 
 
 def parse_shapes(text: Column, shapes: Sequence[Shape], data_type: str = "timestamp_ntz") -> Column:
-    """Read text in any of ``shapes`` as a ``timestamp_ntz`` or a ``date``."""
-    spellings = [
-        F.when(matches(text, pattern), F.regexp_replace(text, pattern, as_iso) if as_iso else text)
-        for pattern, as_iso in shapes
-    ]
-    return F.coalesce(*spellings).try_cast(data_type)
+    """Read text in any of ``shapes`` as a ``timestamp_ntz`` or a ``date``.
+
+    One expression serves all shapes: each part of the ISO text joins that part's groups from every
+    shape, and only those of the shape that matched are not empty.
+    """
+    pattern = "|".join(shape.pattern for shape in shapes)
+    parts = dict.fromkeys(("year", "month", "day", "time"), "")
+    for number, part in enumerate((part for shape in shapes for part in shape.groups), start=1):
+        parts[part] += f"${number}"
+    iso = F.regexp_replace(text, anchored(pattern), "{year}-{month}-{day} {time}".format(**parts))
+    return F.when(matches(text, pattern), iso.try_cast(data_type))
 
 
-def _since(epoch: str, unit: str, amount: Column) -> Column:
-    return F.timestamp_add(unit, amount.cast("long"), F.lit(epoch).cast("timestamp_ntz"))
+def _from_unix_millis(millis: Column) -> Column:
+    return F.timestamp_add("MILLISECOND", millis, F.lit(UNIX_EPOCH.isoformat()).cast("timestamp_ntz"))
 
 
-def _from_serial(days: Column) -> Column:
-    return _since(SERIAL_EPOCH, "MILLISECOND", F.round(days * _MILLIS_PER_DAY))
+def _serial_as_unix_millis(days: Column) -> Column:
+    return F.round(days * _MILLIS_PER_DAY).cast("long") + (SERIAL_EPOCH - UNIX_EPOCH).days * _MILLIS_PER_DAY
 
 
 def any_timestamp(text: Column) -> Column:
-    """Read a written date or time, ``yyyyMMdd``, Unix seconds or milliseconds, or a likely day number."""
-    days = plain_number(text, _SERIAL_TYPE)
-    from_digits = (
-        F.when(matches(text, r"\d{8}"), parse_shapes(text, [COMPACT_DATE]))
-        .when(matches(text, r"\d{10}"), _since(UNIX_EPOCH, "SECOND", text))
-        .when(matches(text, r"\d{13}"), _since(UNIX_EPOCH, "MILLISECOND", text))
-        .when(days.between(*LIKELY_SERIALS), _from_serial(days))
+    """Read any of :data:`LENIENT_SHAPES`, Unix seconds or milliseconds, or a likely day number."""
+    days = text.try_cast(_SERIAL_TYPE)
+    is_serial = matches(text, rf"(?!\d{{8}}\z){PLAIN_NUMBER}") & days.between(*LIKELY_SERIALS)
+    millis = F.when(matches(text, r"\d{10}|\d{13}"), F.rpad(text, 13, "0").cast("long")).when(
+        is_serial, _serial_as_unix_millis(days)
     )
-    return F.coalesce(parse_shapes(text, WRITTEN_SHAPES), from_digits)
+    return F.coalesce(parse_shapes(text, LENIENT_SHAPES), _from_unix_millis(millis))
 
 
 def serial_or_timestamp(text: Column) -> Column:
     """Read every plain number as a spreadsheet day number, and other text by :func:`any_timestamp`."""
-    return F.when(matches(text, PLAIN_NUMBER), _from_serial(text.try_cast(_SERIAL_TYPE))).otherwise(
-        any_timestamp(without_point_zero(text))
-    )
+    from_serial = _from_unix_millis(_serial_as_unix_millis(text.try_cast(_SERIAL_TYPE)))
+    return F.when(matches(text, PLAIN_NUMBER), from_serial).otherwise(any_timestamp(bare(text)))
 
 
 def within_supported_years(moment: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import plain_number
+from holdfast.functions.text import matches
 
 # The accepted spellings of a flag, in any case.
 YES_TOKENS = ("1", "true", "yes", "y")
@@ -14,8 +15,8 @@ NO_TOKENS = ("0", "false", "no", "n")
 
 def boolean_flag(text: Column) -> Column:
     """True or false for a token, null for anything else."""
-    token = F.lower(text)
-    return F.when(token.isin(*NO_TOKENS), False).when(token.isin(*YES_TOKENS), True)
+    is_no, is_yes = (matches(text, "(?i)" + "|".join(tokens)) for tokens in (NO_TOKENS, YES_TOKENS))
+    return F.when(is_no, False).when(is_yes, True)
 
 
 def integer_flag(text: Column) -> Column:

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Any white space character of Unicode, no-break spaces included.
+WHITE_SPACE = r"\p{IsWhite_Space}"
 
 # Words that exporting tools write in place of a missing value.
 NULL_WORDS = ("NULL", "null", "NaN", "nan", "None")
 
 
+def anchored(pattern: str) -> str:
+    """The pattern for a whole text. Unlike ``$``, this does not overlook a final line break."""
+    return rf"\A(?:{pattern})\z"
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """Whether the whole text matches. Unlike ``$``, this does not overlook a final line break."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return text.rlike(anchored(pattern))
 
 
 def trimmed(text: Column) -> Column:
@@ -27,7 +28,7 @@ def trimmed(text: Column) -> Column:
 
 def stripped(text: Column) -> Column:
     """The text without surrounding white space of any kind."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, rf"(?s)\A{WHITE_SPACE}*+(.*[^{WHITE_SPACE}])", 1)
 
 
 def null_if_empty(text: Column) -> Column:
@@ -36,9 +37,9 @@ def null_if_empty(text: Column) -> Column:
 
 def scrubbed(text: Column) -> Column:
     """Null if the whole text is white space or a null word, otherwise the text unchanged."""
-    return F.when((F.ltrim(text, F.lit(WHITE_SPACE)) != "") & ~text.isin(*NULL_WORDS), text)
+    return F.when(~matches(text, "|".join([f"{WHITE_SPACE}*", *NULL_WORDS])), text)
 
 
-def without_point_zero(text: Column) -> Column:
-    """Drop the one trailing ``.0`` that a value gains when it passes through a float column."""
-    return F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+def bare(text: Column) -> Column:
+    """The stripped text without the one trailing ``.0`` that a value gains in a float column."""
+    return F.regexp_extract(text, rf"(?s)\A{WHITE_SPACE}*+(.*?)(?:\.0|(?<!{WHITE_SPACE})){WHITE_SPACE}*+\z", 1)

@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named
 from holdfast.operators import evaluation
-from holdfast.operators.classifiers import (
-    Classifier,
-    ForestSettings,
-    fit_logistic,
-    fit_random_forest,
-    importance_ranking,
-    leading_coefficients,
-)
+from holdfast.operators.classifiers import Classifier
 from holdfast.operators.experiments import Experiment, Holdout
+from holdfast.operators.forest import ForestSettings, fit_random_forest, importance_ranking
+from holdfast.operators.logistic import fit_logistic, leading_coefficients
 from holdfast.operators.preprocessing import MedianFill, Preparation, class_count_table, class_counts
 from holdfast.operators.ranking import top_rows
 from holdfast.operators.reshape import small_table, union_labelled

@@ -20,10 +20,10 @@ Rule = Sequence[Callable[[Column], Column]]
 
 TRIMMED_TEXT: Rule = (text.trimmed, text.null_if_empty)
 SCRUBBED_TEXT: Rule = (text.scrubbed,)
-NORMALIZED_TEXT: Rule = (text.stripped, text.scrubbed, text.without_point_zero)
+NORMALIZED_TEXT: Rule = (text.stripped, text.scrubbed, text.bare)
 
 STRICT_FLAG: Rule = (text.trimmed, flags.integer_flag)
-LENIENT_FLAG: Rule = (text.stripped, text.without_point_zero, flags.boolean_flag)
+LENIENT_FLAG: Rule = (text.bare, flags.boolean_flag)
 NUMERIC_FLAG: Rule = (text.stripped, flags.numeric_flag)
 
 ROUNDED_INTEGER: Rule = (text.trimmed, numbers.rounded_integer)
@@ -31,7 +31,7 @@ UNSIGNED_INTEGER: Rule = (text.trimmed, numbers.unless_negative, numbers.rounded
 RATING: Rule = (text.trimmed, numbers.unless_negative, numbers.rating)
 WHOLE_NUMBER: Rule = (text.stripped, numbers.whole_number)
 
-ANY_TIMESTAMP: Rule = (text.stripped, text.without_point_zero, dates.any_timestamp, dates.within_supported_years)
+ANY_TIMESTAMP: Rule = (text.bare, dates.any_timestamp, dates.within_supported_years)
 ANY_DATE: Rule = (*ANY_TIMESTAMP, dates.day_of)
 SERIAL_TIMESTAMP: Rule = (text.stripped, dates.serial_or_timestamp, dates.within_supported_years)
 SERIAL_DATE: Rule = (*SERIAL_TIMESTAMP, dates.day_of)

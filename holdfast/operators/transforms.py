@@ -10,9 +10,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from holdfast.functions.aggregates import named, row_count
-from holdfast.functions.arithmetic import Operand, safe_ratio
+from holdfast.functions.arithmetic import Operand, quotient, safe_ratio
 from holdfast.functions.flags import indicator
 from holdfast.operators.quantiles import fit_quantiles, numeric_values
 
@@ -24,7 +25,13 @@ LOG_PREFIX = "log1p_"
 
 def add_safe_ratios(df: DataFrame, ratios: Mapping[str, tuple[Operand, Operand]]) -> DataFrame:
     """Add each named ``(numerator, divisor)``; a zero divisor or an infinite result gives null."""
-    return df.withColumns({name: safe_ratio(*operands) for name, operands in ratios.items()})
+    # Integers and decimals cannot give an infinity, and sparing them the check keeps the generated code small.
+    exact = {field.name for field in df.schema if isinstance(field.dataType, (IntegralType, DecimalType))}
+
+    def ratio(*operands: Operand) -> Column:
+        return (quotient if all(isinstance(name, str) and name in exact for name in operands) else safe_ratio)(*operands)
+
+    return df.withColumns({name: ratio(*operands) for name, operands in ratios.items()})
 
 
 def _sample_skewness(value: Column) -> Column:
