@@ -144,6 +144,16 @@ def account_composite_scores(df: DataFrame) -> DataFrame:
     )
 
 
+def with_account_indicators(mart: DataFrame) -> DataFrame:
+    """The mart with its churn label and the features that need no usage, :data:`INDICATOR_FEATURES` among them."""
+    return (
+        define_target(mart, "churn_flag", ACCOUNT_TARGET)
+        .transform(account_support_features)
+        .transform(account_commercial_features)
+        .transform(account_history_features)
+    )
+
+
 def with_account_features(mart: DataFrame) -> DataFrame:
     """The mart with its churn label and all of :data:`FEATURES`."""
     return (

@@ -9,9 +9,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.domain import summaries
+from holdfast.functions.columns import cast_column
 from holdfast.functions.flags import indicator
 from holdfast.operators.joins import join_children, look_up
 from holdfast.operators.standardize import fill_numeric_nulls, flags_to_numeric
@@ -42,17 +42,11 @@ _SUBSCRIPTION_NUMERIC_COPIES = (
 
 
 def _with_integer_flags(entity: Entity, df: DataFrame) -> DataFrame:
-    return df.withColumns({name: F.col(name).cast("int") for name in entity.flags})
+    return df.withColumns({name: cast_column(name, "int") for name in entity.flags})
 
 
 def _with_own_summaries(tables: Tables, entity: Entity, own: Sequence[DataFrame]) -> DataFrame:
-    """A parent table with summaries by its own key, which share one partitioning if it is unique."""
-    rows = tables[entity]
-    if not tables.unique_parents:
-        return look_up(rows, entity.key, own)
-    for summary in own:
-        rows = rows.join(summary, entity.key, "left")
-    return rows
+    return look_up(tables[entity], entity.key, own, unique_key=tables.unique_parents)
 
 
 def define_target(df: DataFrame, flag: str, name: str) -> DataFrame:
@@ -113,17 +107,16 @@ def analytical_customer_base(tables: Tables, computed: Mapping[str, DataFrame] |
     return base.select(*[name for name in base.columns if name not in measures], *measures)
 
 
-def account_mart(tables: Tables, fill_nulls: bool = True) -> DataFrame:
+def account_mart(tables: Tables, fill_nulls: bool = True, with_usage: bool = True) -> DataFrame:
     """One row per account row, with its commercial, usage, support and churn-history measures.
 
-    Missing numbers are 0, means included, unless ``fill_nulls`` is false.
+    Missing numbers are 0, means included, unless ``fill_nulls`` is false. Unless ``with_usage``,
+    the usage measures are left out and the usage log is not opened.
     """
-    own = [
-        summaries.subscriptions_by_account(tables.subscriptions),
-        summaries.usage_by_account(tables.usage, tables.subscriptions),
-        summaries.support_by_account(tables.tickets),
-        summaries.churn_by_account(tables.churn_events),
-    ]
+    own = [summaries.subscriptions_by_account(tables.subscriptions)]
+    if with_usage:
+        own.append(summaries.usage_by_account(tables.usage, tables.subscriptions, tables.unique_parents))
+    own += [summaries.support_by_account(tables.tickets), summaries.churn_by_account(tables.churn_events)]
     joined = _with_integer_flags(ACCOUNTS, _with_own_summaries(tables, ACCOUNTS, own))
     mart = flags_to_numeric(joined, _ACCOUNT_NUMERIC_COPIES).select(
         *ACCOUNTS.columns,

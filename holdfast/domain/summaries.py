@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from holdfast.domain.rules import rated_score
 from holdfast.functions.aggregates import count_true, flag_maximum, mean, named, row_count, share_true, total
 from holdfast.functions.arithmetic import or_zero, quotient
-from holdfast.operators.distinct import COMMON_BITS, RARE_VALUE, distinct_values, with_value_bits
+from holdfast.operators.distinct import DistinctCounter
+from holdfast.operators.joins import look_up
 
 USAGE_MEASURES = ("usage_count", "usage_duration_secs", "error_count")
 
@@ -59,8 +60,9 @@ def usage_volume_measures() -> dict[str, Column]:
 
 def usage_summary(usage: DataFrame) -> DataFrame:
     """Volume, breadth and beta use per subscription."""
-    counts = named(usage_event_count=row_count(), unique_features_used=distinct_values())
-    return with_value_bits(usage, "feature_name").groupBy("subscription_id").agg(*counts, *named(**usage_volume_measures()))
+    features = DistinctCounter(usage, "feature_name")
+    measures = named(usage_event_count=row_count(), unique_features_used=features.count(), **usage_volume_measures())
+    return features.rows.groupBy("subscription_id").agg(*measures)
 
 
 def support_summary(tickets: DataFrame) -> DataFrame:
@@ -84,11 +86,12 @@ def churn_summary(churn_events: DataFrame) -> DataFrame:
 
 def feature_adoption(usage: DataFrame) -> DataFrame:
     """Breadth and volume of product use per subscription, and whether it touched a beta feature."""
+    features = DistinctCounter(usage, "feature_name")
     return per_key(
-        with_value_bits(usage, "feature_name"),
+        features.rows,
         "subscription_id",
         usage_event_count=F.count("usage_id"),
-        unique_features_used=distinct_values(),
+        unique_features_used=features.count(),
         **usage_totals(),
         used_beta_feature=F.max("is_beta_feature"),
     )
@@ -140,42 +143,43 @@ def subscriptions_by_account(subscriptions: DataFrame) -> DataFrame:
 
 def usage_by_subscription(usage: DataFrame) -> DataFrame:
     """Volume, breadth, beta share and means per subscription."""
+    features = DistinctCounter(usage, "feature_name")
     return per_key(
-        with_value_bits(usage, "feature_name"),
+        features.rows,
         "subscription_id",
         usage_event_count=F.count("usage_id"),
         **usage_totals(),
-        unique_features_used=distinct_values(),
+        unique_features_used=features.count(),
         beta_feature_usage_rate=share_true("is_beta_feature"),
         **usage_means(),
     )
 
 
-def usage_by_account(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def usage_by_account(usage: DataFrame, subscriptions: DataFrame, unique_ids: bool = False) -> DataFrame:
     """The measures of :func:`usage_by_subscription` over all usage rows of an account.
 
-    The log is reduced to about one row per subscription before it meets the subscriptions, so a
-    busy one weighs no more in the join. A usage row counts once per subscription row with its id.
+    The log is summed per subscription before it meets the subscriptions, so a busy one weighs no
+    more in the join. A usage row counts once per subscription row with its id. ``unique_ids``
+    declares that no subscription id repeats, which makes the join cheaper.
     """
-    parts = {
-        "rows": row_count(),
-        "identified_rows": F.count("usage_id"),
-        "beta_rows": count_true("is_beta_feature"),
+    features = DistinctCounter(usage, "feature_name")
+    parts = named(
+        rows=row_count(),
+        identified_rows=F.count("usage_id"),
+        beta_rows=count_true("is_beta_feature"),
         **{name: F.sum(name) for name in USAGE_MEASURES},
         **{f"{name}_values": F.count(name) for name in USAGE_MEASURES},
-    }
-    per_subscription = with_value_bits(usage, "feature_name").groupBy("subscription_id", RARE_VALUE)
-    reduced = per_subscription.agg(F.bit_or(COMMON_BITS).alias(COMMON_BITS), *named(**parts))
-    owners = subscriptions.groupBy("subscription_id", "account_id").agg(row_count().alias("copies"))
-    sums = {name: total(F.col(name) * F.col("copies")) for name in parts}
+    )
+    owners = subscriptions.select("subscription_id", "account_id")
+    owned = look_up(owners, "subscription_id", [features.roll_up("subscription_id", *parts)], unique_key=unique_ids)
     return per_key(
-        reduced.join(owners, "subscription_id"),
+        owned.where(F.isnotnull("rows")),
         "account_id",
-        usage_event_count=sums["identified_rows"],
-        **{f"total_{name}": sums[name] for name in USAGE_MEASURES},
-        unique_features_used=distinct_values(),
-        beta_feature_usage_rate=quotient(sums["beta_rows"], sums["rows"]),
-        **{f"avg_{name}": quotient(sums[name], sums[f"{name}_values"]) for name in USAGE_MEASURES},
+        usage_event_count=total("identified_rows"),
+        **usage_totals(),
+        unique_features_used=features.count(),
+        beta_feature_usage_rate=quotient(F.sum("beta_rows"), F.sum("rows")),
+        **{f"avg_{name}": quotient(F.sum(name), F.sum(f"{name}_values")) for name in USAGE_MEASURES},
     )
 
 

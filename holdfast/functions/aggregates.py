@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import or_zero, quotient
+from holdfast.functions.columns import cast_column
 
 
 def named(**columns: Column) -> list[Column]:
@@ -29,7 +30,7 @@ def mean(column: Column | str) -> Column:
 
 def count_true(flag: str) -> Column:
     """The number of rows on which a boolean or 0/1 flag is set."""
-    return F.count_if(F.col(flag).cast("boolean"))
+    return F.count_if(cast_column(flag, "boolean"))
 
 
 def share_true(flag: str) -> Column:
@@ -39,4 +40,4 @@ def share_true(flag: str) -> Column:
 
 def flag_maximum(flag: str) -> Column:
     """1 if the flag is ever set, null if it is always null, otherwise 0."""
-    return F.max(F.col(flag).cast("int"))
+    return F.max(cast_column(flag, "int"))

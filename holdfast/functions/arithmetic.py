@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import cast_column
+
 # Computed values that agree to this many decimals count as the same value.
 TIE_DECIMALS = 8
 # Smaller tail probabilities are reported as 0.
@@ -17,7 +19,7 @@ Operand = Column | str | float
 
 def as_double(operand: Operand) -> Column:
     """A column, a column name or a constant as a double."""
-    return (F.col(operand) if isinstance(operand, str) else F.lit(operand)).cast("double")
+    return cast_column(operand, "double") if isinstance(operand, str) else F.lit(operand).cast("double")
 
 
 def or_zero(value: Column | str) -> Column:
@@ -26,7 +28,7 @@ def or_zero(value: Column | str) -> Column:
 
 def quotient(numerator: Operand, divisor: Operand) -> Column:
     """Division in doubles, null when either side is null or the divisor is 0."""
-    return F.try_divide(as_double(numerator), as_double(divisor))
+    return F.try_divide(as_double(numerator), divisor if isinstance(divisor, str) else F.lit(divisor))
 
 
 def safe_ratio(numerator: Operand, divisor: Operand) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import PLAIN_NUMBER
-from holdfast.functions.text import WHITE_SPACE, anchored, bare, matches
+from holdfast.functions.text import WHITE_SPACE, anchored, matches
 
 
 class Shape(NamedTuple):
@@ -71,7 +71,11 @@ def parse_shapes(text: Column, shapes: Sequence[Shape], data_type: str = "timest
     for number, part in enumerate((part for shape in shapes for part in shape.groups), start=1):
         parts[part] += f"${number}"
     iso = F.regexp_replace(text, anchored(pattern), "{year}-{month}-{day} {time}".format(**parts))
-    return F.when(matches(text, pattern), iso.try_cast(data_type))
+    readable = F.when(matches(text, pattern), iso)
+    if ISO_DATE in shapes or LOOSE_ISO_DATE in shapes:
+        # By far the commonest shape needs no rewriting.
+        readable = F.when(matches(text, ISO_DATE.pattern), text).otherwise(readable)
+    return readable.try_cast(data_type)
 
 
 def _from_unix_millis(millis: Column) -> Column:
@@ -92,10 +96,10 @@ def any_timestamp(text: Column) -> Column:
     return F.coalesce(parse_shapes(text, LENIENT_SHAPES), _from_unix_millis(millis))
 
 
-def serial_or_timestamp(text: Column) -> Column:
-    """Read every plain number as a spreadsheet day number, and other text by :func:`any_timestamp`."""
-    from_serial = _from_unix_millis(_serial_as_unix_millis(text.try_cast(_SERIAL_TYPE)))
-    return F.when(matches(text, PLAIN_NUMBER), from_serial).otherwise(any_timestamp(bare(text)))
+def serial_as_iso(text: Column) -> Column:
+    """Rewrite every plain number, as a spreadsheet day number, to ISO text in whole seconds."""
+    moment = _from_unix_millis(_serial_as_unix_millis(text.try_cast(_SERIAL_TYPE)))
+    return F.when(matches(text, PLAIN_NUMBER), temporal_text(moment)).otherwise(text)
 
 
 def within_supported_years(moment: Column) -> Column:

@@ -5,30 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdfast.functions.arithmetic import or_zero
+from holdfast.functions.columns import cast_column
 from holdfast.functions.numbers import plain_number
-from holdfast.functions.text import matches
+from holdfast.functions.text import WHITE_SPACE, matches
 
 # The accepted spellings of a flag, in any case.
 YES_TOKENS = ("1", "true", "yes", "y")
 NO_TOKENS = ("0", "false", "no", "n")
 
 
-def boolean_flag(text: Column) -> Column:
-    """True or false for a token, null for anything else."""
-    is_no, is_yes = (matches(text, "(?i)" + "|".join(tokens)) for tokens in (NO_TOKENS, YES_TOKENS))
+def _token_value(text: Column, before: str = "", after: str = "") -> Column:
+    is_no, is_yes = (matches(text, f"{before}(?i:{'|'.join(tokens)}){after}") for tokens in (NO_TOKENS, YES_TOKENS))
     return F.when(is_no, False).when(is_yes, True)
 
 
+def boolean_flag(text: Column) -> Column:
+    """True or false for a token, which may be padded and end in ``.0``, and null for anything else."""
+    return _token_value(text, before=f"{WHITE_SPACE}*+", after=rf"(?:\.0)?{WHITE_SPACE}*+")
+
+
 def integer_flag(text: Column) -> Column:
     """1 or 0 for a token, null for anything else."""
-    return boolean_flag(text).cast("int")
+    return _token_value(text).cast("int")
 
 
 def numeric_flag(text: Column) -> Column:
     """1 or 0 for a token, the value of any other plain number, and 0 for the rest."""
-    return F.coalesce(boolean_flag(text).cast("double"), plain_number(text), F.lit(0.0))
+    return F.coalesce(_token_value(text).cast("double"), plain_number(text), F.lit(0.0))
 
 
 def indicator(condition: Column | str) -> Column:
     """1 where a condition or flag holds, 0 where it is false or null."""
-    return F.coalesce((F.col(condition) if isinstance(condition, str) else condition).cast("int"), F.lit(0))
+    return or_zero(cast_column(condition, "int") if isinstance(condition, str) else condition.cast("int"))

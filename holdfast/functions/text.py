@@ -28,7 +28,9 @@ def trimmed(text: Column) -> Column:
 
 def stripped(text: Column) -> Column:
     """The text without surrounding white space of any kind."""
-    return F.regexp_extract(text, rf"(?s)\A{WHITE_SPACE}*+(.*[^{WHITE_SPACE}])", 1)
+    inner = F.regexp_extract(text, rf"(?s)\A{WHITE_SPACE}*+(.*[^{WHITE_SPACE}])", 1)
+    # Most cells are printable ASCII throughout, and seeing that costs less than copying them.
+    return F.when(matches(text, "[!-~]*+"), text).otherwise(inner)
 
 
 def null_if_empty(text: Column) -> Column:
@@ -40,6 +42,6 @@ def scrubbed(text: Column) -> Column:
     return F.when(~matches(text, "|".join([f"{WHITE_SPACE}*", *NULL_WORDS])), text)
 
 
-def bare(text: Column) -> Column:
-    """The stripped text without the one trailing ``.0`` that a value gains in a float column."""
-    return F.regexp_extract(text, rf"(?s)\A{WHITE_SPACE}*+(.*?)(?:\.0|(?<!{WHITE_SPACE})){WHITE_SPACE}*+\z", 1)
+def without_float_suffix(text: Column) -> Column:
+    """The text without the one trailing ``.0`` that a value gains in a float column."""
+    return F.when(text.endswith(".0"), F.regexp_replace(text, r"\.0\z", "")).otherwise(text)

@@ -1,8 +1,8 @@
-"""Exact distinct counts per group, for a column in which a few values fill most rows.
+"""Exact distinct counts per group of a text column that usually holds a short list of names.
 
-A plain ``count_distinct`` carries one row per group and value through every shuffle. Here each of
-the 64 commonest values becomes a bit, and bits merge on the map side like a sum. Only the rarer
-values still need rows of their own, so the count is exact however many values there are.
+``count_distinct`` shuffles one row per group and value, and then shuffles again. If the column has
+few values, each becomes a bit instead, and bits merge on the map side like a sum. A column with more
+than :data:`MAX_CODED_VALUES` values is counted the ordinary way.
 """
 
 from __future__ import annotations
@@ -10,24 +10,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COMMON_BITS = "_common_bits"
-RARE_VALUE = "_rare_value"
-_BITS = 64
-
-
-def with_value_bits(df: DataFrame, column: str) -> DataFrame:
-    """Express ``column`` as :data:`COMMON_BITS` or else :data:`RARE_VALUE`. The bits only hold within one query."""
-    counts = df.dropna(subset=column).groupBy(column).count()
-    commonest = counts.orderBy(F.desc("count"), column).limit(_BITS)
-    in_order = commonest.agg(F.sort_array(F.collect_list(F.struct(-F.col("count"), column)))[column])
-    place = F.col("_place")
-    bits = {
-        COMMON_BITS: F.when(place > 0, F.expr("shiftleft(1L, int(_place) - 1)")).otherwise(0),
-        RARE_VALUE: F.when(place == 0, F.col(column)),
-    }
-    return df.withColumn("_place", F.array_position(in_order.scalar(), F.col(column))).withColumns(bits).drop("_place")
-
-
-def distinct_values() -> Column:
-    """Aggregate over :func:`with_value_bits`, or over a rollup of it that keeps both columns."""
-    return F.bit_count(F.bit_or(COMMON_BITS)) + F.count_distinct(RARE_VALUE)
+MAX_CODED_VALUES = 512
+_WORD_BITS = 64
+
+
+class DistinctCounter:
+    """Counts the different non-null values of ``column``. Creating it scans that one column.
+
+    Attributes:
+        rows: ``df`` with the columns that :meth:`count` needs.
+    """
+
+    def __init__(self, df: DataFrame, column: str, max_coded_values: int = MAX_CODED_VALUES):
+        frequencies = df.dropna(subset=column).groupBy(column).count()
+        commonest = frequencies.orderBy(F.desc("count"), column).limit(max_coded_values + 1)
+        # Hexadecimal literals bring any text back into the query unchanged.
+        literals = [f"string(X'{code}')" for (code,) in commonest.select(F.hex(column)).collect()]
+
+        self.rows, self._column, self._words = df, column, []
+        if 0 < len(literals) <= max_coded_values:
+            code = F.array_position(F.expr(f"array({', '.join(literals)})"), F.col(column)).cast("int") - 1
+            bits = {
+                f"_bits_{word}": F.expr(f"if(_code div {_WORD_BITS} = {word}, shiftleft(1L, _code % {_WORD_BITS}), 0L)")
+                for word in range((len(literals) - 1) // _WORD_BITS + 1)
+            }
+            self.rows, self._words = df.withColumn("_code", code).withColumns(bits), list(bits)
+
+    def roll_up(self, key: str, *measures: Column) -> DataFrame:
+        """Aggregate :attr:`rows` to one or more rows per ``key``, on which :meth:`count` still works."""
+        if not self._words:
+            return self.rows.groupBy(key, self._column).agg(*measures)
+        return self.rows.groupBy(key).agg(*[F.bit_or(word).alias(word) for word in self._words], *measures)
+
+    def count(self) -> Column:
+        """The aggregate that gives a group's number of values."""
+        if not self._words:
+            return F.count_distinct(self._column)
+        return F.expr(" + ".join(f"bit_count(bit_or({word}))" for word in self._words)).cast("long")

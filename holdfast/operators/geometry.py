@@ -8,11 +8,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from holdfast.runtime import ship_with_tasks
+
 # Points are compared in blocks of about this many by this many, which fit the processor's cache.
 BLOCK = 256
 # Widens a radius just enough to cover floating-point error in the distance it came from.
 _SLACK = 1 + 1e-9
 
+ship_with_tasks(__name__)
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(vectors, pa.ChunkedArray):

@@ -42,13 +42,27 @@ def _repeat(df: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
     return _with_salt_count(df, key, hot_keys).withColumn("_salt", every_salt)
 
 
-def look_up(rows: DataFrame, key: str, lookups: Sequence[DataFrame], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Left-join each of ``lookups`` to ``rows``, in which any key, null too, may be very frequent."""
-    hot_keys = _hot_keys(rows, key, rows_per_salt)
-    joined = _spread(rows, key, hot_keys)
-    for lookup in lookups:
-        partners = _repeat(lookup.where(F.col(key).isNotNull()), key, hot_keys).drop("_salts")
-        joined = joined.join(partners, [key, "_salt"], "left")
+def look_up(
+    rows: DataFrame,
+    key: str,
+    lookups: Sequence[DataFrame],
+    *,
+    unique_key: bool = False,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Left-join each of ``lookups`` to ``rows``, in which any key, null too, may be very frequent.
+
+    ``unique_key`` declares that no key repeats in ``rows``, so that there is nothing to spread.
+    """
+    if unique_key:
+        joined, partners, on = rows, lookups, [key]
+    else:
+        hot_keys = _hot_keys(rows, key, rows_per_salt)
+        joined, on = _spread(rows, key, hot_keys), [key, "_salt"]
+        partners = [_repeat(lookup.where(F.isnotnull(key)), key, hot_keys).drop("_salts") for lookup in lookups]
+    for partner in partners:
+        # Both sides grow with the data, and merging lets all the joins share one partitioning and order.
+        joined = joined.join(partner.hint("merge"), on, "left")
     return joined.select(*rows.columns, *[name for lookup in lookups for name in lookup.columns if name != key])
 
 

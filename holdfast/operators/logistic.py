@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import as_double
+from holdfast.functions.columns import double_literal
 from holdfast.operators.classifiers import PROBABILITY
 from holdfast.operators.preprocessing import Preparation, balanced_class_weights, class_counts
 from holdfast.operators.reshape import small_table
@@ -39,11 +40,9 @@ class LogisticModel:
     intercept: float
 
     def with_probability(self, df: DataFrame, key: str) -> DataFrame:
-        log_odds = F.lit(self.intercept)
-        for name, coefficient in self.coefficients.items():
-            log_odds += F.col(name) * coefficient
-        prepared = self.preparation.apply(df.select(F.struct("*").alias("_row"), *self.coefficients))
-        return prepared.select("_row.*", (1 / (1 + F.exp(-log_odds))).alias(PROBABILITY))
+        terms = [f"{self.preparation.sql(name)} * {double_literal(size)}" for name, size in self.coefficients.items()]
+        log_odds = F.expr(" + ".join([double_literal(self.intercept), *terms]))
+        return df.withColumn(PROBABILITY, 1 / (1 + F.exp(-log_odds)))
 
 
 def _as_blocks(rows: DataFrame) -> DataFrame:
@@ -109,7 +108,7 @@ def fit_logistic(
     if not all(counts):
         return None
     preparation = preparation or Preparation.fit(train, columns)
-    rows = balanced_class_weights(preparation.apply(train.select(target, *columns)), target, counts)
+    rows = balanced_class_weights(preparation.apply(train), target, counts)
     blocks = _as_blocks(rows.select(as_double(target), "class_weight", F.lit(1.0).alias("_intercept"), *columns))
     intercept, *coefficients = _minimise(blocks, np.array([0.0] + [1.0] * len(columns))).tolist()
     return LogisticModel(preparation, dict(zip(columns, coefficients, strict=True)), intercept)

@@ -15,11 +15,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators import geometry
 from holdfast.operators.geometry import Boxes, as_matrix, close_pairs, covering_radii, halvings
 from holdfast.operators.joins import look_up
 from holdfast.operators.ranking import top_rows_per_group
@@ -33,9 +31,6 @@ _SAMPLE_PER_BOX = 16
 # Bounds the sample that is fetched to plan the boxes at about 260,000 vectors.
 _MAX_HALVINGS = 14
 
-# Executors then need NumPy and Arrow, but no copy of this package.
-cloudpickle.register_pickle_by_value(geometry)
-
 
 def _plan_boxes(candidates: DataFrame, count: int, box_rows: int | None) -> Boxes:
     cores = candidates.sparkSession.sparkContext.defaultParallelism

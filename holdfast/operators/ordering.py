@@ -1,15 +1,16 @@
-"""Row numbers and running totals over groups of any size.
+"""Row numbers and running totals over any number of rows.
 
-A window over a whole group runs in one task. These operators cut the sorted rows into slices with
-Spark's range partitioner, work inside each slice, and add the totals of the slices before it.
-The partitioner samples its boundaries, so the slices are checkpointed before they are used twice.
+A window over a whole table or group runs in one task. These operators cut the sorted rows into
+slices with Spark's range partitioner, work inside each slice, and add the totals of the slices
+before it. The partitioner samples its boundaries, so the slices are checkpointed before they are
+used twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import row_count
@@ -17,22 +18,8 @@ from holdfast.functions.arithmetic import or_zero
 from holdfast.runtime import materialize
 
 
-def _into_slices(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    # Struct fields compare null as equal to null, so null groups survive the join on the slice.
-    slice_id = F.struct(*by, F.spark_partition_id().alias("_number"))
-    return df.repartitionByRange(*by, *order).withColumn("_slice", slice_id)
-
-
-def _slice_offsets(slice_totals: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Per slice and weight, the sum over the group's earlier slices and over all of them."""
-    group = Window.partitionBy(*[F.col("_slice")[name] for name in by]).orderBy("_slice._number")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return slice_totals.select(
-        *[name for name in slice_totals.columns if name not in weights],
-        *[or_zero(F.sum(name).over(earlier)).alias(f"{name}_before") for name in weights],
-        *[F.sum(name).over(whole).alias(f"{name}_total") for name in weights],
-    )
+def _sum_before(column: str, window: WindowSpec) -> Column:
+    return or_zero(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def running_totals(
@@ -42,20 +29,34 @@ def running_totals(
 
     ``order`` must be unique within a group: collapse equal values to one weighted row first.
     """
-    slices = materialize(_into_slices(df, by, order))
+    # Struct fields compare null as equal to null, so null groups survive the join on the slice.
+    slice_id = F.struct(*by, F.spark_partition_id().alias("_number"))
+    slices = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", slice_id))
+
+    # This window sees one row per slice.
+    across = Window.partitionBy(*[F.col("_slice")[name] for name in by]).orderBy("_slice._number")
+    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     slice_totals = slices.groupBy("_slice").agg(*[F.sum(name).alias(name) for name in weights])
-    earlier = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = {f"{name}_before": F.col(f"{name}_before") + or_zero(F.sum(name).over(earlier)) for name in weights}
-    return slices.join(_slice_offsets(slice_totals, by, weights), "_slice").withColumns(before).drop("_slice")
-
-
-def row_numbers(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_number``, counted from 1 within each group, and ``group_size``."""
-    in_order = _into_slices(df, by, order).sortWithinPartitions(*by, *order)
-    slices = materialize(in_order.withColumn("_serial", F.monotonically_increasing_id()))
-    slice_totals = slices.groupBy("_slice").agg(row_count().alias("_rows"), F.min("_serial").alias("_first"))
-    return slices.join(_slice_offsets(slice_totals, by, ["_rows"]), "_slice").select(
-        *df.columns,
-        (F.col("_rows_before") + F.col("_serial") - F.col("_first") + 1).alias("row_number"),
-        F.col("_rows_total").alias("group_size"),
+    offsets = slice_totals.select(
+        "_slice",
+        *[_sum_before(name, across).alias(f"{name}_before") for name in weights],
+        *[F.sum(name).over(whole).alias(f"{name}_total") for name in weights],
     )
+
+    within = Window.partitionBy("_slice").orderBy(*order)
+    before = {f"{name}_before": F.col(f"{name}_before") + _sum_before(name, within) for name in weights}
+    # A hash join leaves the rows partitioned by slice, as the window needs them.
+    return slices.join(offsets.hint("shuffle_hash"), "_slice").withColumns(before).drop("_slice")
+
+
+def row_numbers(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``row_number``, counted from 1 in the given order."""
+    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    slices = materialize(in_order.withColumns(places))
+
+    # One row per shuffle partition, which bounds both the window and the broadcast.
+    sizes = slices.groupBy("_slice").agg(row_count().alias("_rows"), F.min("_serial").alias("_first"))
+    shift = _sum_before("_rows", Window.orderBy("_slice")) - F.col("_first") + 1
+    shifted = slices.join(F.broadcast(sizes.select("_slice", shift.alias("_shift"))), "_slice")
+    return shifted.select(*df.columns, (F.col("_serial") + F.col("_shift")).alias("row_number"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, row_count, total
 from holdfast.functions.arithmetic import percent, quotient
-from holdfast.functions.numbers import INTEGER, PLAIN_NUMBER
+from holdfast.functions.numbers import PLAIN_NUMBER
 from holdfast.functions.text import NULL_WORDS, matches
 from holdfast.operators.ranking import top_rows, top_rows_per_group
 from holdfast.operators.reshape import melt, rows_of, with_weightless_row
@@ -81,13 +81,16 @@ def rate_by_group(df: DataFrame, condition: Column, by: Sequence[str], name: str
     return df.groupBy(*by).agg(*named(**measures))
 
 
+def _weighted_cells(df: DataFrame) -> DataFrame:
+    return melt(with_weightless_row(df, "_weight"), df.columns, "string", keep=["_weight"])
+
+
 def cell_profile(df: DataFrame) -> DataFrame:
     """Per column, its rows, nulls, empty cells, distinct values and, for text, characters.
 
     Two tables with the same profile are very likely the same, so it serves to verify a transfer.
     """
-    cells = melt(with_weightless_row(df, "_weight"), df.columns, "string", keep=["_weight"])
-    values = cells.groupBy("column_name", "value").agg(F.sum("_weight").alias("rows"))
+    values = _weighted_cells(df).groupBy("column_name", "value").agg(F.sum("_weight").alias("rows"))
     value, rows = F.col("value"), F.col("rows")
     is_text = F.col("column_name").isin([name for name, data_type in df.dtypes if data_type == "string"])
     measures = named(
@@ -103,20 +106,15 @@ def cell_profile(df: DataFrame) -> DataFrame:
 
 def infer_column_types(text: DataFrame) -> DataFrame:
     """Per text column, how many cells look like each type, and the narrowest type that fits them all."""
-
-    def cell_class(cell: Column) -> Column:
-        return (
-            F.when(cell.isNull() | cell.isin(*MISSING_MARKERS), "missing")
-            .when(matches(cell, INTEGER), "integer")
-            .when(matches(cell, PLAIN_NUMBER), "decimal")
-            .when(matches(cell, "(?i)true|false"), "boolean")
-            .otherwise("text")
-        )
-
-    classes = text.select(*[cell_class(F.col(name)).alias(name) for name in text.columns])
-    counts = per_column(
-        classes, text.columns, lambda name: {f"{kind}_count": F.count_if(F.col(name) == kind) for kind in _CELL_CLASSES}
+    cell = F.col("value")
+    kind = (
+        F.when(cell.isNull() | cell.isin(*MISSING_MARKERS), "missing")
+        .when(matches(cell, PLAIN_NUMBER), F.when(cell.contains("."), "decimal").otherwise("integer"))
+        .when(matches(cell, "(?i)true|false"), "boolean")
+        .otherwise("text")
     )
+    tallies = {f"{name}_count": total(F.when(F.col("kind") == name, F.col("_weight"))) for name in _CELL_CLASSES}
+    counts = _weighted_cells(text).withColumn("kind", kind).groupBy("column_name").agg(*named(**tallies))
     integers, decimals, booleans = F.col("integer_count"), F.col("decimal_count"), F.col("boolean_count")
     present = integers + decimals + booleans + F.col("text_count")
     inferred = (

@@ -1,15 +1,16 @@
-"""Exact quantiles and descriptive statistics, and their cheaper estimates.
+"""Exact quantiles and descriptive statistics per group, as part of a query.
 
 Spark's exact ``percentile`` gathers all values of a group in one task. Here equal values are first
 collapsed to one counted row, and the rows are placed by a distributed running total. A quantile is
 then an ordinary aggregate: linear interpolation at position ``q * (n - 1)`` of the sorted values.
+For a few quantiles that later steps need as numbers, see :mod:`holdfast.operators.cutpoints`.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,14 +40,14 @@ def place_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def quantile(q: float, weight: str = "n") -> Column:
     """Aggregate over placed values: the exact quantile ``q`` of the values counted by ``weight``."""
-    # Decimal arithmetic keeps a position such as 0.9 * 70 from landing just beside a whole number.
-    position = F.lit(Decimal(str(q))) * (F.col(f"{weight}_total") - 1)
-
-    def value_at(index: Column) -> Column:
-        return F.max(F.when((F.col(weight) > 0) & (F.col(f"{weight}_before") <= index), F.col("value")))
-
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    fraction = F.max(position - F.floor(position)).cast("double")
+    # Counting in whole parts keeps a position such as 0.9 * 70 from landing just beside a whole number.
+    share, parts = Fraction(str(q)).as_integer_ratio()
+    position = f"{share} * ({weight}_total - 1)"
+    below, above = (
+        F.expr(f"max(if({weight} > 0 and {weight}_before * {parts} <= {position} + {rounding}, value, null))")
+        for rounding in (0, parts - 1)
+    )
+    fraction = F.expr(f"max({position} % {parts}) / {parts}")
     return F.when(below == above, below).otherwise(below + (above - below) * fraction)
 
 
@@ -99,13 +100,3 @@ def medians_by_group(df: DataFrame, by: Sequence[str], columns: Mapping[str, str
     medians = placed.groupBy(*by, "feature").agg(quantile(0.5).alias("median"))
     picks = {name: F.max(F.when(F.col("feature") == source, F.col("median"))) for name, source in columns.items()}
     return medians.groupBy(*by).agg(*named(**picks))
-
-
-def fit_quantiles(df: DataFrame, levels: Mapping[str, float]) -> dict[str, float | None]:
-    """The exact quantile of each column at the level given for it; None for a column without values."""
-    if not levels:
-        return {}
-    distinct_levels = sorted(set(levels.values()))
-    placed = place_values(numeric_values(df, list(levels)), ["feature"])
-    found = dict(placed.groupBy("feature").agg(F.array(*map(quantile, distinct_levels))).collect())
-    return {name: found[name][distinct_levels.index(q)] if name in found else None for name, q in levels.items()}

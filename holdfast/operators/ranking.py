@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, total
@@ -62,37 +63,42 @@ class Segmentation(NamedTuple):
     labels: Sequence[str]
 
 
+def _bin_ends(df: DataFrame, key: str, segmentations: Mapping[str, Segmentation]) -> dict[str, list[Row]]:
+    """Per segmentation, the ``value`` and ``key`` of the last row of each bin but the highest."""
+    measures = sorted({segmentation.measure for segmentation in segmentations.values()})
+    sizes = df.agg(*map(F.count, measures)).first()
+
+    def last_numbers(measure: str, labels: Sequence[str]) -> list[int]:
+        index, bins = measures.index(measure), len(labels)
+        first = sum(sizes[:index]) + 1
+        return [first + number * (sizes[index] - 1) // bins for number in range(1, bins) if sizes[index]]
+
+    # All measures are numbered in one run, one after the other.
+    wanted = {name: last_numbers(*segmentation) for name, segmentation in segmentations.items()}
+    values = melt(df, measures, keep=[key], name="measure").where(F.isnotnull("value"))
+    numbered = row_numbers(values, ["measure", "value", key])
+    ends = numbered.where(F.col("row_number").isin(list(chain(*wanted.values())))).collect()
+    by_number = {end.row_number: end for end in ends}
+    return {name: [by_number[number] for number in numbers] for name, numbers in wanted.items()}
+
+
 def quantile_segments(df: DataFrame, key: str, segmentations: Mapping[str, Segmentation]) -> DataFrame:
     """Add a label column per segmentation that cuts the rows into equal-sized bins of its measure.
 
-    The rows with a value are ranked by it, ties by ``key``. Of ``b`` bins, rank ``r`` of ``n`` falls
+    The rows with a value are ranked by it, ties by the unique ``key``. Of ``b`` bins, rank ``r`` of ``n`` falls
     in number ``max(1, ceil(b * (r - 1) / (n - 1)))``: the quantiles of the ranks, which spread the
     spare rows differently from ``ntile``. Only the last row of each bin is fetched, and labelling
     is a comparison with those rows. ``df`` is read more than once.
     """
-    measures = list(dict.fromkeys(segmentation.measure for segmentation in segmentations.values()))
-    values = melt(df, measures, keep=[key], name="measure").dropna(subset="value")
-    ranked = row_numbers(values, ["value", key], by=["measure"])
-
-    def ends_bin(measure: str, number: int, bins: int) -> Column:
-        last_rank = F.expr(f"{number} * (group_size - 1) div {bins} + 1")
-        return (F.col("measure") == measure) & (F.col("row_number") == last_rank)
-
-    def bin_ends(measure: str, labels: Sequence[str]) -> Column:
-        bins = len(labels)
-        return F.array(*[F.max(F.when(ends_bin(measure, n + 1, bins), F.struct("value", key))) for n in range(bins)])
-
-    ends = ranked.agg(*named(**{name: bin_ends(*segmentation) for name, segmentation in segmentations.items()})).first()
+    ends = _bin_ends(df, key, segmentations)
 
     def label(name: str) -> Column:
         measure, labels = segmentations[name]
-        value_type, key_type = values.schema["value"].dataType, df.schema[key].dataType
-        place = F.struct(F.col(measure).cast(value_type), F.col(key))
+        value = F.col(measure)
         choices = [
-            F.when(place <= F.struct(F.lit(end[0]).cast(value_type), F.lit(end[1]).cast(key_type)), text)
-            for end, text in zip(ends[name], labels, strict=True)
-            if end is not None
+            F.when((value < end["value"]) | ((value == end["value"]) & (F.col(key) <= end[key])), text)
+            for end, text in zip(ends[name], labels, strict=False)
         ]
-        return F.when(F.col(measure).isNotNull(), F.coalesce(*choices, F.lit(labels[-1])))
+        return F.when(value.isNotNull(), F.coalesce(*choices, F.lit(labels[-1])))
 
     return df.withColumns({name: label(name) for name in segmentations})

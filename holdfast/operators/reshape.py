@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.functions.aggregates import named
+from holdfast.functions.columns import array_of
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,6 +24,11 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def name_at(names: Sequence[str], position: str) -> Column:
+    """The one of ``names`` that the column ``position`` points at, counting from 0."""
+    return F.get(F.lit(list(names)).cast("array<string>"), position)
+
+
 def melt(
     df: DataFrame,
     columns: Sequence[str],
@@ -33,9 +39,8 @@ def melt(
     value: str = "value",
 ) -> DataFrame:
     """One row per input row and column, nulls included, with the value cast to ``value_type``."""
-    if value_type:
-        df = df.select(*keep, *[F.col(column).cast(value_type) for column in columns])
-    return df.unpivot(list(keep), list(columns), name, value)
+    cells = df.select(*keep, F.posexplode(array_of(columns, value_type)).alias("_position", value))
+    return cells.select(*keep, name_at(columns, "_position").alias(name), value)
 
 
 def rows_of(*rows: Mapping[str, Column]) -> Column:

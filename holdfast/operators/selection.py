@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from holdfast.functions.aggregates import named
+from holdfast.functions.aggregates import named, row_count
+from holdfast.functions.arithmetic import as_double
 from holdfast.operators.correlation import HIGH_CORRELATION, high_correlation_pairs
 from holdfast.operators.quantiles import completeness, description, numeric_values, place_values, rows_where
 from holdfast.operators.reshape import small_table
 
 # Up to this many distinct values, null being one, make a feature near-constant. Flags always are.
 NEAR_CONSTANT_VALUES = 2
+_BINS_PER_VALUE = 32
 
 
 def require_unique_names(df: DataFrame) -> None:
@@ -51,7 +53,7 @@ def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
 def model_matrix(df: DataFrame, key: str, target: str, exclude: Collection[str] = ()) -> DataFrame:
     """The key, the label and, as doubles, every other numeric column that is not excluded."""
     features = numeric_columns(df, {key, target, *exclude})
-    return df.select(key, target, *[F.col(name).cast("double") for name in features])
+    return df.select(key, target, *map(as_double, features))
 
 
 def low_cardinality_features(
@@ -59,14 +61,15 @@ def low_cardinality_features(
 ) -> list[str]:
     """The columns with at most ``max_distinct`` values, null being one.
 
-    A sketch first clears the columns with far more values than that, which is safe because a
-    sketch of a few values cannot report many. Only the rest are counted, and those shuffle little.
+    Values are hashed into a few bins, whose smallest and largest values show how many there are
+    at least. That settles nearly every column without shuffling its values; the rest are counted.
     """
-    if not columns:
-        return []
-    estimates = numeric_values(df, columns).groupBy("feature").agg(F.approx_count_distinct("value", 0.1)).collect()
-    varied = {name for name, estimate in estimates if estimate > 2 * max_distinct + 10}
-    if doubtful := [name for name in columns if name not in varied]:
+    bin_id = F.pmod(F.hash("value"), F.lit(_BINS_PER_VALUE * max_distinct))
+    bins = numeric_values(df, columns).groupBy("feature", F.isnull("value"), bin_id)
+    is_mixed = bins.agg((F.min("value") < F.max("value")).alias("is_mixed"))
+    seen = is_mixed.groupBy("feature").agg(row_count(), F.count_if("is_mixed")).collect()
+    varied = {name for name, occupied, mixed in seen if occupied + mixed > max_distinct}
+    if doubtful := [name for name, _, mixed in seen if mixed and name not in varied]:
         counts = numeric_values(df, doubtful).distinct().groupBy("feature").count().collect()
         varied |= {name for name, count in counts if count > max_distinct}
     return [name for name in columns if name not in varied]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named, total
 from holdfast.functions.arithmetic import as_double, quotient, tie_value, two_sided_normal_tail
 from holdfast.operators.ordering import running_totals
-from holdfast.operators.profiling import per_column
 from holdfast.operators.quantiles import numeric_values, quantile
 from holdfast.operators.reshape import with_null_row
 
@@ -35,6 +34,10 @@ def effect_direction(results: DataFrame) -> DataFrame:
     return results.withColumn("higher_in_churned", F.coalesce(F.col("mean_difference") > 0, F.lit(False)))
 
 
+def _labelled_values(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    return numeric_values(with_null_row(df.select(target, *columns)), columns, keep=[target])
+
+
 def _class_centres(placed: DataFrame) -> DataFrame:
     def mean(group: str) -> Column:
         value = F.when(F.col(group) > 0, F.col("value"))
@@ -80,9 +83,8 @@ def mann_whitney_tests(df: DataFrame, columns: Sequence[str], target: str, alpha
     The p-value is the normal approximation, corrected for ties and continuity. Rows are counted per
     distinct value and ranked by a distributed running total, so no task sorts a whole feature.
     """
-    values = numeric_values(with_null_row(df.select(target, *columns)), columns, keep=[target])
     per_class = {name: F.count(F.when(F.col(target) == label, F.col("value"))) for name, label in _CLASSES.items()}
-    counts = values.groupBy("feature", "value").agg(*named(**per_class))
+    counts = _labelled_values(df, columns, target).groupBy("feature", "value").agg(*named(**per_class))
     placed = running_totals(counts, ["value"], list(_CLASSES), by=["feature"])
     results = _class_centres(placed).join(_rank_statistics(placed), "feature")
     return effect_direction(results.withColumn("is_significant", _is_significant(alpha)))
@@ -99,15 +101,12 @@ def chi_square_tests(df: DataFrame, columns: Sequence[str], target: str, alpha:
 
     The test is null if the feature or the label takes only one value.
     """
-
-    def cells(feature: str) -> dict[str, Column]:
-        return {
-            f"{name}_if_{value}": F.count_if((F.col(feature) == value) & (F.col(target) == label))
-            for value in (0, 1)
-            for name, label in _CLASSES.items()
-        }
-
-    tables = per_column(df, columns, cells).withColumnRenamed("column_name", "feature")
+    cells = {
+        f"{name}_if_{value}": F.count_if((F.col("value") == value) & (F.col(target) == label))
+        for value in (0, 1)
+        for name, label in _CLASSES.items()
+    }
+    tables = _labelled_values(df, columns, target).groupBy("feature").agg(*named(**cells))
     a, b, c, d = map(as_double, ("retained_if_0", "churned_if_0", "retained_if_1", "churned_if_1"))
     n = a + b + c + d
     # In a 2 x 2 table every cell lies equally far from its expectation, which gives this closed form.

@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdfast.functions import dates, flags, numbers, text
+from holdfast.functions.arithmetic import as_double, or_zero
+from holdfast.functions.columns import cast_column
 
 Rule = Sequence[Callable[[Column], Column]]
 
 TRIMMED_TEXT: Rule = (text.trimmed, text.null_if_empty)
 SCRUBBED_TEXT: Rule = (text.scrubbed,)
-NORMALIZED_TEXT: Rule = (text.stripped, text.scrubbed, text.bare)
+NORMALIZED_TEXT: Rule = (text.stripped, text.scrubbed, text.without_float_suffix)
 
 STRICT_FLAG: Rule = (text.trimmed, flags.integer_flag)
-LENIENT_FLAG: Rule = (text.bare, flags.boolean_flag)
+LENIENT_FLAG: Rule = (flags.boolean_flag,)
 NUMERIC_FLAG: Rule = (text.stripped, flags.numeric_flag)
 
 ROUNDED_INTEGER: Rule = (text.trimmed, numbers.rounded_integer)
@@ -31,9 +33,10 @@ UNSIGNED_INTEGER: Rule = (text.trimmed, numbers.unless_negative, numbers.rounded
 RATING: Rule = (text.trimmed, numbers.unless_negative, numbers.rating)
 WHOLE_NUMBER: Rule = (text.stripped, numbers.whole_number)
 
-ANY_TIMESTAMP: Rule = (text.bare, dates.any_timestamp, dates.within_supported_years)
+_ANY_SHAPE: Rule = (text.without_float_suffix, dates.any_timestamp, dates.within_supported_years)
+ANY_TIMESTAMP: Rule = (text.stripped, *_ANY_SHAPE)
 ANY_DATE: Rule = (*ANY_TIMESTAMP, dates.day_of)
-SERIAL_TIMESTAMP: Rule = (text.stripped, dates.serial_or_timestamp, dates.within_supported_years)
+SERIAL_TIMESTAMP: Rule = (text.stripped, dates.serial_as_iso, *_ANY_SHAPE)
 SERIAL_DATE: Rule = (*SERIAL_TIMESTAMP, dates.day_of)
 
 
@@ -68,7 +71,7 @@ def convert(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     Each step is a projection of its own, so a step that reads its input several times does not
     repeat the steps before it. Spark still compiles all of them into one pass over the rows.
     """
-    df = df.withColumns({name: F.col(name).cast("string") for name in rules})
+    df = df.withColumns({name: cast_column(name, "string") for name in rules})
     for step in range(max(map(len, rules.values()), default=0)):
         df = df.withColumns({name: rule[step](F.col(name)) for name, rule in rules.items() if step < len(rule)})
     return df
@@ -107,10 +110,9 @@ def flags_to_boolean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def flags_to_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_num``: the value of a token, a boolean or a number, and 0 for anything else."""
     data_types = dict(df.dtypes)
-    copies = {f"{name}_num": name for name in columns}
-    df = df.withColumns({copy: F.col(name) for copy, name in copies.items()})
-    df = convert(df, {copy: NUMERIC_FLAG for copy, name in copies.items() if data_types[name] == "string"})
-    return df.withColumns({copy: F.coalesce(F.col(copy).cast("double"), F.lit(0.0)) for copy in copies})
+    texts = [name for name in columns if data_types[name] == "string"]
+    copies = {f"{name}_num": F.col(name) if name in texts else or_zero(as_double(name)) for name in columns}
+    return convert(df.withColumns(copies), {f"{name}_num": NUMERIC_FLAG for name in texts})
 
 
 def cast_measures(df: DataFrame, data_types: Mapping[str, T.DataType]) -> DataFrame:

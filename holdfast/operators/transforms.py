@@ -15,7 +15,8 @@ from pyspark.sql.types import DecimalType, IntegralType
 from holdfast.functions.aggregates import named, row_count
 from holdfast.functions.arithmetic import Operand, quotient, safe_ratio
 from holdfast.functions.flags import indicator
-from holdfast.operators.quantiles import fit_quantiles, numeric_values
+from holdfast.operators.cutpoints import fit_quantiles
+from holdfast.operators.quantiles import numeric_values
 
 SKEW_THRESHOLD = 1.0
 CLIP_QUANTILE = 0.99

@@ -60,7 +60,7 @@ def mann_whitney_tests(spark: SparkSession, source: str) -> DataFrame:
 
 def chi_square_tests(spark: SparkSession, source: str) -> DataFrame:
     """Whether each yes/no account feature is independent of churn, with its table and churn rates."""
-    featured = featured_accounts(read_tables(spark, source))
+    featured = account_features.with_account_indicators(account_mart(read_tables(spark, source), with_usage=False))
     return significance.chi_square_tests(featured, account_features.INDICATOR_FEATURES, ACCOUNT_TARGET)
 
 

@@ -46,4 +46,4 @@ def subscriptions_by_account(spark: SparkSession, source: str) -> DataFrame:
 def usage_by_account(spark: SparkSession, source: str) -> DataFrame:
     """Each account's usage over all its subscriptions, with every feature counted once."""
     tables = read_tables(spark, source)
-    return summaries.usage_by_account(tables.usage, tables.subscriptions)
+    return summaries.usage_by_account(tables.usage, tables.subscriptions, tables.unique_parents)

@@ -9,7 +9,7 @@ from holdfast.domain.summaries import per_key
 from holdfast.functions.aggregates import count_true, mean, named, row_count, share_true
 from holdfast.functions.flags import indicator
 from holdfast.operators.correlation import correlation_matrix
-from holdfast.operators.quantiles import fit_quantiles
+from holdfast.operators.cutpoints import fit_quantiles
 from holdfast.operators.ranking import Segmentation, quantile_segments, top_rows
 from holdfast.operators.reshape import melt
 
