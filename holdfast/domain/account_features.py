@@ -191,5 +191,5 @@ def account_interaction_features(df: DataFrame) -> DataFrame:
     """Add each of :data:`INTERACTIONS` whose two inputs ``df`` has."""
     present = set(df.columns)
     return df.withColumns(
-        {name: combine(left, right) for name, (combine, left, right) in INTERACTIONS.items() if {left, right} <= present}
+        {name: combine(*inputs) for name, (combine, *inputs) in INTERACTIONS.items() if present.issuperset(inputs)}
     )

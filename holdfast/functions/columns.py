@@ -17,6 +17,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def double_literal(value: float) -> str:
     """A number as SQL for exactly that double."""
     return f"double('{float(value)!r}')"

@@ -84,7 +84,8 @@ def compare_imbalance_strategies(
     )
 
     outcomes = [*by, "tp", "fp", "fn", "tn"]
-    chosen = union_labelled("role", {"best": ranked.where("auc_rank = 1").select(outcomes), "tuned": tuned.select(outcomes)})
+    best = ranked.where(F.col("auc_rank") == 1)
+    chosen = union_labelled("role", {"best": best.select(outcomes), "tuned": tuned.select(outcomes)})
     forests = [name for name, (kind, _) in _STRATEGIES.items() if kind == "forest"]
     findings = {
         "metrics": ranked.select(metrics.columns),

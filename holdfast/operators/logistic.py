@@ -127,7 +127,9 @@ def coefficient_ranking(spark: SparkSession, model: LogisticModel | None) -> Dat
     return small_table(spark, rows, schema)
 
 
-def leading_coefficients(spark: SparkSession, model: LogisticModel | None, largest: int = 15, ends: int = 10) -> DataFrame:
+def leading_coefficients(
+    spark: SparkSession, model: LogisticModel | None, largest: int = 15, ends: int = 10
+) -> DataFrame:
     """The ``largest`` coefficients by size and the ``ends`` highest and lowest, named in ``listed_as``."""
     ranking = coefficient_ranking(spark, model)
     lists = {

@@ -97,7 +97,8 @@ def nearest_neighbours(
         pairs = candidates.select("id", F.col("id").alias("neighbour_id"), F.lit(0.0).alias("distance"))
 
     closest = top_rows_per_group(pairs, ["id"], ["distance", "neighbour_id"], k + 1)
-    shortlists = closest.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("near"))
+    nearest_first = F.sort_array(F.collect_list(F.struct("distance", "neighbour_id")))
+    shortlists = closest.groupBy("id").agg(nearest_first.alias("near"))
     per_vector = candidates.join(shortlists, "id").select("vector", "near")
     others = F.slice(F.filter("near", lambda near: near["neighbour_id"] != F.col("id")), 1, k)
     ranked = look_up(points, "vector", [per_vector]).select("id", F.posexplode(others).alias("index", "near"))

@@ -2,51 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, row_count, total
 from holdfast.functions.arithmetic import percent, quotient
+from holdfast.functions.columns import quoted, text_literal
 from holdfast.functions.numbers import PLAIN_NUMBER
 from holdfast.functions.text import NULL_WORDS, matches
 from holdfast.operators.ranking import top_rows, top_rows_per_group
-from holdfast.operators.reshape import melt, rows_of, with_weightless_row
+from holdfast.operators.reshape import empty_table, melt, with_weightless_row
 
 # The cells that type inference takes as missing.
 MISSING_MARKERS = ("", *NULL_WORDS, "NA", "N/A", "n/a")
 _CELL_CLASSES = ("missing", "integer", "decimal", "boolean", "text")
 
 
-def per_column(df: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]]) -> DataFrame:
-    """One row per column with the aggregates that ``measures`` gives for its name, in a single pass."""
-    return df.select(rows_of(*[{"column_name": F.lit(name), **measures(name)} for name in columns]))
+def per_column(df: DataFrame, columns: Sequence[str], **measures: str) -> DataFrame:
+    """One row per column, from a single pass. ``measures`` are SQL aggregates with ``{0}`` for the column."""
+
+    def row(name: str) -> str:
+        fields = [f"{sql.format(quoted(name))} as {measure}" for measure, sql in measures.items()]
+        return f"struct({text_literal(name)} as column_name, {', '.join(fields)})"
+
+    return df.selectExpr(f"inline(array({', '.join(map(row, columns))}))")
+
+
+def column_position(df: DataFrame) -> Column:
+    """Where the column named in ``column_name`` stands in ``df``, counting from 1."""
+    return F.array_position(F.lit(df.columns), F.col("column_name")).cast("int")
 
 
 def table_census(df: DataFrame) -> DataFrame:
     """One row per column: its position and type, and the table's numbers of rows and columns."""
-    names, data_types = df.columns, dict(df.dtypes)
-    return per_column(
-        df,
-        names,
-        lambda name: {
-            "column_position": F.lit(names.index(name) + 1),
-            "data_type": F.lit(data_types[name]),
-            "row_count": row_count(),
-            "column_count": F.lit(len(names)),
-        },
+    data_types = F.lit([data_type for _, data_type in df.dtypes])
+    return per_column(df, df.columns, row_count="count(*)").select(
+        "column_name",
+        *named(column_position=column_position(df), data_type=F.element_at(data_types, column_position(df))),
+        "row_count",
+        F.lit(len(df.columns)).alias("column_count"),
     )
 
 
 def missing_counts(df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = ()) -> DataFrame:
-    """Per column, the table's rows and the cells that are null or exactly one of ``tokens``."""
-
-    def measures(name: str) -> dict[str, Column]:
-        missing = F.isnull(name) | F.col(name).cast("string").isin(*tokens) if tokens else F.isnull(name)
-        return {"row_count": row_count(), "missing_count": F.count_if(missing)}
-
-    return per_column(df, columns, measures)
+    """Per column, the table's rows and the cells that are null or text that is exactly one of ``tokens``."""
+    if not columns:
+        return empty_table(df.sparkSession, "column_name string, row_count bigint, missing_count bigint")
+    present = df.replace(list(tokens), None) if tokens else df
+    return per_column(present, columns, row_count="count(*)", missing_count="count(*) - count({0})")
 
 
 def missing_profile(df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = ()) -> DataFrame:
@@ -70,7 +75,7 @@ def commonest_values(df: DataFrame, columns: Sequence[str], k: int = 10) -> Data
 
 def value_distribution(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`value_counts` of category columns, with each value's percentage of the rows."""
-    all_rows = F.sum("row_count").over(Window.partitionBy("column_name"))
+    all_rows = df.agg(row_count()).scalar()
     return value_counts(df, columns).withColumn("row_percent", percent(F.col("row_count"), all_rows))
 
 
@@ -94,7 +99,7 @@ def cell_profile(df: DataFrame) -> DataFrame:
     value, rows = F.col("value"), F.col("rows")
     is_text = F.col("column_name").isin([name for name, data_type in df.dtypes if data_type == "string"])
     measures = named(
-        column_position=F.array_position(F.lit(df.columns), F.col("column_name")).cast("int"),
+        column_position=column_position(df),
         row_count=total(rows),
         null_count=total(F.when(value.isNull(), rows)),
         empty_count=total(F.when(value == "", rows)),

@@ -27,13 +27,13 @@ def numeric_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return values.withColumn("value", F.nanvl("value", F.lit(None).cast("double")))
 
 
-def place_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def place_values(values: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
     """One row per group and distinct ``value``, null included, ready for the aggregates below.
 
     ``rows`` counts the value's rows and ``n`` its non-null ones. ``n_before`` counts the group's
-    smaller values and ``n_total`` all of its values.
+    smaller values and ``n_total`` all of its values. A row counts ``weight`` times if that is given.
     """
-    counts = values.groupBy(*by, "value").agg(row_count().alias("rows"))
+    counts = values.groupBy(*by, "value").agg((F.sum(weight) if weight else row_count()).alias("rows"))
     weights = {"n": F.nvl2("value", "rows", F.lit(0)), "mass": F.col("rows") * F.col("value")}
     return running_totals(counts.withColumns(weights), ["value"], list(weights), by)
 
@@ -79,7 +79,7 @@ def completeness() -> dict[str, Column]:
     return {
         "missing_count": rows_where(value.isNull()),
         "infinite_count": rows_where(F.abs(value) == math.inf),
-        "distinct_count": F.count_distinct(tie_value(value)) + F.count_if(value.isNull()),
+        "distinct_count": F.count_distinct(tie_value(value)) + F.count_if(value.isNull() & (F.col("rows") > 0)),
     }
 
 

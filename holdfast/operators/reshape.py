@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.functions.aggregates import named
-from holdfast.functions.columns import array_of
+from holdfast.functions.columns import array_of, quoted, text_literal
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,7 +26,7 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def name_at(names: Sequence[str], position: str) -> Column:
     """The one of ``names`` that the column ``position`` points at, counting from 0."""
-    return F.get(F.lit(list(names)).cast("array<string>"), position)
+    return F.expr(f"string(get(array({', '.join(map(text_literal, names))}), {quoted(position)}))")
 
 
 def melt(

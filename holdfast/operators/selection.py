@@ -14,7 +14,7 @@ from holdfast.functions.aggregates import named, row_count
 from holdfast.functions.arithmetic import as_double
 from holdfast.operators.correlation import HIGH_CORRELATION, high_correlation_pairs
 from holdfast.operators.quantiles import completeness, description, numeric_values, place_values, rows_where
-from holdfast.operators.reshape import small_table
+from holdfast.operators.reshape import small_table, with_weightless_row
 
 # Up to this many distinct values, null being one, make a feature near-constant. Flags always are.
 NEAR_CONSTANT_VALUES = 2
@@ -41,7 +41,8 @@ def feature_quality(df: DataFrame, columns: Sequence[str], rates: Collection[str
         below_zero_count=F.when(is_rate, rows_where(F.col("value") < 0)),
         above_one_count=F.when(is_rate, rows_where(F.col("value") > 1)),
     )
-    return place_values(numeric_values(df, columns), ["feature"]).groupBy("feature").agg(*measures)
+    values = numeric_values(with_weightless_row(df.select(*columns), "_weight"), columns, keep=["_weight"])
+    return place_values(values, ["feature"], weight="_weight").groupBy("feature").agg(*measures)
 
 
 def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:

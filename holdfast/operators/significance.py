@@ -14,7 +14,7 @@ from holdfast.functions.aggregates import named, total
 from holdfast.functions.arithmetic import as_double, quotient, tie_value, two_sided_normal_tail
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.quantiles import numeric_values, quantile
-from holdfast.operators.reshape import with_null_row
+from holdfast.operators.reshape import union_labelled, with_null_row
 
 ALPHA = 0.05
 _CLASSES = {"retained": 0, "churned": 1}
@@ -121,3 +121,13 @@ def chi_square_tests(df: DataFrame, columns: Sequence[str], target: str, alpha:
         "p_value": two_sided_normal_tail(F.sqrt("chi2_stat")),
     }
     return tables.withColumns(statistics).withColumns(outcome).withColumn("is_significant", _is_significant(alpha))
+
+
+def compare_groups(df: DataFrame, continuous: Sequence[str], indicators: Sequence[str], target: str) -> DataFrame:
+    """Both tests as one table: ``test``, ``feature``, ``statistic``, ``p_value`` and ``higher_in_churned``."""
+    ranks = mann_whitney_tests(df, continuous, target).withColumnRenamed("u_statistic", "statistic")
+    is_higher = F.coalesce(F.col("churn_rate_if_1") > F.col("churn_rate_if_0"), F.lit(False))
+    tables = chi_square_tests(df, indicators, target).withColumnRenamed("chi2_stat", "statistic")
+    results = {"mann_whitney": ranks, "chi_square": tables.withColumn("higher_in_churned", is_higher)}
+    shared = ["feature", "statistic", "p_value", "higher_in_churned"]
+    return union_labelled("test", {name: rows.select(shared) for name, rows in results.items()})

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.aggregates import row_count
+from holdfast.functions.columns import double_literal
 from holdfast.operators.profiling import per_column
 
 # A quantile's rank is off by at most the number of values over this.
@@ -26,13 +26,9 @@ def _with_few_sketches(df: DataFrame) -> DataFrame:
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per column and percent, the exact number of values and a value close to that quantile."""
-    levels = [percent / 100 for percent in percents]
-
-    def measures(name: str) -> dict[str, Column]:
-        estimates = F.percentile_approx(F.col(name).cast("double"), levels, QUANTILE_ACCURACY)
-        return {"value_count": F.count(name), "estimates": estimates}
-
-    sketched = per_column(_with_few_sketches(df), columns, measures)
+    levels = ", ".join(double_literal(percent / 100) for percent in percents)
+    estimates = f"percentile_approx(double({{0}}), array({levels}), {QUANTILE_ACCURACY})"
+    sketched = per_column(_with_few_sketches(df), columns, value_count="count({0})", estimates=estimates)
     per_level = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("level", "quantile_percent"))
     estimate = F.get("estimates", "level").alias("estimate")
     return per_level.select("column_name", "quantile_percent", "value_count", estimate)
@@ -40,11 +36,12 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[i
 
 def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact numbers of rows and values, and an estimate of the distinct values."""
-
-    def measures(name: str) -> dict[str, Column]:
-        # Hashing first lets the sketch take any type, and empty text, which it would skip.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_PRECISION)
-        estimate = F.least(F.hll_sketch_estimate(sketch), F.count(name))
-        return {"row_count": row_count(), "filled_count": F.count(name), "distinct_estimate": estimate}
-
-    return per_column(_with_few_sketches(df), columns, measures)
+    # Hashing first lets the sketch take any type, and empty text, which it would skip.
+    sketch = f"hll_sketch_agg(if({{0}} is null, null, xxhash64({{0}})), {DISTINCT_PRECISION})"
+    return per_column(
+        _with_few_sketches(df),
+        columns,
+        row_count="count(*)",
+        filled_count="count({0})",
+        distinct_estimate=f"least(hll_sketch_estimate({sketch}), count({{0}}))",
+    )

@@ -30,7 +30,8 @@ def add_safe_ratios(df: DataFrame, ratios: Mapping[str, tuple[Operand, Operand]]
     exact = {field.name for field in df.schema if isinstance(field.dataType, (IntegralType, DecimalType))}
 
     def ratio(*operands: Operand) -> Column:
-        return (quotient if all(isinstance(name, str) and name in exact for name in operands) else safe_ratio)(*operands)
+        is_exact = all(isinstance(operand, str) and operand in exact for operand in operands)
+        return quotient(*operands) if is_exact else safe_ratio(*operands)
 
     return df.withColumns({name: ratio(*operands) for name, operands in ratios.items()})
 

@@ -14,7 +14,8 @@ from holdfast.sources.tables import read_tables
 
 
 def _segmented(spark: SparkSession, source: str) -> DataFrame:
-    return accounts.with_segments(materialize(account_mart(read_tables(spark, source)).select(*accounts.SEGMENT_COLUMNS)))
+    mart = account_mart(read_tables(spark, source))
+    return accounts.with_segments(materialize(mart.select(*accounts.SEGMENT_COLUMNS)))
 
 
 def account_segments(spark: SparkSession, source: str) -> DataFrame:

@@ -75,7 +75,10 @@ def satisfaction_score_audit(spark: SparkSession, source: str, output: str | Non
     Stores the tickets scored 0 and those off the scale under ``reports/satisfaction``.
     """
     tickets = read_tables(spark, source).tickets
-    findings = {"unrated_tickets": quality.unrated_ticket_rows(tickets), "off_scale_tickets": quality.off_scale_ticket_rows(tickets)}
+    findings = {
+        "unrated_tickets": quality.unrated_ticket_rows(tickets),
+        "off_scale_tickets": quality.off_scale_ticket_rows(tickets),
+    }
     Store(spark, output).report("satisfaction", findings)
     return quality.closure_by_score(tickets)
 

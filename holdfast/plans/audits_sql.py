@@ -108,7 +108,8 @@ SELECT 'support_tickets', ticket_id, account_id, submitted_at, closed_at
 FROM support_tickets WHERE submitted_at > closed_at"""
 
 CATEGORY_AND_FLAG_DOMAINS_SQL = f"""
-SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY row_count DESC, value_text)::INT AS value_rank
+SELECT *,
+    row_number() OVER (PARTITION BY table_name, column_name ORDER BY row_count DESC, value_text)::INT AS value_rank
 FROM (SELECT *, count(*) AS row_count FROM ({CATEGORY_AND_FLAG_CELLS}) WHERE value_text IS NOT NULL GROUP BY ALL)
 QUALIFY value_rank <= 10"""
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.domain.layers import clean_tables, repaired_table
-from holdfast.operators.profiling import cell_profile, missing_profile
+from holdfast.operators.profiling import cell_profile
 from holdfast.operators.reshape import melt
 from holdfast.plans.ingestion import export_layer
 from holdfast.reports import delivery, quality
-from holdfast.runtime import run_concurrently
+from holdfast.runtime import materialize, run_concurrently
 from holdfast.schema import ENTITIES, Entity
 from holdfast.sources.csv import read_csv
 from holdfast.sources.store import Store
@@ -18,7 +18,11 @@ from holdfast.sources.tables import Tables, read_raw_tables
 
 def exported_text(store: Store, layer: str) -> Tables:
     """The CSV exports of a layer with every cell as text, which is how cleaning takes them."""
-    return Tables(lambda entity: read_csv(store.spark, store.location(f"exports/{layer}/{entity.name}"), entity.raw_schema))
+
+    def open_export(entity: Entity) -> DataFrame:
+        return read_csv(store.spark, store.location(f"exports/{layer}/{entity.name}"), entity.raw_schema)
+
+    return Tables(open_export)
 
 
 def exported_layer(store: Store, layer: str) -> Tables:
@@ -59,13 +63,18 @@ def clean_layer_export(spark: SparkSession, source: str, output: str | None = No
     store, raw = Store(spark, output), read_raw_tables(spark, source)
 
     def examine_input() -> None:
-        findings = {"missing_before": delivery.missing_values(raw), "unreadable_dates": delivery.unreadable_dates(raw, ENTITIES)}
-        store.report("cleaning", findings)
-
-    exported, _ = run_concurrently(spark, lambda: export_layer(store, "clean", clean_tables(raw)), examine_input)
-    missing_after = exported.stack(lambda _, table: missing_profile(table, table.columns))
-    store.report("cleaning", {"missing_after": missing_after, "reversed_periods": quality.reversed_periods(exported)})
-    return raw.stack(lambda entity, _: cell_profile(exported[entity])).drop("column_position", "empty_count")
+        gaps, lost = delivery.missing_values(raw), delivery.unreadable_dates(raw, ENTITIES)
+        store.report("cleaning", {"missing_before": gaps, "unreadable_dates": lost})
+
+    def export() -> DataFrame:
+        exported = export_layer(store, "clean", clean_tables(raw))
+        cells = raw.stack(lambda entity, _: cell_profile(exported[entity])).drop("column_position", "empty_count")
+        profile = materialize(cells)
+        gaps = profile.where("null_count > 0").select("table_name", "column_name", "row_count", "null_count")
+        store.report("cleaning", {"missing_after": gaps, "reversed_periods": quality.reversed_periods(exported)})
+        return profile
+
+    return run_concurrently(spark, export, examine_input)[0]
 
 
 def serial_date_repair(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -40,7 +40,8 @@ def _token(text: str) -> str:
 
 
 def _number(cell: str, data_type: str, pattern: str = PLAIN_NUMBER) -> str:
-    return _let("n", _stripped(cell), f"CASE WHEN regexp_full_match(n, '{pattern}') THEN TRY_CAST(n AS {data_type}) END")
+    number = f"CASE WHEN regexp_full_match(n, '{pattern}') THEN TRY_CAST(n AS {data_type}) END"
+    return _let("n", _stripped(cell), number)
 
 
 def _serial(text: str) -> str:
@@ -69,7 +70,8 @@ def _clean_table(entity: Entity) -> str:
         schema.HOURS: lambda cell: _number(cell, "DECIMAL(10,2)"),
     }
     columns = ", ".join(f"{conversions[data_type](name)} AS {name}" for name, data_type in entity.columns.items())
-    rated = ", nullif(satisfaction_score, 0) AS satisfaction_score_analytical" if entity is schema.SUPPORT_TICKETS else ""
+    is_tickets = entity is schema.SUPPORT_TICKETS
+    rated = ", nullif(satisfaction_score, 0) AS satisfaction_score_analytical" if is_tickets else ""
     return f"SELECT *{rated} FROM (SELECT {columns} FROM {entity.raw_name})"
 
 

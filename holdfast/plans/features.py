@@ -12,6 +12,7 @@ from holdfast.domain.feature_sets import (
     featured_accounts,
     featured_subscriptions,
     features_of,
+    subscription_matrix,
 )
 from holdfast.domain.marts import ACCOUNT_TARGET, SUBSCRIPTION_TARGET, account_mart, subscription_mart
 from holdfast.operators import correlation, significance
@@ -43,7 +44,8 @@ def subscription_feature_table(spark: SparkSession, source: str, output: str | N
 
 def account_feature_quality(spark: SparkSession, source: str) -> DataFrame:
     """Gaps, infinities, constant columns, spread and rates out of bounds among the account features."""
-    return feature_quality(featured_accounts(read_tables(spark, source)), account_features.NOVEL_FEATURES, account_features.RATE_FEATURES)
+    featured = featured_accounts(read_tables(spark, source))
+    return feature_quality(featured, account_features.NOVEL_FEATURES, account_features.RATE_FEATURES)
 
 
 def subscription_feature_quality(spark: SparkSession, source: str) -> DataFrame:
@@ -64,6 +66,24 @@ def chi_square_tests(spark: SparkSession, source: str) -> DataFrame:
     return significance.chi_square_tests(featured, account_features.INDICATOR_FEATURES, ACCOUNT_TARGET)
 
 
+def significant_features(spark: SparkSession, source: str) -> DataFrame:
+    """The account features that either test finds related to churn, and whether churned accounts have more."""
+    featured = featured_accounts(read_tables(spark, source))
+    rows = materialize(featured.select(ACCOUNT_TARGET, *account_features.NOVEL_FEATURES))
+    continuous, indicators = account_features.CONTINUOUS_FEATURES, account_features.INDICATOR_FEATURES
+    return significance.significant_features(significance.compare_groups(rows, continuous, indicators, ACCOUNT_TARGET))
+
+
+def account_model_matrix(spark: SparkSession, source: str) -> DataFrame:
+    """Each account's label and all 63 numeric candidates, without ids, text, dates or copies of the label."""
+    return account_matrix(featured_accounts(read_tables(spark, source)))
+
+
+def subscription_model_matrix(spark: SparkSession, source: str) -> DataFrame:
+    """Each subscription's label and the 52 numeric features that its models are trained on."""
+    return subscription_matrix(featured_subscriptions(read_tables(spark, source)))
+
+
 def account_feature_selection(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The verdict on 63 candidate features: leakage, near-constant, correlated or kept.
 

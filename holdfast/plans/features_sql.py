@@ -22,7 +22,7 @@ def _history_ratios(prefix: str) -> str:
         "reactivation_related_churn_rate": "reactivation_related_churn_count",
     }
     events = prefix + "churn_event_count"
-    return ", ".join(f"{_ratio(prefix + numerator, events)} AS {prefix}{name}" for name, numerator in numerators.items())
+    return ", ".join(f"{_ratio(prefix + source, events)} AS {prefix}{name}" for name, source in numerators.items())
 
 
 def _quality(cells: str) -> str:
@@ -106,15 +106,17 @@ sums AS (
         churn_mean - non_churn_mean AS mean_difference, count(v) AS n, count(v) FILTER (target_churn = 0) AS n0,
         CASE WHEN n0 < n THEN sum(r) FILTER (target_churn = 0 AND t > 0) - n0 * (n0 + 1) / 2 END AS u_statistic,
         n0 * (n - n0) / 12 * (n + 1 - sum(t * t - 1) FILTER (t > 0) / (n * (n - 1))) AS spread,
-        CASE WHEN spread > 0 THEN (abs(u_statistic - n0 * (n - n0) / 2) - 0.5) / sqrt(spread) ELSE 0 * u_statistic END AS z
+        CASE WHEN spread > 0 THEN (abs(u_statistic - n0 * (n - n0) / 2) - 0.5) / sqrt(spread)
+            ELSE 0 * u_statistic END AS z
     FROM ranked GROUP BY 1)
 SELECT *, (p_value < 0.05) IS TRUE AS is_significant, (mean_difference > 0) IS TRUE AS higher_in_churned
 FROM (SELECT * EXCLUDE (n, n0, spread, z), {_normal_tails("z")} AS p_value FROM sums)"""
 
 CHI_SQUARE_TESTS_SQL = f"""
 WITH cells AS (
-    SELECT feature, count(*) FILTER (v = 0 AND target_churn = 0) AS a, count(*) FILTER (v = 0 AND target_churn = 1) AS b,
-        count(*) FILTER (v = 1 AND target_churn = 0) AS c, count(*) FILTER (v = 1 AND target_churn = 1) AS d, count(*) AS n
+    SELECT feature, count(*) AS n,
+        count(*) FILTER (v = 0 AND target_churn = 0) AS a, count(*) FILTER (v = 0 AND target_churn = 1) AS b,
+        count(*) FILTER (v = 1 AND target_churn = 0) AS c, count(*) FILTER (v = 1 AND target_churn = 1) AS d
     FROM ({ACCOUNT_FEATURE_CELLS}) WHERE starts_with(feature, 'has_') GROUP BY 1),
 tested AS (
     SELECT feature, a AS retained_if_0, b AS churned_if_0, c AS retained_if_1, d AS churned_if_1,
@@ -130,12 +132,30 @@ SELECT *, (p_value < 0.05) IS TRUE AS is_significant FROM (
         {_normal_tails("sqrt(chi2_stat)")} AS p_value
     FROM tested)"""
 
+SIGNIFICANT_FEATURES_SQL = f"""
+SELECT 'mann_whitney' AS test, feature, u_statistic AS statistic, p_value, higher_in_churned
+FROM ({MANN_WHITNEY_TESTS_SQL}) WHERE is_significant
+UNION ALL SELECT 'chi_square', feature, chi2_stat, p_value, churn_rate_if_1 > churn_rate_if_0
+FROM ({CHI_SQUARE_TESTS_SQL}) WHERE is_significant"""
+
 _FEATURED_ACCOUNTS = f"SELECT * FROM ({ACCOUNT_MART_SQL}) JOIN ({ACCOUNT_FEATURE_TABLE_SQL}) USING (account_id)"
 _CANDIDATES = f"""
 SELECT * EXCLUDE (
     account_name, industry, country, signup_date, referral_source, plan_tier, churn_flag, churn_flag_num, target_churn)
 FROM ({_FEATURED_ACCOUNTS})"""
 
+ACCOUNT_MODEL_MATRIX_SQL = f"""
+SELECT account_id, target_churn, COLUMNS(* EXCLUDE (account_id, target_churn))::DOUBLE
+FROM ({_CANDIDATES})
+JOIN (SELECT account_id, (churn_flag IS TRUE)::INT AS target_churn FROM accounts) USING (account_id)"""
+
+SUBSCRIPTION_MODEL_MATRIX_SQL = f"""
+SELECT subscription_id, target_churn_subscription, COLUMNS(* EXCLUDE (
+    subscription_id, account_id, start_date, end_date, plan_tier, billing_frequency, industry, country,
+    referral_source, signup_date, churn_flag, churn_flag_num, target_churn_subscription))::DOUBLE
+FROM ({SUBSCRIPTION_MART_SQL}) JOIN ({SUBSCRIPTION_FEATURE_TABLE_SQL})
+USING (subscription_id, target_churn_subscription)"""
+
 _SELECTION = f"""
 candidates AS MATERIALIZED ({_CANDIDATES}),
 cells AS MATERIALIZED ({long_form("FROM candidates", "account_id")}),
@@ -173,7 +193,9 @@ _INTERACTIONS = {
     "trial_low_value_interaction": ("{} * (1 / nullif(1 + coalesce({}, 0), 0))", "trial_rate", "mrr_per_seat"),
 }
 
-_EVERY_INTERACTION = ", ".join(f"{formula.format(*inputs)} AS {name}" for name, (formula, *inputs) in _INTERACTIONS.items())
+_EVERY_INTERACTION = ", ".join(
+    f"{formula.format(*inputs)} AS {name}" for name, (formula, *inputs) in _INTERACTIONS.items()
+)
 ACCOUNT_INTERACTION_FEATURES_SQL = f"SELECT account_id, {_EVERY_INTERACTION} FROM ({_FEATURED_ACCOUNTS})"
 
 _KEPT_INTERACTIONS = " UNION ALL ".join(
@@ -203,7 +225,8 @@ cut AS (
     FROM enriched WHERE feature IN {_CLIPPED + _FLAGGED}),
 plain AS (FROM enriched WHERE feature NOT IN {_CLIPPED + _FLAGGED})
 SELECT account_id, feature, v AS feature_value FROM plain
-UNION ALL SELECT account_id, 'log1p_' || feature, ln(1 + abs(v)) FROM plain JOIN skew USING (feature) WHERE is_transformed
+UNION ALL SELECT account_id, 'log1p_' || feature, ln(1 + abs(v))
+    FROM plain JOIN skew USING (feature) WHERE is_transformed
 UNION ALL SELECT account_id, feature || '_clipped', CASE WHEN v > q99 THEN q99 ELSE v END
     FROM cut WHERE feature IN {_CLIPPED}
 UNION ALL SELECT account_id,

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.domain.layers import typed_table, typed_tables
-from holdfast.functions.aggregates import row_count
-from holdfast.functions.text import null_if_empty, trimmed
-from holdfast.operators.profiling import cell_profile, per_column
+from holdfast.operators.profiling import cell_profile
+from holdfast.reports.delivery import reconcile_layers
 from holdfast.reports.quality import table_census
 from holdfast.runtime import run_concurrently
 from holdfast.schema import ACCOUNTS, CHURN_EVENTS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS, Entity
@@ -28,8 +26,11 @@ def import_csv_delivery(spark: SparkSession, source: str, output: str | None = N
     are checked before any table is replaced. ``output`` can then be the source of the jobs that
     read raw tables. Returns, per stored column, its rows, empty and distinct cells and characters.
     """
-    store = Store(spark, output)
-    delivery = compute_tables(spark, lambda entity: read_csv_raw(spark, f"{source}/{entity.name}.csv", entity.raw_schema))
+
+    def open_files(entity: Entity) -> DataFrame:
+        return read_csv_raw(spark, f"{source}/{entity.name}.csv", entity.raw_schema)
+
+    store, delivery = Store(spark, output), compute_tables(spark, open_files)
     stored = compute_tables(spark, lambda entity: store.replace(entity.raw_name, delivery[entity]), raw=True)
     return stored.stack(lambda _, table: cell_profile(table)).drop("null_count")
 
@@ -84,30 +85,6 @@ def typed_churn_events(spark: SparkSession, source: str, output: str | None = No
     return _load(spark, source, output, CHURN_EVENTS)
 
 
-def reconcile_layers(raw: Tables, typed: Tables) -> DataFrame:
-    """Per column, how many raw cells were blank, how many were rejected and how many were kept."""
-
-    def delivered(entity: Entity, table: DataFrame) -> DataFrame:
-        return per_column(
-            table,
-            table.columns,
-            lambda name: {
-                "column_position": F.lit(table.columns.index(name) + 1),
-                "raw_rows": row_count(),
-                "blank_cells": F.count_if(null_if_empty(trimmed(F.col(name))).isNull()),
-            },
-        )
-
-    def kept(entity: Entity, _: DataFrame) -> DataFrame:
-        table = typed[entity]
-        return per_column(table, table.columns, lambda name: {"typed_rows": row_count(), "filled_cells": F.count(name)})
-
-    column = ["table_name", "column_name"]
-    rejected = (F.col("raw_rows") - F.col("blank_cells") - F.col("filled_cells")).alias("rejected_cells")
-    both = raw.stack(delivered).join(raw.stack(kept), column)
-    return both.select(*column, "column_position", "raw_rows", "typed_rows", "blank_cells", rejected, "filled_cells")
-
-
 def typed_layer_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Rebuild all five typed tables, and return what became of the cells of every column.
 

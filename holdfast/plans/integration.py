@@ -59,7 +59,10 @@ def customer_base_from_raw(spark: SparkSession, source: str, output: str | None
     """
     store = Store(spark, output)
     typed = store_typed_layer(store, read_raw_tables(spark, source))
-    return run_concurrently(spark, lambda: store_customer_base(store, typed), lambda: export_layer(store, "typed", typed))[0]
+    base, _ = run_concurrently(
+        spark, lambda: store_customer_base(store, typed), lambda: export_layer(store, "typed", typed)
+    )
+    return base
 
 
 def account_subscription_base(spark: SparkSession, source: str) -> DataFrame:

@@ -100,7 +100,8 @@ SELECT *, {_percent("reactivation_count", "event_count")} AS reactivation_percen
 FROM (
     SELECT count(*) AS event_count, count(DISTINCT churn_event_id) AS distinct_events,
         count(DISTINCT account_id) AS distinct_accounts, {_REFUNDS},
-        count(*) FILTER (refund_amount_usd > 0) AS refunded_count, count(*) FILTER (is_reactivation) AS reactivation_count,
+        count(*) FILTER (refund_amount_usd > 0) AS refunded_count,
+        count(*) FILTER (is_reactivation) AS reactivation_count,
         count(*) FILTER (preceding_upgrade_flag) AS after_upgrade_count,
         count(*) FILTER (preceding_downgrade_flag) AS after_downgrade_count
     FROM churn_events)"""

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from holdfast.schema import ENTITIES
 from holdfast.sources.store import Store
-from holdfast.sources.tables import table_path
+from holdfast.sources.tables import locate_table
 
 log = logging.getLogger(__name__)
 
 
 def delivery_fingerprint(spark: SparkSession, source: str) -> str:
     """A digest of the names, sizes and times of the raw tables' files. No file is opened."""
-    paths = [table_path(spark, source, entity.raw_name) for entity in ENTITIES]
+    paths = [locate_table(spark, source, entity.raw_name)[0] for entity in ENTITIES]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return str(files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0])
 

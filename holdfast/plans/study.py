@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.domain import account_features, marts, subscription_features
 from holdfast.domain.feature_sets import AccountFeatureSets, account_matrix, features_of, subscription_matrix
 from holdfast.domain.layers import clean_tables
+from holdfast.functions.aggregates import named
 from holdfast.operators import significance
 from holdfast.operators.audits import grain_check
-from holdfast.operators.experiments import Holdout, forest_experiment, logistic_experiment
+from holdfast.operators.experiments import Experiment, Holdout, forest_experiment, logistic_experiment
 from holdfast.operators.imbalance import compare_imbalance_strategies
 from holdfast.operators.profiling import missing_counts
 from holdfast.operators.ranking import top_rows_per_group
@@ -37,6 +38,11 @@ def _figures(df: DataFrame, subject: Sequence[str], measures: Sequence[str]) ->
     return melt(labelled, measures, "double", keep=["subject"], name="measure")
 
 
+def _totals(df: DataFrame, subject: str, **measures: Column) -> DataFrame:
+    """Aggregates of a finding per value of ``subject``, as :func:`_figures`."""
+    return _figures(df.groupBy(subject).agg(*named(**measures)), [subject], list(measures))
+
+
 def _one_row_per_key(entity: Entity, table: DataFrame) -> DataFrame:
     """Of the rows that share an id, the most complete; among equals, the first in column order."""
     gaps = sum(F.isnull(name).cast("int") for name in table.columns)
@@ -60,15 +66,17 @@ class Study:
 
     def _report(self, topic: str, **findings: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and store the findings side by side, and return them read back."""
-        stored = map_concurrently(self.spark, lambda name: self.store.replace(f"reports/{topic}/{name}", findings[name]()), findings)
-        return dict(zip(findings, stored, strict=True))
+
+        def store(name: str) -> DataFrame:
+            return self.store.replace(f"reports/{topic}/{name}", findings[name]())
+
+        return dict(zip(findings, map_concurrently(self.spark, store, findings), strict=True))
 
     def typing(self) -> DataFrame:
         """Load the typed tables by the strict rules, and count the cells that they reject."""
         typed = store_typed_layer(self.store, self.raw)
         cells = self.store.replace("reports/typing/cells", reconcile_layers(self.raw, typed))
-        totals = cells.groupBy("table_name").agg(F.max("typed_rows").alias("rows"), F.sum("rejected_cells").alias("rejected_cells"))
-        return _figures(totals, ["table_name"], ["rows", "rejected_cells"])
+        return _totals(cells, "table_name", rows=F.max("typed_rows"), rejected_cells=F.sum("rejected_cells"))
 
     def audits(self) -> DataFrame:
         """Examine the delivery and the typed tables, and join those into the customer base."""
@@ -95,9 +103,8 @@ class Study:
             unreadable_dates=lambda: delivery.unreadable_dates(self.raw, ENTITIES),
         )
         findings, _ = run_concurrently(self.spark, examine, lambda: export_layer(self.store, "clean", clean))
-        per_table = findings["missing_after"].groupBy("table_name")
-        totals = per_table.agg(F.max("row_count").alias("rows"), F.sum("missing_count").alias("missing_cells"))
-        return _figures(totals, ["table_name"], ["rows", "missing_cells"])
+        gaps = findings["missing_after"]
+        return _totals(gaps, "table_name", rows=F.max("row_count"), missing_cells=F.sum("missing_count"))
 
     def marts(self) -> DataFrame:
         """Build both marts on one row per account and subscription id.
@@ -156,56 +163,38 @@ class Study:
 
     def features(self) -> DataFrame:
         """Build and check both feature tables, then select and adjust the account features."""
-        export = partial(export_analytical_table, self.store)
-
-        def for_accounts() -> DataFrame:
-            table = account_features.with_account_features(accounts.with_segments(self.store.read("marts/account_mart")))
-            featured = export("account_features", table, marts.ACCOUNT_TARGET)
-            sets = AccountFeatureSets.fit(featured)
-            self.store.replace("features/account_adjusted", sets.adjusted())
-            return self._report(
-                "features",
-                account_quality=lambda: feature_quality(featured, account_features.NOVEL_FEATURES, account_features.RATE_FEATURES),
-                selection=lambda: sets.selection.to_table(self.spark),
-            )["selection"]
-
-        def for_subscriptions() -> None:
-            table = subscription_features.with_subscription_features(self.store.read("marts/subscription_mart"))
-            featured = export("subscription_features", table)
-            checked = feature_quality(featured, subscription_features.FEATURES, subscription_features.RATE_FEATURES)
-            self.store.report("features", {"subscription_quality": checked})
-
-        selection, _ = run_concurrently(self.spark, for_accounts, for_subscriptions)
-        return _figures(selection.groupBy("verdict").agg(F.count("feature").alias("features")), ["verdict"], ["features"])
+        run_concurrently(self.spark, self._account_features, self._subscription_features)
+        return _totals(self.store.read("reports/features/selection"), "verdict", features=F.count("feature"))
+
+    def _account_features(self) -> None:
+        segmented = accounts.with_segments(self.store.read("marts/account_mart"))
+        table = account_features.with_account_features(segmented)
+        featured = export_analytical_table(self.store, "account_features", table, marts.ACCOUNT_TARGET)
+        sets = AccountFeatureSets.fit(featured)
+        self.store.replace("features/account_adjusted", sets.adjusted())
+        checked = feature_quality(featured, account_features.NOVEL_FEATURES, account_features.RATE_FEATURES)
+        self.store.report("features", {"account_quality": checked, "selection": sets.selection.to_table(self.spark)})
+
+    def _subscription_features(self) -> None:
+        table = subscription_features.with_subscription_features(self.store.read("marts/subscription_mart"))
+        featured = export_analytical_table(self.store, "subscription_features", table)
+        checked = feature_quality(featured, subscription_features.FEATURES, subscription_features.RATE_FEATURES)
+        self.store.report("features", {"subscription_quality": checked})
 
     def tests(self) -> DataFrame:
         """Test every account feature against the churn label."""
         featured, target = self.store.read("marts/account_features"), marts.ACCOUNT_TARGET
+        continuous, indicators = account_features.CONTINUOUS_FEATURES, account_features.INDICATOR_FEATURES
         findings = self._report(
             "tests",
-            mann_whitney=lambda: significance.mann_whitney_tests(featured, account_features.CONTINUOUS_FEATURES, target),
-            chi_square=lambda: significance.chi_square_tests(featured, account_features.INDICATOR_FEATURES, target),
+            mann_whitney=lambda: significance.mann_whitney_tests(featured, continuous, target),
+            chi_square=lambda: significance.chi_square_tests(featured, indicators, target),
         )
         return union_all(_figures(results, ["feature"], ["p_value"]) for results in findings.values())
 
     def models(self) -> DataFrame:
         """Train and judge the account and subscription models, and store their scores."""
-        selection = Selection.from_table(self.store.read("reports/features/selection"))
-        sets = AccountFeatureSets(account_matrix(self.store.read("marts/account_features")), selection)
-        matrices = {
-            "account": sets.matrix,
-            "adjusted": self.store.read("features/account_adjusted"),
-            "subscription": subscription_matrix(self.store.read("marts/subscription_features")),
-        }
-        data = map_values(self.spark, Holdout.draw, matrices)
-        every_feature = {"full": features_of(matrices["subscription"])}
-        experiments = {
-            "account_churn_logistic": lambda: logistic_experiment(data["account"], sets.columns("full", "leakage_free", "refined")),
-            "account_churn_forest": lambda: forest_experiment(data["account"], sets.columns("refined")),
-            "subscription_churn_logistic": lambda: logistic_experiment(data["subscription"], every_feature),
-            "subscription_churn_forest": lambda: forest_experiment(data["subscription"], every_feature),
-            "imbalance_strategy_comparison": lambda: compare_imbalance_strategies(data["adjusted"], features_of(matrices["adjusted"])),
-        }
+        experiments = self._experiments()
 
         def run(name: str) -> DataFrame:
             experiment = experiments[name]()
@@ -217,6 +206,24 @@ class Study:
 
         return union_all(map_concurrently(self.spark, run, experiments))
 
+    def _experiments(self) -> dict[str, Callable[[], Experiment]]:
+        selection = Selection.from_table(self.store.read("reports/features/selection"))
+        sets = AccountFeatureSets(account_matrix(self.store.read("marts/account_features")), selection)
+        adjusted = self.store.read("features/account_adjusted")
+        subscriptions = subscription_matrix(self.store.read("marts/subscription_features"))
+        account_data, adjusted_data, subscription_data = map_concurrently(
+            self.spark, Holdout.draw, [sets.matrix, adjusted, subscriptions]
+        )
+        three_sets = sets.columns("full", "leakage_free", "refined")
+        every_feature = {"full": features_of(subscriptions)}
+        return {
+            "account_churn_logistic": lambda: logistic_experiment(account_data, three_sets),
+            "account_churn_forest": lambda: forest_experiment(account_data, sets.columns("refined")),
+            "subscription_churn_logistic": lambda: logistic_experiment(subscription_data, every_feature),
+            "subscription_churn_forest": lambda: forest_experiment(subscription_data, every_feature),
+            "imbalance_strategy_comparison": lambda: compare_imbalance_strategies(adjusted_data, features_of(adjusted)),
+        }
+
 
 def churn_study_end_to_end(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Run every stage of the study on a raw delivery, and return each stage's headline figures.

@@ -47,3 +47,18 @@ def usage_by_account(spark: SparkSession, source: str) -> DataFrame:
     """Each account's usage over all its subscriptions, with every feature counted once."""
     tables = read_tables(spark, source)
     return summaries.usage_by_account(tables.usage, tables.subscriptions, tables.unique_parents)
+
+
+def usage_by_subscription(spark: SparkSession, source: str) -> DataFrame:
+    """Each subscription's usage totals, means, breadth and beta share, as the subscription mart has them."""
+    return summaries.usage_by_subscription(read_tables(spark, source).usage)
+
+
+def support_by_account(spark: SparkSession, source: str) -> DataFrame:
+    """Each account's tickets, escalations and service means, as both marts have them."""
+    return summaries.support_by_account(read_tables(spark, source).tickets)
+
+
+def churn_by_account(spark: SparkSession, source: str) -> DataFrame:
+    """Each account's churn events and refunds, and how many were returns or followed a plan change."""
+    return summaries.churn_by_account(read_tables(spark, source).churn_events)

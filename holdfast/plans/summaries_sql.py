@@ -54,7 +54,8 @@ SELECT account_id, count(subscription_id) AS subscription_count,
     coalesce(sum(seats), 0)::BIGINT AS total_seats, avg(seats) AS avg_subscription_seats,
     coalesce(sum(mrr_amount), 0)::DECIMAL(22,2) AS total_mrr, coalesce(sum(arr_amount), 0)::DECIMAL(22,2) AS total_arr,
     avg(mrr_amount) AS avg_mrr, avg(arr_amount) AS avg_arr, count(*) FILTER (is_trial) / count(*) AS trial_rate,
-    count(*) FILTER (churn_flag) / count(*) AS churn_rate, count(*) FILTER (auto_renew_flag) / count(*) AS auto_renew_rate
+    count(*) FILTER (churn_flag) / count(*) AS churn_rate,
+    count(*) FILTER (auto_renew_flag) / count(*) AS auto_renew_rate
 FROM subscriptions WHERE account_id IS NOT NULL GROUP BY 1"""
 
 USAGE_BY_ACCOUNT_SQL = f"""

@@ -26,7 +26,8 @@ from holdfast.sources.tables import read_tables
 def stratified_split(spark: SparkSession, source: str) -> DataFrame:
     """Every subscription marked ``train`` or ``test``: a repeatable random fifth with churn in proportion."""
     labelled = define_target(read_tables(spark, source).subscriptions, "churn_flag", SUBSCRIPTION_TARGET)
-    return sampling.stratified_split(labelled.select("subscription_id", SUBSCRIPTION_TARGET), "subscription_id", SUBSCRIPTION_TARGET)
+    identity = ["subscription_id", SUBSCRIPTION_TARGET]
+    return sampling.stratified_split(labelled.select(identity), *identity)
 
 
 def imputed_scaled_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -39,7 +40,8 @@ def imputed_scaled_features(spark: SparkSession, source: str, output: str | None
     rows = materialize(featured_subscriptions(read_tables(spark, source)).select(*identity, *features))
     preparation = Preparation.fit(rows, features)
     Store(spark, output).replace("models/subscription_preparation", preparation.to_table(spark))
-    return balanced_class_weights(preparation.apply(rows), SUBSCRIPTION_TARGET).select(*identity, "class_weight", *features)
+    weighted = balanced_class_weights(preparation.apply(rows), SUBSCRIPTION_TARGET)
+    return weighted.select(*identity, "class_weight", *features)
 
 
 def _store_balanced(store: Store, name: str, before: DataFrame, balanced: DataFrame) -> None:
@@ -60,7 +62,8 @@ def random_oversample(spark: SparkSession, source: str, output: str | None = Non
 
 
 def _account_vectors(spark: SparkSession, source: str) -> DataFrame:
-    rows = materialize(featured_accounts(read_tables(spark, source)).select("account_id", ACCOUNT_TARGET, *BEHAVIOUR_FEATURES))
+    featured = featured_accounts(read_tables(spark, source))
+    rows = materialize(featured.select("account_id", ACCOUNT_TARGET, *BEHAVIOUR_FEATURES))
     filled = impute_median(rows, rows, [name for name in BEHAVIOUR_FEATURES if rows.schema[name].nullable])
     return sampling.feature_vectors(filled, "account_id", BEHAVIOUR_FEATURES, ACCOUNT_TARGET)
 
@@ -77,5 +80,6 @@ def smote_oversample(spark: SparkSession, source: str, output: str | None = None
     """
     vectors = _account_vectors(spark, source)
     synthetic = materialize(sampling.synthetic_rows(vectors, "account_id", ACCOUNT_TARGET))
-    _store_balanced(Store(spark, output), "smote", vectors, sampling.with_synthetic_rows(vectors, synthetic, ACCOUNT_TARGET))
+    balanced = sampling.with_synthetic_rows(vectors, synthetic, ACCOUNT_TARGET)
+    _store_balanced(Store(spark, output), "smote", vectors, balanced)
     return synthetic

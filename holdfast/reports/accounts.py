@@ -97,7 +97,9 @@ def with_segments(mart: DataFrame) -> DataFrame:
 def churn_by_segment(segmented: DataFrame) -> DataFrame:
     """Accounts, churned accounts and the churn rate of every segment of :func:`with_segments`."""
     memberships = melt(segmented, list(SEGMENTATIONS), keep=["churn_flag"], name="segmentation", value="segment")
-    measures = named(account_count=row_count(), churned_count=count_true("churn_flag"), churn_rate=share_true("churn_flag"))
+    measures = named(
+        account_count=row_count(), churned_count=count_true("churn_flag"), churn_rate=share_true("churn_flag")
+    )
     return memberships.groupBy("segmentation", "segment").agg(*measures)
 
 

@@ -35,7 +35,8 @@ def date_readings(raw: Tables) -> DataFrame:
     """Each distinct date or time cell, with its rows and the moment that cleaning reads from it."""
     counts = raw.stack(lambda entity, table: profiling.value_counts(table, entity.temporal))
     cells = counts.select("column_name", F.col("value_text").alias("raw_value"), "row_count").dropna()
-    return derive(cells, "raw_value", {"parsed_at": ANY_TIMESTAMP}).withColumn("parsed_date", day_of(F.col("parsed_at")))
+    readings = derive(cells, "raw_value", {"parsed_at": ANY_TIMESTAMP})
+    return readings.withColumn("parsed_date", day_of(F.col("parsed_at")))
 
 
 def unreadable_dates(raw: Tables, entities: tuple[Entity, ...] = CHILDREN) -> DataFrame:
@@ -49,3 +50,20 @@ def flag_readings(raw: Tables) -> DataFrame:
     counts = raw.stack(lambda entity, table: profiling.value_counts(table, entity.flags))
     rules = {"strict_flag": STRICT_FLAG, "clean_flag": LENIENT_FLAG, "numeric_flag": NUMERIC_FLAG}
     return derive(counts.withColumnRenamed("value_text", "raw_value"), "raw_value", rules)
+
+
+def reconcile_layers(raw: Tables, typed: Tables) -> DataFrame:
+    """Per column, how many raw cells were blank, how many typing rejected and how many it kept."""
+
+    def delivered(_: Entity, table: DataFrame) -> DataFrame:
+        blank = "count_if({0} is null or trim({0}) = '')"
+        counts = profiling.per_column(table, table.columns, raw_rows="count(*)", blank_cells=blank)
+        return counts.withColumn("column_position", profiling.column_position(table))
+
+    def kept(entity: Entity, table: DataFrame) -> DataFrame:
+        return profiling.per_column(typed[entity], table.columns, typed_rows="count(*)", filled_cells="count({0})")
+
+    column = ["table_name", "column_name"]
+    rejected = (F.col("raw_rows") - F.col("blank_cells") - F.col("filled_cells")).alias("rejected_cells")
+    both = raw.stack(delivered).join(raw.stack(kept), column)
+    return both.select(*column, "column_position", "raw_rows", "typed_rows", "blank_cells", rejected, "filled_cells")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,19 +61,21 @@ def quality_checks(tables: Tables) -> DataFrame:
     return tables.stack(check)
 
 
+def _per_relationship(tables: Tables, audit: Callable[[DataFrame, DataFrame, str], DataFrame]) -> DataFrame:
+    def examine(child: Entity, table: DataFrame) -> DataFrame:
+        return audit(table, tables[child.parent], child.parent.key)
+
+    return tables.stack(examine, CHILDREN, "child_table")
+
+
 def orphan_keys(tables: Tables) -> DataFrame:
     """Each foreign key value that has no parent, with the rows it strands."""
-    return tables.stack(
-        lambda entity, table: audits.orphan_keys(table, tables[entity.parent], entity.parent.key), CHILDREN, "child_table"
-    )
+    return _per_relationship(tables, audits.orphan_keys)
 
 
 def orphan_counts(tables: Tables) -> DataFrame:
     """Per child table, its rows and those without a parent."""
-    counts = tables.stack(
-        lambda entity, table: audits.orphan_count(table, tables[entity.parent], entity.parent.key), CHILDREN, "child_table"
-    )
-    return counts.withColumnRenamed("orphan", "orphan_rows")
+    return _per_relationship(tables, audits.orphan_count).withColumnRenamed("orphan", "orphan_rows")
 
 
 def key_findings(tables: Tables) -> dict[str, DataFrame]:
@@ -115,7 +119,11 @@ def zero_usage_breakdown(usage: DataFrame) -> DataFrame:
 
 def boundary_snapshot(tables: Tables) -> DataFrame:
     """One row that counts zero ratings, zero revenues and empty usage records."""
-    revenue = {"zero_mrr": F.col("mrr_amount") == 0, "zero_arr": F.col("arr_amount") == 0, "zero_revenue": is_zero_revenue()}
+    revenue = {
+        "zero_mrr": F.col("mrr_amount") == 0,
+        "zero_arr": F.col("arr_amount") == 0,
+        "zero_revenue": is_zero_revenue(),
+    }
     tallies = (
         audits.count_where(tables.tickets, {"zero_score": F.col("satisfaction_score") == NOT_RATED})
         .unionByName(audits.count_where(tables.subscriptions, revenue), allowMissingColumns=True)
@@ -142,7 +150,8 @@ def unrated_ticket_rows(tickets: DataFrame) -> DataFrame:
 
 
 def off_scale_ticket_rows(tickets: DataFrame) -> DataFrame:
-    return audits.range_violations(tickets, "satisfaction_score", *RATING_SCALE).select("ticket_id", "satisfaction_score")
+    off_scale = audits.range_violations(tickets, "satisfaction_score", *RATING_SCALE)
+    return off_scale.select("ticket_id", "satisfaction_score")
 
 
 def arr_agreement(subscriptions: DataFrame) -> DataFrame:
@@ -171,9 +180,8 @@ def arr_mismatches(subscriptions: DataFrame, agreement: DataFrame | None = None)
 
 
 def zero_revenue_rows(subscriptions: DataFrame) -> DataFrame:
-    return subscriptions.where(is_zero_revenue()).select(
-        *SUBSCRIPTIONS.identifiers, "plan_tier", "is_trial", "churn_flag", "billing_frequency", "mrr_amount", "arr_amount"
-    )
+    terms = ["plan_tier", "is_trial", "churn_flag", "billing_frequency", "mrr_amount", "arr_amount"]
+    return subscriptions.where(is_zero_revenue()).select(*SUBSCRIPTIONS.identifiers, *terms)
 
 
 def zero_usage_rows(usage: DataFrame) -> DataFrame:

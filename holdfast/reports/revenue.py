@@ -74,7 +74,9 @@ def revenue_by_billing(subscriptions: DataFrame) -> DataFrame:
     return revenue_by(subscriptions, ["billing_frequency"]).orderBy(F.desc("total_mrr"), "group_value")
 
 
-def zero_revenue_rates(subscriptions: DataFrame, by: Sequence[str] = ("is_trial", "churn_flag", "plan_tier")) -> DataFrame:
+def zero_revenue_rates(
+    subscriptions: DataFrame, by: Sequence[str] = ("is_trial", "churn_flag", "plan_tier")
+) -> DataFrame:
     """How often subscriptions bring no revenue, per value of each column in ``by``."""
     return rate_by_group(_in_groups(subscriptions, by, _AMOUNTS), is_zero_revenue(), _GROUP, "zero_revenue")
 

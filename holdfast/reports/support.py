@@ -35,7 +35,11 @@ def escalation_by_priority(tickets: DataFrame) -> DataFrame:
     """Per priority, the escalation rate among the tickets whose flag is known."""
     known, escalated = F.count("escalation_flag"), count_true("escalation_flag")
     return per_key(
-        tickets, "priority", escalation_known_count=known, escalated_count=escalated, escalation_rate=quotient(escalated, known)
+        tickets,
+        "priority",
+        escalation_known_count=known,
+        escalated_count=escalated,
+        escalation_rate=quotient(escalated, known),
     )
 
 

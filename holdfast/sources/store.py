@@ -75,18 +75,25 @@ class Store:
         self._publish(self._next_folder(name), **notes)
 
     def read(self, name: str) -> DataFrame:
-        version = self._require(name)
+        version = self.require(name)
         if version.manifest["format"] == "csv":
             return read_csv(self.spark, version.path, version.schema)
         return self.spark.read.schema(version.schema).parquet(version.path)
 
     def location(self, name: str) -> str:
         """The folder that holds the files of the table as it is now."""
-        return self._require(name).path
+        return self.require(name).path
 
     def current(self, name: str) -> Version | None:
         return next(self.versions(name), None)
 
+    def require(self, name: str) -> Version:
+        """As :meth:`current`, but raises ``FileNotFoundError`` if there is none."""
+        version = self.current(name)
+        if version is None:
+            raise FileNotFoundError(f"no complete table at {self.folder.path(name)}")
+        return version
+
     def versions(self, name: str) -> Iterator[Version]:
         """The complete versions, newest first. Folders left by interrupted writes are skipped."""
         for number in self._numbers(name):
@@ -109,12 +116,6 @@ class Store:
         oldest_live = min((version.number for version in self.live_versions(name)), default=0)
         return [self.folder.path(_version_folder(name, n)) for n in self._numbers(name) if n < oldest_live]
 
-    def _require(self, name: str) -> Version:
-        version = self.current(name)
-        if version is None:
-            raise FileNotFoundError(f"no complete table at {self.folder.path(name)}")
-        return version
-
     def _numbers(self, name: str) -> list[int]:
         found = filter(None, map(_VERSION_NAME.fullmatch, self.folder.entries(name)))
         return sorted((int(match[1]) for match in found), reverse=True)

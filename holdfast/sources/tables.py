@@ -6,10 +6,13 @@ from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast.operators.reshape import union_labelled
 from holdfast.runtime import map_values
 from holdfast.schema import ACCOUNTS, CHURN_EVENTS, ENTITIES, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS, Entity
+from holdfast.sources.csv import read_csv
 from holdfast.sources.store import Store
 
 
@@ -71,24 +74,29 @@ def compute_tables(spark: SparkSession, action: Callable[[Entity], DataFrame], *
     return Tables(computed.__getitem__, raw=raw)
 
 
-def table_path(spark: SparkSession, source: str, name: str) -> str:
-    """Where ``source`` keeps a table: at ``<name>.parquet``, or stored by an earlier job as ``name``."""
+def locate_table(spark: SparkSession, source: str, name: str) -> tuple[str, str]:
+    """The path and format of a table: ``<name>.parquet``, ``<name>.csv``, or what a job stored as ``name``."""
     store = Store(spark, source)
-    file_name = f"{name}.parquet"
-    return store.folder.path(file_name) if store.folder.exists(file_name) else store.location(name)
+    for file_format in ("parquet", "csv"):
+        if store.folder.exists(f"{name}.{file_format}"):
+            return store.folder.path(f"{name}.{file_format}"), file_format
+    version = store.require(name)
+    return version.path, version.manifest["format"]
+
+
+def read_table(spark: SparkSession, source: str, name: str, schema: StructType) -> DataFrame:
+    """Open the columns of ``schema`` in a table of the folder ``source``. Other columns are ignored."""
+    path, file_format = locate_table(spark, source, name)
+    if file_format == "csv":
+        return read_csv(spark, path).select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, source: str) -> Tables:
     """Open the analysis tables in the folder ``source`` by their declared schemas."""
-    return Tables(
-        lambda entity: spark.read.schema(entity.clean_schema).parquet(table_path(spark, source, entity.name)),
-        unique_parents=True,
-    )
+    return Tables(lambda entity: read_table(spark, source, entity.name, entity.clean_schema), unique_parents=True)
 
 
 def read_raw_tables(spark: SparkSession, source: str) -> Tables:
     """Open the all-text ``raw_`` tables in the folder ``source``."""
-    return Tables(
-        lambda entity: spark.read.schema(entity.raw_schema).parquet(table_path(spark, source, entity.raw_name)),
-        raw=True,
-    )
+    return Tables(lambda entity: read_table(spark, source, entity.raw_name, entity.raw_schema), raw=True)

@@ -44,7 +44,8 @@ class AccountHistory:
     """
 
     def __init__(self, store: Store, name: str = "summaries/account_history"):
-        no_tickets, no_events = (empty_table(store.spark, entity.clean_schema) for entity in (SUPPORT_TICKETS, CHURN_EVENTS))
+        no_tickets = empty_table(store.spark, SUPPORT_TICKETS.clean_schema)
+        no_events = empty_table(store.spark, CHURN_EVENTS.clean_schema)
         self._schema = _contributions(no_tickets, no_events).schema
         self._churn_measures = churn_summary(no_events).columns[1:]
         self._table = KeyedTable(store, name, _KEY, self._schema)

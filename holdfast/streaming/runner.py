@@ -69,5 +69,6 @@ def upsert_stream(store: Store, name: str, totals: DataFrame, interval: str | No
     ``interval`` is as in :func:`append_stream`.
     """
     table = KeyedTable(store, name, totals.columns[0], totals.schema)
-    _run(store, name, totals.writeStream.outputMode("update").foreachBatch(lambda changes, _: table.upsert(changes)), interval)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changes, _: table.upsert(changes))
+    _run(store, name, writer, interval)
     return table.read()

@@ -33,7 +33,7 @@ def _combine_locally(rows: DataFrame) -> DataFrame:
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counted = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.select([*batch.column_names, "count_all"]).rename_columns({"count_all": "copies"}).to_batches()
+            yield from counted.select(batch.column_names).append_column("copies", counted["count_all"]).to_batches()
 
     return rows.mapInArrow(combine, rows.withColumn("copies", F.lit(None).cast("long")).schema)
 
@@ -79,7 +79,8 @@ def stream_clean_feature_usage(
 ) -> DataFrame:
     """Clean raw usage records as their files arrive, into the table ``streams/clean_feature_usage``."""
     text = read_stream(spark, source, FEATURE_USAGE.raw_name, FEATURE_USAGE.raw_schema)
-    return append_stream(Store(spark, output), "streams/clean_feature_usage", clean_table(FEATURE_USAGE, text), interval)
+    clean = clean_table(FEATURE_USAGE, text)
+    return append_stream(Store(spark, output), "streams/clean_feature_usage", clean, interval)
 
 
 def stream_usage_summary(
