@@ -30,6 +30,11 @@ def rows(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def values(df: DataFrame, column: str | None = None) -> list:
+    """One column, by default the first, as a list."""
+    return [row[column or 0] for row in df.collect()]
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0:.6e}" for value in row if isinstance(value, float)]
@@ -38,6 +43,8 @@ def _sort_key(row: Sequence) -> tuple:
 def _agree(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-11)
+    if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
+        return len(left) == len(right) and all(map(_agree, left, right))
     return left == right
 
 
@@ -48,8 +55,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         for side in (actual, expected)
     )
     for found_row, wanted_row in zip(found, wanted):
-        same = found_row == wanted_row or (len(found_row) == len(wanted_row) and all(map(_agree, found_row, wanted_row)))
-        assert same, f"found {found_row}, expected {wanted_row}"
+        assert found_row == wanted_row or _agree(found_row, wanted_row), f"found {found_row}, expected {wanted_row}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 

@@ -1,15 +1,27 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import SparkSession
 
+from holdfast.catalog import jobs
 from holdfast.operators.reshape import small_table
 from holdfast.session import build_session
+from holdfast.sources.store import Store
 from tests import sample_data
 
+# Small inputs then take the paths of large ones: many partitions and batches, and no automatic broadcast.
+AS_AT_SCALE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+}
+_CONCURRENT_JOBS = 4
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -17,20 +29,32 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    # Every task may be tried twice, as on a cluster.
+    session = build_session("local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def table(spark):
     """Build a DataFrame from a schema and rows."""
     return lambda schema, *rows: small_table(spark, rows, schema)
 
 
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def store(spark, output) -> Store:
+    return Store(spark, output)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
@@ -43,13 +67,15 @@ def configure(spark):
 
     yield change
     for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def as_at_scale(configure) -> None:
-    """Make small inputs take the paths of large ones: many partitions and no automatic broadcast."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(AS_AT_SCALE)
 
 
 @pytest.fixture(scope="session")
@@ -82,3 +108,33 @@ def awkward(tmp_path_factory) -> str:
 def empty(tmp_path_factory) -> str:
     """All ten tables without a row."""
     return sample_data.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+class JobResult(NamedTuple):
+    folder: str
+    columns: list[tuple[str, str]]
+    rows: list[tuple]
+
+
+@pytest.fixture(scope="module")
+def _job_runs(request, spark):
+    """Start the jobs of all the module's selected tests. Small jobs mostly wait, so they run side by side."""
+
+    def run(job: str, tables: str, folder: str) -> JobResult:
+        session = spark.newSession()
+        for name, value in AS_AT_SCALE.items() if tables == "awkward" else ():
+            session.conf.set(name, value)
+        result = jobs()[job](session, folder)
+        return JobResult(folder, result.dtypes, result.collect())
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(t.callspec.params["job"], t.callspec.params["tables"]) for t in tests if "job_result" in t.fixturenames]
+    pool = ThreadPoolExecutor(_CONCURRENT_JOBS)
+    yield {(job, tables): pool.submit(run, job, tables, request.getfixturevalue(tables)) for job, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job_result(_job_runs, job: str, tables: str) -> JobResult:
+    """For a test with these two parameters, what the named job returns for the named folder fixture."""
+    return _job_runs[job, tables].result()

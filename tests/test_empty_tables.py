@@ -33,8 +33,11 @@ FIXED_ROWS = {
     "chi_square_tests": 6,
     "account_feature_selection": 63,
 }
+# One takes CSV files, and the other only strings together what the remaining jobs do.
+LEFT_OUT = ("import_csv_delivery", "churn_study_end_to_end")
 
 
-@pytest.mark.parametrize("name", [name for name in jobs() if name not in ("import_csv_delivery", "churn_study_end_to_end")])
-def test_job_without_input_rows(spark, empty, name):
-    assert len(jobs()[name](spark, empty).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("job", [job for job in jobs() if job not in LEFT_OUT])
+def test_job_without_input_rows(job, job_result):
+    assert len(job_result.rows) == FIXED_ROWS.get(job, 0)

@@ -8,22 +8,20 @@ import importlib.util
 import pytest
 
 from holdfast.catalog import jobs
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_rows, run_sql
 
 
-def _statement(name: str) -> str | None:
-    module = f"{jobs()[name].__module__}_sql"
-    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None) if importlib.util.find_spec(module) else None
+def statement(job: str) -> str | None:
+    """The constant ``<JOB>_SQL`` in the ``_sql`` module beside the job's own."""
+    module = f"{jobs()[job].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{job.upper()}_SQL", None)
 
 
-STATED = [name for name in jobs() if _statement(name)]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_job_on_supplied_tables(spark, small, name):
-    assert_matches_sql(jobs()[name](spark, small), small, _statement(name))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_job_on_awkward_tables(spark, awkward, as_at_scale, name):
-    assert_matches_sql(jobs()[name](spark, awkward), awkward, _statement(name))
+@pytest.mark.parametrize("tables", ["small", "awkward"])
+@pytest.mark.parametrize("job", [job for job in jobs() if statement(job)])
+def test_job_matches_its_statement(job, job_result):
+    columns, expected = run_sql(job_result.folder, statement(job))
+    assert job_result.columns == columns
+    assert_same_rows(job_result.rows, expected)
