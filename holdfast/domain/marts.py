@@ -59,15 +59,20 @@ def usage_with_parent(usage: DataFrame, subscriptions: DataFrame, columns: Seque
     return look_up(usage, "subscription_id", [subscriptions.select("subscription_id", *columns)])
 
 
-def account_subscription_base(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One row per account and subscription of it, or a single row for an account without any."""
+def _pair_up(accounts: DataFrame, subscriptions: DataFrame, plain_subscriptions: DataFrame) -> DataFrame:
     return join_children(
         _with_integer_flags(ACCOUNTS, accounts).withColumnsRenamed(_ACCOUNT_NAMES),
         _with_integer_flags(SUBSCRIPTIONS, subscriptions).withColumnsRenamed(_SUBSCRIPTION_NAMES),
         "account_id",
+        child_keys=plain_subscriptions,
     )
 
 
+def account_subscription_base(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """One row per account and subscription of it, or a single row for an account without any."""
+    return _pair_up(accounts, subscriptions, subscriptions)
+
+
 def base_summaries(tables: Tables) -> dict[str, DataFrame]:
     """The three summaries of the customer base, under the names of their SQL views."""
     return {
@@ -99,9 +104,10 @@ def analytical_customer_base(tables: Tables, computed: Mapping[str, DataFrame] |
     """
     parts = computed or base_summaries(tables)
     usage, support, churn = parts["usage_summary"], parts["support_summary"], parts["churn_summary"]
-    base = account_subscription_base(
+    base = _pair_up(
         _with_own_summaries(tables, ACCOUNTS, [support, churn]),
         _with_own_summaries(tables, SUBSCRIPTIONS, [usage]),
+        tables.subscriptions,
     )
     measures = [name for summary in (usage, support, churn) for name in summary.columns[1:]]
     return base.select(*[name for name in base.columns if name not in measures], *measures)

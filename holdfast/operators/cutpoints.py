@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, row_count
-from holdfast.functions.columns import array_of
+from holdfast.operators.reshape import numbers_by_position
 
 # The first pass knows no range, so its bins are logarithmic: this many from each value to its double.
 _BINS_PER_DOUBLING = 16
@@ -48,14 +48,10 @@ class _Search(NamedTuple):
     position: Fraction
 
 
-def _cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(F.posexplode(array_of(columns, "double")).alias("column", "value")).dropna()
-
-
 def _histograms(cells: DataFrame, columns: Sequence[str], *bin_id: Column) -> dict[str, list[_Bin]]:
     """Per column, its occupied bins in ascending order."""
-    bins = cells.groupBy("column", *bin_id).agg(*named(low=F.min("value"), high=F.max("value"), rows=row_count()))
-    found = bins.select("column", *_Bin._fields).toArrow().sort_by("low").to_pydict()
+    bins = cells.groupBy("position", *bin_id).agg(*named(low=F.min("value"), high=F.max("value"), rows=row_count()))
+    found = bins.select("position", *_Bin._fields).toArrow().sort_by("low").to_pydict()
     histograms = {name: [] for name in columns}
     for column, *measures in zip(*found.values(), strict=True):
         histograms[columns[column]].append(_Bin(*measures))
@@ -64,14 +60,14 @@ def _histograms(cells: DataFrame, columns: Sequence[str], *bin_id: Column) -> di
 
 def _coarse_histograms(df: DataFrame, columns: Sequence[str]) -> dict[str, list[_Bin]]:
     magnitude = F.floor(F.log2(F.abs("value")) * _BINS_PER_DOUBLING)
-    return _histograms(_cells(df, columns), columns, F.signum("value"), magnitude)
+    return _histograms(numbers_by_position(df, columns), columns, F.signum("value"), magnitude)
 
 
 def _fine_histograms(df: DataFrame, searches: Mapping[str, _Search], bins: int) -> dict[str, list[_Bin]]:
     columns, value = list(searches), F.col("value")
-    low = F.get(F.lit([search.within.low for search in searches.values()]), "column")
-    high = F.get(F.lit([search.within.high for search in searches.values()]), "column")
-    inside = _cells(df, columns).where(value.between(low, high))
+    low = F.get(F.lit([search.within.low for search in searches.values()]), "position")
+    high = F.get(F.lit([search.within.high for search in searches.values()]), "position")
+    inside = numbers_by_position(df, columns).where(value.between(low, high))
     return _histograms(inside, columns, F.floor((value - low) / (high - low) * bins))
 
 

@@ -66,14 +66,24 @@ def look_up(
     return joined.select(*rows.columns, *[name for lookup in lookups for name in lookup.columns if name != key])
 
 
-def join_children(parents: DataFrame, children: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Left-join ``children`` to ``parents``, where one parent may have very many of them."""
-    children = children.where(F.col(key).isNotNull())
-    hot_keys = _hot_keys(children, key, rows_per_salt)
+def join_children(
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    *,
+    child_keys: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Left-join ``children`` to ``parents``, where one parent may have very many of them.
+
+    ``child_keys`` is a table with the same keys as ``children`` that is cheaper to count.
+    """
+    has_key = F.isnotnull(key)
+    hot_keys = _hot_keys((children if child_keys is None else child_keys).where(has_key), key, rows_per_salt)
     # Parents without a key match nothing, so any salt will do to keep them from piling up.
     salt = F.when(F.col(key).isNull(), F.spark_partition_id()).otherwise(F.col("_salt"))
     repeated = _repeat(parents, key, hot_keys).withColumn("_salt", salt)
-    spread = _spread(children, key, hot_keys).withColumn("_matched", F.lit(True))
+    spread = _spread(children.where(has_key), key, hot_keys).withColumn("_matched", F.lit(True))
     # A hot parent is known to have children, so a salt that drew none of them stands for no row.
     is_real = F.col("_matched") | (F.col("_salts") == 1)
     return repeated.join(spread, [key, "_salt"], "left").where(is_real).drop("_salt", "_salts", "_matched")

@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import as_double
-from holdfast.functions.columns import double_literal
+from holdfast.functions.columns import double_literal, quoted
 from holdfast.operators.classifiers import PROBABILITY
-from holdfast.operators.preprocessing import Preparation, balanced_class_weights, class_counts
+from holdfast.operators.preprocessing import Preparation, Scaling, balanced_class_weights, class_counts
 from holdfast.operators.reshape import small_table
 from holdfast.runtime import materialize
 
 MAX_PASSES = 1_000
+# A pass over fewer rows than this takes less time than starting its task.
+_ROWS_PER_TASK = 50_000
 # The fit ends with a step this small. The error left after it is of the order of its square.
 _FINAL_STEP = 1e-3
 # A loss that rises by less than this share has not risen; sums differ that much by their order.
@@ -39,20 +41,27 @@ class LogisticModel:
     coefficients: Mapping[str, float]
     intercept: float
 
-    def with_probability(self, df: DataFrame, key: str) -> DataFrame:
-        terms = [f"{self.preparation.sql(name)} * {double_literal(size)}" for name, size in self.coefficients.items()]
-        log_odds = F.expr(" + ".join([double_literal(self.intercept), *terms]))
-        return df.withColumn(PROBABILITY, 1 / (1 + F.exp(-log_odds)))
+    def with_probability(self, df: DataFrame) -> DataFrame:
+        """Scaling is folded into the coefficients, which keeps the sum short enough to be compiled."""
+        scaling = self.preparation.scaling
+        slopes = {name: size / scaling.deviations[name] for name, size in self.coefficients.items()}
+        offset = self.intercept - sum(slope * scaling.means[name] for name, slope in slopes.items())
+        terms = [f"{quoted(name)} * {double_literal(slope)}" for name, slope in slopes.items()]
+        log_odds = F.expr(" + ".join([double_literal(offset), *terms]))
+        return self.preparation.fill.apply(df).withColumn(PROBABILITY, 1 / (1 + F.exp(-log_odds)))
 
 
-def _as_blocks(rows: DataFrame) -> DataFrame:
-    """Rows of doubles as packed matrices, which every pass can then read without converting them."""
+def _as_blocks(weighted: DataFrame, columns: Sequence[str], target: str, scaling: Scaling) -> DataFrame:
+    """Label, weight, a 1 and the standardised features as packed matrices, which no pass needs to convert."""
+    means = np.array([0, 0, 0, *[scaling.means[name] for name in columns]])
+    deviations = np.array([1, 1, 1, *[scaling.deviations[name] for name in columns]])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            yield pa.record_batch({"block": [matrix.tobytes()]})
+            yield pa.record_batch({"block": [((matrix - means[:, None]) / deviations[:, None]).tobytes()]})
 
+    rows = weighted.select(target, "class_weight", F.lit(1.0).alias("_intercept"), *map(as_double, columns))
     return materialize(rows.mapInArrow(pack, "block binary"))
 
 
@@ -108,8 +117,9 @@ def fit_logistic(
     if not all(counts):
         return None
     preparation = preparation or Preparation.fit(train, columns)
-    rows = balanced_class_weights(preparation.apply(train), target, counts)
-    blocks = _as_blocks(rows.select(as_double(target), "class_weight", F.lit(1.0).alias("_intercept"), *columns))
+    weighted = balanced_class_weights(preparation.fill.apply(train), target, counts)
+    tasks = math.ceil(sum(counts) / _ROWS_PER_TASK)
+    blocks = _as_blocks(weighted, columns, target, preparation.scaling).coalesce(tasks)
     intercept, *coefficients = _minimise(blocks, np.array([0.0] + [1.0] * len(columns))).tolist()
     return LogisticModel(preparation, dict(zip(columns, coefficients, strict=True)), intercept)
 

@@ -25,7 +25,7 @@ from holdfast.runtime import materialize
 
 NEIGHBOURS = 5
 
-_MIN_BOX_ROWS = 128
+_MIN_BOX_ROWS = 1_024
 _MAX_BOX_ROWS = 16_384
 _SAMPLE_PER_BOX = 16
 # Bounds the sample that is fetched to plan the boxes at about 260,000 vectors.

@@ -38,9 +38,9 @@ def leaders(df: DataFrame, measures: Sequence[str], key: str, k: int, rank: str
     return top_rows_per_group(df.select("*", entries), ["measure"], order, k, rank)
 
 
-def preview_rows(df: DataFrame, order: Sequence[str], n: int = 10) -> DataFrame:
-    """The first ``n`` rows in a stated order."""
-    return df.orderBy(*map(F.asc_nulls_last, order)).limit(n)
+def preview_rows(df: DataFrame, n: int = 10, order: Sequence[str] = ()) -> DataFrame:
+    """Any ``n`` rows, or the first ``n`` in an ``order``, for which all rows have to be read."""
+    return (df.orderBy(*map(F.asc_nulls_last, order)) if order else df).limit(n)
 
 
 def top_k_share(df: DataFrame, column: str, ks: Sequence[int]) -> DataFrame:

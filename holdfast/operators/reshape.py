@@ -43,6 +43,11 @@ def melt(
     return cells.select(*keep, name_at(columns, "_position").alias(name), value)
 
 
+def numbers_by_position(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``value`` that is neither null nor NaN, with its column's ``position``, which groups faster than a name."""
+    return df.select(F.posexplode(array_of(columns, "double")).alias("position", "value")).dropna()
+
+
 def rows_of(*rows: Mapping[str, Column]) -> Column:
     """A generator for ``select`` that turns each input row into the given rows."""
     return F.inline(F.array(*[F.struct(*named(**row)) for row in rows]))

@@ -1,0 +1,77 @@
+"""Scoring rows with the trees of MLlib forests.
+
+MLlib's own ``transform`` walks hundreds of deep trees for one row at a time and misses the processor's
+cache at nearly every step. Taking a batch of rows through one tree at a time gives the same
+probabilities several times faster, from arrays that are far smaller than the model.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.runtime import shared_folder, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+
+class Tree(NamedTuple):
+    """One entry per node in each array. Node 0 is the root, and a leaf has the feature -1."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    chance: np.ndarray
+
+    def vote(self, matrix: np.ndarray) -> np.ndarray:
+        """For each row, the chance of label 1 in the leaf that it reaches."""
+        chances = np.empty(len(matrix))
+        rows, nodes = np.arange(len(matrix)), np.zeros(len(matrix), int)
+        while len(rows):
+            features = self.feature.take(nodes)
+            if (arrived := features < 0).any():
+                chances[rows[arrived]] = self.chance.take(nodes[arrived])
+                going_on = np.flatnonzero(~arrived)
+                rows, nodes, features = rows.take(going_on), nodes.take(going_on), features.take(going_on)
+            goes_left = matrix.take(rows * matrix.shape[1] + features) <= self.threshold.take(nodes)
+            nodes = np.where(goes_left, self.left.take(nodes), self.right.take(nodes))
+        return chances
+
+
+def trees_of(spark: SparkSession, forest: RandomForestClassificationModel) -> list[Tree]:
+    """The trees of a fitted forest, read from the table of nodes that MLlib saves."""
+    folder = f"{shared_folder(spark)}/forest-{uuid.uuid4().hex}"
+    forest.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    columns = nodes.selectExpr(
+        "treeID",
+        "id",
+        "split.featureIndex as feature",
+        "get(split.leftCategoriesOrThreshold, 0) as threshold",
+        "leftChild as left",
+        "rightChild as right",
+        # On a tiny input a tree may draw no row at all.
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5) as chance",
+    )
+    in_order = columns.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    later_roots = np.flatnonzero(in_order["id"].to_numpy() == 0)[1:]
+    return list(map(Tree, *[np.split(in_order[name].to_numpy(), later_roots) for name in Tree._fields]))
+
+
+def mean_vote(trees: Sequence[Tree], features: Column) -> Column:
+    """The trees' mean chance of label 1 for an array of doubles without gaps."""
+
+    @F.arrow_udf("double")
+    def vote(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        return pa.array(sum(tree.vote(matrix) for tree in trees) / len(trees))
+
+    return vote(features)

@@ -17,7 +17,6 @@ from holdfast.runtime import map_concurrently, run_concurrently
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables, read_raw_tables, read_tables
 
-_BASE_KEY = ["account_id", "subscription_id"]
 _VIEW_PREVIEW_ROWS = 10
 _BASE_PREVIEW_ROWS = 20
 
@@ -32,12 +31,9 @@ def store_customer_base(store: Store, tables: Tables) -> DataFrame:
         summaries = dict(zip(lazy, stored, strict=True))
         pairs = marts.publish_views(tables, summaries)["account_subscription_base"]
         base = store.replace("marts/customer_base", marts.analytical_customer_base(tables, summaries))
-        previews = {
-            **{name: preview_rows(rows, rows.columns[:1], _VIEW_PREVIEW_ROWS) for name, rows in summaries.items()},
-            "account_subscription_base": preview_rows(base.select(pairs.columns), _BASE_KEY, _VIEW_PREVIEW_ROWS),
-            "customer_base": preview_rows(base, _BASE_KEY, _BASE_PREVIEW_ROWS),
-        }
-        store.report("previews", previews)
+        views = {**summaries, "account_subscription_base": base.select(pairs.columns)}
+        previews = {name: preview_rows(rows, _VIEW_PREVIEW_ROWS) for name, rows in views.items()}
+        store.report("previews", {**previews, "customer_base": preview_rows(base, _BASE_PREVIEW_ROWS)})
         return base
 
     return run_concurrently(store.spark, build, lambda: store.report("keys", key_findings(tables)))[0]

@@ -18,8 +18,12 @@ from holdfast.sources.store import Store
 
 BYTES_PER_BATCH = 256 * 2**30
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# State outgrows the heap, so it is kept in RocksDB. Counting its rows would double the reads.
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, source: str, name: str, schema: StructType) -> DataFrame:
@@ -31,15 +35,15 @@ def read_stream(spark: SparkSession, source: str, name: str, schema: StructType)
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session chose otherwise, keep state in RocksDB, since it outgrows the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    """Apply the state settings that the session has not chosen itself. A stream keeps those it starts with."""
+    open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in open_settings:
+            spark.conf.unset(name)
 
 
 def _run(store: Store, name: str, writer: DataStreamWriter, interval: str | None) -> None:

@@ -7,15 +7,17 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from holdfast.operators import logistic
 from holdfast.operators.classifiers import score_rows
+from holdfast.operators.evaluation import roc_auc
 from holdfast.operators.experiments import Holdout, forest_experiment, logistic_experiment
 from holdfast.operators.forest import ForestSettings, fit_random_forest
 from holdfast.operators.preprocessing import balanced_class_weights
+from holdfast.operators.trees import mean_vote, trees_of
 from tests.comparison import assert_same_rows, rows, values
 from tests.logistic_optimum import design_matrix, gradient, probabilities
 
@@ -49,7 +51,7 @@ def test_the_gradient_vanishes_despite_collinearity_gaps_and_an_outlier(customer
     beta = np.array([model.intercept, *model.coefficients.values()])
     assert np.abs(gradient(design, customers.label.to_numpy(), beta)).max() < 1e-4
 
-    scored = score_rows(model, matrix, "key")
+    scored = score_rows(model, matrix)
     assert values(scored, "churn_probability") == pytest.approx(probabilities(design, beta))
     assert values(scored, "prediction") == list(probabilities(design, beta) >= 0.5)
 
@@ -74,7 +76,7 @@ def test_coefficients_are_ranked_by_size_and_by_sign(spark, model):
 @pytest.mark.parametrize("fit", [logistic.fit_logistic, fit_random_forest])
 def test_one_label_gives_no_model_and_null_scores(matrix, fit):
     retained = matrix.where("label = 0")
-    scored = score_rows(fit(retained, FEATURES, "label"), retained, "key")
+    scored = score_rows(fit(retained, FEATURES, "label"), retained)
     assert set(rows(scored.select("churn_probability", "prediction"))) == {(None, None)}
 
 
@@ -88,7 +90,7 @@ def test_a_forest_finds_a_signal_that_no_line_separates(matrix):
     importances = forest.findings["leading_features"]
     assert values(importances, "feature")[::3] == ["signal", "constant"]
     assert sum(values(importances, "importance")) == pytest.approx(1)
-    assert sum(grove.getNumTrees for grove in forest.models["planted"].groves) == SMALL_FOREST.trees
+    assert len(forest.models["planted"].trees) == SMALL_FOREST.trees
 
 
 @pytest.mark.parametrize("experiment", [logistic_experiment, lambda *given: forest_experiment(*given, SMALL_FOREST)])
@@ -101,7 +103,41 @@ def test_neither_test_rows_nor_row_order_influence_a_model(matrix, experiment):
     assert_same_rows(first, second)
 
 
-def test_leaves_grow_with_the_input_so_that_the_model_stays_bounded(matrix):
-    assert [ForestSettings().leaf_rows(size) for size in (10, 60_000, 10**9)] == [5, 5, 77_164]
-    forest = fit_random_forest(matrix, ["gappy", "outlying"], "label", replace(SMALL_FOREST, max_leaves=8))
-    assert max(tree.numNodes for grove in forest.groves for tree in grove.trees) < 2 * 8
+def test_batch_scoring_gives_the_probabilities_of_mllib(spark, matrix):
+    # Rounding puts many of the scored values exactly on a threshold, half way between two training values.
+    assemble = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform
+    train = assemble(matrix.selectExpr("label", "round(signal * 4) as x", "round(outlying * 4) as y"))
+    others = assemble(matrix.selectExpr("round(signal * 8) / 2 as x", "round(outlying * 8) / 2 as y"))
+    forest = RandomForestClassifier(numTrees=5, maxDepth=8, seed=1).fit(train)
+    scored = forest.transform(others).withColumn("vote", mean_vote(trees_of(spark, forest), F.array("x", "y")))
+    assert values(scored, "vote") == pytest.approx([chances[1] for chances in values(scored, "probability")])
+
+
+@pytest.mark.parametrize(
+    ("counts", "groves_per_row", "leaf_rows"),
+    [
+        ((9, 1), 8, 5),
+        ((54_000, 6_000), 8, 5),
+        ((180_000, 20_000), 2, 5),
+        ((450_000, 50_000), 1, 5),
+        ((9 * 10**8, 10**8), 1, 9_646),
+        ((500_000, 50), 8, 39),
+    ],
+)
+def test_large_inputs_are_shared_out_before_leaves_grow(counts, groves_per_row, leaf_rows):
+    settings = ForestSettings()
+    assert (settings.groves_per_row(counts), settings.leaf_rows(counts)) == (groves_per_row, leaf_rows)
+
+
+def test_a_forest_on_shared_out_rows_stays_bounded_and_uses_every_row(matrix, monkeypatch):
+    fit, lots = RandomForestClassifier.fit, []
+
+    def recording_fit(classifier, grove_rows):
+        lots.extend(values(grove_rows, "lot"))
+        return fit(classifier, grove_rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recording_fit)
+    forest = fit_random_forest(matrix, FEATURES, "label", replace(SMALL_FOREST, max_leaves=8, rows_per_task=300))
+    assert len(lots) == len(set(lots)) == matrix.count()
+    assert max((tree.feature < 0).sum() for tree in forest.trees) <= 8
+    assert roc_auc(score_rows(forest, matrix), "label").first().roc_auc > 0.9

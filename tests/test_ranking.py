@@ -25,7 +25,9 @@ def test_each_measure_has_its_own_leaders(table):
 
 
 def test_a_preview_is_the_first_rows_in_order(table):
-    assert values(preview_rows(table("key string", (None,), ("b",), ("a",)), ["key"], 2)) == ["a", "b"]
+    keys = table("key string", (None,), ("b",), ("a",))
+    assert values(preview_rows(keys, 2, order=["key"])) == ["a", "b"]
+    assert preview_rows(keys, 2).count() == 2
 
 
 def test_ties_at_the_cut_add_no_row_to_a_top_share(table):
