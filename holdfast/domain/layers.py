@@ -59,10 +59,12 @@ def repaired_table(entity: Entity, text: DataFrame) -> DataFrame:
 
 
 def typed_tables(raw: Tables) -> Tables:
+    """All five tables converted by the strict rules."""
     return Tables(lambda entity: typed_table(entity, raw[entity]))
 
 
 def clean_tables(text: Tables) -> Tables:
+    """All five tables converted by the lenient rules."""
     return Tables(lambda entity: clean_table(entity, text[entity]))
 
 

@@ -17,20 +17,25 @@ def rated_score() -> Column:
 
 
 def expected_arr() -> Column:
+    """The annual revenue that a subscription's monthly revenue implies."""
     return (F.col("mrr_amount") * MONTHS_PER_YEAR).cast("decimal(15,2)")
 
 
 def arr_matches() -> Column:
+    """Whether the annual revenue is the expected one, to the cent."""
     return F.col("arr_amount") == expected_arr()
 
 
 def is_zero_revenue() -> Column:
+    """Whether a subscription's monthly or annual revenue is 0."""
     return (F.col("mrr_amount") == 0) | (F.col("arr_amount") == 0)
 
 
 def is_zero_usage() -> Column:
+    """Whether a usage record has no actions or no duration."""
     return (F.col("usage_count") == 0) | (F.col("usage_duration_secs") == 0)
 
 
 def is_refunded() -> Column:
+    """Whether a churn event came with a positive refund."""
     return F.col("refund_amount_usd") > 0

@@ -31,14 +31,17 @@ def per_key(df: DataFrame, key: str, **measures: Column) -> DataFrame:
 
 
 def usage_totals() -> dict[str, Column]:
+    """Aggregates for the summed actions, seconds and errors of usage rows."""
     return {f"total_{name}": total(name) for name in USAGE_MEASURES}
 
 
 def usage_means() -> dict[str, Column]:
+    """Aggregates for the mean actions, seconds and errors per usage row."""
     return {f"avg_{name}": mean(name) for name in USAGE_MEASURES}
 
 
 def service_means(score: Column | str) -> dict[str, Column]:
+    """Aggregates for the mean resolution time, response time and ``score`` of tickets."""
     return {
         "avg_resolution_time_hours": mean("resolution_time_hours"),
         "avg_first_response_time_minutes": mean("first_response_time_minutes"),

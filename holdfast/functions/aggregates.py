@@ -15,6 +15,7 @@ def named(**columns: Column) -> list[Column]:
 
 
 def row_count() -> Column:
+    """The number of rows, whatever they hold."""
     return F.count(F.lit(1))
 
 

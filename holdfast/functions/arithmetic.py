@@ -23,6 +23,7 @@ def as_double(operand: Operand) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value in its own type, with 0 for null."""
     return F.coalesce(value, F.lit(0))
 
 

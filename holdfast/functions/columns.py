@@ -18,6 +18,7 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
+    """A text as an SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -27,6 +28,7 @@ def double_literal(value: float) -> str:
 
 
 def cast_column(name: str, data_type: str) -> Column:
+    """The column in another type, under the same name."""
     return F.expr(f"cast({quoted(name)} as {data_type})")
 
 

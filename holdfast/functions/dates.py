@@ -103,10 +103,12 @@ def serial_as_iso(text: Column) -> Column:
 
 
 def within_supported_years(moment: Column) -> Column:
+    """The date or time, or null outside :data:`SUPPORTED_YEARS`."""
     return F.when(F.year(moment).between(*SUPPORTED_YEARS), moment)
 
 
 def day_of(moment: Column) -> Column:
+    """The date of a time."""
     return moment.cast("date")
 
 

@@ -18,6 +18,7 @@ def anchored(pattern: str) -> str:
 
 
 def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches a regular expression."""
     return text.rlike(anchored(pattern))
 
 
@@ -34,6 +35,7 @@ def stripped(text: Column) -> Column:
 
 
 def null_if_empty(text: Column) -> Column:
+    """Null for empty text, otherwise the text."""
     return F.nullif(text, F.lit(""))
 
 

@@ -24,6 +24,7 @@ def count_where(df: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
 
 
 def is_missing_key(key: str) -> Column:
+    """Whether the key is null or empty."""
     return F.col(key).isNull() | (F.col(key) == "")
 
 
@@ -60,24 +61,28 @@ def duplicate_counts(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Each value of ``key`` in ``child`` that ``parent`` lacks, null included, with its rows.
+def _child_rows_per_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Counting both tables in one aggregate, rather than joining them, lets either have a very frequent key."""
+    both = child.select(key, F.lit(True).alias("is_child")).union(parent.select(key, F.lit(False)))
+    is_orphan = F.every("is_child") | F.isnull(key)
+    per_key = both.groupBy(key).agg(*named(rows=F.count_if("is_child"), is_orphan=is_orphan))
+    return per_key.where(F.col("rows") > 0)
 
-    The child is counted by key before the join, so a key with very many rows is joined once.
-    """
-    per_key = child.groupBy(key).agg(row_count().alias("orphan_rows"))
-    return per_key.join(parent, key, "left_anti").withColumnRenamed(key, "parent_key")
+
+def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Each value of ``key`` in ``child`` that ``parent`` lacks, null included, with its rows."""
+    orphans = _child_rows_per_key(child, parent, key).where("is_orphan")
+    return orphans.select(*named(parent_key=F.col(key), orphan_rows=F.col("rows")))
 
 
 def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """One row with the child's ``row_count`` and ``orphan``, its rows without a parent."""
-    both = child.select(key, F.lit(True).alias("is_child")).union(parent.select(key, F.lit(False)))
-    per_key = both.groupBy(key).agg(*named(rows=F.count_if("is_child"), unmatched=F.every("is_child")))
-    stranded = F.when(F.col("unmatched") | F.col(key).isNull(), F.col("rows"))
-    return per_key.agg(*named(row_count=total("rows"), orphan=total(stranded)))
+    stranded = F.when(F.col("is_orphan"), F.col("rows"))
+    return _child_rows_per_key(child, parent, key).agg(*named(row_count=total("rows"), orphan=total(stranded)))
 
 
 def is_reversed(start: str, end: str) -> Column:
+    """Whether a period ends strictly before it starts."""
     return F.col(start) > F.col(end)
 
 
@@ -87,6 +92,7 @@ def temporal_order_violations(df: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def is_out_of_range(column: str, low: float, high: float) -> Column:
+    """Whether a value lies outside an inclusive range."""
     return ~F.col(column).between(low, high)
 
 

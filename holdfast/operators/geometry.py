@@ -19,6 +19,7 @@ ship_with_tasks(__name__)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Arrays of equal length as a matrix with one row each."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.aggregates import named, total
+from holdfast.functions.aggregates import total
 from holdfast.functions.arithmetic import quotient
 from holdfast.operators.ordering import row_numbers
 from holdfast.operators.reshape import melt, rows_of

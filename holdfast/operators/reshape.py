@@ -16,6 +16,7 @@ from holdfast.functions.columns import array_of, quoted, text_literal
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -71,4 +72,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows."""
     return small_table(spark, [], schema)

@@ -92,10 +92,12 @@ def drop_leakage(df: DataFrame, columns: Collection[str]) -> DataFrame:
 
 
 def drop_near_constant(df: DataFrame, columns: Sequence[str], max_distinct: int = NEAR_CONSTANT_VALUES) -> DataFrame:
+    """Drop the :func:`low_cardinality_features`, which by default include every flag."""
     return df.drop(*low_cardinality_features(df, columns, max_distinct))
 
 
 def drop_correlated(df: DataFrame, columns: Sequence[str], threshold: float = HIGH_CORRELATION) -> DataFrame:
+    """Drop the :func:`correlated_features`."""
     return df.drop(*correlated_features(df, columns, threshold))
 
 

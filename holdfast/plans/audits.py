@@ -10,7 +10,7 @@ from holdfast.sources.tables import read_raw_tables, read_tables
 
 
 def column_type_inference(spark: SparkSession, source: str) -> DataFrame:
-    """Each raw column's type as judged from all its cells, with the number of cells of each kind."""
+    """Each raw column's type as inferred from all its cells, with the number of cells of each kind."""
     return delivery.column_types(read_raw_tables(spark, source))
 
 

@@ -27,10 +27,12 @@ def _bare(cell: str) -> str:
 
 
 def scrubbed(cell: str) -> str:
+    """SQL for a text cell that is null if it is blank or a null word."""
     return f"CASE WHEN {_stripped(cell)} <> '' AND {cell} NOT IN {_NULL_WORDS} THEN {cell} END"
 
 
 def supported(moment: str) -> str:
+    """SQL for a date or time that is null outside the supported years."""
     return _let("m", moment, "CASE WHEN year(m) BETWEEN 1678 AND 2261 THEN m END")
 
 

@@ -48,6 +48,7 @@ def store_typed_table(store: Store, entity: Entity, raw: DataFrame) -> DataFrame
 
 
 def store_typed_layer(store: Store, raw: Tables) -> Tables:
+    """Replace and verify all five typed tables, side by side."""
     return compute_tables(store.spark, lambda entity: store_typed_table(store, entity, raw[entity]))
 
 

@@ -28,6 +28,7 @@ def _percent(part: str, whole: str) -> str:
 
 
 def top(rows: str, rank: str, order: str, k: int = 10) -> str:
+    """SQL for the leading rows of a statement, with their rank."""
     return f"SELECT row_number() OVER (ORDER BY {order})::INT AS {rank}, * FROM ({rows}) QUALIFY {rank} <= {k}"
 
 

@@ -24,7 +24,7 @@ from holdfast.plans.ingestion import export_layer, reconcile_layers, store_typed
 from holdfast.plans.integration import export_analytical_table, store_customer_base
 from holdfast.plans.stages import delivery_fingerprint, run_stages
 from holdfast.reports import accounts, churn, delivery, profiles, quality, revenue, support, usage
-from holdfast.runtime import map_concurrently, map_values, run_concurrently
+from holdfast.runtime import map_concurrently, run_concurrently
 from holdfast.schema import ENTITIES, PARENTS, Entity
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables, compute_tables, read_raw_tables
@@ -193,7 +193,7 @@ class Study:
         return union_all(_figures(results, ["feature"], ["p_value"]) for results in findings.values())
 
     def models(self) -> DataFrame:
-        """Train and judge the account and subscription models, and store their scores."""
+        """Train and evaluate the account and subscription models, and store their scores."""
         experiments = self._experiments()
 
         def run(name: str) -> DataFrame:

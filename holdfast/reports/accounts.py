@@ -130,4 +130,5 @@ def account_risk_ranking(mart: DataFrame, k: int = 15) -> DataFrame:
 
 
 def measure_correlations(mart: DataFrame) -> DataFrame:
+    """The correlation matrix of the mart's main revenue, usage, support and history measures."""
     return correlation_matrix(mart, CORRELATED_MEASURES)

@@ -145,11 +145,13 @@ def closure_by_score(tickets: DataFrame) -> DataFrame:
 
 
 def unrated_ticket_rows(tickets: DataFrame) -> DataFrame:
+    """The tickets scored 0, with the times that show whether they are still open."""
     unrated = tickets.where(F.col("satisfaction_score") == NOT_RATED)
     return unrated.select("ticket_id", "submitted_at", "closed_at", "priority")
 
 
 def off_scale_ticket_rows(tickets: DataFrame) -> DataFrame:
+    """The id and score of each ticket scored outside the rating scale."""
     off_scale = audits.range_violations(tickets, "satisfaction_score", *RATING_SCALE)
     return off_scale.select("ticket_id", "satisfaction_score")
 
@@ -180,9 +182,11 @@ def arr_mismatches(subscriptions: DataFrame, agreement: DataFrame | None = None)
 
 
 def zero_revenue_rows(subscriptions: DataFrame) -> DataFrame:
+    """The subscriptions without revenue, with the terms that might explain it."""
     terms = ["plan_tier", "is_trial", "churn_flag", "billing_frequency", "mrr_amount", "arr_amount"]
     return subscriptions.where(is_zero_revenue()).select(*SUBSCRIPTIONS.identifiers, *terms)
 
 
 def zero_usage_rows(usage: DataFrame) -> DataFrame:
+    """The usage records without actions or without duration."""
     return usage.where(is_zero_usage())

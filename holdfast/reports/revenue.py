@@ -63,15 +63,23 @@ def revenue_by(subscriptions: DataFrame, by: Sequence[str] = (OVERALL, "plan_tie
 
 
 def revenue_overview(subscriptions: DataFrame) -> DataFrame:
+    """One row with the revenue of all subscriptions."""
     return revenue_by(subscriptions, [OVERALL]).drop(*_GROUP)
 
 
+def _largest_first(subscriptions: DataFrame, column: str) -> DataFrame:
+    groups = revenue_by(subscriptions, [column]).drop("group_column").withColumnRenamed("group_value", column)
+    return groups.orderBy(F.desc("total_mrr"), column)
+
+
 def revenue_by_plan(subscriptions: DataFrame) -> DataFrame:
-    return revenue_by(subscriptions, ["plan_tier"]).orderBy(F.desc("total_mrr"), "group_value")
+    """Revenue per ``plan_tier``, the largest first."""
+    return _largest_first(subscriptions, "plan_tier")
 
 
 def revenue_by_billing(subscriptions: DataFrame) -> DataFrame:
-    return revenue_by(subscriptions, ["billing_frequency"]).orderBy(F.desc("total_mrr"), "group_value")
+    """Revenue per ``billing_frequency``, the largest first."""
+    return _largest_first(subscriptions, "billing_frequency")
 
 
 def zero_revenue_rates(

@@ -54,6 +54,7 @@ def service_by_priority(tickets: DataFrame) -> DataFrame:
 
 
 def support_by_priority(tickets: DataFrame) -> DataFrame:
+    """Per priority, escalations beside service times and satisfaction."""
     return escalation_by_priority(tickets).join(service_by_priority(tickets), "priority")
 
 

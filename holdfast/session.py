@@ -11,6 +11,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job can compile more than the default of 100 classes, and then compiles the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -39,18 +39,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *
     """Read CSV by ``schema``, or as text without one. Empty fields are null.
 
     A malformed row, or a file whose header differs from the schema, fails the job that reads it.
-    ``options`` go to Spark's reader: ``lineSep="\\r\\n"``, for one, keeps that sequence inside the
-    quoted cells of files whose rows end in it.
+    ``options`` go to Spark's reader.
     """
     return spark.read.options(**{**_READING, **options}).csv(path, schema=schema)
 
 
+def _row_ending(spark: SparkSession, path: str) -> dict[str, str]:
+    """Unless it is told that rows end in CR LF, Spark drops the CR of that pair inside quoted cells too."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return {"lineSep": "\r\n"} if header and header.value.endswith("\r") else {}
+
+
 def read_csv_raw(spark: SparkSession, path: str, schema: StructType | None = None, **options: str) -> DataFrame:
     """Read every cell as the text it is. No word means missing, and an empty field is empty text.
 
+    Rows may end in LF or in CR LF, the same way in all files.
+
     Raises:
         HeaderMismatch: if ``schema`` is given and the header names other columns.
     """
+    options = {**_row_ending(spark, path), **options}
     cells = read_csv(spark, path, **options)
     if schema is not None:
         if cells.columns != schema.names:

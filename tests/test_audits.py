@@ -60,7 +60,8 @@ def test_unparsed_values_are_merged_by_their_normal_form(table):
 
 
 def test_the_worst_column_leads_the_missing_profile(records):
-    assert rows(profiling.missing_profile(records, ["size", "key"], tokens=[""])) == [("key", 8, 3, 1), ("size", 8, 1, 2)]
+    profile = profiling.missing_profile(records, ["size", "key"], tokens=[""])
+    assert rows(profile) == [("key", 8, 3, 1), ("size", 8, 1, 2)]
 
 
 def test_percentages_round_half_to_even_and_count_null_as_a_value(table):

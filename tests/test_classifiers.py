@@ -130,6 +130,8 @@ def test_large_inputs_are_shared_out_before_leaves_grow(counts, groves_per_row,
 
 
 def test_a_forest_on_shared_out_rows_stays_bounded_and_uses_every_row(matrix, monkeypatch):
+    # Rows are only shared out if both labels are plentiful.
+    matrix = matrix.withColumn("label", (F.col("signal") > 0).cast("int"))
     fit, lots = RandomForestClassifier.fit, []
 
     def recording_fit(classifier, grove_rows):

@@ -37,7 +37,8 @@ def test_look_up_is_a_left_join(children, parents, rows_per_salt):
 
 @pytest.mark.parametrize("rows_per_salt", [1, 7, 1_000])
 def test_join_children_is_a_left_join(children, parents, rows_per_salt):
-    assert_same_rows(join_children(parents, children, "key", rows_per_salt), parents.join(children, "key", "left"))
+    found = join_children(parents, children, "key", rows_per_salt=rows_per_salt)
+    assert_same_rows(found, parents.join(children, "key", "left"))
 
 
 @pytest.mark.parametrize("hot_key", ["1", None])

@@ -76,7 +76,9 @@ def test_the_ranked_coefficients_are_the_optimum_over_all_accounts(spark, awkwar
     assert np.abs(gradient(design, labels, beta)).max() < 1e-3
 
 
-@pytest.mark.parametrize(("job", "tables"), [("account_churn_forest", "large"), ("subscription_churn_forest", "medium")])
+@pytest.mark.parametrize(
+    ("job", "tables"), [("account_churn_forest", "large"), ("subscription_churn_forest", "medium")]
+)
 def test_forests_beat_chance_on_held_out_rows(spark, request, store, output, job, tables):
     result = getattr(models, job)(spark, request.getfixturevalue(tables), output)
     key, target = result.columns[:2]

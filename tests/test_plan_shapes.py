@@ -37,7 +37,8 @@ def test_conversion_is_one_compiled_pass_without_shuffle_or_python(spark, small,
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small):
-    assert "Or(EqualTo(usage_count,0),EqualTo(usage_duration_secs,0))" in plan(jobs()["zero_usage_records"](spark, small))
+    pushed = "PushedFilters: [Or(EqualTo(usage_count,0),EqualTo(usage_duration_secs,0))]"
+    assert pushed in plan(jobs()["zero_usage_records"](spark, small))
     read = "ReadSchema: struct<feature_name:string,usage_count:int,error_count:int>"
     assert read in plan(jobs()["feature_error_rates"](spark, small))
 
@@ -60,9 +61,10 @@ def test_a_job_does_not_scan_the_tables_that_it_has_no_use_for(spark, small, job
     assert "support_tickets.parquet" in text and f"{unused}.parquet" not in text
 
 
-def test_the_account_mart_shuffles_each_input_once_and_broadcasts_nothing(spark, small):
+def test_the_joins_of_the_account_mart_add_no_shuffle_of_a_summary_and_no_broadcast(spark, small):
     text = plan(jobs()["account_model_matrix"](spark, small))
-    assert sorted(re.findall(r"Arguments: hashpartitioning\((\w+)", text)) == ["account_id"] * 5 + ["subscription_id"] * 2
+    shuffle_keys = re.findall(r"Arguments: hashpartitioning\((\w+)", text)
+    assert sorted(shuffle_keys) == ["account_id"] * 5 + ["subscription_id"] * 2
     assert not re.search("Broadcast|SinglePartition", text)
 
 

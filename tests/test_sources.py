@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
@@ -27,10 +28,19 @@ def test_text_survives_csv_in_the_first_and_the_last_column(spark, table, output
     assert_same_rows(read_csv_raw(spark, output), [(a or "", b or "") for a, b in cells])
 
 
-def test_rows_may_end_in_either_line_break(spark, tmp_path):
-    (tmp_path / "one.csv").write_bytes(b'a,b\r\n1,"x"\r\n2,y\r\n')
-    (tmp_path / "two.csv").write_bytes(b"a,b\n3,z")
-    assert_same_rows(read_csv_raw(spark, str(tmp_path)), [("1", "x"), ("2", "y"), ("3", "z")])
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_rows_may_end_in_either_line_break_without_changing_those_in_cells(spark, tmp_path, ending):
+    cells = [("cr\r\nlf", "lf\n"), ("cr\r", "plain")]
+    with open(tmp_path / "sent.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=ending).writerows([("a", "b"), *cells])
+    assert rows(read_csv_raw(spark, str(tmp_path), StructType.fromDDL(TWO_TEXTS))) == cells
+
+
+def test_a_file_that_ends_its_rows_differently_from_the_first_is_not_misread(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b'a,b\r\n1,"x"\r\n2,y\r\n')
+    (tmp_path / "2.csv").write_bytes(b"a,b\n3,z")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|has the columns"):
+        read_csv_raw(spark, str(tmp_path), StructType.fromDDL(TWO_TEXTS)).collect()
 
 
 def test_a_wrong_header_is_refused(spark, tmp_path):

@@ -119,8 +119,9 @@ def test_every_way_to_write_a_time_is_read_back(check, moments):
 
 
 def test_repair_reads_every_number_as_a_day_number(check):
-    expected = {"0": date(1899, 12, 30), "-1.5": date(1899, 12, 28), "19999": date(1954, 10, 2), "1/31/2024": DAY.date()}
-    check(standardize.repair_serial_dates, {**expected, **dict.fromkeys(["20240131", "1706659200", "999999", "soon"])})
+    expected = {"0": date(1899, 12, 30), "-1.5": date(1899, 12, 28), "19999": date(1954, 10, 2)}
+    rejected = dict.fromkeys(["20240131", "1706659200", "999999", "soon"])
+    check(standardize.repair_serial_dates, {**expected, "1/31/2024": DAY.date(), **rejected})
 
 
 def test_repaired_text_stays_as_it_is_even_in_a_daylight_saving_gap(check):
