@@ -7,6 +7,7 @@ exactly, and null matches nothing.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,7 @@ from holdfast.functions.columns import cast_column
 from holdfast.functions.flags import indicator
 from holdfast.operators.joins import join_children, look_up
 from holdfast.operators.standardize import fill_numeric_nulls, flags_to_numeric
-from holdfast.schema import ACCOUNTS, SUBSCRIPTIONS, Entity
+from holdfast.schema import ACCOUNTS, CHURN_EVENTS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS, Entity
 from holdfast.sources.tables import Tables
 
 ACCOUNT_TARGET = "target_churn"
@@ -75,11 +76,14 @@ def account_subscription_base(accounts: DataFrame, subscriptions: DataFrame) ->
 
 def base_summaries(tables: Tables) -> dict[str, DataFrame]:
     """The three summaries of the customer base, under the names of their SQL views."""
-    return {
-        "usage_summary": summaries.usage_summary(tables.usage),
-        "support_summary": summaries.support_summary(tables.tickets),
-        "churn_summary": summaries.churn_summary(tables.churn_events),
-    }
+    usage, support, churn = tables.derive(
+        {
+            FEATURE_USAGE: summaries.usage_summary,
+            SUPPORT_TICKETS: summaries.support_summary,
+            CHURN_EVENTS: summaries.churn_summary,
+        }
+    )
+    return {"usage_summary": usage, "support_summary": support, "churn_summary": churn}
 
 
 def publish_views(tables: Tables, computed: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
@@ -119,10 +123,15 @@ def account_mart(tables: Tables, fill_nulls: bool = True, with_usage: bool = Tru
     Missing numbers are 0, means included, unless ``fill_nulls`` is false. Unless ``with_usage``,
     the usage measures are left out and the usage log is not opened.
     """
-    own = [summaries.subscriptions_by_account(tables.subscriptions)]
-    if with_usage:
-        own.append(summaries.usage_by_account(tables.usage, tables.subscriptions, tables.unique_parents))
-    own += [summaries.support_by_account(tables.tickets), summaries.churn_by_account(tables.churn_events)]
+    summarise = {
+        SUBSCRIPTIONS: summaries.subscriptions_by_account,
+        FEATURE_USAGE: lambda usage: summaries.usage_by_account(usage, tables.subscriptions, tables.unique_parents),
+        SUPPORT_TICKETS: summaries.support_by_account,
+        CHURN_EVENTS: summaries.churn_by_account,
+    }
+    if not with_usage:
+        del summarise[FEATURE_USAGE]
+    own = tables.derive(summarise)
     joined = _with_integer_flags(ACCOUNTS, _with_own_summaries(tables, ACCOUNTS, own))
     mart = flags_to_numeric(joined, _ACCOUNT_NUMERIC_COPIES).select(
         *ACCOUNTS.columns,
@@ -140,11 +149,13 @@ def subscription_mart(
     Orphans stay. Missing numbers are 0, means included, unless ``fill_nulls`` is false. Without
     ``account_attributes`` the accounts table is not read.
     """
-    usage = summaries.usage_by_subscription(tables.usage)
-    history = [
-        summaries.support_by_account(tables.tickets, prefix="account_"),
-        summaries.churn_by_account(tables.churn_events, prefix="account_"),
-    ]
+    usage, *history = tables.derive(
+        {
+            FEATURE_USAGE: summaries.usage_by_subscription,
+            SUPPORT_TICKETS: partial(summaries.support_by_account, prefix="account_"),
+            CHURN_EVENTS: partial(summaries.churn_by_account, prefix="account_"),
+        }
+    )
     context = [tables.accounts.select("account_id", *account_attributes)] if account_attributes else []
     joined = look_up(_with_own_summaries(tables, SUBSCRIPTIONS, [usage]), "account_id", context + history)
     mart = flags_to_numeric(_with_integer_flags(SUBSCRIPTIONS, joined), _SUBSCRIPTION_NUMERIC_COPIES).select(

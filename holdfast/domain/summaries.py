@@ -166,23 +166,29 @@ def usage_by_account(usage: DataFrame, subscriptions: DataFrame, unique_ids: boo
     declares that no subscription id repeats, which makes the join cheaper.
     """
     features = DistinctCounter(usage, "feature_name")
-    parts = named(
-        rows=row_count(),
-        identified_rows=F.count("usage_id"),
-        beta_rows=count_true("is_beta_feature"),
+    parts = {
+        "rows": row_count(),
+        "identified_rows": F.count("usage_id"),
+        "beta_rows": count_true("is_beta_feature"),
         **{name: F.sum(name) for name in USAGE_MEASURES},
         **{f"{name}_values": F.count(name) for name in USAGE_MEASURES},
-    )
-    owners = subscriptions.select("subscription_id", "account_id")
-    owned = look_up(owners, "subscription_id", [features.roll_up("subscription_id", *parts)], unique_key=unique_ids)
+    }
+    per_subscription = features.roll_up("subscription_id", *named(**parts))
+
+    owners = subscriptions.select("account_id", "subscription_id", F.lit(1).alias("copies"))
+    if not unique_ids:
+        owners = owners.groupBy("account_id", "subscription_id").agg(row_count().alias("copies"))
+    owned = look_up(owners, "subscription_id", [per_subscription], unique_key=unique_ids)
+
+    sums = {name: total(F.expr(f"{name} * copies")) for name in parts}
     return per_key(
         owned.where(F.isnotnull("rows")),
         "account_id",
-        usage_event_count=total("identified_rows"),
-        **usage_totals(),
+        usage_event_count=sums["identified_rows"],
+        **{f"total_{name}": sums[name] for name in USAGE_MEASURES},
         unique_features_used=features.count(),
-        beta_feature_usage_rate=quotient(F.sum("beta_rows"), F.sum("rows")),
-        **{f"avg_{name}": quotient(F.sum(name), F.sum(f"{name}_values")) for name in USAGE_MEASURES},
+        beta_feature_usage_rate=quotient(sums["beta_rows"], sums["rows"]),
+        **{f"avg_{name}": quotient(sums[name], sums[f"{name}_values"]) for name in USAGE_MEASURES},
     )
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import cache
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.operators.reshape import union_labelled
-from holdfast.runtime import map_values
+from holdfast.runtime import map_concurrently, map_values
 from holdfast.schema import ACCOUNTS, CHURN_EVENTS, ENTITIES, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS, Entity
 from holdfast.sources.csv import read_csv
 from holdfast.sources.store import Store
@@ -38,14 +38,20 @@ class Tables:
     def name_of(self, entity: Entity) -> str:
         return entity.raw_name if self.raw else entity.name
 
+    def derive(self, builders: Mapping[Entity, Callable[[DataFrame], DataFrame]]) -> list[DataFrame]:
+        """Give each builder its entity's table. They run side by side, as listing files and planning mostly wait."""
+        spark = self[next(iter(builders))].sparkSession
+        return map_concurrently(spark, lambda entity: builders[entity](self[entity]), builders)
+
     def stack(
         self,
         examine: Callable[[Entity, DataFrame], DataFrame],
-        entities: Iterable[Entity] = ENTITIES,
+        entities: Sequence[Entity] = ENTITIES,
         label: str = "table_name",
     ) -> DataFrame:
         """The union of ``examine(entity, table)`` over ``entities``, with the table's name in ``label``."""
-        return union_labelled(label, {self.name_of(entity): examine(entity, self[entity]) for entity in entities})
+        results = self.derive({entity: partial(examine, entity) for entity in entities})
+        return union_labelled(label, dict(zip(map(self.name_of, entities), results, strict=True)))
 
     @property
     def accounts(self) -> DataFrame:
