@@ -42,12 +42,14 @@ class LogisticModel:
     intercept: float
 
     def with_probability(self, df: DataFrame) -> DataFrame:
-        """Scaling is folded into the coefficients, which keeps the sum short enough to be compiled."""
-        scaling = self.preparation.scaling
-        slopes = {name: size / scaling.deviations[name] for name, size in self.coefficients.items()}
-        offset = self.intercept - sum(slope * scaling.means[name] for name, slope in slopes.items())
-        terms = [f"{quoted(name)} * {double_literal(slope)}" for name, slope in slopes.items()]
-        log_odds = F.expr(" + ".join([double_literal(offset), *terms]))
+        means, deviations = self.preparation.scaling.means, self.preparation.scaling.deviations
+        terms = [
+            f"({quoted(name)} - {double_literal(means[name])}) * {double_literal(coefficient / deviations[name])}"
+            for name, coefficient in self.coefficients.items()
+        ]
+        # Written as a plain sum, dozens of terms would make a generated method too long for the JVM to compile.
+        summands = F.expr(f"array({', '.join([double_literal(self.intercept), *terms])})")
+        log_odds = F.aggregate(summands, F.lit(0.0), lambda total, term: total + term)
         return self.preparation.fill.apply(df).withColumn(PROBABILITY, 1 / (1 + F.exp(-log_odds)))
 
 
@@ -89,18 +91,24 @@ def _log_loss(blocks: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, n
 
 
 def _minimise(blocks: DataFrame, penalty: np.ndarray) -> np.ndarray:
-    """Newton's method on the penalised loss, halving any step that overshoots."""
-    beta, step, lowest = np.zeros(len(penalty)), np.zeros(len(penalty)), math.inf
+    """Newton's method on the penalised loss, halving any step that overshoots.
+
+    A short step alone does not mark the optimum: one enormous customer keeps steps short for as long
+    as its own log odds still move. The Hessian at 0 tells how far a step moves those of all rows.
+    """
+    beta, step, lowest, curvature_at_zero = np.zeros(len(penalty)), np.zeros(len(penalty)), math.inf, None
     for _ in range(MAX_PASSES):
         trial = beta - step
         loss, gradient, hessian = _log_loss(blocks, trial)
+        if curvature_at_zero is None:
+            curvature_at_zero = hessian
         objective = loss + penalty @ trial**2 / 2
         if objective > lowest * (1 + _LOSS_NOISE):
             step = step / 2
             continue
         beta, lowest = trial, objective
         step = np.linalg.solve(hessian + np.diag(penalty), gradient + penalty * beta)
-        if np.abs(step).max() < _FINAL_STEP:
+        if max(np.abs(step).max(), step @ curvature_at_zero @ step) < _FINAL_STEP:
             return beta - step
     raise RuntimeError(f"the logistic fit did not converge in {MAX_PASSES} passes")
 

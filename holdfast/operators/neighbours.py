@@ -28,6 +28,7 @@ NEIGHBOURS = 5
 _MIN_BOX_ROWS = 1_024
 _MAX_BOX_ROWS = 16_384
 _SAMPLE_PER_BOX = 16
+_MIN_SAMPLE = 64
 # Bounds the sample that is fetched to plan the boxes at about 260,000 vectors.
 _MAX_HALVINGS = 14
 
@@ -36,7 +37,7 @@ def _plan_boxes(candidates: DataFrame, count: int, box_rows: int | None) -> Boxe
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     box_rows = box_rows or min(max(count // (2 * cores), _MIN_BOX_ROWS), _MAX_BOX_ROWS)
     depth = min(halvings(count, box_rows), _MAX_HALVINGS)
-    wanted = max(_SAMPLE_PER_BOX * 2**depth, _MAX_BOX_ROWS)
+    wanted = max(_SAMPLE_PER_BOX * 2**depth, _MIN_SAMPLE)
     sample = candidates.select("vector", "tie").sample(min(1.0, wanted / count), seed=0).toArrow()
     return Boxes.fit(as_matrix(sample["vector"]), sample["tie"].to_numpy(), depth)
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -56,6 +57,19 @@ def test_the_gradient_vanishes_despite_collinearity_gaps_and_an_outlier(customer
     assert values(scored, "prediction") == list(probabilities(design, beta) >= 0.5)
 
 
+def test_one_enormous_customer_does_not_end_the_fit_early(spark):
+    # Until the giant's own loss has died away, it holds every step in its direction very short.
+    chance, volumes = np.random.default_rng(11), [f"volume_{number}" for number in range(12)]
+    volume = chance.normal(size=50_000)
+    frame = pd.DataFrame({"label": (volume + chance.normal(size=50_000) < -1).astype("int32")})
+    frame.loc[0, "label"], volume[0] = 0, 1e7
+    frame[volumes] = np.tile(volume[:, None], 12)
+
+    fitted = logistic.fit_logistic(spark.createDataFrame(pa.Table.from_pandas(frame)), volumes, "label")
+    beta = np.array([fitted.intercept, *fitted.coefficients.values()])
+    assert np.abs(gradient(design_matrix(frame[volumes], frame[volumes]), frame.label.to_numpy(), beta)).max() < 1e-4
+
+
 def test_mllib_agrees_when_it_is_given_the_same_objective(matrix, model):
     prepared = balanced_class_weights(model.preparation.apply(matrix), "label").coalesce(1)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(prepared)
