@@ -7,6 +7,8 @@ than :data:`MAX_CODED_VALUES` values is counted the ordinary way.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,17 @@ MAX_CODED_VALUES = 512
 _WORD_BITS = 64
 
 
+def _bits_in(word: int) -> Column:
+    """One word of the bit set that holds just ``_code``. A value without a code could only be miscounted."""
+    return F.expr(
+        f"""case
+            when _code < 0 then raise_error('the table gained new values after they were listed; run the job again')
+            when _code div {_WORD_BITS} = {word} then shiftleft(1L, _code % {_WORD_BITS})
+            else 0L
+        end"""
+    )
+
+
 class DistinctCounter:
     """Counts the different non-null values of ``column``. Creating it scans that one column.
 
@@ -30,10 +43,7 @@ class DistinctCounter:
         self.rows, self._column, self._words = df, column, []
         if 0 < len(literals) <= max_coded_values:
             code = F.array_position(F.expr(f"array({', '.join(literals)})"), F.col(column)).cast("int") - 1
-            bits = {
-                f"_bits_{word}": F.expr(f"if(_code div {_WORD_BITS} = {word}, shiftleft(1L, _code % {_WORD_BITS}), 0L)")
-                for word in range((len(literals) - 1) // _WORD_BITS + 1)
-            }
+            bits = {f"_bits_{word}": _bits_in(word) for word in range(math.ceil(len(literals) / _WORD_BITS))}
             self.rows, self._words = df.withColumn("_code", code).withColumns(bits), list(bits)
 
     def roll_up(self, key: str, *measures: Column) -> DataFrame:

@@ -36,15 +36,17 @@ def import_csv_delivery(spark: SparkSession, source: str, output: str | None = N
 
 
 def store_typed_table(store: Store, entity: Entity, raw: DataFrame) -> DataFrame:
-    """Replace ``typed/<entity>``, and verify the schema and the row count of the files written."""
+    """Replace ``typed/<entity>``, if the files written have the declared schema and all rows of ``raw``."""
     name = f"typed/{entity.name}"
-    _, raw_rows = run_concurrently(store.spark, lambda: store.replace(name, typed_table(entity, raw)), raw.count)
-    stored = store.spark.read.parquet(store.location(name))
-    if stored.schema != entity.typed_schema:
-        raise LoadMismatch(f"{name} was stored as {stored.schema.simpleString()}")
-    if (stored_rows := stored.count()) != raw_rows:
-        raise LoadMismatch(f"{name} has {stored_rows} rows, its input {raw_rows}")
-    return stored
+
+    def verify(written: DataFrame) -> None:
+        if written.schema != entity.typed_schema:
+            raise LoadMismatch(f"{name} was written as {written.schema.simpleString()}")
+        written_rows, raw_rows = run_concurrently(store.spark, written.count, raw.count)
+        if written_rows != raw_rows:
+            raise LoadMismatch(f"{name} has {written_rows} rows, its input {raw_rows}")
+
+    return store.replace(name, typed_table(entity, raw), check=verify)
 
 
 def store_typed_layer(store: Store, raw: Tables) -> Tables:

@@ -74,18 +74,13 @@ def usage_with_parent(spark: SparkSession, source: str) -> DataFrame:
 
 
 def export_analytical_table(store: Store, name: str, df: DataFrame, target: str | None = None) -> DataFrame:
-    """Replace ``marts/<name>`` and, if its first column is a unique key, the CSV ``exports/<name>``.
+    """Replace ``marts/<name>`` and the CSV ``exports/<name>``, if the first column is a unique key.
 
     The distribution of the label ``target`` goes to ``reports/<name>/labels``.
     """
-    stored = store.replace(f"marts/{name}", df)
-
-    def export() -> None:
-        require_grain(stored, stored.columns[0])
-        store.export(name, stored)
-
+    stored = store.replace(f"marts/{name}", df, check=lambda written: require_grain(written, df.columns[0]))
     findings = {"labels": value_distribution(stored, [target])} if target else {}
-    run_concurrently(store.spark, export, lambda: store.report(name, findings))
+    run_concurrently(store.spark, lambda: store.export(name, stored), lambda: store.report(name, findings))
     return stored
 
 

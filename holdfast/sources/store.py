@@ -52,10 +52,17 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}")
 
-    def replace(self, name: str, df: DataFrame, **notes: Any) -> DataFrame:
-        """Make ``df`` the Parquet table ``name`` and return it read back. ``notes`` join its manifest."""
+    def replace(
+        self, name: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any
+    ) -> DataFrame:
+        """Make ``df`` the Parquet table ``name`` and return it read back. ``notes`` join its manifest.
+
+        ``check`` is shown the written files first. If it raises, the previous table stays.
+        """
         folder = self._next_folder(name)
         df.write.parquet(self.folder.path(folder))
+        if check:
+            check(self.spark.read.parquet(self.folder.path(folder)))
         self._publish(folder, format="parquet", schema=df.schema.jsonValue(), **notes)
         return self.read(name)
 

@@ -64,3 +64,11 @@ def test_distinct_counts_are_exact_with_and_without_bits(table, names, max_coded
     team = F.col("owner") % 3
     per_team = counter.roll_up("owner", F.count("*")).groupBy(team).agg(counter.count())
     assert_same_rows(per_team, log.groupBy(team).agg(F.count_distinct("name")))
+
+
+def test_a_value_that_arrives_after_the_names_were_listed_is_not_miscounted(spark, tmp_path):
+    (tmp_path / "names.txt").write_text("a\nb\n")
+    counter = DistinctCounter(spark.read.text(str(tmp_path)), "value")
+    (tmp_path / "names.txt").write_text("a\nc\n")
+    with pytest.raises(Exception, match="gained new values"):
+        counter.rows.agg(counter.count()).collect()

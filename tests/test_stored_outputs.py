@@ -59,11 +59,12 @@ def test_refreshing_the_typed_layer_again_doubles_no_row(spark, awkward, store,
     assert "timestamp_ntz" in values(store.read("reports/typing/typed_census"), "data_type")
 
 
-def test_a_load_that_loses_rows_is_refused(spark, awkward, output, monkeypatch):
-    typed_table = ingestion.typed_table
+def test_a_load_that_loses_rows_leaves_the_previous_table(spark, awkward, store, output, monkeypatch):
+    typed_table, previous = ingestion.typed_table, ingestion.typed_accounts(spark, awkward, output)
     monkeypatch.setattr(ingestion, "typed_table", lambda entity, raw: typed_table(entity, raw).distinct())
     with pytest.raises(ingestion.LoadMismatch):
         ingestion.typed_accounts(spark, awkward, output)
+    assert_same_rows(store.read("typed/accounts"), previous)
 
 
 def test_a_reader_without_schemas_finds_numbers_but_no_dates_in_the_typed_exports(spark, small):
@@ -113,11 +114,11 @@ def test_the_feature_export_holds_the_mart_the_segments_the_label_and_the_featur
     assert sum(values(store.read("reports/account_features/labels"), "row_percent")) == 100
 
 
-def test_a_mart_with_a_repeated_account_is_not_exported(spark, store, output, tmp_path):
+def test_a_mart_with_a_repeated_account_is_neither_stored_nor_exported(spark, store, output, tmp_path):
     source = write_tables(tmp_path / "source", {"accounts": [{"account_id": "A-1"}] * 2})
     with pytest.raises(GrainError):
         integration.account_mart(spark, source, output)
-    assert store.current("exports/account_mart") is None
+    assert store.current("marts/account_mart") is None and store.current("exports/account_mart") is None
 
 
 def test_audits_store_the_rows_behind_their_counts(spark, awkward, store, output):
