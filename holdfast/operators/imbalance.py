@@ -13,7 +13,7 @@ from holdfast.operators.classifiers import Classifier
 from holdfast.operators.experiments import Experiment, Holdout
 from holdfast.operators.forest import ForestSettings, fit_random_forest, importance_ranking
 from holdfast.operators.logistic import fit_logistic, leading_coefficients
-from holdfast.operators.preprocessing import MedianFill, Preparation, class_count_table, class_counts
+from holdfast.operators.preprocessing import MedianFill, Preparation, class_count_table, class_counts, columns_with_gaps
 from holdfast.operators.ranking import top_rows
 from holdfast.operators.reshape import small_table, union_labelled
 from holdfast.operators.sampling import random_oversample, smote
@@ -31,7 +31,7 @@ _STRATEGIES = {
 
 def _training_sets(data: Holdout, columns: Sequence[str]) -> dict[str, tuple[DataFrame, MedianFill]]:
     """The plain, randomly oversampled and SMOTE training rows, each with its own medians."""
-    with_gaps = data.nullable(columns)
+    with_gaps = columns_with_gaps(data.rows, columns)
 
     def oversampled() -> tuple[DataFrame, MedianFill]:
         rows = materialize(random_oversample(data.train, data.key, data.target))

@@ -98,6 +98,11 @@ def test_a_feature_falls_to_an_earlier_one_even_if_that_falls_too(spark, table):
     assert selection.drop_correlated(varied, varied.columns).columns == chosen.kept
 
 
+def test_null_and_nan_are_gaps(table):
+    features = table("whole int, holed int, undefined double", (1, None, 1), (2, 2, math.nan))
+    assert preprocessing.columns_with_gaps(features, features.columns) == ["holed", "undefined"]
+
+
 def test_filling_and_scaling_use_the_training_rows_only(skewed, table):
     new = table("x double", (None,), (math.nan,), (4,), (100,))
     assert values(preprocessing.impute_median(skewed, new, ["x"])) == [2.5, 2.5, 4, 100]
