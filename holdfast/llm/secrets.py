@@ -1,0 +1,115 @@
+"""Finding and masking credentials: a broad pattern proposes, and a random forest removes the false alarms.
+
+Everything runs in the JVM, as SQL expressions and an MLlib model.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from holdfast.functions.aggregates import named
+from holdfast.llm.corpus import attach, row_key, with_derived
+from holdfast.llm.secret_features import CANDIDATE_PATTERN, CONTEXT_CHARS, features
+from holdfast.runtime import materialize
+
+MASK = "[SECRET]"
+MAX_FINDINGS = 200_000
+
+
+def _values() -> Column:
+    return F.regexp_extract_all("text", F.lit(CANDIDATE_PATTERN), 0)
+
+
+def _gaps() -> Column:
+    """The text around the candidates: one piece before each, and one after the last."""
+    return F.split("text", CANDIDATE_PATTERN)
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """A row for each ``candidate`` in ``text``: its ``number``, the text around it, and its ``gap`` to the one before."""
+
+    def surroundings(gaps: Column) -> dict[str, Column]:
+        def around(value: Column, number: Column) -> Column:
+            before, after = F.right(gaps[number], F.lit(CONTEXT_CHARS)), F.left(gaps[number + 1], F.lit(CONTEXT_CHARS))
+            return F.struct(*named(number=number, candidate=value, gap=F.length(gaps[number]), before=before, after=after))
+
+        return {"found": F.transform("found", around)}
+
+    matched = with_derived(texts, _values(), lambda values: {"found": values}).where(F.size("found") > 0)
+    return with_derived(matched, _gaps(), surroundings).select("*", F.inline("found")).drop("text", "found")
+
+
+def _with_features(candidates: DataFrame) -> DataFrame:
+    described = features(*map(F.col, ("candidate", "before", "after", "path")))
+    return candidates.withColumn("features", array_to_vector(F.array(*described.values())))
+
+
+def fit_secret_forest(
+    findings: DataFrame, max_findings: int = MAX_FINDINGS, trees: int = 48, seed: int = 0
+) -> RandomForestClassificationModel:
+    """Learn from reviewed findings: a ``value``, the ``text`` and ``path`` it was found in, and ``is_secret``.
+
+    At most ``max_findings`` are used, chosen by a hash. Those without a verdict, or whose value the
+    pattern would not propose, are ignored. Raises ``ValueError`` unless both verdicts remain.
+    """
+    labelled = findings.select("path", "text", "value", F.col("is_secret").cast("double").alias("label"))
+    proposed = _candidates(labelled.dropna(subset="label")).where("candidate = value")
+    examples = proposed.orderBy(F.xxhash64(*proposed.columns)).limit(max_findings)
+    examples = materialize(_with_features(examples).select("features", "label"))
+    if examples.select("label").distinct().count() < 2:
+        raise ValueError("the findings must include both secrets and false alarms")
+    return RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed).fit(examples)
+
+
+def _path(path: str | None) -> Column:
+    return (F.col(path) if path else F.lit(None)).cast("string")
+
+
+def _secrets(docs: DataFrame, forest: RandomForestClassificationModel, path: str | None, threshold: float) -> DataFrame:
+    key = row_key(_path(path))
+    candidates = _candidates(docs.select("doc_id", "text", *named(**key, path=_path(path)))).distinct()
+    so_far = Window.partitionBy(*key).orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    placed = candidates.withColumn("end", F.sum(F.col("gap") + F.length("candidate")).over(so_far))
+    scored = forest.transform(_with_features(placed))
+    judged = with_derived(scored, vector_to_array("probability")[1], lambda chance: {"probability": chance})
+    return judged.where(F.col("probability") >= threshold)
+
+
+def scan_secrets(
+    docs: DataFrame, forest: RandomForestClassificationModel, path: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """One row for each secret in ``text``: ``doc_id``, ``start`` and ``end`` in characters, and ``probability``.
+
+    The secret itself is given only as its ``sha256``, by which one key can be traced across documents.
+    ``path`` names the column that says where a document came from.
+
+    Texts of any length are read whole; null and empty ones have no findings. Ids and paths may be
+    null, a repeated row is reported once, other columns are ignored, and an empty table gives an empty one.
+    """
+    start, digest = F.col("end") - F.length("candidate"), F.sha2("candidate", 256)
+    found = _secrets(docs, forest, path, threshold)
+    return found.select("doc_id", start.alias("start"), "end", "probability", digest.alias("sha256"))
+
+
+def redact_secrets(
+    docs: DataFrame,
+    forest: RandomForestClassificationModel,
+    path: str | None = None,
+    threshold: float = 0.5,
+    mask: str = MASK,
+) -> DataFrame:
+    """Replace what :func:`scan_secrets` finds with ``mask``. Every row comes back, otherwise unchanged."""
+    key = row_key(_path(path))
+    numbers = _secrets(docs, forest, path, threshold).groupBy(*key).agg(F.collect_set("number").alias("numbers"))
+
+    def masked(own: Column) -> dict[str, Column]:
+        def shown(value: Column, number: Column) -> Column:
+            return F.when(F.array_contains(own["numbers"], number), F.lit(mask)).otherwise(value)
+
+        pieces = F.zip_with(_gaps(), F.transform(_values(), shown), lambda gap, value: F.concat_ws("", gap, value))
+        return {"text": F.when(own.isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))}
+
+    return attach(docs, numbers, key, masked)
