@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from holdfast.domain.rules import rated_score
 from holdfast.functions.aggregates import count_true, flag_maximum, mean, named, row_count, share_true, total
 from holdfast.functions.arithmetic import or_zero, quotient
-from holdfast.operators.distinct import DistinctCounter
 from holdfast.operators.joins import look_up
 
 USAGE_MEASURES = ("usage_count", "usage_duration_secs", "error_count")
@@ -30,6 +29,11 @@ def per_key(df: DataFrame, key: str, **measures: Column) -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*named(**measures))
 
 
+def _features_used() -> Column:
+    """Spark groups by key and feature first and then by key, combining on the map side both times."""
+    return F.count_distinct("feature_name")
+
+
 def usage_totals() -> dict[str, Column]:
     """Aggregates for the summed actions, seconds and errors of usage rows."""
     return {f"total_{name}": total(name) for name in USAGE_MEASURES}
@@ -63,9 +67,8 @@ def usage_volume_measures() -> dict[str, Column]:
 
 def usage_summary(usage: DataFrame) -> DataFrame:
     """Volume, breadth and beta use per subscription."""
-    features = DistinctCounter(usage, "feature_name")
-    measures = named(usage_event_count=row_count(), unique_features_used=features.count(), **usage_volume_measures())
-    return features.rows.groupBy("subscription_id").agg(*measures)
+    measures = named(usage_event_count=row_count(), unique_features_used=_features_used(), **usage_volume_measures())
+    return usage.groupBy("subscription_id").agg(*measures)
 
 
 def support_summary(tickets: DataFrame) -> DataFrame:
@@ -89,12 +92,11 @@ def churn_summary(churn_events: DataFrame) -> DataFrame:
 
 def feature_adoption(usage: DataFrame) -> DataFrame:
     """Breadth and volume of product use per subscription, and whether it touched a beta feature."""
-    features = DistinctCounter(usage, "feature_name")
     return per_key(
-        features.rows,
+        usage,
         "subscription_id",
         usage_event_count=F.count("usage_id"),
-        unique_features_used=features.count(),
+        unique_features_used=_features_used(),
         **usage_totals(),
         used_beta_feature=F.max("is_beta_feature"),
     )
@@ -146,13 +148,12 @@ def subscriptions_by_account(subscriptions: DataFrame) -> DataFrame:
 
 def usage_by_subscription(usage: DataFrame) -> DataFrame:
     """Volume, breadth, beta share and means per subscription."""
-    features = DistinctCounter(usage, "feature_name")
     return per_key(
-        features.rows,
+        usage,
         "subscription_id",
         usage_event_count=F.count("usage_id"),
         **usage_totals(),
-        unique_features_used=features.count(),
+        unique_features_used=_features_used(),
         beta_feature_usage_rate=share_true("is_beta_feature"),
         **usage_means(),
     )
@@ -161,11 +162,10 @@ def usage_by_subscription(usage: DataFrame) -> DataFrame:
 def usage_by_account(usage: DataFrame, subscriptions: DataFrame, unique_ids: bool = False) -> DataFrame:
     """The measures of :func:`usage_by_subscription` over all usage rows of an account.
 
-    The log is summed per subscription before it meets the subscriptions, so a busy one weighs no
-    more in the join. A usage row counts once per subscription row with its id. ``unique_ids``
-    declares that no subscription id repeats, which makes the join cheaper.
+    The log is summed per subscription and feature before it meets the subscriptions, so a busy one
+    weighs no more in the join. A usage row counts once per subscription row with its id.
+    ``unique_ids`` declares that no subscription id repeats, which makes the join cheaper.
     """
-    features = DistinctCounter(usage, "feature_name")
     parts = {
         "rows": row_count(),
         "identified_rows": F.count("usage_id"),
@@ -173,12 +173,12 @@ def usage_by_account(usage: DataFrame, subscriptions: DataFrame, unique_ids: boo
         **{name: F.sum(name) for name in USAGE_MEASURES},
         **{f"{name}_values": F.count(name) for name in USAGE_MEASURES},
     }
-    per_subscription = features.roll_up("subscription_id", *named(**parts))
+    per_feature = usage.groupBy("subscription_id", "feature_name").agg(*named(**parts))
 
     owners = subscriptions.select("account_id", "subscription_id", F.lit(1).alias("copies"))
     if not unique_ids:
         owners = owners.groupBy("account_id", "subscription_id").agg(row_count().alias("copies"))
-    owned = look_up(owners, "subscription_id", [per_subscription], unique_key=unique_ids)
+    owned = look_up(owners, "subscription_id", [per_feature], unique_key=unique_ids)
 
     sums = {name: total(F.expr(f"{name} * copies")) for name in parts}
     return per_key(
@@ -186,7 +186,7 @@ def usage_by_account(usage: DataFrame, subscriptions: DataFrame, unique_ids: boo
         "account_id",
         usage_event_count=sums["identified_rows"],
         **{f"total_{name}": sums[name] for name in USAGE_MEASURES},
-        unique_features_used=features.count(),
+        unique_features_used=_features_used(),
         beta_feature_usage_rate=quotient(sums["beta_rows"], sums["rows"]),
         **{f"avg_{name}": quotient(sums[name], sums[f"{name}_values"]) for name in USAGE_MEASURES},
     )
