@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.domain import summaries
 from holdfast.functions.columns import cast_column
@@ -22,6 +23,8 @@ from holdfast.sources.tables import Tables
 ACCOUNT_TARGET = "target_churn"
 SUBSCRIPTION_TARGET = "target_churn_subscription"
 ACCOUNT_ATTRIBUTES = ("industry", "country", "referral_source", "signup_date")
+# The child table behind each summary view of the customer base.
+SUMMARISED_TABLES = {"usage_summary": FEATURE_USAGE, "support_summary": SUPPORT_TICKETS, "churn_summary": CHURN_EVENTS}
 
 # New names for the columns that accounts and subscriptions both have.
 _SHARED_COLUMNS = ("plan_tier", "seats", "is_trial", "churn_flag")
@@ -60,18 +63,18 @@ def usage_with_parent(usage: DataFrame, subscriptions: DataFrame, columns: Seque
     return look_up(usage, "subscription_id", [subscriptions.select("subscription_id", *columns)])
 
 
-def _pair_up(accounts: DataFrame, subscriptions: DataFrame, plain_subscriptions: DataFrame) -> DataFrame:
+def _pair_up(accounts: DataFrame, subscriptions: DataFrame, plain: Tables | None = None) -> DataFrame:
     return join_children(
         _with_integer_flags(ACCOUNTS, accounts).withColumnsRenamed(_ACCOUNT_NAMES),
         _with_integer_flags(SUBSCRIPTIONS, subscriptions).withColumnsRenamed(_SUBSCRIPTION_NAMES),
         "account_id",
-        child_keys=plain_subscriptions,
+        key_tables=(plain.accounts, plain.subscriptions) if plain else None,
     )
 
 
 def account_subscription_base(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One row per account and subscription of it, or a single row for an account without any."""
-    return _pair_up(accounts, subscriptions, subscriptions)
+    return _pair_up(accounts, subscriptions)
 
 
 def base_summaries(tables: Tables) -> dict[str, DataFrame]:
@@ -111,7 +114,7 @@ def analytical_customer_base(tables: Tables, computed: Mapping[str, DataFrame] |
     base = _pair_up(
         _with_own_summaries(tables, ACCOUNTS, [support, churn]),
         _with_own_summaries(tables, SUBSCRIPTIONS, [usage]),
-        tables.subscriptions,
+        tables,
     )
     measures = [name for summary in (usage, support, churn) for name in summary.columns[1:]]
     return base.select(*[name for name in base.columns if name not in measures], *measures)
@@ -141,10 +144,17 @@ def account_mart(tables: Tables, fill_nulls: bool = True, with_usage: bool = Tru
     return fill_numeric_nulls(mart) if fill_nulls else mart
 
 
+def _account_context(tables: Tables, attributes: Sequence[str]) -> DataFrame:
+    """One row per account id. Where its rows disagree, an attribute takes the first of their values in order."""
+    if tables.unique_parents:
+        return tables.accounts.select("account_id", *attributes)
+    return tables.accounts.groupBy("account_id").agg(*[F.min(name).alias(name) for name in attributes])
+
+
 def subscription_mart(
     tables: Tables, account_attributes: Sequence[str] = ACCOUNT_ATTRIBUTES, fill_nulls: bool = True
 ) -> DataFrame:
-    """One row per subscription, with its usage, its account's context and history, and its label.
+    """One row per subscription row, with its usage, its account's context and history, and its label.
 
     Orphans stay. Missing numbers are 0, means included, unless ``fill_nulls`` is false. Without
     ``account_attributes`` the accounts table is not read.
@@ -156,7 +166,7 @@ def subscription_mart(
             CHURN_EVENTS: partial(summaries.churn_by_account, prefix="account_"),
         }
     )
-    context = [tables.accounts.select("account_id", *account_attributes)] if account_attributes else []
+    context = [_account_context(tables, account_attributes)] if account_attributes else []
     joined = look_up(_with_own_summaries(tables, SUBSCRIPTIONS, [usage]), "account_id", context + history)
     mart = flags_to_numeric(_with_integer_flags(SUBSCRIPTIONS, joined), _SUBSCRIPTION_NUMERIC_COPIES).select(
         *SUBSCRIPTIONS.columns,

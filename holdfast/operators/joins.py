@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.runtime import shuffle_partitions
+
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 10_000
 # Bounds the broadcast list. A key left off it holds less than this fraction of the rows.
@@ -66,24 +68,50 @@ def look_up(
     return joined.select(*rows.columns, *[name for lookup in lookups for name in lookup.columns if name != key])
 
 
+def _prolific_keys(parents: DataFrame, children: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
+    """The keys that give many joined rows, the salts that each needs, and whether it has more parents than children."""
+    sides = parents.select(key, F.lit(True).alias("is_parent")).union(children.select(key, F.lit(False)))
+    own, theirs = F.count_if("is_parent"), F.count_if(~F.col("is_parent"))
+    joined_rows = own.cast("double") * F.greatest(theirs, F.lit(1))
+    rows = F.greatest(joined_rows, theirs)
+    salts = F.least(F.ceil(rows / rows_per_salt), F.greatest(own, theirs), F.lit(MAX_SALTS)).cast("int")
+    per_key = sides.dropna(subset=key).groupBy(F.col(key).alias("_hot_key"))
+    counted = per_key.agg(rows.alias("rows"), salts.alias("_salts"), (own > theirs).alias("_more_parents"))
+    return F.broadcast(counted.where("_salts > 1").orderBy(F.desc("rows"), "_hot_key").limit(MAX_HOT_KEYS).drop("rows"))
+
+
+def _salted(df: DataFrame, key: str, hot_keys: DataFrame, is_larger: Column) -> DataFrame:
+    """Deal the rows of a hot key's larger side out among its salts, and repeat the others for every salt."""
+    marked = df.join(hot_keys, F.col(key) == F.col("_hot_key"), "left")
+    # Dealing by position separates exact copies. Sorting first gives a retried task the same positions.
+    in_order = marked.sortWithinPartitions(F.when(is_larger, F.xxhash64(*df.columns)))
+    numbered = in_order.withColumn("_position", F.monotonically_increasing_id())
+    salts = F.coalesce("_salts", F.lit(1))
+    one_salt, every_salt = F.array(F.pmod(F.hash("_position"), salts)), F.sequence(F.lit(0), salts - 1)
+    own_salts = F.when(is_larger, one_salt).otherwise(every_salt)
+    return numbered.select(*df.columns, F.explode(own_salts).alias("_salt"), (~is_larger).alias("_repeated"))
+
+
 def join_children(
     parents: DataFrame,
     children: DataFrame,
     key: str,
     *,
-    child_keys: DataFrame | None = None,
+    key_tables: tuple[DataFrame, DataFrame] | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Left-join ``children`` to ``parents``, where one parent may have very many of them.
+    """Left-join ``children`` to ``parents``, where a key may have very many rows on either side or on both.
 
-    ``child_keys`` is a table with the same keys as ``children`` that is cheaper to count.
+    Salts follow a key's joined rows, parents times children. ``key_tables`` are two tables with the
+    same keys as ``parents`` and ``children`` that are cheaper to count.
     """
-    has_key = F.isnotnull(key)
-    hot_keys = _hot_keys((children if child_keys is None else child_keys).where(has_key), key, rows_per_salt)
+    hot_keys = _prolific_keys(*(key_tables or (parents, children)), key, rows_per_salt)
     # Parents without a key match nothing, so any salt will do to keep them from piling up.
     salt = F.when(F.col(key).isNull(), F.spark_partition_id()).otherwise(F.col("_salt"))
-    repeated = _repeat(parents, key, hot_keys).withColumn("_salt", salt)
-    spread = _spread(children.where(has_key), key, hot_keys).withColumn("_matched", F.lit(True))
-    # A hot parent is known to have children, so a salt that drew none of them stands for no row.
-    is_real = F.col("_matched") | (F.col("_salts") == 1)
-    return repeated.join(spread, [key, "_salt"], "left").where(is_real).drop("_salt", "_salts", "_matched")
+    left = _salted(parents, key, hot_keys, F.col("_more_parents")).withColumn("_salt", salt)
+    right = _salted(children.dropna(subset=key), key, hot_keys, ~F.col("_more_parents")).drop("_repeated")
+    # Adaptive execution would merge the partitions by the size of their input, however much they put out.
+    apart = left.repartition(shuffle_partitions(parents.sparkSession), key, "_salt")
+    joined = apart.join(right.withColumn("_matched", F.lit(True)), [key, "_salt"], "left")
+    # A repeated parent is known to have children, so a salt that drew none of them stands for no row.
+    return joined.where("_matched or _repeated is not true").drop("_salt", "_repeated", "_matched")

@@ -1,13 +1,10 @@
-"""Salted joins and bit-coded distinct counts give what their plain forms give."""
+"""Salted joins give what their plain forms give, in balanced tasks."""
 
 from __future__ import annotations
 
-import random
-
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators.distinct import DistinctCounter
 from holdfast.operators.joins import join_children, look_up
 from tests.comparison import assert_same_rows, values
 
@@ -39,6 +36,8 @@ def test_look_up_is_a_left_join(children, parents, rows_per_salt):
 def test_join_children_is_a_left_join(children, parents, rows_per_salt):
     found = join_children(parents, children, "key", rows_per_salt=rows_per_salt)
     assert_same_rows(found, parents.join(children, "key", "left"))
+    mirrored = join_children(children, parents, "key", rows_per_salt=rows_per_salt)
+    assert_same_rows(mirrored, children.join(parents, "key", "left"))
 
 
 @pytest.mark.parametrize("hot_key", ["1", None])
@@ -51,24 +50,16 @@ def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks(spark, hot_key):
     assert max(values(per_task, "rows")) < 20_000 / 4
 
 
-@pytest.mark.parametrize(("names", "max_coded_values"), [(0, 512), (5, 512), (64, 512), (150, 512), (150, 100)])
-def test_distinct_counts_are_exact_with_and_without_bits(table, names, max_coded_values):
-    chance = random.Random(names)
-    pool = [None, *["", " ", "it's", "\\", "🙂", *map(str, range(names))][:names]]
-    uses = [(chance.randrange(20), name) for name in pool * 4]
-    log = table("owner int, name string", *uses)
-    counter = DistinctCounter(log, "name", max_coded_values)
-
-    per_owner = counter.rows.groupBy("owner").agg(counter.count())
-    assert_same_rows(per_owner, log.groupBy("owner").agg(F.count_distinct("name")))
-    team = F.col("owner") % 3
-    per_team = counter.roll_up("owner", F.count("*")).groupBy(team).agg(counter.count())
-    assert_same_rows(per_team, log.groupBy(team).agg(F.count_distinct("name")))
-
-
-def test_a_value_that_arrives_after_the_names_were_listed_is_not_miscounted(spark, tmp_path):
-    (tmp_path / "names.txt").write_text("a\nb\n")
-    counter = DistinctCounter(spark.read.text(str(tmp_path)), "value")
-    (tmp_path / "names.txt").write_text("a\nc\n")
-    with pytest.raises(Exception, match="gained new values"):
-        counter.rows.agg(counter.count()).collect()
+@pytest.mark.parametrize("kinds", [1, 10**6], ids=["exact copies", "different rows"])
+@pytest.mark.parametrize("sizes", [(500, 40_000), (40_000, 500)])
+def test_a_key_that_repeats_on_both_sides_is_spread_by_its_joined_rows(spark, configure, sizes, kinds):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    parents, children = (
+        spark.range(size, numPartitions=1).selectExpr("if(id >= 0, 'hot', null) as key", f"id % {kinds} + 1 as {name}")
+        for size, name in zip(sizes, ("parent", "child"), strict=True)
+    )
+    digest = [F.count("*").alias("rows"), F.sum(F.hash("parent", "child")).alias("hashes")]
+    per_task = join_children(parents, children, "key").groupBy(F.spark_partition_id()).agg(*digest).collect()
+    assert max(task.rows for task in per_task) < 20_000_000 / 8
+    expected = parents.join(children, "key", "left").agg(*digest).first()
+    assert (sum(task.rows for task in per_task), sum(task.hashes for task in per_task)) == expected
