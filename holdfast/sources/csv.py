@@ -6,9 +6,10 @@ written as one file per task, and large deliveries should come as many files too
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StructType
 
 from holdfast.operators.profiling import MISSING_MARKERS, infer_column_types
 from holdfast.schema import TEXT, struct_of
@@ -23,16 +24,20 @@ _WRITING = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-_INFERRED_TYPES = {"integer": "bigint", "decimal": "double", "boolean": "boolean"}
+_INFERRED_TYPES = {"integer": LongType(), "decimal": DoubleType(), "boolean": BooleanType()}
+# As text, NA is Namibia.
+_MISSING_TEXT = [marker for marker in MISSING_MARKERS if marker != "NA"]
+
+Reader = DataFrameReader | DataStreamReader
 
 
 class HeaderMismatch(ValueError):
     """A delivery's header is not the declared list of columns."""
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write a new folder of CSV files. Nulls are empty fields, and times lose fractions of a second."""
-    df.write.options(**_WRITING).csv(path)
+    df.write.options(**_WRITING, **options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, **options: str) -> DataFrame:
@@ -50,6 +55,18 @@ def _row_ending(spark: SparkSession, path: str) -> dict[str, str]:
     return {"lineSep": "\r\n"} if header and header.value.endswith("\r") else {}
 
 
+def as_csv_reader(reader: Reader, spark: SparkSession, path: str) -> Reader:
+    """Set a batch or stream reader up for the CSV at ``path``: its header's columns as text, and its row ending."""
+    options = _row_ending(spark, path)
+    return reader.format("csv").options(**_READING, **options).schema(read_csv(spark, path, **options).schema)
+
+
+def typed_cell(name: str, data_type: DataType) -> Column:
+    """A text column in its type. Blanks, words such as ``NULL`` and ``N/A``, and what does not fit become null."""
+    missing = _MISSING_TEXT if data_type == TEXT else MISSING_MARKERS
+    return F.when(~F.col(name).isin(*missing), F.col(name).try_cast(data_type)).alias(name)
+
+
 def read_csv_raw(spark: SparkSession, path: str, schema: StructType | None = None, **options: str) -> DataFrame:
     """Read every cell as the text it is. No word means missing, and an empty field is empty text.
 
@@ -70,13 +87,12 @@ def read_csv_raw(spark: SparkSession, path: str, schema: StructType | None = Non
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | None = None, **options: str) -> DataFrame:
     """Read CSV into the types of ``schema``, or without one into types inferred from all cells.
 
-    Blanks and words such as ``NULL`` and ``N/A`` are missing, as is a cell that does not fit its type.
+    Missing values are as in :func:`typed_cell`.
     """
     cells = read_csv_raw(spark, path, schema and struct_of(dict.fromkeys(schema.names, TEXT)), **options)
     if schema is None:
         inferred = infer_column_types(cells).collect()
-        data_types = {row.column_name: _INFERRED_TYPES.get(row.inferred_type, "string") for row in inferred}
+        data_types = {row.column_name: _INFERRED_TYPES.get(row.inferred_type, TEXT) for row in inferred}
     else:
         data_types = {field.name: field.dataType for field in schema}
-    present = cells.replace(list(MISSING_MARKERS), None)
-    return present.select(*[F.col(name).try_cast(data_types[name]) for name in cells.columns])
+    return cells.select(*[typed_cell(name, data_types[name]) for name in cells.columns])

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from holdfast.operators.reshape import union_labelled
 from holdfast.runtime import map_concurrently, map_values
 from holdfast.schema import ACCOUNTS, CHURN_EVENTS, ENTITIES, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS, Entity
-from holdfast.sources.csv import read_csv
+from holdfast.sources.csv import Reader, as_csv_reader, typed_cell
 from holdfast.sources.store import Store
 
 
@@ -80,29 +81,50 @@ def compute_tables(spark: SparkSession, action: Callable[[Entity], DataFrame], *
     return Tables(computed.__getitem__, raw=raw)
 
 
-def locate_table(spark: SparkSession, source: str, name: str) -> tuple[str, str]:
-    """The path and format of a table: ``<name>.parquet``, ``<name>.csv``, or what a job stored as ``name``."""
+class Location(NamedTuple):
+    """Where a table lies, in which format, and whether a job stored it."""
+
+    path: str
+    file_format: str
+    is_stored: bool
+
+
+def locate_table(spark: SparkSession, source: str, name: str) -> Location:
+    """Find ``<name>.parquet``, ``<name>.csv`` or what a job stored as ``name``, or raise ``FileNotFoundError``."""
     store = Store(spark, source)
     for file_format in ("parquet", "csv"):
         if store.folder.exists(f"{name}.{file_format}"):
-            return store.folder.path(f"{name}.{file_format}"), file_format
+            return Location(store.folder.path(f"{name}.{file_format}"), file_format, is_stored=False)
     version = store.require(name)
-    return version.path, version.manifest["format"]
+    return Location(version.path, version.manifest["format"], is_stored=True)
 
 
-def read_table(spark: SparkSession, source: str, name: str, schema: StructType) -> DataFrame:
-    """Open the columns of ``schema`` in a table of the folder ``source``. Other columns are ignored."""
-    path, file_format = locate_table(spark, source, name)
-    if file_format == "csv":
-        return read_csv(spark, path).select(*[F.col(field.name).cast(field.dataType) for field in schema])
-    return spark.read.schema(schema).parquet(path)
+def read_table(
+    spark: SparkSession, source: str, entity: Entity, raw: bool = False, reader: Reader | None = None
+) -> DataFrame:
+    """Open an entity's columns in the folder ``source``, as a batch or with the given stream ``reader``.
+
+    Other columns are ignored. Words such as ``NULL`` mean missing only in analysis tables that were
+    delivered as CSV; raw tables and the exports of jobs keep all their text.
+    """
+    name, schema = (entity.raw_name, entity.raw_schema) if raw else (entity.name, entity.clean_schema)
+    path, file_format, is_stored = locate_table(spark, source, name)
+    reader, (folder, _, last) = reader or spark.read, path.rpartition("/")
+    # A stream accepts a single file only as a pattern.
+    files = f"{folder}/{{{last}}}" if isinstance(reader, DataStreamReader) else path
+    if file_format == "parquet":
+        return reader.schema(schema).parquet(files)
+    cells = as_csv_reader(reader, spark, path).load(files)
+    if raw or is_stored:
+        return cells.select(*[F.col(field.name).try_cast(field.dataType) for field in schema])
+    return cells.select(*[typed_cell(field.name, field.dataType) for field in schema])
 
 
 def read_tables(spark: SparkSession, source: str) -> Tables:
     """Open the analysis tables in the folder ``source`` by their declared schemas."""
-    return Tables(lambda entity: read_table(spark, source, entity.name, entity.clean_schema), unique_parents=True)
+    return Tables(partial(read_table, spark, source), unique_parents=True)
 
 
 def read_raw_tables(spark: SparkSession, source: str) -> Tables:
     """Open the all-text ``raw_`` tables in the folder ``source``."""
-    return Tables(lambda entity: read_table(spark, source, entity.raw_name, entity.raw_schema), raw=True)
+    return Tables(partial(read_table, spark, source, raw=True), raw=True)

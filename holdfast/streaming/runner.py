@@ -11,10 +11,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
+from holdfast.schema import Entity
 from holdfast.sources.keyed import KeyedTable
 from holdfast.sources.store import Store
+from holdfast.sources.tables import locate_table, read_table
 
 BYTES_PER_BATCH = 256 * 2**30
 
@@ -26,11 +27,24 @@ _STATE_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, source: str, name: str, schema: StructType) -> DataFrame:
-    """The rows of ``<source>/<name>.parquet`` as they arrive, by a declared schema."""
-    # As a pattern, the path may be a single file as well as a folder that keeps growing.
-    pattern = f"{source}/{{{name}}}.parquet"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+class SourceChanged(RuntimeError):
+    """A stream was started again on other files than those its progress refers to."""
+
+
+def read_stream(store: Store, stream: str, source: str, entity: Entity, raw: bool = False) -> DataFrame:
+    """The rows of a table in ``source`` as they arrive, from any form that batch jobs read, for the table ``stream``.
+
+    Raises:
+        FileNotFoundError: if ``source`` has no such table.
+        SourceChanged: if the table has moved or been replaced, since every row would then count again.
+    """
+    spark, marker = store.spark, f"progress/sources/{stream}"
+    path, earlier = locate_table(spark, source, entity.raw_name if raw else entity.name).path, store.current(marker)
+    if earlier is None:
+        store.note(marker, path=path)
+    elif earlier.manifest["path"] != path:
+        raise SourceChanged(f"{stream} follows {earlier.manifest['path']}; give it a new output to read {path}")
+    return read_table(spark, source, entity, raw, spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH))
 
 
 @contextmanager

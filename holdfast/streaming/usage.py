@@ -78,23 +78,23 @@ def stream_clean_feature_usage(
     spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Clean raw usage records as their files arrive, into the table ``streams/clean_feature_usage``."""
-    text = read_stream(spark, source, FEATURE_USAGE.raw_name, FEATURE_USAGE.raw_schema)
-    clean = clean_table(FEATURE_USAGE, text)
-    return append_stream(Store(spark, output), "streams/clean_feature_usage", clean, interval)
+    store, name = Store(spark, output), "streams/clean_feature_usage"
+    text = read_stream(store, name, source, FEATURE_USAGE, raw=True)
+    return append_stream(store, name, clean_table(FEATURE_USAGE, text), interval)
 
 
 def stream_usage_summary(
     spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the per-subscription usage summary current in the table ``streams/usage_summary``."""
-    usage = read_stream(spark, source, FEATURE_USAGE.name, FEATURE_USAGE.clean_schema)
-    return upsert_stream(Store(spark, output), "streams/usage_summary", running_usage_summary(usage), interval)
+    store, name = Store(spark, output), "streams/usage_summary"
+    return upsert_stream(store, name, running_usage_summary(read_stream(store, name, source, FEATURE_USAGE)), interval)
 
 
 def stream_usage_quality_monitor(
     spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the daily counts of faulty usage records current in the table ``streams/usage_quality``."""
-    usage = read_stream(spark, source, FEATURE_USAGE.name, FEATURE_USAGE.clean_schema)
-    daily = running_usage_quality(usage, read_tables(spark, source).subscriptions)
-    return upsert_stream(Store(spark, output), "streams/usage_quality", daily, interval)
+    store, name = Store(spark, output), "streams/usage_quality"
+    usage = read_stream(store, name, source, FEATURE_USAGE)
+    return upsert_stream(store, name, running_usage_quality(usage, read_tables(spark, source).subscriptions), interval)

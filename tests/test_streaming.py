@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.domain import summaries
+from holdfast.sources.csv import write_csv
 from holdfast.sources.keyed import KeyedTable
 from holdfast.sources.store import Store
 from holdfast.sources.tables import read_tables
 from holdfast.streaming import usage, usage_sql
 from holdfast.streaming.history import AccountHistory, merge_account_history
+from holdfast.streaming.runner import SourceChanged
 from tests.comparison import assert_matches_sql, assert_same_rows, rows
 from tests.sample_data import awkward_tables, write_file, write_tables
 
@@ -38,6 +40,36 @@ def test_a_stream_is_current_after_every_arrival(spark, source, output, job):
     assert_matches_sql(getattr(usage, job)(spark, source, output), source, getattr(usage_sql, f"{job.upper()}_SQL"))
 
 
+@pytest.mark.parametrize("form", ["csv", "stored", "exported"])
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_reads_every_form_of_source(spark, small, tmp_path, job, form):
+    given = Store(spark, str(tmp_path))
+    write = {
+        "csv": lambda name, table: write_csv(table, f"{tmp_path}/exports/{name}.csv", lineSep="\r\n"),
+        "stored": lambda name, table: given.replace(f"exports/{name}", table),
+        "exported": given.export,
+    }
+    for name in (STREAMS[job], "subscriptions"):
+        write[form](name, spark.read.parquet(f"{small}/{name}.parquet").repartition(2))
+    streamed = getattr(usage, job)(spark, f"{tmp_path}/exports")
+    assert_matches_sql(streamed, small, getattr(usage_sql, f"{job.upper()}_SQL"))
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_without_its_table_says_so(spark, source, job):
+    with pytest.raises(FileNotFoundError, match=STREAMS[job]):
+        getattr(usage, job)(spark, source)
+
+
+def test_a_stream_does_not_count_a_replaced_table_again(spark, small, source, output):
+    log, given = read_tables(spark, small).usage, Store(spark, source)
+    given.replace("feature_usage", log)
+    usage.stream_usage_summary(spark, source, output)
+    given.replace("feature_usage", log)
+    with pytest.raises(SourceChanged, match="v000002"):
+        usage.stream_usage_summary(spark, source, output)
+
+
 def test_a_batch_that_was_stored_but_not_confirmed_is_not_counted_twice(spark, source, output, monkeypatch):
     write_file(source, "feature_usage", TABLES["feature_usage"])
     upsert = KeyedTable.upsert
