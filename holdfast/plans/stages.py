@@ -17,24 +17,34 @@ log = logging.getLogger(__name__)
 
 def delivery_fingerprint(spark: SparkSession, source: str) -> str:
     """A digest of the names, sizes and times of the raw tables' files. No file is opened."""
-    paths = [locate_table(spark, source, entity.raw_name)[0] for entity in ENTITIES]
+    paths = [locate_table(spark, source, entity.raw_name).path for entity in ENTITIES]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return str(files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0])
 
 
+def _is_up_to_date(store: Store, marker: str, fingerprint: str) -> bool:
+    """Whether a stage finished for this input, and no other job has replaced what it stored since."""
+    last_run = store.current(marker)
+    if last_run is None or last_run.manifest["finished_for"] != fingerprint or "stored" not in last_run.manifest:
+        return False
+    stored = last_run.manifest["stored"]
+    return all((now := store.current(name)) and now.number == number for name, number in stored.items())
+
+
 def run_stages(store: Store, job: str, fingerprint: str, stages: Mapping[str, Callable[[], object]]) -> None:
-    """Run ``stages`` in order, from the first that has not finished for the input ``fingerprint``.
+    """Run ``stages`` in order, from the first that is not up to date for the input ``fingerprint``.
 
-    A stage must take all it needs from the input or from what earlier stages stored.
+    A stage must write through ``store``, and take all it needs from the input or from what earlier
+    stages stored.
     """
     resuming = True
     for name, work in stages.items():
         marker = f"stages/{job}/{name}"
-        last_run = store.current(marker)
-        resuming = resuming and last_run is not None and last_run.manifest["finished_for"] == fingerprint
+        resuming = resuming and _is_up_to_date(store, marker, fingerprint)
         if resuming:
             log.info("%s: %s is up to date", job, name)
             continue
         store.note(marker, finished_for=None)
+        before = dict(store.written)
         work()
-        store.note(marker, finished_for=fingerprint)
+        store.note(marker, finished_for=fingerprint, stored=dict(store.written.items() - before.items()))

@@ -12,7 +12,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -46,11 +46,17 @@ class Store:
     """Tables under ``root``, or under a new folder in the cluster's shared folder if it is None.
 
     One job at a time may write to a table; any number may read it.
+
+    Attributes:
+        written: the number of the latest version of each table that this object has stored.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, root or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}")
+        self.root = root or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+        self.folder = Folder(spark, self.root)
+        self.written: dict[str, int] = {}
+        self._known_numbers: dict[str, range] = {}
 
     def replace(
         self, name: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any
@@ -121,17 +127,32 @@ class Store:
     def superseded(self, name: str) -> list[str]:
         """The folders that the table no longer needs."""
         oldest_live = min((version.number for version in self.live_versions(name)), default=0)
-        return [self.folder.path(_version_folder(name, n)) for n in self._numbers(name) if n < oldest_live]
-
-    def _numbers(self, name: str) -> list[int]:
-        found = filter(None, map(_VERSION_NAME.fullmatch, self.folder.entries(name)))
-        return sorted((int(match[1]) for match in found), reverse=True)
+        numbers = sorted(self._listed_numbers(name), reverse=True)
+        return [self.folder.path(_version_folder(name, number)) for number in numbers if number < oldest_live]
+
+    def _listed_numbers(self, name: str) -> list[int]:
+        return [int(match[1]) for match in map(_VERSION_NAME.fullmatch, self.folder.entries(name)) if match]
+
+    def _numbers(self, name: str) -> range:
+        """Newest first. The folder is listed once and then followed, so earlier versions do not slow a write."""
+        known = self._known_numbers.get(name)
+        if known and self.folder.exists(_version_folder(name, known[0])):
+            newest, oldest = known[0], known[-1]
+            while self.folder.exists(_version_folder(name, newest + 1)):
+                newest += 1
+        else:
+            listed = self._listed_numbers(name)
+            newest, oldest = max(listed, default=0), min(listed, default=1)
+        self._known_numbers[name] = range(newest, oldest - 1, -1)
+        return self._known_numbers[name]
 
     def _next_folder(self, name: str) -> str:
-        return _version_folder(name, max(self._numbers(name), default=0) + 1)
+        return _version_folder(name, self._numbers(name).start + 1)
 
     def _publish(self, folder: str, **manifest: Any) -> None:
         self.folder.create_text(f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        name, _, number = folder.rpartition("/v")
+        self.written[name] = int(number)
         log.info("stored %s", self.folder.path(folder))
 
 
