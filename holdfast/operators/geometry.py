@@ -14,6 +14,8 @@ from holdfast.runtime import ship_with_tasks
 BLOCK = 256
 # Widens a radius just enough to cover floating-point error in the distance it came from.
 _SLACK = 1 + 1e-9
+# Makes a box that only touches a point further away than the box that holds it.
+_LEAST_GAP = 1e-300
 
 ship_with_tasks(__name__)
 
@@ -34,20 +36,23 @@ class Boxes(NamedTuple):
     """Space halved ``depth`` times by axis-parallel planes; node ``i`` has the halves ``2i`` and ``2i + 1``.
 
     Points on a plane are shared out by a tie-breaking number, so boxes are even however values repeat.
+    ``extents`` has the lowest and highest value that each node's space takes along its axis.
     """
 
     depth: int
     axes: np.ndarray
     cuts: np.ndarray
     tie_cuts: np.ndarray
+    extents: np.ndarray
 
     @classmethod
     def fit(cls, points: np.ndarray, ties: np.ndarray, depth: int) -> Boxes:
         """Cut each box at the median of the axis along which the bulk of its points spreads most."""
         depth = min(depth, len(points).bit_length() - 1)
-        boxes = cls(depth, np.zeros(2**depth, int), np.zeros(2**depth), np.zeros(2**depth, ties.dtype))
+        nodes = 2**depth
+        boxes = cls(depth, np.zeros(nodes, int), np.zeros(nodes), np.zeros(nodes, ties.dtype), np.zeros((nodes, 2)))
         members = {1: np.arange(len(points))}
-        for node in range(1, 2**depth):
+        for node in range(1, nodes):
             rows = members.pop(node)
             least, low, high, most = np.quantile(points[rows], [0, 0.1, 0.9, 1], axis=0)
             axis = np.lexsort((most - least, high - low))[-1]
@@ -55,25 +60,48 @@ class Boxes(NamedTuple):
             members[2 * node], members[2 * node + 1] = np.split(rows, [len(rows) // 2])
             median = rows[len(rows) // 2]
             boxes.axes[node], boxes.cuts[node], boxes.tie_cuts[node] = axis, points[median, axis], ties[median]
+            boxes.extents[node] = boxes._extent(node, axis)
         return boxes
 
+    def _extent(self, node: int, axis: int) -> tuple[float, float]:
+        low, high = -np.inf, np.inf
+        while node > 1:
+            node, is_upper = divmod(node, 2)
+            if self.axes[node] == axis:
+                low, high = (max(low, self.cuts[node]), high) if is_upper else (low, min(high, self.cuts[node]))
+        return low, high
+
+    def _own_half(self, nodes: np.ndarray, offsets: np.ndarray, ties: np.ndarray) -> np.ndarray:
+        return 2 * nodes + np.where(offsets == 0, ties >= self.tie_cuts[nodes], offsets > 0)
+
     def locate(self, points: np.ndarray, ties: np.ndarray) -> np.ndarray:
         """The box of each point."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), int)
         for _ in range(self.depth):
-            offset = points[rows, self.axes[nodes]] - self.cuts[nodes]
-            nodes = 2 * nodes + np.where(offset == 0, ties >= self.tie_cuts[nodes], offset > 0)
+            nodes = self._own_half(nodes, points[rows, self.axes[nodes]] - self.cuts[nodes], ties)
         return nodes
 
-    def reach(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row and a box that may hold something within the point's radius."""
-        rows, nodes = np.arange(len(points)), np.ones(len(points), int)
+    def reach(
+        self, points: np.ndarray, ties: np.ndarray, radii: np.ndarray, max_boxes: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A point's row, a box and their squared distance, summed over all axes, for the boxes within its radius.
+
+        With ``max_boxes``, only that many of the nearest are followed, the point's own always among them.
+        """
+        rows, nodes, gaps = np.arange(len(points)), np.ones(len(points), int), np.zeros(len(points))
         for _ in range(self.depth):
-            offset = points[rows, self.axes[nodes]] - self.cuts[nodes]
-            lower, upper = offset <= radii[rows] * _SLACK, -offset <= radii[rows] * _SLACK
-            rows = np.concatenate([rows[lower], rows[upper]])
-            nodes = np.concatenate([2 * nodes[lower], 2 * nodes[upper] + 1])
-        return rows, nodes
+            values = points[rows, self.axes[nodes]]
+            offsets, so_far = values - self.cuts[nodes], values - np.clip(values, *self.extents[nodes].T)
+            nodes = self._own_half(nodes, offsets, ties[rows])
+            beyond = gaps + np.maximum(offsets**2 - so_far**2, _LEAST_GAP)
+            also = beyond <= (radii[rows] * _SLACK) ** 2 + self.depth * 2 * _LEAST_GAP
+            rows, nodes = np.append(rows, rows[also]), np.append(nodes, nodes[also] ^ 1)
+            gaps = np.append(gaps, beyond[also])
+            if max_boxes:
+                order = np.lexsort((gaps, rows))
+                nearest = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < max_boxes]
+                rows, nodes, gaps = rows[nearest], nodes[nearest], gaps[nearest]
+        return rows, nodes, gaps
 
 
 def _by_box(rows: np.ndarray, boxes: np.ndarray) -> dict[int, np.ndarray]:
@@ -115,7 +143,7 @@ def close_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Query rows, point rows and distances that include each query's ``k`` nearest within its radius."""
     boxes, blocks = _into_blocks(points, k)
-    for box, visitors in _by_box(*boxes.reach(queries, radii)).items():
+    for box, visitors in _by_box(*boxes.reach(queries, np.zeros(len(queries), int), radii)[:2]).items():
         for rows in np.split(visitors, range(BLOCK, len(visitors), BLOCK)):
             distances = _distances(queries[rows], points[blocks[box]])
             query, point = np.nonzero(distances <= np.minimum(radii[rows], _kth_smallest(distances, k))[:, None])

@@ -1,63 +1,137 @@
-"""Exact nearest neighbours by Euclidean distance, without comparing all pairs.
+"""Nearest neighbours by Euclidean distance, without comparing all pairs.
 
 1. Rows with the same vector are searched for once, and only the first few of them can be anyone's
    neighbour, so any number of copies costs no more than a handful.
-2. Space is cut into boxes of equal population, and Spark groups the vectors by box.
+2. Space is cut into boxes of equal population. The first cuts are planned from one bounded sample,
+   and Spark cuts each box again, from a sample of its own, until all are small enough.
 3. Within its own box, each vector finds a radius that is sure to hold enough neighbours.
-4. It is then sent to just the boxes that this radius touches, and the closest finds are kept.
+4. It is then sent to just the boxes that lie within this radius, and the closest finds are kept.
 
-A sample decides only where the boxes are cut. The result does not depend on it.
+Samples decide only where the boxes are cut, so the result is exact. Where vectors vary in many
+directions a radius touches many boxes; ``max_boxes`` trades exactness for a bound on that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from holdfast.operators.geometry import Boxes, as_matrix, close_pairs, covering_radii, halvings
 from holdfast.operators.joins import look_up
 from holdfast.operators.ranking import top_rows_per_group
-from holdfast.runtime import materialize
+from holdfast.runtime import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 NEIGHBOURS = 5
 
 _MIN_BOX_ROWS = 1_024
 _MAX_BOX_ROWS = 16_384
+_FEWEST_FULL_BOXES = 16
 _SAMPLE_PER_BOX = 16
 _MIN_SAMPLE = 64
-# Bounds the sample that is fetched to plan the boxes at about 260,000 vectors.
-_MAX_HALVINGS = 14
+# Bounds each sample from which cuts are planned at about 65,000 vectors.
+_HALVINGS_PER_PLAN = 12
+_PLAN_COLUMNS = "box long, depth long, axes array<long>, cuts array<double>, ties array<long>, extents array<double>"
+
 
+def _sample(rows: DataFrame, count: int, halved: int) -> DataFrame:
+    return rows.sample(min(1.0, max(_SAMPLE_PER_BOX * 2**halved, _MIN_SAMPLE) / count), seed=0)
 
-def _plan_boxes(candidates: DataFrame, count: int, box_rows: int | None) -> Boxes:
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    box_rows = box_rows or min(max(count // (2 * cores), _MIN_BOX_ROWS), _MAX_BOX_ROWS)
-    depth = min(halvings(count, box_rows), _MAX_HALVINGS)
-    wanted = max(_SAMPLE_PER_BOX * 2**depth, _MIN_SAMPLE)
-    sample = candidates.select("vector", "tie").sample(min(1.0, wanted / count), seed=0).toArrow()
+
+def _fit(sample: pa.Table, depth: int) -> Boxes:
     return Boxes.fit(as_matrix(sample["vector"]), sample["tie"].to_numpy(), depth)
 
 
-def _close_pairs(candidates: DataFrame, boxes: Boxes, k: int) -> DataFrame:
-    """For the first copy of each vector, pairs that include its ``k`` nearest candidates."""
-    id_type = candidates.schema["id"].dataType.simpleString()
+def _in_boxes(rows: pa.Table, inner: np.ndarray) -> pa.Table:
+    """Number the rows' new boxes within their old ones."""
+    box = rows["box"].to_numpy() << (_HALVINGS_PER_PLAN + 1) | inner
+    return rows.set_column(rows.column_names.index("box"), "box", pa.array(box))
+
+
+def _place(boxes: Boxes, rows: pa.Table) -> pa.Table:
+    return _in_boxes(rows, boxes.locate(as_matrix(rows["vector"]), rows["tie"].to_numpy()))
+
+
+def _plan_within_boxes(sample: DataFrame, depth: int, chunks: int) -> Callable[..., DataFrame]:
+    """Plan ``depth`` more halvings of every box. Returns a function that applies a step to rows with their box's plan.
+
+    A box is too large for one task, so its rows meet copies of the plan in ``chunks``.
+    """
+
+    def plan(own: pa.Table) -> pa.Table:
+        halved, *arrays = _fit(own, depth)
+        columns = [own["box"][:1], [halved], *[[array.ravel()] for array in arrays]]
+        return pa.table(columns, ["box", "depth", "axes", "cuts", "ties", "extents"])
+
+    plans = materialize(sample.groupBy("box").applyInArrow(plan, _PLAN_COLUMNS))
+    copies = plans.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1))))
+
+    def apply(step: Callable[[Boxes, pa.Table], pa.Table], rows: DataFrame) -> DataFrame:
+        def run(own: pa.Table, found: pa.Table) -> pa.Table:
+            own = own.drop_columns("chunk")
+            if not len(own) or not len(found):
+                return _in_boxes(own, 1)
+            _, halved, axes, cuts, ties, extents, _ = found.to_pylist()[0].values()
+            return step(Boxes(halved, *map(np.array, (axes, cuts, ties)), np.reshape(extents, (-1, 2))), own)
+
+        chunked = rows.withColumn("chunk", F.pmod("tie", chunks)).groupBy("box", "chunk")
+        return chunked.cogroup(copies.groupBy("box", "chunk")).applyInArrow(run, rows.schema)
+
+    return apply
+
+
+def _residents_and_visits(
+    candidates: DataFrame, count: int, depth: int, k: int, max_boxes: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """Every candidate with its ``box``, and the first copy of each vector once for every box that it must search."""
+    halved, inner_plans = min(depth, _HALVINGS_PER_PLAN), []
+    outer = _fit(_sample(candidates, count, halved).select("vector", "tie").toArrow(), halved)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            box = boxes.locate(as_matrix(batch["vector"]), batch["tie"].to_numpy())
-            yield batch.select(["id", "vector", "copy"]).append_column("box", pa.array(box))
+        return (_place(outer, batch) for batch in batches)
+
+    def visit(boxes: Boxes, rows: pa.Table) -> pa.Table:
+        ties, radii, before = (rows[name].to_numpy() for name in ("tie", "radius", "gap"))
+        chosen, inner, gaps = boxes.reach(as_matrix(rows["vector"]), ties, radii, max_boxes)
+        moved = _in_boxes(rows.take(chosen), inner).drop_columns("gap")
+        return moved.append_column("gap", pa.array(np.maximum(before[chosen], gaps)))
 
     def send_out(residents: pa.Table) -> pa.Table:
-        points = as_matrix(residents["vector"])
-        seekers = np.flatnonzero(residents["copy"].to_numpy() == 1)
-        radii = covering_radii(points, k)[seekers]
-        rows, box = boxes.reach(points[seekers], radii)
-        visits = residents.select(["id", "vector"]).take(seekers[rows])
-        return visits.append_column("radius", pa.array(radii[rows])).append_column("box", pa.array(box))
+        radii, nothing = covering_radii(as_matrix(residents["vector"]), k), np.zeros(len(residents), np.int64)
+        own = {name: residents[name] for name in ("id", "vector", "tie")}
+        seekers = pa.table({**own, "radius": radii, "box": nothing, "gap": nothing * 0.0})
+        seekers = seekers.filter(residents["copy"].to_numpy() == 1)
+        return visit(outer, seekers) if len(seekers) else seekers
+
+    unplaced = candidates.withColumn("box", F.lit(0).cast("long"))
+    placed = materialize(unplaced.mapInArrow(place, unplaced.schema))
+    while halved < depth:
+        more = min(depth - halved, _HALVINGS_PER_PLAN)
+        inner_plans.append(_plan_within_boxes(_sample(placed, count, halved + more), more, 2 ** (depth - halved)))
+        placed, halved = materialize(inner_plans[-1](_place, placed)), halved + more
+
+    id_type = candidates.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, vector array<double>, tie long, radius double, box long, gap double"
+    visits = _by_box(placed, depth).applyInArrow(send_out, schema)
+    for apply in inner_plans:
+        visits = apply(visit, visits)
+        if max_boxes:
+            visits = top_rows_per_group(visits, ["id"], ["gap", "box"], max_boxes).drop("rank")
+    return placed, visits
+
+
+def _by_box(rows: DataFrame, depth: int) -> GroupedData:
+    """The search is heavy on the processor and light on bytes, so its tasks must not be merged by size."""
+    return rows.repartition(min(2**depth, 4 * rows.sparkSession.sparkContext.defaultParallelism), "box").groupBy("box")
+
+
+def _close_pairs(candidates: DataFrame, count: int, k: int, box_rows: int | None, max_boxes: int | None) -> DataFrame:
+    """For the first copy of each vector, pairs that include its ``k`` nearest candidates."""
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
@@ -68,32 +142,33 @@ def _close_pairs(candidates: DataFrame, boxes: Boxes, k: int) -> DataFrame:
         ids = {"id": visitors["id"].take(visitor), "neighbour_id": residents["id"].take(resident)}
         return pa.table({**ids, "distance": distance})
 
-    # The search is heavy on the processor and light on bytes, so its tasks must not be merged by size.
-    tasks = min(2**boxes.depth, 4 * candidates.sparkSession.sparkContext.defaultParallelism)
-
-    def by_box(df: DataFrame):
-        return df.repartition(tasks, "box").groupBy("box")
-
-    placed = materialize(candidates.mapInArrow(place, f"id {id_type}, vector array<double>, copy int, box long"))
-    visits = by_box(placed).applyInArrow(send_out, f"id {id_type}, vector array<double>, radius double, box long")
-    meetings = by_box(visits).cogroup(by_box(placed.toDF(*placed.columns)))
+    depth = halvings(count, box_rows or min(max(count // _FEWEST_FULL_BOXES, _MIN_BOX_ROWS), _MAX_BOX_ROWS))
+    placed, visits = _residents_and_visits(candidates, count, depth, k, max_boxes)
+    id_type = candidates.schema["id"].dataType.simpleString()
+    meetings = _by_box(visits, depth).cogroup(_by_box(placed.toDF(*placed.columns), depth))
     return meetings.applyInArrow(search, f"id {id_type}, neighbour_id {id_type}, distance double")
 
 
 def nearest_neighbours(
-    df: DataFrame, key: str, vector: str = "features", k: int = NEIGHBOURS, box_rows: int | None = None
+    df: DataFrame,
+    key: str,
+    vector: str = "features",
+    k: int = NEIGHBOURS,
+    box_rows: int | None = None,
+    max_boxes: int | None = None,
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows: ``key``, ``neighbour_rank``, ``neighbour_id`` and ``distance``.
 
     Ties go to the smaller key. ``key`` must be unique, and ``vector`` an array of finite doubles.
-    ``df`` is read more than once. ``box_rows`` overrides how many vectors share a box.
+    ``df`` is read more than once. ``box_rows`` overrides how many vectors share a box, about 16,000 at
+    most. With ``max_boxes``, a row searches only that many of the boxes nearest to it.
     """
     points = df.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
     # A row finds itself too, so one more than k is sought throughout.
     first_copies = top_rows_per_group(points, ["vector"], ["id"], k + 1, "copy")
     candidates = materialize(first_copies.withColumn("tie", F.xxhash64("id")))
     if count := candidates.count():
-        pairs = _close_pairs(candidates, _plan_boxes(candidates, count, box_rows), k + 1)
+        pairs = _close_pairs(candidates, count, k + 1, box_rows, max_boxes)
     else:
         pairs = candidates.select("id", F.col("id").alias("neighbour_id"), F.lit(0.0).alias("distance"))
 

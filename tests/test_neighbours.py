@@ -7,8 +7,11 @@ import math
 import numpy as np
 import pytest
 
+from holdfast.operators import neighbours
+from holdfast.operators.geometry import Boxes
 from holdfast.operators.neighbours import nearest_neighbours
-from tests.comparison import assert_same_rows
+from holdfast.operators.sampling import SMOTE_BOXES
+from tests.comparison import assert_same_rows, rows, values
 
 _CHANCE = np.random.default_rng(7)
 CLOUDS = {
@@ -44,3 +47,45 @@ def test_the_search_is_exact_across_many_small_boxes(table, as_at_scale, cloud):
 def test_the_size_of_the_boxes_does_not_change_the_result(table, box_rows):
     found, points = search(table, CLOUDS["heavy_tailed"], k=3, box_rows=box_rows)
     assert_same_rows(found, every_pair(points, k=3))
+
+
+@pytest.fixture
+def searches(monkeypatch) -> list[tuple]:
+    """The placed vectors and the visits of each search that the test makes."""
+    plan, seen = neighbours._residents_and_visits, []
+    monkeypatch.setattr(neighbours, "_residents_and_visits", lambda *given: seen.append(plan(*given)) or seen[-1])
+    return seen
+
+
+def test_a_box_is_visited_only_if_the_ball_meets_it():
+    points = np.random.default_rng(1).normal(size=(4_096, 6))
+    ties = np.arange(len(points))
+    boxes = Boxes.fit(points, ties, 8)
+    visitors, visited, _ = boxes.reach(points[:200], ties[:200], np.full(200, 1.0))
+
+    low, high = np.full((512, 6), -np.inf), np.full((512, 6), np.inf)
+    for node in range(2, 512):
+        low[node], high[node] = low[node // 2], high[node // 2]
+        (low if node % 2 else high)[node, boxes.axes[node // 2]] = boxes.cuts[node // 2]
+    outside = np.abs(points[:200, None] - np.clip(points[:200, None], low[256:], high[256:]))
+    assert sorted(zip(visitors, visited - 256)) == list(zip(*np.nonzero(np.linalg.norm(outside, axis=2) <= 1)))
+    within_reach_on_every_axis = np.count_nonzero(outside.max(axis=2) <= 1)
+    assert len(visitors) < 2 / 3 * within_reach_on_every_axis
+
+
+@pytest.mark.parametrize("cloud", ["heavy_tailed", "grid_of_ties"])
+def test_boxes_beyond_the_first_plan_are_cut_again_by_spark(table, monkeypatch, searches, cloud):
+    monkeypatch.setattr(neighbours, "_HALVINGS_PER_PLAN", 2)
+    found, points = search(table, CLOUDS[cloud], box_rows=16)
+    assert_same_rows(found, every_pair(points))
+    assert max(values(searches[0][0].groupBy("box").count(), "count")) <= 2 * 16
+
+
+@pytest.mark.parametrize("halvings_per_plan", [4, 12])
+def test_a_bounded_search_finds_nine_in_ten_neighbours(table, monkeypatch, searches, halvings_per_plan):
+    monkeypatch.setattr(neighbours, "_HALVINGS_PER_PLAN", halvings_per_plan)
+    found, points = search(table, np.random.default_rng(2).normal(size=(1_000, 8)), box_rows=16, max_boxes=SMOTE_BOXES)
+    exact = {(key, other) for key, _, other, _ in every_pair(points)}
+    pairs = rows(found.select("key", "neighbour_id"))
+    assert len(pairs) == len(exact) and len(exact.intersection(pairs)) >= 0.9 * len(exact)
+    assert max(values(searches[0][1].groupBy("id").count(), "count")) == SMOTE_BOXES
