@@ -39,39 +39,48 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("duplicate_count") > 1)
 
 
-def _key_counts(df: DataFrame, key: Column | str) -> DataFrame:
+def _key_counts(df: DataFrame, key: Column | str, conditions: Mapping[str, Column]) -> DataFrame:
     copies = df.groupBy(*df.columns).agg(row_count().alias("_copies"))
     key_value = (F.col(key) if isinstance(key, str) else key).alias("key_value")
-    return copies.groupBy(key_value).agg(*named(duplicate_count=F.sum("_copies"), distinct_rows=row_count()))
+    meeting = {name: F.sum(F.when(condition, F.col("_copies"))) for name, condition in conditions.items()}
+    return copies.groupBy(key_value).agg(*named(duplicate_count=F.sum("_copies"), distinct_rows=row_count(), **meeting))
 
 
 def duplicate_keys(df: DataFrame, key: Column | str) -> DataFrame:
     """As :func:`repeated_keys`, with ``distinct_rows`` to tell exact copies from conflicting records."""
-    return _key_counts(df, key).where(F.col("duplicate_count") > 1)
+    return _key_counts(df, key, {}).where(F.col("duplicate_count") > 1)
 
 
-def duplicate_counts(df: DataFrame, key: str) -> DataFrame:
-    """One row with ``row_count`` and the rows beyond the first of a whole row and of a key."""
-    return _key_counts(df, key).agg(
+def duplicate_counts(df: DataFrame, key: str, **conditions: Column) -> DataFrame:
+    """One row with ``row_count`` and the rows beyond the first of a whole row and of a key.
+
+    The same scan counts the rows that meet each of the ``conditions``.
+    """
+    return _key_counts(df, key, conditions).agg(
         *named(
             row_count=total("duplicate_count"),
             repeated_row=total(F.col("duplicate_count") - F.col("distinct_rows")),
             repeated_key=total(F.col("duplicate_count") - 1),
+            **{name: total(name) for name in conditions},
         )
     )
 
 
-def _child_rows_per_key(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def _child_rows_per_key(child: DataFrame, parent: DataFrame, key: str, rows: str | None = None) -> DataFrame:
     """Counting both tables in one aggregate, rather than joining them, lets either have a very frequent key."""
-    both = child.select(key, F.lit(True).alias("is_child")).union(parent.select(key, F.lit(False)))
+    weight = (F.col(rows) if rows else F.lit(1)).alias("rows")
+    both = child.select(key, F.lit(True).alias("is_child"), weight).union(parent.select(key, F.lit(False), F.lit(0)))
     is_orphan = F.every("is_child") | F.isnull(key)
-    per_key = both.groupBy(key).agg(*named(rows=F.count_if("is_child"), is_orphan=is_orphan))
+    per_key = both.groupBy(key).agg(*named(rows=F.sum("rows"), is_orphan=is_orphan))
     return per_key.where(F.col("rows") > 0)
 
 
-def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Each value of ``key`` in ``child`` that ``parent`` lacks, null included, with its rows."""
-    orphans = _child_rows_per_key(child, parent, key).where("is_orphan")
+def orphan_keys(child: DataFrame, parent: DataFrame, key: str, rows: str | None = None) -> DataFrame:
+    """Each value of ``key`` in ``child`` that ``parent`` lacks, null included, with its rows.
+
+    If ``child`` is a summary, ``rows`` names its column that counts the rows behind each of its own.
+    """
+    orphans = _child_rows_per_key(child, parent, key, rows).where("is_orphan")
     return orphans.select(*named(parent_key=F.col(key), orphan_rows=F.col("rows")))
 
 

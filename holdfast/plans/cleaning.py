@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.domain.layers import clean_tables, repaired_table
+from holdfast.domain.layers import clean_tables, repaired_table, typed_tables
 from holdfast.operators.profiling import cell_profile
 from holdfast.operators.reshape import melt
 from holdfast.plans.ingestion import export_layer
@@ -30,6 +32,14 @@ def exported_layer(store: Store, layer: str) -> Tables:
     return Tables(lambda entity: store.read(f"exports/{layer}/{entity.name}"))
 
 
+def typing_and_cleaning(store: Store, source: str) -> dict[str, Callable[[], Tables]]:
+    """The two stages that take a raw delivery, by way of its typed export, to ``exported_layer(store, "clean")``."""
+    return {
+        "typing": lambda: export_layer(store, "typed", typed_tables(read_raw_tables(store.spark, source))),
+        "cleaning": lambda: export_layer(store, "clean", clean_tables(exported_text(store, "typed"))),
+    }
+
+
 def clean_accounts(spark: SparkSession, source: str) -> DataFrame:
     """The raw accounts with null words removed and dates, seats and flags converted."""
     return clean_tables(read_raw_tables(spark, source)).accounts

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.domain import marts
-from holdfast.domain.layers import clean_tables, typed_tables
 from holdfast.operators.audits import grain_check, require_grain
 from holdfast.operators.profiling import value_distribution
 from holdfast.operators.ranking import preview_rows
-from holdfast.plans.cleaning import exported_layer, exported_text
+from holdfast.plans.cleaning import exported_layer, typing_and_cleaning
 from holdfast.plans.ingestion import export_layer, store_typed_layer
 from holdfast.plans.stages import delivery_fingerprint, run_stages
 from holdfast.reports.quality import key_findings
@@ -23,12 +24,12 @@ _BASE_PREVIEW_ROWS = 20
 
 def store_customer_base(store: Store, tables: Tables) -> DataFrame:
     """Audit the keys, publish the four views, replace ``marts/customer_base`` and preview them all."""
+    # Stored once, since the views, the previews, the base and the search for orphans all read them.
+    lazy = marts.base_summaries(tables)
+    stored = map_concurrently(store.spark, lambda name: store.replace(f"summaries/{name}", lazy[name]), lazy)
+    summaries = dict(zip(lazy, stored, strict=True))
 
     def build() -> DataFrame:
-        # Stored once, since the views, the previews and the base all read them.
-        lazy = marts.base_summaries(tables)
-        stored = map_concurrently(store.spark, lambda name: store.replace(f"summaries/{name}", lazy[name]), lazy)
-        summaries = dict(zip(lazy, stored, strict=True))
         pairs = marts.publish_views(tables, summaries)["account_subscription_base"]
         base = store.replace("marts/customer_base", marts.analytical_customer_base(tables, summaries))
         views = {**summaries, "account_subscription_base": base.select(pairs.columns)}
@@ -36,7 +37,8 @@ def store_customer_base(store: Store, tables: Tables) -> DataFrame:
         store.report("previews", {**previews, "customer_base": preview_rows(base, _BASE_PREVIEW_ROWS)})
         return base
 
-    return run_concurrently(store.spark, build, lambda: store.report("keys", key_findings(tables)))[0]
+    per_child = {child: summaries[name] for name, child in marts.SUMMARISED_TABLES.items()}
+    return run_concurrently(store.spark, build, lambda: store.report("keys", key_findings(tables, per_child)))[0]
 
 
 def customer_base(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -73,12 +75,14 @@ def usage_with_parent(spark: SparkSession, source: str) -> DataFrame:
     return marts.usage_with_parent(tables.usage, tables.subscriptions, ["account_id", "plan_tier"])
 
 
-def export_analytical_table(store: Store, name: str, df: DataFrame, target: str | None = None) -> DataFrame:
-    """Replace ``marts/<name>`` and the CSV ``exports/<name>``, if the first column is a unique key.
+def export_analytical_table(
+    store: Store, name: str, df: DataFrame, target: str | None = None, unique_key: bool = True
+) -> DataFrame:
+    """Replace ``marts/<name>`` and the CSV ``exports/<name>``; with ``unique_key``, only if the first column is one.
 
     The distribution of the label ``target`` goes to ``reports/<name>/labels``.
     """
-    stored = store.replace(f"marts/{name}", df, check=lambda written: require_grain(written, df.columns[0]))
+    stored = store.replace(f"marts/{name}", df, check=partial(require_grain, key=df.columns[0]) if unique_key else None)
     findings = {"labels": value_distribution(stored, [target])} if target else {}
     run_concurrently(store.spark, lambda: store.export(name, stored), lambda: store.report(name, findings))
     return stored
@@ -108,10 +112,6 @@ def account_mart_from_raw(spark: SparkSession, source: str, output: str | None =
         grain = {"grain": grain_check(mart, "account_id")}
         run_concurrently(spark, lambda: store.export("account_mart", mart), lambda: store.report("account_mart", grain))
 
-    stages = {
-        "typing": lambda: export_layer(store, "typed", typed_tables(read_raw_tables(spark, source))),
-        "cleaning": lambda: export_layer(store, "clean", clean_tables(exported_text(store, "typed"))),
-        "mart": build_mart,
-    }
+    stages = {**typing_and_cleaning(store, source), "mart": build_mart}
     run_stages(store, "account_mart_from_raw", delivery_fingerprint(spark, source), stages)
     return store.read("marts/account_mart")

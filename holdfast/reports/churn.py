@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.domain.rules import is_refunded
 from holdfast.domain.summaries import churn_concentration, per_key
 from holdfast.functions.aggregates import count_true, mean, named, row_count, total
 from holdfast.functions.arithmetic import percent
+from holdfast.operators.ordering import row_numbers
 from holdfast.operators.ranking import top_rows
 
 # What an event can be marked as, and the flag that marks it.
@@ -44,9 +45,8 @@ def refunds_by_reason(churn_events: DataFrame) -> DataFrame:
         avg_refund_amount_usd=mean("refund_amount_usd"),
         refund_event_count=F.count_if(is_refunded()),
     )
-    # The window sees one row per reason code.
-    costliest_first = Window.orderBy(F.desc("total_refund_amount_usd"), "reason_code")
-    return reasons.withColumn("refund_rank", F.row_number().over(costliest_first))
+    ranked = row_numbers(reasons, [F.desc("total_refund_amount_usd"), "reason_code"])
+    return ranked.select(*reasons.columns, F.col("row_number").cast("int").alias("refund_rank"))
 
 
 def repeat_churn_accounts(churn_events: DataFrame, k: int = 10) -> DataFrame:

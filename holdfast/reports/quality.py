@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ from holdfast.domain.rules import (
 from holdfast.functions.aggregates import named, row_count
 from holdfast.functions.arithmetic import quotient
 from holdfast.operators import audits, profiling
+from holdfast.operators.joins import look_up
 from holdfast.operators.reshape import melt, union_all
-from holdfast.schema import CHILDREN, ENTITIES, PARENTS, SUBSCRIPTIONS, SUPPORT_TICKETS, Entity
+from holdfast.schema import CHILDREN, ENTITIES, FEATURE_USAGE, PARENTS, SUBSCRIPTIONS, SUPPORT_TICKETS, Entity
 from holdfast.sources.tables import Tables
 
 
@@ -33,9 +34,12 @@ def _is_off_scale() -> Column:
     return audits.is_out_of_range("satisfaction_score", *RATING_SCALE)
 
 
+def _missing_dates(entity: Entity) -> dict[str, Column]:
+    return {f"missing_{name}": F.isnull(name) for name in entity.temporal}
+
+
 def _row_checks(entity: Entity) -> dict[str, Column]:
     checks = {"missing_key": audits.is_missing_key(entity.key)}
-    checks.update({f"missing_{name}": F.isnull(name) for name in entity.temporal})
     if entity.period:
         checks["reversed_dates"] = audits.is_reversed(*entity.period)
     if entity is SUBSCRIPTIONS:
@@ -49,7 +53,7 @@ def quality_checks(tables: Tables) -> DataFrame:
     """One row per table and check, with the rows checked and the rows that fail."""
 
     def check(entity: Entity, table: DataFrame) -> DataFrame:
-        tallies = [audits.duplicate_counts(table, entity.key), audits.count_where(table, _row_checks(entity))]
+        tallies = [audits.duplicate_counts(table, entity.key, **_row_checks(entity), **_missing_dates(entity))]
         if entity.parent:
             tallies.append(audits.orphan_count(table, tables[entity.parent], entity.parent.key))
         results = union_all(
@@ -61,29 +65,64 @@ def quality_checks(tables: Tables) -> DataFrame:
     return tables.stack(check)
 
 
-def _per_relationship(tables: Tables, audit: Callable[[DataFrame, DataFrame, str], DataFrame]) -> DataFrame:
-    def examine(child: Entity, table: DataFrame) -> DataFrame:
-        return audit(table, tables[child.parent], child.parent.key)
+def records_to_review(tables: Tables) -> DataFrame:
+    """One row per record and check that it fails: its ``record_id``, its ``parent_id`` and the ``check_name``.
 
-    return tables.stack(examine, CHILDREN, "child_table")
+    These are the checks of :func:`quality_checks` that point at a record, with ``shared_key`` for every
+    holder of a repeated id, ``zero_revenue`` and ``zero_usage``. Repeated parents multiply no finding.
+    """
+    zeros = {SUBSCRIPTIONS: {"zero_revenue": is_zero_revenue()}, FEATURE_USAGE: {"zero_usage": is_zero_usage()}}
+
+    def failed(checks: Mapping[str, Column]) -> Column:
+        return F.array_compact(F.array(*[F.when(condition, name) for name, condition in checks.items()]))
+
+    def review(entity: Entity, table: DataFrame) -> DataFrame:
+        reference = F.col(entity.parent.key) if entity.parent else F.lit(None).cast("string")
+        ids = named(record_id=F.col(entity.key), parent_id=reference)
+        own = table.select(*ids, F.explode(failed(_row_checks(entity) | zeros.get(entity, {}))).alias("check_name"))
+
+        def holders(check: str, column: str, keys: DataFrame) -> DataFrame:
+            marked = look_up(table.select(ids), column, [keys.toDF(column).withColumn("check_name", F.lit(check))])
+            return marked.dropna(subset="check_name")
+
+        found = [own, holders("shared_key", "record_id", audits.repeated_keys(table, entity.key).select("key_value"))]
+        if entity.parent:
+            unmatched = audits.orphan_keys(table, tables[entity.parent], entity.parent.key).select("parent_key")
+            unlinked = table.where(reference.isNull()).select(*ids, F.lit("orphan").alias("check_name"))
+            found += [holders("orphan", "parent_id", unmatched), unlinked]
+        return union_all(found)
 
+    return tables.stack(review)
 
-def orphan_keys(tables: Tables) -> DataFrame:
-    """Each foreign key value that has no parent, with the rows it strands."""
-    return _per_relationship(tables, audits.orphan_keys)
+
+def orphan_keys(tables: Tables, summaries: Mapping[Entity, DataFrame] | None = None) -> DataFrame:
+    """Each foreign key value that has no parent, with the rows it strands.
+
+    ``summaries``, whose first columns are a child table's foreign key and its rows, spare reading that table.
+    """
+
+    def examine(child: Entity, table: DataFrame) -> DataFrame:
+        table, rows = (summaries[child], summaries[child].columns[1]) if child in (summaries or {}) else (table, None)
+        return audits.orphan_keys(table, tables[child.parent], child.parent.key, rows)
+
+    return tables.stack(examine, CHILDREN, "child_table")
 
 
 def orphan_counts(tables: Tables) -> DataFrame:
     """Per child table, its rows and those without a parent."""
-    return _per_relationship(tables, audits.orphan_count).withColumnRenamed("orphan", "orphan_rows")
+
+    def examine(child: Entity, table: DataFrame) -> DataFrame:
+        return audits.orphan_count(table, tables[child.parent], child.parent.key)
+
+    return tables.stack(examine, CHILDREN, "child_table").withColumnRenamed("orphan", "orphan_rows")
 
 
-def key_findings(tables: Tables) -> dict[str, DataFrame]:
-    """What may go wrong in a join: missing and repeated parent keys, and orphans."""
+def key_findings(tables: Tables, summaries: Mapping[Entity, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """What may go wrong in a join: missing and repeated parent keys, and :func:`orphan_keys`."""
     return {
         "missing_keys": tables.stack(lambda entity, table: audits.null_key_count(table, entity.key), PARENTS),
         "repeated_keys": tables.stack(lambda entity, table: audits.repeated_keys(table, entity.key), PARENTS),
-        "orphan_keys": orphan_keys(tables),
+        "orphan_keys": orphan_keys(tables, summaries),
     }
 
 

@@ -7,11 +7,14 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.catalog import jobs
-from holdfast.domain import layers
-from holdfast.schema import ENTITIES
-from holdfast.sources.tables import read_raw_tables
+from holdfast.domain import layers, summaries
+from holdfast.plans.integration import store_customer_base
+from holdfast.reports import quality
+from holdfast.schema import ENTITIES, FEATURE_USAGE
+from holdfast.sources.tables import Tables, read_raw_tables, read_tables
 
 # The JVM interprets, and never compiles, methods of more bytecode than this.
 JIT_LIMIT = 8_000
@@ -44,8 +47,34 @@ def test_filters_and_column_choices_reach_the_scan(spark, small):
 
 
 @pytest.mark.parametrize("job", ["feature_adoption", "usage_summary", "usage_by_subscription"])
-def test_usage_is_summarised_with_one_shuffle(spark, small, job):
-    assert count_nodes(plan(jobs()[job](spark, small)), "Exchange") == 1
+def test_usage_is_summarised_in_one_scan_and_two_combined_shuffles(spark, small, job):
+    text = plan(jobs()[job](spark, small))
+    assert [count_nodes(text, node) for node in ("Scan parquet", "Exchange", "HashAggregate")] == [1, 2, 4]
+
+
+def test_building_a_usage_summary_reads_no_row(spark, small):
+    tables = read_tables(spark, small)
+    unreadable = tables.usage.withColumn("feature_name", F.raise_error("usage_id").cast("string"))
+    for summarise in (summaries.usage_summary, summaries.feature_adoption, summaries.usage_by_subscription):
+        assert "unique_features_used" in summarise(unreadable).columns
+    assert "unique_features_used" in summaries.usage_by_account(unreadable, tables.subscriptions).columns
+
+
+def test_the_quality_report_scans_a_table_once_besides_its_keys(spark, small):
+    assert count_nodes(plan(quality.quality_checks(read_tables(spark, small))), "Scan parquet") == 5 + 2 * 4
+
+
+def test_the_customer_base_reads_the_usage_log_once(spark, small, store):
+    tables, rows_read = read_tables(spark, small), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = tables.usage.mapInArrow(counting, tables.usage.schema)
+    store_customer_base(store, Tables(lambda entity: counted if entity is FEATURE_USAGE else tables[entity]))
+    assert rows_read.value == tables.usage.count()
 
 
 @pytest.mark.parametrize(
@@ -64,7 +93,8 @@ def test_a_job_does_not_scan_the_tables_that_it_has_no_use_for(spark, small, job
 def test_the_joins_of_the_account_mart_add_no_shuffle_of_a_summary_and_no_broadcast(spark, small):
     text = plan(jobs()["account_model_matrix"](spark, small))
     shuffle_keys = re.findall(r"Arguments: hashpartitioning\((\w+)", text)
-    assert sorted(shuffle_keys) == ["account_id"] * 5 + ["subscription_id"] * 2
+    # Counting features adds one shuffle by subscription and feature, and one by account and feature.
+    assert sorted(shuffle_keys) == ["account_id"] * (5 + 1) + ["subscription_id"] * (2 + 1)
     assert not re.search("Broadcast|SinglePartition", text)
 
 
