@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.reports import delivery, profiles, quality
+from holdfast.plans.cleaning import exported_layer, typing_and_cleaning
+from holdfast.plans.stages import delivery_fingerprint, run_stages
+from holdfast.reports import delivery, profiles, quality, usage
+from holdfast.runtime import map_concurrently
 from holdfast.sources.store import Store
-from holdfast.sources.tables import read_raw_tables, read_tables
+from holdfast.sources.tables import Tables, compute_tables, read_raw_tables, read_tables
 
 
 def column_type_inference(spark: SparkSession, source: str) -> DataFrame:
@@ -111,3 +114,40 @@ def zero_revenue_subscriptions(spark: SparkSession, source: str) -> DataFrame:
 def zero_usage_records(spark: SparkSession, source: str) -> DataFrame:
     """The usage records without actions or without duration."""
     return quality.zero_usage_rows(read_tables(spark, source).usage)
+
+
+def store_assessment(store: Store, tables: Tables) -> None:
+    """Store every audit and profile of clean tables under ``reports/assessment``, side by side."""
+    findings = {
+        "checks": lambda: quality.quality_checks(tables),
+        "boundary_values": lambda: quality.boundary_snapshot(tables),
+        "domains": lambda: profiles.category_and_flag_domains(tables),
+        "closure_by_score": lambda: quality.closure_by_score(tables.tickets),
+        "unrated_tickets": lambda: quality.unrated_ticket_rows(tables.tickets),
+        "off_scale_tickets": lambda: quality.off_scale_ticket_rows(tables.tickets),
+        "arr_mismatches": lambda: quality.arr_mismatches(tables.subscriptions),
+        "reversed_periods": lambda: quality.reversed_periods(tables),
+        "zero_usage_by_feature": lambda: usage.zero_usage_by_feature(tables.usage),
+        "entity_profiles": lambda: profiles.entity_summary_profile(tables),
+    }
+    map_concurrently(store.spark, lambda name: store.replace(f"reports/assessment/{name}", findings[name]()), findings)
+
+
+def delivery_quality_assessment(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Type, clean and audit a raw delivery, and list every record that needs review with the check it fails.
+
+    The audits, profiles and the list itself, as ``records``, go under ``reports/assessment``. Run again
+    with the same ``output``, it skips the stages that finished.
+    """
+    store = Store(spark, output)
+
+    def assess() -> None:
+        # Many audits each read a few columns, which Parquet allows and the CSV export does not.
+        exported = exported_layer(store, "clean")
+        clean = compute_tables(spark, lambda entity: store.replace(f"clean/{entity.name}", exported[entity]))
+        store_assessment(store, clean)
+        store.replace("reports/assessment/records", quality.records_to_review(clean))
+
+    stages = {**typing_and_cleaning(store, source), "audits": assess}
+    run_stages(store, "delivery_quality_assessment", delivery_fingerprint(spark, source), stages)
+    return store.read("reports/assessment/records")

@@ -1,5 +1,6 @@
 """The results of the audit jobs, stated in DuckDB SQL."""
 
+from holdfast.plans.integration_sql import CLEAN_LAYER
 from holdfast.schema import CHILDREN, ENTITIES, Entity
 
 _RAW_CELLS = " UNION ALL ".join(
@@ -147,3 +148,33 @@ SELECT subscription_id, account_id, plan_tier, is_trial, churn_flag, billing_fre
 FROM subscriptions WHERE 0 IN (mrr_amount, arr_amount)"""
 
 ZERO_USAGE_RECORDS_SQL = "SELECT * FROM feature_usage WHERE 0 IN (usage_count, usage_duration_secs)"
+
+
+def _review_checks(entity: Entity) -> dict[str, str]:
+    checks = {
+        "missing_key": f"coalesce({entity.key}, '') = ''",
+        "shared_key": f"{entity.key} IN (SELECT {entity.key} FROM {entity.name} GROUP BY 1 HAVING count(*) > 1)",
+    }
+    if entity.parent:
+        reference = entity.parent.key
+        checks["orphan"] = f"({reference} IN (SELECT {reference} FROM {entity.parent.name})) IS NOT TRUE"
+    if entity.period:
+        checks["reversed_dates"] = " > ".join(entity.period)
+    business_rules = {
+        "subscriptions": {
+            "arr_mismatch": "arr_amount <> 12 * mrr_amount",
+            "zero_revenue": "0 IN (mrr_amount, arr_amount)",
+        },
+        "feature_usage": {"zero_usage": "0 IN (usage_count, usage_duration_secs)"},
+        "support_tickets": {"score_out_of_range": "satisfaction_score NOT BETWEEN 1 AND 5"},
+    }
+    return checks | business_rules.get(entity.name, {})
+
+
+DELIVERY_QUALITY_ASSESSMENT_SQL = f"WITH {CLEAN_LAYER} " + "\nUNION ALL\n".join(
+    f"""SELECT '{entity.name}' AS table_name, {entity.key} AS record_id,
+        {entity.parent.key if entity.parent else "NULL::VARCHAR"} AS parent_id, '{check}' AS check_name
+    FROM {entity.name} WHERE {condition}"""
+    for entity in ENTITIES
+    for check, condition in _review_checks(entity).items()
+)

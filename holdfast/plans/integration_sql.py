@@ -58,8 +58,8 @@ LEFT JOIN ({summaries.USAGE_BY_ACCOUNT_SQL}) u ON u.account_id = a.account_id
 LEFT JOIN ({summaries.SUPPORT_BY_ACCOUNT_SQL}) t ON t.account_id = a.account_id
 LEFT JOIN ({summaries.CHURN_BY_ACCOUNT_SQL}) c ON c.account_id = a.account_id"""
 
-_CLEAN_LAYER = ", ".join(f"{entity.name} AS ({_cleaned_after_typing(entity)})" for entity in ENTITIES)
-ACCOUNT_MART_FROM_RAW_SQL = f"WITH {_CLEAN_LAYER} {ACCOUNT_MART_SQL}"
+CLEAN_LAYER = ", ".join(f"{entity.name} AS ({_cleaned_after_typing(entity)})" for entity in ENTITIES)
+ACCOUNT_MART_FROM_RAW_SQL = f"WITH {CLEAN_LAYER} {ACCOUNT_MART_SQL}"
 
 SUBSCRIPTION_MART_SQL = f"""
 SELECT s.* REPLACE (
