@@ -34,12 +34,12 @@ def _training_sets(data: Holdout, columns: Sequence[str]) -> dict[str, tuple[Dat
     with_gaps = columns_with_gaps(data.rows, columns)
 
     def oversampled() -> tuple[DataFrame, MedianFill]:
-        rows = materialize(random_oversample(data.train, data.key, data.target))
+        rows = materialize(random_oversample(data.train, data.row_key, data.target))
         return rows, MedianFill.fit(rows, with_gaps)
 
     def synthesised() -> tuple[DataFrame, MedianFill]:
         fill = MedianFill.fit(data.train, with_gaps)
-        return materialize(smote(data.train, data.key, columns, data.target, fill=fill)), fill
+        return materialize(smote(data.train, data.row_key, columns, data.target, fill=fill)), fill
 
     ros, (smote_rows, fill) = run_concurrently(data.rows.sparkSession, oversampled, synthesised)
     return {"base": (data.train, fill), "ros": ros, "smote": (smote_rows, fill)}

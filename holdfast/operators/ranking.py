@@ -85,18 +85,18 @@ def _bin_ends(df: DataFrame, key: str, segmentations: Mapping[str, Segmentation]
 def quantile_segments(df: DataFrame, key: str, segmentations: Mapping[str, Segmentation]) -> DataFrame:
     """Add a label column per segmentation that cuts the rows into equal-sized bins of its measure.
 
-    The rows with a value are ranked by it, ties by the unique ``key``. Of ``b`` bins, rank ``r`` of ``n`` falls
+    The rows with a value are ranked by it, ties by ``key``. Of ``b`` bins, rank ``r`` of ``n`` falls
     in number ``max(1, ceil(b * (r - 1) / (n - 1)))``: the quantiles of the ranks, which spread the
     spare rows differently from ``ntile``. Only the last row of each bin is fetched, and labelling
-    is a comparison with those rows. ``df`` is read more than once.
+    is a comparison with those rows, so rows equal in value and key share a bin. ``df`` is read more than once.
     """
     ends = _bin_ends(df, key, segmentations)
 
     def label(name: str) -> Column:
         measure, labels = segmentations[name]
-        value = F.col(measure)
+        value, own_key = F.col(measure), F.col(key)
         choices = [
-            F.when((value < end["value"]) | ((value == end["value"]) & (F.col(key) <= end[key])), text)
+            F.when((value < end["value"]) | ((value == end["value"]) & (F.isnull(key) | (own_key <= end[key]))), text)
             for end, text in zip(ends[name], labels, strict=False)
         ]
         return F.when(value.isNotNull(), F.coalesce(*choices, F.lit(labels[-1])))

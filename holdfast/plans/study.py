@@ -17,15 +17,15 @@ from holdfast.operators.audits import grain_check
 from holdfast.operators.experiments import Experiment, Holdout, forest_experiment, logistic_experiment
 from holdfast.operators.imbalance import compare_imbalance_strategies
 from holdfast.operators.profiling import missing_counts
-from holdfast.operators.ranking import top_rows_per_group
 from holdfast.operators.reshape import melt, union_all, union_labelled
 from holdfast.operators.selection import Selection, feature_quality
+from holdfast.plans.audits import store_assessment
 from holdfast.plans.ingestion import export_layer, reconcile_layers, store_typed_layer
 from holdfast.plans.integration import export_analytical_table, store_customer_base
 from holdfast.plans.stages import delivery_fingerprint, run_stages
 from holdfast.reports import accounts, churn, delivery, profiles, quality, revenue, support, usage
 from holdfast.runtime import map_concurrently, run_concurrently
-from holdfast.schema import ENTITIES, PARENTS, Entity
+from holdfast.schema import ENTITIES, PARENTS
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables, compute_tables, read_raw_tables
 
@@ -43,12 +43,6 @@ def _totals(df: DataFrame, subject: str, **measures: Column) -> DataFrame:
     return _figures(df.groupBy(subject).agg(*named(**measures)), [subject], list(measures))
 
 
-def _one_row_per_key(entity: Entity, table: DataFrame) -> DataFrame:
-    """Of the rows that share an id, the most complete; among equals, the first in column order."""
-    gaps = sum(F.isnull(name).cast("int") for name in table.columns)
-    return top_rows_per_group(table.dropna(subset=entity.key), [entity.key], [gaps, *table.columns], 1).drop("rank")
-
-
 class Study:
     """The stages of the study. Each reads what earlier ones stored and returns its headline figures."""
 
@@ -60,9 +54,8 @@ class Study:
     def _layer(self, layer: str) -> Tables:
         return Tables(lambda entity: self.store.read(f"{layer}/{entity.name}"))
 
-    def _analysis_tables(self) -> Tables:
-        identified, clean = self._layer("identified"), self._layer("clean")
-        return Tables(lambda entity: (identified if entity in PARENTS else clean)[entity], unique_parents=True)
+    def _export(self, name: str, table: DataFrame, target: str | None = None) -> DataFrame:
+        return export_analytical_table(self.store, name, table, target, unique_key=False)
 
     def _report(self, topic: str, **findings: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and store the findings side by side, and return them read back."""
@@ -93,7 +86,7 @@ class Study:
         return _figures(findings["checks"], ["table_name", "check_name"], ["failed_rows"])
 
     def cleaning(self) -> DataFrame:
-        """Clean the delivered text by the lenient rules, which recover much that typing rejects."""
+        """Clean the delivered text by the lenient rules, which recover much that typing rejects, and audit it."""
         cleaned = clean_tables(self.raw)
         clean = compute_tables(self.spark, lambda entity: self.store.replace(f"clean/{entity.name}", cleaned[entity]))
         examine = partial(
@@ -102,34 +95,25 @@ class Study:
             missing_after=lambda: clean.stack(lambda _, table: missing_counts(table, table.columns)),
             unreadable_dates=lambda: delivery.unreadable_dates(self.raw, ENTITIES),
         )
-        findings, _ = run_concurrently(self.spark, examine, lambda: export_layer(self.store, "clean", clean))
+        export, assess = partial(export_layer, self.store, "clean", clean), partial(store_assessment, self.store, clean)
+        findings, *_ = run_concurrently(self.spark, examine, export, assess)
         gaps = findings["missing_after"]
         return _totals(gaps, "table_name", rows=F.max("row_count"), missing_cells=F.sum("missing_count"))
 
     def marts(self) -> DataFrame:
-        """Build both marts on one row per account and subscription id.
-
-        A resent customer would otherwise count twice and could land on both sides of a holdout.
-        The clean tables keep every row, and the figures tell how many ids the rows amount to.
-        """
+        """Build both marts on every clean row. The figures tell how many ids those rows amount to."""
         clean = self._layer("clean")
-
-        def identify(entity: Entity) -> None:
-            self.store.replace(f"identified/{entity.name}", _one_row_per_key(entity, clean[entity]))
-
-        map_concurrently(self.spark, identify, PARENTS)
-        tables, export = self._analysis_tables(), partial(export_analytical_table, self.store)
         run_concurrently(
             self.spark,
-            lambda: export("account_mart", marts.account_mart(tables)),
-            lambda: export("subscription_mart", marts.subscription_mart(tables), marts.SUBSCRIPTION_TARGET),
+            lambda: self._export("account_mart", marts.account_mart(clean)),
+            lambda: self._export("subscription_mart", marts.subscription_mart(clean), marts.SUBSCRIPTION_TARGET),
         )
         grains = clean.stack(lambda entity, table: grain_check(table, entity.key), PARENTS)
         return _figures(grains, ["table_name"], ["row_count", "distinct_keys"])
 
     def reports(self) -> DataFrame:
         """Describe revenue, usage, support and churn, table by table and across accounts."""
-        tables, mart = self._analysis_tables(), self.store.read("marts/account_mart")
+        tables, mart = self._layer("clean"), self.store.read("marts/account_mart")
         findings = self._report(
             "business",
             numeric_profile=lambda: profiles.numeric_profile(tables),
@@ -169,7 +153,7 @@ class Study:
     def _account_features(self) -> None:
         segmented = accounts.with_segments(self.store.read("marts/account_mart"))
         table = account_features.with_account_features(segmented)
-        featured = export_analytical_table(self.store, "account_features", table, marts.ACCOUNT_TARGET)
+        featured = self._export("account_features", table, marts.ACCOUNT_TARGET)
         sets = AccountFeatureSets.fit(featured)
         self.store.replace("features/account_adjusted", sets.adjusted())
         checked = feature_quality(featured, account_features.NOVEL_FEATURES, account_features.RATE_FEATURES)
@@ -177,7 +161,7 @@ class Study:
 
     def _subscription_features(self) -> None:
         table = subscription_features.with_subscription_features(self.store.read("marts/subscription_mart"))
-        featured = export_analytical_table(self.store, "subscription_features", table)
+        featured = self._export("subscription_features", table)
         checked = feature_quality(featured, subscription_features.FEATURES, subscription_features.RATE_FEATURES)
         self.store.report("features", {"subscription_quality": checked})
 
@@ -193,7 +177,10 @@ class Study:
         return union_all(_figures(results, ["feature"], ["p_value"]) for results in findings.values())
 
     def models(self) -> DataFrame:
-        """Train and evaluate the account and subscription models, and store their scores."""
+        """Train and evaluate the account and subscription models, and store their scores.
+
+        Rows that share an id stay on one side of a holdout, so a resent customer cannot give itself away.
+        """
         experiments = self._experiments()
 
         def run(name: str) -> DataFrame:
@@ -212,7 +199,7 @@ class Study:
         adjusted = self.store.read("features/account_adjusted")
         subscriptions = subscription_matrix(self.store.read("marts/subscription_features"))
         account_data, adjusted_data, subscription_data = map_concurrently(
-            self.spark, Holdout.draw, [sets.matrix, adjusted, subscriptions]
+            self.spark, Holdout.draw_by_id, [sets.matrix, adjusted, subscriptions]
         )
         three_sets = sets.columns("full", "leakage_free", "refined")
         every_feature = {"full": features_of(subscriptions)}

@@ -17,13 +17,13 @@ from holdfast.operators.classifiers import score_rows
 from holdfast.operators.evaluation import roc_auc
 from holdfast.operators.experiments import Holdout, forest_experiment, logistic_experiment
 from holdfast.operators.forest import ForestSettings, fit_random_forest
-from holdfast.operators.preprocessing import balanced_class_weights
-from holdfast.operators.trees import mean_vote, trees_of
+from holdfast.operators.preprocessing import balanced_class_weights, class_counts
 from tests.comparison import assert_same_rows, rows, values
 from tests.logistic_optimum import design_matrix, gradient, probabilities
+from tests.test_plan_shapes import plan
 
 FEATURES = ["signal", "twin", "gappy", "outlying", "constant"]
-SMALL_FOREST = ForestSettings(trees=21, groves=2)
+SMALL_FOREST = ForestSettings(trees=21)
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +104,7 @@ def test_a_forest_finds_a_signal_that_no_line_separates(matrix):
     importances = forest.findings["leading_features"]
     assert values(importances, "feature")[::3] == ["signal", "constant"]
     assert sum(values(importances, "importance")) == pytest.approx(1)
-    assert len(forest.models["planted"].trees) == SMALL_FOREST.trees
+    assert forest.models["planted"].forest.getNumTrees == SMALL_FOREST.trees
 
 
 @pytest.mark.parametrize("experiment", [logistic_experiment, lambda *given: forest_experiment(*given, SMALL_FOREST)])
@@ -117,43 +117,33 @@ def test_neither_test_rows_nor_row_order_influence_a_model(matrix, experiment):
     assert_same_rows(first, second)
 
 
-def test_batch_scoring_gives_the_probabilities_of_mllib(spark, matrix):
-    # Rounding puts many of the scored values exactly on a threshold, half way between two training values.
-    assemble = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform
-    train = assemble(matrix.selectExpr("label", "round(signal * 4) as x", "round(outlying * 4) as y"))
-    others = assemble(matrix.selectExpr("round(signal * 8) / 2 as x", "round(outlying * 8) / 2 as y"))
-    forest = RandomForestClassifier(numTrees=5, maxDepth=8, seed=1).fit(train)
-    scored = forest.transform(others).withColumn("vote", mean_vote(trees_of(spark, forest), F.array("x", "y")))
-    assert values(scored, "vote") == pytest.approx([chances[1] for chances in values(scored, "probability")])
-
-
 @pytest.mark.parametrize(
-    ("counts", "groves_per_row", "leaf_rows"),
-    [
-        ((9, 1), 8, 5),
-        ((54_000, 6_000), 8, 5),
-        ((180_000, 20_000), 2, 5),
-        ((450_000, 50_000), 1, 5),
-        ((9 * 10**8, 10**8), 1, 9_646),
-        ((500_000, 50), 8, 39),
-    ],
+    ("counts", "quotas"),
+    [((9, 1), (9, 1)), ((900, 100), (900, 100)), ((9 * 10**8, 10**8), (900, 100)), ((10**9, 3), (999, 1))],
 )
-def test_large_inputs_are_shared_out_before_leaves_grow(counts, groves_per_row, leaf_rows):
-    settings = ForestSettings()
-    assert (settings.groves_per_row(counts), settings.leaf_rows(counts)) == (groves_per_row, leaf_rows)
-
-
-def test_a_forest_on_shared_out_rows_stays_bounded_and_uses_every_row(matrix, monkeypatch):
-    # Rows are only shared out if both labels are plentiful.
-    matrix = matrix.withColumn("label", (F.col("signal") > 0).cast("int"))
-    fit, lots = RandomForestClassifier.fit, []
-
-    def recording_fit(classifier, grove_rows):
-        lots.extend(values(grove_rows, "lot"))
-        return fit(classifier, grove_rows)
-
-    monkeypatch.setattr(RandomForestClassifier, "fit", recording_fit)
-    forest = fit_random_forest(matrix, FEATURES, "label", replace(SMALL_FOREST, max_leaves=8, rows_per_task=300))
-    assert len(lots) == len(set(lots)) == matrix.count()
-    assert max((tree.feature < 0).sum() for tree in forest.trees) <= 8
-    assert roc_auc(score_rows(forest, matrix), "label").first().roc_auc > 0.9
+def test_the_training_bound_keeps_the_labels_in_proportion(counts, quotas):
+    assert ForestSettings(max_training_rows=1_000).quotas(counts) == quotas
+
+
+def test_a_large_table_changes_no_setting_and_every_row_is_scored_in_the_jvm(spark, monkeypatch):
+    uniform = F.pmod(F.xxhash64("id"), F.lit(1_000)) / 1_000
+    large = spark.range(600_000).select("id", (uniform > 0.9).cast("int").alias("label"), uniform.alias("signal"))
+    fit, trained_on = RandomForestClassifier.fit, []
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: trained_on.append(rows) or fit(self, rows))
+    model = fit_random_forest(large, ["signal"], "label")
+
+    forest, scored = model.forest, score_rows(model, large)
+    assert (forest.getNumTrees, forest.getMinInstancesPerNode(), forest.getMaxDepth()) == (300, 5, 30)
+    assert class_counts(trained_on[0], "label") == ForestSettings().quotas(class_counts(large, "label"))
+    assert len(trained_on) == 1 and trained_on[0].select(F.spark_partition_id()).distinct().count() > 1
+    assert scored.agg(F.count("churn_probability")).first()[0] == 600_000 and "Python" not in plan(scored)
+    assert roc_auc(scored, "label").first().roc_auc > 0.97
+
+
+def test_rows_that_share_an_id_stay_on_one_side_of_a_holdout(table):
+    cells = [(f"K{number % 100}", number % 3 % 2) for number in range(250)] + [(None, 0)] * 5 + [("K1", 1)] * 3
+    data = Holdout.draw_by_id(table("key string, label int", *cells))
+    assert_same_rows(data.rows.select("key", "label"), cells)
+    tested, trained = set(values(data.test)), set(values(data.train))
+    assert len(tested) == 20 and not tested & trained and None in trained
+    assert len(set(values(data.rows, data.row_key))) == len(cells)

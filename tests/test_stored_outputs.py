@@ -17,6 +17,15 @@ from holdfast.sources.tables import read_raw_tables, read_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql, values
 from tests.sample_data import write_file, write_tables
 
+ASSESSMENT = (
+    "domains",
+    "closure_by_score",
+    "arr_mismatches",
+    "reversed_periods",
+    "zero_usage_by_feature",
+    "entity_profiles",
+)
+
 
 class Interrupted(Exception):
     """Stands for a job that is stopped half way."""
@@ -146,7 +155,7 @@ def test_a_restarted_mart_reuses_finished_stages_until_the_delivery_changes(
 ):
     source = str(shutil.copytree(awkward, tmp_path / "source"))
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(integration, "clean_tables", interrupt)
+        patch.setattr(cleaning, "clean_tables", interrupt)
         integration.account_mart_from_raw(spark, source, output)
 
     mart = integration.account_mart_from_raw(spark, source, output)
@@ -158,19 +167,44 @@ def test_a_restarted_mart_reuses_finished_stages_until_the_delivery_changes(
     assert integration.account_mart_from_raw(spark, source, output).count() == mart.count() + 1
 
 
+def test_a_rerun_does_not_return_the_mart_that_another_job_left(spark, small, store, output):
+    integration.account_mart_from_raw(spark, small, output)
+    integration.account_mart(spark, small, output)
+    again = integration.account_mart_from_raw(spark, small, output)
+    assert_matches_sql(again, small, integration_sql.ACCOUNT_MART_FROM_RAW_SQL)
+    assert store.current("exports/clean/accounts").number == 1
+
+
+def test_the_assessment_lists_as_many_records_as_its_report_counts(spark, medium, store, output):
+    records = audits.delivery_quality_assessment(spark, medium, output).groupBy("table_name", "check_name").count()
+    in_both = "check_name in ('missing_key', 'orphan', 'reversed_dates', 'arr_mismatch', 'score_out_of_range')"
+    counted = store.read("reports/assessment/checks").where("failed_rows > 0").drop("checked_rows")
+    assert_same_rows(records.where(in_both), counted.where(in_both))
+    assert all(store.read(f"reports/assessment/{finding}").count() > 0 for finding in ASSESSMENT)
+
+
 def test_the_study_goes_on_from_the_stage_at_which_it_stopped(spark, small, store, output, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(study.Study, "features", interrupt)
         study.churn_study_end_to_end(spark, small, output)
+    integration.account_mart(spark, small, output)
     found = study.churn_study_end_to_end(spark, small, output).collect()
     figures = {(row.stage, row.subject, row.measure): row.value for row in found}
 
     assert len(figures) == len(found) and {row.stage for row in found} == set(study.STAGES)
-    assert all(store.current(f"reports/study/{stage}").number == 1 for stage in study.STAGES)
+    # Another job replaced the mart in between, so the stages from there on ran again.
+    assert [store.current(f"reports/study/{stage}").number for stage in study.STAGES] == [1, 1, 1, 2, 2, 1, 1, 1]
     for entity in ENTITIES:
         delivered = read_raw_tables(spark, small)[entity].count()
         assert figures["typing", entity.raw_name, "rows"] == figures["cleaning", entity.name, "rows"] == delivered
-    assert store.read("models/account_churn_forest").count() == figures["marts", "accounts", "distinct_keys"]
+    assert store.read("models/account_churn_forest").count() == figures["marts", "accounts", "row_count"]
+    assert figures["marts", "subscriptions", "row_count"] > figures["marts", "subscriptions", "distinct_keys"]
+    mrr = sum(filter(None, values(cleaning.clean_subscriptions(spark, small), "mrr_amount")))
+    assert figures["reports", "all/all", "total_mrr"] == float(mrr)
+    assert sum(values(store.read("marts/subscription_mart"), "mrr_amount")) == mrr
+    sides = values(store.read("models/subscription_churn_forest").select("subscription_id", "data_split").distinct())
+    assert len(sides) == len(set(sides))
+    assert all(store.current(f"reports/assessment/{finding}") for finding in ASSESSMENT)
     assert sum(row.value for row in found if row.stage == "features") == 63
     assert sum(row.stage == "tests" for row in found) == 27
     assert sum(row.measure == "roc_auc" for row in found) == 11
