@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,6 +110,32 @@ def cell_profile(df: DataFrame) -> DataFrame:
     return values.groupBy("column_name").agg(*measures)
 
 
+def value_profile(df: DataFrame) -> DataFrame:
+    """Per typed column, its rows, nulls, distinct values and an exact ``value_sum``, by which to verify a load.
+
+    Flags sum as 0/1, text as its length, dates as days and times as microseconds since 1970.
+    """
+    as_number = {
+        "string": "length({0})",
+        "date": "unix_date({0})",
+        "timestamp_ntz": "timestampdiff(microsecond, timestamp_ntz'1970-01-01', {0})",
+    }
+
+    def cell(name: str, data_type: str) -> str:
+        number = f"cast({as_number.get(data_type, '{0}').format(quoted(name))} as decimal(38,2))"
+        return f"struct({text_literal(name)} as column_name, string({quoted(name)}) as value, {number} as number)"
+
+    per_cell = f"inline(array({', '.join(starmap(cell, df.dtypes))}))"
+    cells = with_weightless_row(df, "_weight").selectExpr("_weight", per_cell)
+    measures = named(
+        row_count=total("_weight"),
+        null_count=total("_weight") - F.count("value"),
+        distinct_count=F.count_distinct("value"),
+        value_sum=total("number"),
+    )
+    return cells.groupBy("column_name").agg(*measures)
+
+
 def infer_column_types(text: DataFrame) -> DataFrame:
     """Per text column, how many cells look like each type, and the narrowest type that fits them all."""
     cell = F.col("value")

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.domain.layers import typed_table, typed_tables
-from holdfast.operators.profiling import cell_profile
+from holdfast.operators.profiling import cell_profile, value_profile
 from holdfast.reports.delivery import reconcile_layers
 from holdfast.reports.quality import table_census
 from holdfast.runtime import run_concurrently
 from holdfast.schema import ACCOUNTS, CHURN_EVENTS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS, Entity
 from holdfast.sources.csv import read_csv_raw, read_csv_typed
 from holdfast.sources.store import Store
-from holdfast.sources.tables import Tables, compute_tables, read_raw_tables
+from holdfast.sources.tables import Tables, compute_tables, read_raw_tables, read_tables
 
 
 class LoadMismatch(RuntimeError):
@@ -35,6 +35,18 @@ def import_csv_delivery(spark: SparkSession, source: str, output: str | None = N
     return stored.stack(lambda _, table: cell_profile(table)).drop("null_count")
 
 
+def load_analysis_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the five analysis tables, usually CSV exports, as Parquet in their declared types.
+
+    Empty cells and words such as ``NULL`` become null, while the country ``NA`` and all other text stay
+    as written. ``output`` can then be the source of the reports and marts. Returns, per stored column,
+    its rows, nulls, distinct values and a sum of its values.
+    """
+    store, delivered = Store(spark, output), compute_tables(spark, read_tables(spark, source).__getitem__)
+    stored = compute_tables(spark, lambda entity: store.replace(entity.name, delivered[entity]))
+    return stored.stack(lambda _, table: value_profile(table))
+
+
 def store_typed_table(store: Store, entity: Entity, raw: DataFrame) -> DataFrame:
     """Replace ``typed/<entity>``, if the files written have the declared schema and all rows of ``raw``."""
     name = f"typed/{entity.name}"

@@ -12,10 +12,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.schema import ACCOUNTS, ENTITIES
+from holdfast.plans.ingestion import load_analysis_tables
+from holdfast.schema import ACCOUNTS, CHURN_EVENTS, ENTITIES
 from holdfast.sources.csv import HeaderMismatch, read_csv_raw, read_csv_typed, write_csv
+from holdfast.sources.files import Folder
 from holdfast.sources.keyed import KeyedTable
-from holdfast.sources.tables import read_tables
+from holdfast.sources.store import Store
+from holdfast.sources.tables import read_raw_tables, read_tables
 from tests.comparison import assert_same_rows, rows, values
 from tests.sample_data import ODD_TEXT
 
@@ -112,9 +115,37 @@ def test_upserts_give_the_latest_row_per_key_before_and_after_compaction(store,
 def test_tables_open_alike_from_parquet_csv_and_a_store(spark, awkward, store, tmp_path):
     original = read_tables(spark, awkward)
     for entity in ENTITIES:
-        present = original[entity].replace("", None)
+        present = original[entity].replace(["", "NULL", "null", "NaN", "nan", "None", "N/A", "n/a"], None)
         write_csv(present.withColumn("remark", F.lit("ignored")), f"{tmp_path}/{entity.name}.csv")
         assert_same_rows(read_tables(spark, str(tmp_path))[entity], present)
 
     store.replace(f"layer/{ACCOUNTS.name}", original.accounts)
     assert_same_rows(read_tables(spark, store.folder.path("layer")).accounts, original.accounts)
+
+
+def test_delivered_csv_keeps_line_breaks_and_real_words_and_loses_missing_ones(spark, tmp_path, output):
+    sent = [
+        ("C-1", "NA", "2025-03-07", " None", "-1.50", "True", "False", "NA", "a\r\nb\\"),
+        ("C-2", "nan", "N/A", "", "NULL", "n/a", "None", "null", "NULL"),
+    ]
+    for entity, name in [(entity, name) for entity in ENTITIES for name in (entity.name, entity.raw_name)]:
+        with open(tmp_path / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([list(entity.columns), *(sent if entity is CHURN_EVENTS else [])])
+
+    assert rows(read_raw_tables(spark, str(tmp_path)).churn_events.fillna("")) == sent
+    profile = load_analysis_tables(spark, str(tmp_path), output).where("table_name = 'churn_events'").drop("table_name")
+    loaded = ("C-1", "NA", date(2025, 3, 7), " None", Decimal("-1.50"), True, False, None, "a\r\nb\\")
+    assert rows(read_tables(spark, output).churn_events) == [loaded, ("C-2", *[None] * 8)]
+    figures = [(0, 2, 6), *[(1, 1, total) for total in (2, 20_154, 5, -1.5, 1, 0)], (2, 0, 0), (1, 1, 5)]
+    assert {name: tuple(rest) for name, _, *rest in rows(profile)} == dict(zip(CHURN_EVENTS.columns, figures))
+
+
+def test_a_store_lists_a_table_once_and_still_sees_what_others_write(spark, store, output, monkeypatch):
+    Store(spark, output).note("marker", step=0)
+    entries, listings = Folder.entries, []
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "entries", lambda *given: listings.append(given) or entries(*given))
+        for step in range(1, 6):
+            store.note("marker", step=step)
+    Store(spark, output).note("marker", step=6)
+    assert len(listings) == 1 and store.current("marker").manifest["step"] == 6
