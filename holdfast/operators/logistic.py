@@ -21,7 +21,7 @@ from holdfast.functions.arithmetic import as_double
 from holdfast.functions.columns import double_literal, quoted
 from holdfast.operators.classifiers import PROBABILITY
 from holdfast.operators.preprocessing import Preparation, Scaling, balanced_class_weights, class_counts
-from holdfast.operators.reshape import small_table
+from holdfast.operators.reshape import empty_table, small_table
 from holdfast.runtime import materialize
 
 MAX_PASSES = 1_000
@@ -53,6 +53,27 @@ class LogisticModel:
         return self.preparation.fill.apply(df).withColumn(PROBABILITY, 1 / (1 + F.exp(-log_odds)))
 
 
+def model_table(spark: SparkSession, model: LogisticModel | None) -> DataFrame:
+    """A model as rows to store: the intercept at ``position`` 0, then each feature with its preparation."""
+    schema = "position int, feature string, coefficient double, median double, mean double, deviation double"
+    if model is None:
+        return empty_table(spark, schema)
+    medians, scaling = model.preparation.fill.medians, model.preparation.scaling
+    rows = [(0, None, model.intercept, None, None, None)]
+    for position, (name, coefficient) in enumerate(model.coefficients.items(), start=1):
+        rows.append((position, name, coefficient, medians.get(name), scaling.means[name], scaling.deviations[name]))
+    return small_table(spark, rows, schema)
+
+
+def model_from_table(table: DataFrame) -> LogisticModel | None:
+    """The model that :func:`model_table` was given."""
+    rows = sorted(table.select("position", "feature", "coefficient").collect())
+    if not rows:
+        return None
+    coefficients = {row.feature: row.coefficient for row in rows[1:]}
+    return LogisticModel(Preparation.from_table(table.where("position > 0")), coefficients, rows[0].coefficient)
+
+
 def _as_blocks(weighted: DataFrame, columns: Sequence[str], target: str, scaling: Scaling) -> DataFrame:
     """Label, weight, a 1 and the standardised features as packed matrices, which no pass needs to convert."""
     means = np.array([0, 0, 0, *[scaling.means[name] for name in columns]])

@@ -7,6 +7,7 @@ import pytest
 from holdfast.catalog import jobs
 
 FIXED_ROWS = {
+    "load_analysis_tables": 50,
     "typed_layer_refresh": 50,
     "typed_export_census": 50,
     "clean_layer_export": 51,
@@ -33,8 +34,8 @@ FIXED_ROWS = {
     "chi_square_tests": 6,
     "account_feature_selection": 63,
 }
-# One takes CSV files, and the other only strings together what the remaining jobs do.
-LEFT_OUT = ("import_csv_delivery", "churn_study_end_to_end")
+# One takes CSV files, one a stored model, and one only strings together what the remaining jobs do.
+LEFT_OUT = ("import_csv_delivery", "score_delivery", "churn_study_end_to_end")
 
 
 @pytest.mark.parametrize("tables", ["empty"])

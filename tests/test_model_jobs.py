@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from holdfast.domain.account_features import BEHAVIOUR_FEATURES
-from holdfast.plans import features_sql, models, training_sets, training_sets_sql
+from holdfast.plans import features_sql, integration_sql, models, training_sets, training_sets_sql
 from tests.comparison import assert_same_rows, rows, run_sql
 from tests.logistic_optimum import design_matrix, gradient, implied_beta, probabilities
 
@@ -76,6 +79,26 @@ def test_the_ranked_coefficients_are_the_optimum_over_all_accounts(spark, awkwar
     assert np.abs(gradient(design, labels, beta)).max() < 1e-3
 
 
+def test_a_stored_model_scores_a_new_delivery_without_the_training_tables(spark, awkward, store, output, tmp_path):
+    scores = models.new_account_scoring(spark, awkward, output)
+    model = store.read(models.ACCOUNT_MODEL).toPandas().sort_values("position")
+    features, beta = list(model.feature[1:]), model.coefficient.to_numpy()
+    assert sorted(features) == sorted(refined_features(awkward))
+
+    known = frame_of(awkward, features_sql.ACCOUNT_MODEL_MATRIX_SQL)
+    new = frame_of(awkward, f"WITH {integration_sql.CLEAN_LAYER} FROM ({features_sql.ACCOUNT_MODEL_MATRIX_SQL})")
+    train, labels = known[features].astype(float), known.target_churn.to_numpy()
+    assert np.abs(gradient(design_matrix(train, train), labels, beta)).max() < 1e-3
+    chances = probabilities(design_matrix(train, new[features].astype(float)), beta).tolist()
+    expected = [(key, chance, int(chance >= 0.5)) for key, chance in zip(new.index, chances, strict=True)]
+    assert_same_rows(scores.drop("seats", "total_mrr"), expected)
+    assert scores.dtypes[1:3] == [("seats", "int"), ("total_mrr", "decimal(22,2)")]
+
+    for table in Path(awkward).glob("raw_*"):
+        shutil.copytree(table, tmp_path / "delivery" / table.name)
+    assert_same_rows(models.score_delivery(spark.newSession(), str(tmp_path / "delivery"), output), scores)
+
+
 @pytest.mark.parametrize(
     ("job", "tables"), [("account_churn_forest", "large"), ("subscription_churn_forest", "medium")]
 )
@@ -96,8 +119,8 @@ def test_both_forests_rank_fifteen_features(spark, small):
         assert leading.importance.is_monotonic_decreasing and 0.3 < leading.importance.sum() <= 1
 
 
-def test_five_different_models_are_compared_on_one_untouched_holdout(spark, medium, store, output):
-    result = models.imbalance_strategy_comparison(spark, medium, output).toPandas().set_index("model_name")
+def test_five_different_models_are_compared_on_one_untouched_holdout(spark, large, store, output):
+    result = models.imbalance_strategy_comparison(spark, large, output).toPandas().set_index("model_name")
     found = store.read("reports/imbalance_strategy_comparison/class_counts").collect()
     counts = {row.row_set: (row.retained_rows, row.churned_rows) for row in found}
     retained, churned = counts["base"]
@@ -105,7 +128,7 @@ def test_five_different_models_are_compared_on_one_untouched_holdout(spark, medi
     assert counts["ros"] == counts["smote"] == (retained, retained)
     assert dict(result.train_rows) == {**dict.fromkeys(result.index, 2 * retained), "logistic_base": retained + churned}
     assert set(zip(result.fp + result.tn, result.tp + result.fn, strict=True)) == {counts["holdout"]}
-    assert result.roc_auc.nunique() == 5
+    assert result.roc_auc.nunique() == 5 and result.roc_auc.between(0.62, 0.9).all()
     assert list(result.sort_values("roc_auc", ascending=False).auc_rank) == [1, 2, 3, 4, 5]
 
     best = result.filter(like="logistic", axis=0).auc_rank.idxmin()
