@@ -5,12 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from holdfast.catalog import jobs
 from holdfast.session import build_session
 from holdfast.sources.store import Store
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
@@ -19,10 +23,10 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="holdfast", description="Subscription churn analytics on Spark.")
+def _parser(offered: Jobs, program: str, purpose: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -36,14 +40,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def run_one_of(offered: Jobs, program: str, purpose: str, arguments: Sequence[str] | None = None) -> None:
     """Run a job and show its first rows. With ``--output`` the result is stored as ``results/<job>``."""
-    options = _parser().parse_args(arguments)
+    options = _parser(offered, program, purpose).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
 
-    spark, job = build_session(options.master, dict(options.conf)), jobs()[options.job]
+    spark, job = build_session(options.master, dict(options.conf)), offered[options.job]
     result = job(spark, **{name: getattr(options, name) for name in list(inspect.signature(job).parameters)[1:]})
     if options.output:
         result = Store(spark, options.output).replace(f"results/{options.job}", result)
     result.show(options.rows, truncate=60)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the churn job that the arguments name."""
+    run_one_of(jobs(), "holdfast", "Subscription churn analytics on Spark.", arguments)
