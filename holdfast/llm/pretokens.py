@@ -59,5 +59,5 @@ def different(pretokens: pa.DictionaryArray) -> np.ndarray:
 
 
 def as_strings(texts: pa.Array) -> list[str]:
-    """UTF-8 bytes as strings, with U+FFFD for bytes that are not valid."""
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+    """UTF-8 bytes as strings, with null as empty and U+FFFD for bytes that are not valid."""
+    return [(text or b"").decode(errors="replace") for text in texts.to_pylist()]

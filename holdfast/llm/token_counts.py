@@ -67,7 +67,7 @@ def _in_order(edits: list[dict | None], length: int) -> Iterator[Edit]:
     for edit in sorted((edit for edit in edits if edit and edit["start"] is not None), key=lambda edit: edit["start"]):
         start = min(max(edit["start"], done), length)
         done = min(max(edit["end"] or 0, start), length)
-        yield start, done, edit["replacement"] or ""
+        yield Edit(start, done, edit["replacement"] or "")
 
 
 def count_tokens(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -108,15 +108,17 @@ def index_tokens(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
 
 def _edit_batch(counter: _Counter, texts: pa.Array, stored: pa.Array, edits: pa.Array) -> pa.Array:
-    trees, results = [], []
+    trees, edited, encoded = [], [], []
     for text, sums, own in zip(as_strings(texts), stored, edits.to_pylist()):
         tree = TokenTree(np.array([row.values.to_numpy() for row in sums.values()])) if sums.is_valid else None
         if tree is None or tree.sums[0, 1] != len(text):
             tree = TokenTree.over(leaves_of(counter.measure(text)) if text else np.zeros((2, 1)))
-        results.append(tree.edit(text, _in_order(own or [], len(text)), counter.measure))
+        new_text, characters = tree.edit(text, _in_order(own or [], len(text)), counter.measure)
         trees.append(tree)
-    edited, encoded = (pa.array([result[i] for result in results], kind) for i, kind in enumerate(("string", "int64")))
-    return pa.StructArray.from_arrays([edited, _tree_array(trees), encoded], ["text", "tree", "encoded"])
+        edited.append(new_text)
+        encoded.append(characters)
+    columns = [pa.array(edited, pa.string()), _tree_array(trees), pa.array(encoded, pa.int64())]
+    return pa.StructArray.from_arrays(columns, ["text", "tree", "encoded"])
 
 
 def apply_edits(indexed: DataFrame, edits: str = "edits", ranks_path: str | None = None) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,7 +12,6 @@ from holdfast.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Edit = tuple[int, int, str]
 # Gives the characters (first row) and tokens (second row) of each pre-token of a text.
 Measure = Callable[[str], np.ndarray]
 
@@ -18,6 +19,29 @@ PRETOKENS_PER_LEAF = 8
 _MOST_PER_LEAF = 4 * PRETOKENS_PER_LEAF
 
 
+class Edit(NamedTuple):
+    start: int
+    end: int
+    replacement: str
+
+
+@dataclass
+class _Region:
+    """A run of leaves, the bounds of its text, and the edits that touch it."""
+
+    leaves: range
+    start: int
+    end: int
+    edits: list[Edit]
+
+    def edited(self, text: str) -> str:
+        parts, done = [], self.start
+        for edit in self.edits:
+            parts += [text[done : edit.start], edit.replacement]
+            done = edit.end
+        return "".join(parts) + text[done : self.end]
+
+
 def leaves_of(pretokens: np.ndarray, count: int | None = None) -> np.ndarray:
     """Share measured pre-tokens evenly among ``count`` leaves, by default as many as they need."""
     size = pretokens.shape[1]
@@ -29,7 +53,7 @@ def leaves_of(pretokens: np.ndarray, count: int | None = None) -> np.ndarray:
 
 
 class TokenTree:
-    """Subtree sums of characters and of tokens. Node 1 is the root, and node ``i`` has the children ``2i``, ``2i + 1``."""
+    """Subtree sums of characters and tokens. Node 1 is the root; node ``i`` has the children ``2i``, ``2i + 1``."""
 
     def __init__(self, sums: np.ndarray):
         self.sums = sums
@@ -66,36 +90,29 @@ class TokenTree:
             low, high = low // 2, (high + 1) // 2
             self.sums[:, low:high] = self.sums[:, 2 * low : 2 * high : 2] + self.sums[:, 2 * low + 1 : 2 * high : 2]
 
-    def _regions(self, edits: Iterable[Edit]) -> Iterator[tuple[range, int, int, list[Edit]]]:
-        """The runs of leaves that edits touch, with their text's bounds and their edits.
-
-        A character of context on either side is enough to keep the cuts around a run valid.
-        """
-        region = None
+    def _regions(self, edits: Iterable[Edit]) -> list[_Region]:
+        """What the edits touch. A character of context on either side keeps the cuts around a region valid."""
+        regions: list[_Region] = []
         for edit in edits:
-            (first, start, _), (last, _, end) = self._leaf_at(edit[0] - 1), self._leaf_at(edit[1])
-            own = []
-            if region and first < region[0].stop:
-                first, start, own = region[0].start, region[1], region[3]
-            elif region:
-                yield region
-            own.append(edit)
-            region = range(first, last + 1), start, end, own
-        if region:
-            yield region
+            (first, start, _), (last, _, end) = self._leaf_at(edit.start - 1), self._leaf_at(edit.end)
+            if not regions or first >= regions[-1].leaves.stop:
+                regions.append(_Region(range(first, first), start, start, []))
+            region = regions[-1]
+            region.leaves, region.end = range(region.leaves.start, last + 1), end
+            region.edits.append(edit)
+        return regions
 
     def edit(self, text: str, edits: Iterable[Edit], measure: Measure) -> tuple[str, int]:
         """Apply ascending, disjoint edits. Returns the new text and how many characters were encoded again."""
         parts, done, encoded, overflows = [], 0, 0, []
-        for leaves, start, end, own in list(self._regions(edits)):
-            kept_from = [start, *(edit[1] for edit in own)]
-            region = "".join(text[at : edit[0]] + edit[2] for at, edit in zip(kept_from, own)) + text[kept_from[-1] : end]
-            parts += [text[done:start], region]
-            done, encoded, pretokens = end, encoded + len(region), measure(region)
-            if pretokens.shape[1] <= len(leaves) * _MOST_PER_LEAF:
-                self._set_leaves(leaves.start, leaves_of(pretokens, len(leaves)))
+        for region in self._regions(edits):
+            new_text = region.edited(text)
+            parts += [text[done : region.start], new_text]
+            done, encoded, pretokens = region.end, encoded + len(new_text), measure(new_text)
+            if pretokens.shape[1] <= len(region.leaves) * _MOST_PER_LEAF:
+                self._set_leaves(region.leaves.start, leaves_of(pretokens, len(region.leaves)))
             else:
-                overflows.append((leaves, leaves_of(pretokens)))
+                overflows.append((region.leaves, leaves_of(pretokens)))
         if overflows:
             self._widen(overflows)
         return "".join(parts) + text[done:], encoded
