@@ -23,7 +23,7 @@ _BATCH_BYTES = 4 << 20
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
     """Open the Parquet table ``name`` in the folder ``source``, with all its columns."""
-    return spark.read.parquet(locate_table(spark, source, name)[0])
+    return spark.read.parquet(locate_table(spark, source, name).path)
 
 
 def tokenizer_file(name: str) -> str:
@@ -39,10 +39,6 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stash(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it back.
 

@@ -154,7 +154,8 @@ def near_duplicate_vectors(
     rows = vectors.where(group.isNotNull()).select(
         *named(**key, space=F.xxhash64(group, F.size(vector)), vec_id=own_id, vector=vector)
     )
-    merged = rows.groupBy(*key, "space").agg(*named(vec_id=F.min("vec_id"), copies=F.count("*"), vector=F.first("vector")))
+    summary = named(vec_id=F.min("vec_id"), copies=F.count("*"), vector=F.first("vector"))
+    merged = rows.groupBy(*key, "space").agg(*summary)
     numbered = merged.withColumns({"cell": _cell(F.col("vector")), "node": F.monotonically_increasing_id()})
     nodes = stash(numbered).where(F.col("cell").isNotNull())
 

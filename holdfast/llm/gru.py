@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -101,7 +102,7 @@ class Window:
         self.order = np.argsort(targets, kind="stable")[: np.count_nonzero(targets < shape.symbols)]
         self.features, (classes, members) = states.take(self.order, axis=0), divmod(targets[self.order], shape.members)
         bounds = np.searchsorted(classes, np.arange(shape.classes + 1)).tolist()
-        self.by_class = [(k, slice(bounds[k], bounds[k + 1])) for k in range(shape.classes) if bounds[k] < bounds[k + 1]]
+        self.by_class = [(k, slice(start, end)) for k, (start, end) in enumerate(pairwise(bounds)) if start < end]
 
         logits = np.empty((shape.members, len(self.order)), np.float32)
         for k, rows in self.by_class:

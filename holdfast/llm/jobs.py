@@ -60,7 +60,8 @@ def sentence_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     transducer = load_transducer()
     decoded = decode_pieces(encode_pieces(_texts(spark, source), transducer), transducer)
-    checks = named(n_pieces=F.size("piece_ids").cast("long"), round_trips=F.col("decoded").cast("binary") == text_bytes())
+    round_trips = F.col("decoded").cast("binary") == text_bytes()
+    checks = named(n_pieces=F.size("piece_ids").cast("long"), round_trips=round_trips)
     return decoded.select("doc_id", *checks, "piece_ids")
 
 

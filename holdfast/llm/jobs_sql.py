@@ -13,10 +13,12 @@ windows AS (
     FROM (SELECT doc_id, bytes, unnest(range(n_bytes - 399)) AS place FROM texts)),
 repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY digest) > 1),
 opened AS (
-    SELECT *, coalesce(place - lag(place) OVER (PARTITION BY doc_id ORDER BY place) > 400, true) AS opens FROM repeated),
+    SELECT *, coalesce(place - lag(place) OVER (PARTITION BY doc_id ORDER BY place) > 400, true) AS opens
+    FROM repeated),
 spans AS (
     SELECT doc_id, min(place) AS first, max(place) + 400 AS last
-    FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY doc_id ORDER BY place) AS span FROM opened) GROUP BY doc_id, span),
+    FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY doc_id ORDER BY place) AS span FROM opened)
+    GROUP BY doc_id, span),
 listed AS (
     SELECT doc_id, sum(last - first) AS n_removed, count(*) AS n_spans,
         list(first ORDER BY first) AS firsts, list(last ORDER BY last) AS lasts
@@ -65,7 +67,7 @@ FROM reach GROUP BY vec_id
 QUALITY_COUNTS_SQL = rf"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS whole, {_PLAIN_WORDS} AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,

@@ -148,7 +148,8 @@ def fit_language_model(docs: DataFrame, shape: Shape = Shape(), steps: int = 24,
     part = F.pmod(F.xxhash64(F.lit(seed), "text"), _SCHEDULE[-1][0])
     for until, rate in _SCHEDULE:
         train = partial(_train_shard, vocabulary, shape, weights, rate, steps)
-        shards = texts.where(part.between(done, until - 1)).mapInArrow(train, "part long, tokens double, values array<float>")
+        chosen = texts.where(part.between(done, until - 1))
+        shards = chosen.mapInArrow(train, "part long, tokens double, values array<float>")
         means = dict(shards.groupBy("part").agg(Summarizer.mean(array_to_vector("values"), F.col("tokens"))).collect())
         weights, done = np.concatenate([means[k].toArray() for k in sorted(means)]) if means else weights, until
     return LanguageModel(n_tokens, n_distinct, vocabulary, counts.where(~is_common), shape, weights)
@@ -166,7 +167,8 @@ def _sequence_scores(weights: Weights, symbols: np.ndarray, sizes: np.ndarray) -
     lanes[:, 0] = END
     for (start, lane), own in zip(places, np.split(symbols, np.cumsum(sizes))):
         lanes[lane, start + 1 : start + 1 + len(own)] = own
-    logs = np.concatenate([window.log10_chances() for window in windows(weights, lanes, _SCORING_WINDOW_TOKENS // count)])
+    steps = _SCORING_WINDOW_TOKENS // count
+    logs = np.concatenate([window.log10_chances() for window in windows(weights, lanes, steps)])
     return np.array([logs[start : start + size, lane].sum() for (start, lane), size in zip(places, sizes.tolist())])
 
 

@@ -82,7 +82,8 @@ def _notices() -> Iterator[Template]:
         yield Template(license_id, family, f"SPDX-License-Identifier: {license_id}")
         if family == "GNU":
             title, version = name.split(", ")
-            yield Template(license_id, family, f"{title} as published by the Free Software Foundation, either {version} of")
+            header = f"{title} as published by the Free Software Foundation, either {version} of"
+            yield Template(license_id, family, header)
     for code, name in _CREATIVE_COMMONS.items():
         yield Template(f"CC-{code}-4.0", "Creative Commons", f"CC {code} 4.0")
         yield Template(f"CC-{code}-4.0", "Creative Commons", f"Creative Commons {name} 4.0")

@@ -7,6 +7,7 @@ lies whole in some window. Everything is SQL over a broadcast index; only matche
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,6 +68,27 @@ def _constants(numbers: Iterable[int], kind: str) -> Column:
     return F.expr(f"array({', '.join(map(str, sorted(set(numbers))))})").cast(f"array<{kind}>")
 
 
+def _band_index(notices: DataFrame) -> DataFrame:
+    """The bands of each template's passages. The last passage ends with the template, to be as long as the others."""
+    size = F.size("shingles")
+    start = F.greatest(F.least(F.col("start"), size - PASSAGE + 1), F.lit(1))
+    passages = notices.withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(PASSAGE))))
+    passages = passages.select("template", "width", F.slice("shingles", start, PASSAGE).alias("stretch"))
+    return _with_bands(passages, F.array("width")).select("band", "template").distinct()
+
+
+def _windows(shingled: DataFrame, wording: Column) -> DataFrame:
+    """Each window as a ``stretch``, beside the ``known`` shingles of its whole text: those that ``wording`` has.
+
+    A window without any of them cannot share a minimum with a template, so it needs no signature.
+    """
+    suspects = with_derived(shingled, F.array_intersect("shingles", wording), lambda found: {"known": found})
+    starts = F.explode(F.sequence(F.lit(1), F.size("shingles"), F.lit(STRIDE)))
+    windows = suspects.where(F.size("known") > 0).withColumn("start", starts)
+    windows = windows.withColumn("stretch", F.slice("shingles", F.col("start"), WINDOW)).drop("shingles", "start")
+    return windows.where(F.arrays_overlap("stretch", "known"))
+
+
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, percent: int = 80) -> DataFrame:
     """One row for each document and ``license`` whose notice it has: ``doc_id``, ``license`` and ``containment``.
 
@@ -79,29 +101,21 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, pe
     """
     if not 0 < percent <= 100 or sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"percent must lie in 1 to 100, and the templates within {MAX_TEMPLATE_CHARS:,} characters")
-    spark, key, size = docs.sparkSession, row_key(), F.size("shingles")
+    spark, key = docs.sparkSession, row_key()
     numbered = literal_table(spark, enumerate(template.text for template in templates), "template int, text string")
-    compiled = [
-        (number, *templates[number][:2], shingles, rows_per_band(len(shingles), percent))
-        for number, shingles in _with_shingles(numbered).collect()
-    ]
-    notices = literal_table(spark, compiled, "template int, license string, family string, shingles array<long>, width int")
-
-    # The last passage ends with the template, so that it is as long as the others.
-    start = F.greatest(F.least(F.col("start"), size - PASSAGE + 1), F.lit(1))
-    passages = notices.withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(PASSAGE))))
-    passages = passages.select("template", "width", F.slice("shingles", start, PASSAGE).alias("stretch"))
-    index = _with_bands(passages, F.array("width")).select("band", "template").distinct()
+    shingles = dict(_with_shingles(numbered).collect())
+    widths = {number: rows_per_band(len(own), percent) for number, own in shingles.items()}
+    notices = literal_table(
+        spark,
+        [(number, *templates[number][:2], own, widths[number]) for number, own in shingles.items()],
+        "template int, license string, family string, shingles array<long>, width int",
+    )
 
-    # A window without any template's shingle cannot share a minimum with one, so it needs no signature.
-    wording = _constants((shingle for row in compiled for shingle in row[3]), "long")
     shingled = _with_shingles(docs.select("doc_id", "text", *named(**key)))
-    suspects = with_derived(shingled, F.array_intersect("shingles", wording), lambda found: {"known": found})
-    windows = suspects.where(F.size("known") > 0).withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(STRIDE))))
-    windows = windows.select("doc_id", *key, "known", F.slice("shingles", F.col("start"), WINDOW).alias("stretch"))
-    banded = _with_bands(windows.where(F.arrays_overlap("stretch", "known")), _constants((r[4] for r in compiled), "int"))
-
-    retrieved = banded.join(F.broadcast(index), "band").drop("band").distinct().join(F.broadcast(notices), "template")
+    windows = _windows(shingled, _constants(chain(*shingles.values()), "long"))
+    bands = _with_bands(windows, _constants(widths.values(), "int"))
+    collisions = bands.join(F.broadcast(_band_index(notices)), "band")
+    retrieved = collisions.drop("band").distinct().join(F.broadcast(notices), "template")
     found, wanted = F.size(F.array_intersect("shingles", "known")), F.size(F.array_distinct("shingles"))
     verified = retrieved.where(100 * found >= percent * wanted).withColumn("containment", found / wanted)
     ranked = verified.withColumn("best", F.max("containment").over(Window.partitionBy(*key, "family")))

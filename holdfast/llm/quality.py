@@ -146,4 +146,5 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with their own columns unchanged."""
     bound_batches(docs.sparkSession)
     name = spare_name(docs, "_kept")
-    return with_derived(docs, _text_counts(), lambda own: {name: _rejection(own, rules).isNull()}).where(name).drop(name)
+    judged = with_derived(docs, _text_counts(), lambda own: {name: _rejection(own, rules).isNull()})
+    return judged.where(name).drop(name)

@@ -46,8 +46,8 @@ class _Inventor(Random):
 
     def identifier(self) -> str:
         words = self.choices(DICTIONARY, k=self.randint(2, 5))
-        joined = self.choice(("".join(map(str.title, words)), "_".join(words).upper(), "/".join(words), ".".join(words)))
-        return joined + self.letters(string.digits, 0, 3)
+        styles = ("".join(map(str.title, words)), "_".join(words).upper(), "/".join(words), ".".join(words))
+        return self.choice(styles) + self.letters(string.digits, 0, 3)
 
     def assigned(self, names: tuple[str, ...], value: str) -> str:
         name = self.choice(("", f"{self.letters(string.ascii_lowercase, 2, 6)}_")) + self.choice(names)
@@ -75,7 +75,7 @@ class _Inventor(Random):
 
 
 def starter_findings(spark: SparkSession, seed: int = 0) -> DataFrame:
-    """Invented findings as ``path``, ``text``, ``value`` and ``is_secret``: keys and passwords, and their look-alikes."""
+    """Invented keys, passwords and look-alikes, as ``path``, ``text``, ``value`` and ``is_secret``."""
     invent = _Inventor(seed)
     rows = [
         (invent.choice(paths), f"{invent.prose()} {wording} {invent.prose()}", value, is_secret)

@@ -14,7 +14,7 @@ SECRET_WORDS = ("auth", "bearer", "credential", "key", "passphrase", "passwd", "
 HARMLESS_WORDS = ("checksum", "commit", "digest", "etag", "hash", "id", "integrity", "md5", "sha1", "sha256", "uuid")
 SPECIMEN_WORDS = ("dummy", "example", "fake", "placeholder", "sample")
 # The documented beginnings of keys that well-known services issue.
-PROVIDER_PREFIXES = ("AIza", "AKIA", "ASIA", "ghp_", "ghs_", "github_pat_", "glpat-", "npm_", "sk_live_", "xoxb-", "xoxp-")
+PROVIDER_PREFIXES = tuple("AIza AKIA ASIA ghp_ ghs_ github_pat_ glpat- npm_ sk_live_ xoxb- xoxp-".split())
 # Common words of English and of source code. Generated secrets contain few of them.
 DICTIONARY = tuple(
     """abstract access account admin api application auth base buffer build cache change class client code config

@@ -29,12 +29,13 @@ def _gaps() -> Column:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """A row for each ``candidate`` in ``text``: its ``number``, the text around it, and its ``gap`` to the one before."""
+    """A row for each ``candidate`` in ``text``: its ``number``, its surroundings and its ``gap`` to the one before."""
 
     def surroundings(gaps: Column) -> dict[str, Column]:
         def around(value: Column, number: Column) -> Column:
             before, after = F.right(gaps[number], F.lit(CONTEXT_CHARS)), F.left(gaps[number + 1], F.lit(CONTEXT_CHARS))
-            return F.struct(*named(number=number, candidate=value, gap=F.length(gaps[number]), before=before, after=after))
+            place = named(number=number, gap=F.length(gaps[number]))
+            return F.struct(*place, *named(candidate=value, before=before, after=after))
 
         return {"found": F.transform("found", around)}
 
@@ -61,7 +62,8 @@ def fit_secret_forest(
     examples = materialize(_with_features(examples).select("features", "label"))
     if examples.select("label").distinct().count() < 2:
         raise ValueError("the findings must include both secrets and false alarms")
-    return RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed).fit(examples)
+    classifier = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed)
+    return classifier.fit(examples)
 
 
 def _path(path: str | None) -> Column:

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named
-from holdfast.llm.corpus import attach, bound_batches, row_key, shuffle_partitions, spare_name, text_bytes, with_derived
+from holdfast.llm.corpus import attach, bound_batches, row_key, spare_name, text_bytes, with_derived
 from holdfast.llm.suffix_sort import SAMPLES_PER_BUCKET, Run, Span, Splitters, find_runs, lead_length, repeats_in_bucket
-from holdfast.runtime import ship_with_tasks
+from holdfast.runtime import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -74,7 +74,8 @@ def _sampled_splitters(texts: DataFrame, length: int) -> Splitters:
     sample = texts.where(F.rand(0) < size * per_byte).mapInArrow(
         partial(_sample_runs, length, per_byte), "_id long, _hash long, offset long, text binary, start long, end long"
     )
-    return Splitters([Run(row[:2], row.offset, bytes(row.text), row.start, row.end) for row in sample.collect()], length)
+    runs = [Run(row[:2], row.offset, bytes(row.text), row.start, row.end) for row in sample.collect()]
+    return Splitters(runs, length)
 
 
 def _count_leads(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
