@@ -1,0 +1,87 @@
+"""The secret scan. Every key, token and password here is made up for the tests."""
+
+from __future__ import annotations
+
+import hashlib
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from holdfast.llm import jobs
+from holdfast.llm.secret_examples import starter_findings
+from holdfast.llm.secrets import MASK, fit_secret_forest, redact_secrets, scan_secrets
+from tests.comparison import assert_same_rows, rows, values
+from tests.llm.texts import prose
+from tests.test_plan_shapes import plan
+
+DIGEST = hashlib.sha1(b"made up").hexdigest()
+SECRETS = {
+    'token = "{}"': DIGEST,
+    "DB_PASSWORD={}": "tr0Ub4dor#3x",
+    "Authorization: Bearer {}": "q8Zk2LmP0vXr7TnB4yHs9WcD1fJg",
+    "{}": "ghp_" + "a1B2c3D4e5F6" * 3,
+}
+HARMLESS = (
+    f"commit {DIGEST}",
+    f'sha256: "{DIGEST}"',
+    'api_key = "your_api_key_here"',
+    "token: xxxxxxxxxxxxxxxxxxxx",
+    "order 4068516892505468",
+    "class AbstractRequestHandlerFactory2",
+    "DONAUDAMPFSCHIFFFAHRT!!",
+    "Note: everything is fine",
+)
+FINDINGS = "path string, text string, value string, is_secret boolean"
+
+
+@pytest.fixture(scope="module")
+def forest(spark):
+    return fit_secret_forest(starter_findings(spark))
+
+
+def test_secrets_are_located_and_masked_and_their_look_alikes_are_left(documents, forest):
+    def text(shown: dict[str, str]) -> str:
+        lines = [wording.format(value) for wording, value in shown.items()]
+        return f" 🙂 {prose(1, 12)}\n".join([*lines[:2], *HARMLESS, *lines[2:]])
+
+    original = text(SECRETS)
+    docs = documents((1, original), (1, original), (None, original), (2, " ".join(HARMLESS[:2])))
+    found = [(row.doc_id, original[row.start : row.end], row.sha256) for row in scan_secrets(docs, forest).collect()]
+    digests = [(value, hashlib.sha256(value.encode()).hexdigest()) for value in SECRETS.values()]
+    assert_same_rows(found, [(doc_id, *secret) for doc_id in (1, None) for secret in digests])
+    masked = text(dict.fromkeys(SECRETS, MASK))
+    expected = [(1, masked), (1, masked), (None, masked), (2, " ".join(HARMLESS[:2]))]
+    assert_same_rows(redact_secrets(docs, forest), expected)
+
+
+def test_findings_that_were_held_out_are_judged_rightly(spark, forest):
+    held_out = starter_findings(spark, seed=1).withColumn("doc_id", F.xxhash64("text"))
+    flagged = held_out.join(scan_secrets(held_out, forest, "path"), "doc_id", "left")
+    shares = dict(rows(flagged.groupBy("is_secret").agg(F.count("start") / F.count("*"))))
+    assert shares[True] > 0.97 and shares[False] < 0.02
+
+
+def test_reviewed_findings_teach_what_a_path_means(table):
+    values_drawn = [hashlib.sha1(bytes([n])).hexdigest() for n in range(80)]
+    paths = ("tests/login.py", "src/login.py")
+    findings = [(paths[n % 2], f"key={value}", value, n % 2 == 1) for n, value in enumerate(values_drawn)]
+    reviewed = table(FINDINGS, *findings, (None,) * 4)
+    docs = table("doc_id long, text string, file string", *[(n, f"key={DIGEST}", path) for n, path in enumerate(paths)])
+    assert values(scan_secrets(docs, fit_secret_forest(reviewed), "file"), "doc_id") == [1]
+    with pytest.raises(ValueError, match="both"):
+        fit_secret_forest(reviewed.where("is_secret"))
+
+
+def test_odd_rows_clashing_columns_and_no_rows(odd_docs, documents, forest):
+    wide = odd_docs.withColumns({name: F.lit(None).cast("string") for name in ("path", "features", "probability")})
+    assert_same_rows(redact_secrets(wide, forest, "path"), wide)
+    assert rows(scan_secrets(documents(), forest)) == rows(redact_secrets(documents(), forest)) == []
+
+
+def test_the_job_finds_the_planted_tokens_without_python(spark, large, sql_rows):
+    docs = sql_rows(large, "SELECT doc_id, text FROM documents")
+    planted = [(doc_id, *match.span(1)) for doc_id, text in docs for match in re.finditer(r'(?i)token = "(\w+)"', text)]
+    found = jobs.secret_findings(spark, large)
+    assert planted and not re.search("Python|Arrow|Pandas", plan(found))
+    assert_same_rows(found.select("doc_id", "start", "end"), planted)
