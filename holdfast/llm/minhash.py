@@ -6,9 +6,12 @@ candidates if they collide on enough of them, and are linked if their full shing
 - *Prefix.* With postings ordered from the rarest, a candidate pair must collide within the first
   ``64 - threshold + 1`` of both. Only those lists are merged. Collisions in the longer lists are
   counted from a sketch of the signature, and texts whose prefix is all their own drop out at once.
-- *Skip.* Each text first meets the most typical text of its lists, which connects a group of near
-  copies in linear work. The merge then skips each list's largest component as a whole, and every
-  other pair that is connected already. What remains is cut into tiles of bounded size.
+- *Skip.* Each text first meets the most typical text of each of its lists, which connects a group
+  of near copies in linear work. The merge then skips each list's largest component as a whole, and
+  every other pair that is connected already. What remains is cut into tiles of bounded size.
+
+Texts that are alike but not alike enough still collide in those tiles. A parity bitmap of each set
+proves nearly all such pairs wrong on the spot, so that they never become rows.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from holdfast.functions.aggregates import named
 from holdfast.llm.components import connected_components, with_component
 from holdfast.llm.corpus import attach, bound_batches, spare_name, stash, text_bytes, with_totals
 from holdfast.llm.words import distinct, hash_windows, hash_words, mix
+from holdfast.operators.reshape import rows_of
 from holdfast.runtime import run_concurrently, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -35,6 +39,7 @@ COORDINATES = 64
 
 # The sketch keeps so many bits of each coordinate. Cutting a value short can only add collisions.
 _SKETCH_BITS = 8
+_PARITY_BITS = 2048
 _PERMUTATIONS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))[:, None] | 1
 _SHINGLES_AT_ONCE = 1024
 
@@ -75,9 +80,11 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 def _sign(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, lowest = [], np.full((len(batch), COORDINATES), np.iinfo(np.uint64).max, np.uint64)
+        sizes, parities, lowest = [], [], np.full((len(batch), COORDINATES), np.iinfo(np.uint64).max, np.uint64)
         for own, shingles in zip(lowest, _shingle_sets(batch["text"], width)):
             sizes.append(len(shingles))
+            odd = np.bincount((shingles % _PARITY_BITS).view(np.int64), minlength=_PARITY_BITS) & 1
+            parities.append(np.packbits(odd.astype(bool)).view(np.int64))
             for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
                 np.minimum(own, (shingles[first : first + _SHINGLES_AT_ONCE] * _PERMUTATIONS).min(axis=1), out=own)
         postings = mix(lowest ^ _PERMUTATIONS.T)
@@ -86,6 +93,7 @@ def _sign(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             "n_shingles": pa.array(sizes, pa.int64()),
             "signature": pa.array(list(postings.view(np.int64)), pa.list_(pa.int64())),
             "sketch": pa.array(list(np.packbits(planes, axis=2).view(np.int64)[:, :, 0]), pa.list_(pa.int64())),
+            "parity": pa.array(parities, pa.list_(pa.int64())),
         }
         yield pa.record_batch({name: batch[name] for name in ("doc_id", "hash_1", "hash_2")} | added)
 
@@ -97,11 +105,10 @@ def _text_key() -> dict[str, Column]:
 def _different_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A numbered ``node`` for each different text, with its smallest id and its signature."""
     texts = docs.select(F.col("doc_id").cast("long"), *named(**_text_key(), text=text_bytes()))
-    signed = texts.mapInArrow(
-        partial(_sign, similarity.shingle_words),
-        "doc_id long, hash_1 long, hash_2 long, n_shingles long, signature array<long>, sketch array<long>",
-    )
-    same = [F.first(name).alias(name) for name in ("n_shingles", "signature", "sketch")]
+    arrays = ("signature", "sketch", "parity")
+    schema = "doc_id long, hash_1 long, hash_2 long, n_shingles long" + "".join(f", {a} array<long>" for a in arrays)
+    signed = texts.mapInArrow(partial(_sign, similarity.shingle_words), schema)
+    same = [F.first(name).alias(name) for name in ("n_shingles", *arrays)]
     nodes = signed.where("n_shingles > 0").groupBy(*_text_key()).agg(F.min("doc_id").alias("doc_id"), *same)
     return stash(nodes.withColumn("node", F.monotonically_increasing_id()))
 
@@ -119,17 +126,17 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("texts", "posting")))["posting"]
     prefix = F.slice(rarest_first, 1, (length - COORDINATES + F.count("*")).cast("int"))
     prefixes = postings.groupBy("node").agg(*named(prefix=prefix, typical=F.sum(F.log("texts"))))
-    return stash(prefixes.join(nodes.drop("signature", "n_shingles"), "node"))
+    return stash(prefixes.join(nodes.drop("signature"), "node"))
 
 
 def _with_leaders(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each text's ``leader``, the most typical text in its lists, and a ``block`` among the leader's followers."""
+    """Add each text's ``leaders``, the most typical text of each of its lists, and a ``block`` of like texts."""
     postings = prefixes.select("node", "typical", F.explode("prefix").alias("posting"))
     listed = with_totals(postings, "posting", best=F.max(F.struct("typical", "node")), texts=F.count("*"))
-    leaders = listed.where("texts > 1").groupBy("node").agg(F.max("best")["node"].alias("leader"))
-    followers = with_totals(leaders, "leader", blocks=F.ceil(F.count("*") / similarity.block_rows))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "blocks"))
-    return stash(prefixes.join(followers.select("node", "leader", block.alias("block")), "node"))
+    home = F.max(F.struct("best", "texts"))
+    block = F.xxhash64(home["best"], F.pmod(F.xxhash64("node"), F.ceil(home["texts"] / similarity.block_rows)))
+    led = listed.where("texts > 1").groupBy("node").agg(*named(leaders=F.collect_set("best.node"), block=block))
+    return stash(prefixes.join(led, "node"))
 
 
 def _first_rows(docs: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
@@ -142,25 +149,33 @@ def _first_rows(docs: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
 def _collide(similarity: Similarity) -> Column:
     """Whether the sketches of the texts ``a`` and ``b`` agree on enough coordinates."""
     planes = [F.col("a.sketch")[bit].bitwiseXOR(F.col("b.sketch")[bit]) for bit in range(_SKETCH_BITS)]
-    return COORDINATES - F.bit_count(reduce(lambda one, other: one.bitwiseOR(other), planes)) >= (
-        similarity.collisions_needed()
-    )
+    unequal = reduce(lambda one, other: one.bitwiseOR(other), planes)
+    return COORDINATES - F.bit_count(unequal) >= similarity.collisions_needed()
+
 
+def _may_match(similarity: Similarity) -> Column:
+    """False only if ``a`` and ``b`` cannot be similar: each unequal parity needs a shingle that one of them lacks."""
+    unequal = F.zip_with("a.parity", "b.parity", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    differences = F.aggregate(unequal, F.lit(0), lambda total, more: total + more)
+    sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
+    return (100 + similarity.percent) * differences <= (100 - similarity.percent) * sizes
 
-def _candidates(joined: DataFrame) -> DataFrame:
-    return joined.select(*named(visitor=F.col("a.node"), resident=F.col("b.node"), block=F.col("b.block")))
+
+def _candidates(pairs: DataFrame, is_new: Column, similarity: Similarity) -> DataFrame:
+    likely = pairs.where(_collide(similarity) & is_new & _may_match(similarity))
+    return likely.select(*named(visitor=F.col("a.node"), resident=F.col("b.node"), block=F.col("b.block")))
 
 
 def _pairs_with_leaders(members: DataFrame, similarity: Similarity) -> DataFrame:
-    leads = (F.col("a.node") == F.col("b.leader")) & (F.col("a.node") != F.col("b.node"))
-    return _candidates(members.alias("a").join(members.alias("b"), leads & _collide(similarity)))
+    followers = members.withColumn("leader", F.explode("leaders")).alias("b")
+    pairs = members.alias("a").join(followers, F.expr("a.node = b.leader"))
+    return _candidates(pairs, F.expr("a.node != b.node"), similarity)
 
 
 def _pairs_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Every candidate pair whose texts are not connected yet, once, from the first list that they share."""
-    postings = members.select("*", F.posexplode("prefix").alias("rank", "posting")).select(
-        "posting", "node", "component", "block", "sketch", F.slice("prefix", 1, F.col("rank")).alias("earlier")
-    )
+    postings = members.select("*", F.posexplode("prefix").alias("rank", "posting"))
+    postings = postings.withColumn("earlier", F.slice("prefix", 1, F.col("rank")))
     parts = postings.groupBy("posting", "component").count()
     lists = parts.groupBy("posting").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
@@ -176,7 +191,7 @@ def _pairs_across_components(members: DataFrame, similarity: Similarity) -> Data
     outsiders = tiled(postings.where("component != largest"), "columns", "rows").alias("a")
     pairs = outsiders.join(tiled(postings, "rows", "columns").alias("b"), ["posting", "rows", "columns"])
     apart = F.expr("b.component = b.largest or a.component < b.component")
-    return _candidates(pairs.where(apart & _collide(similarity) & ~F.arrays_overlap("a.earlier", "b.earlier")))
+    return _candidates(pairs, apart & ~F.arrays_overlap("a.earlier", "b.earlier"), similarity)
 
 
 def _alike(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
@@ -195,7 +210,7 @@ def _confirm_blocks(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -
         for (block, node, partners), shingles in zip(rows, _shingle_sets(batch["text"], similarity.shingle_words)):
             if block != current:
                 current, residents, group = block, {}, {}
-            if partners is None:
+            if not partners:
                 residents[node], group[node] = shingles, node
                 continue
             reached = set()
@@ -212,10 +227,12 @@ def _confirm_blocks(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -
 
 def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect all similar candidates. A text travels once to each block that has partners for it."""
-    visitors = candidates.groupBy("block", F.col("visitor").alias("node")).agg(*named(partners=F.collect_list("resident")))
-    residents = visitors.select("block", F.explode("partners").alias("node")).distinct()
-    calls = visitors.unionByName(residents, allowMissingColumns=True).join(texts, "node")
-    in_order = calls.repartition("block").sortWithinPartitions("block", F.col("partners").isNotNull())
+    roles = rows_of(
+        {"node": F.col("resident"), "visits": F.lit(False)}, {"node": F.col("visitor"), "visits": F.lit(True)}
+    )
+    partners = F.collect_list(F.when(F.col("visits"), F.col("resident"))).alias("partners")
+    calls = candidates.select("block", "resident", roles).groupBy("block", "node", "visits").agg(partners)
+    in_order = calls.join(texts, "node").repartition("block").sortWithinPartitions("block", "visits")
     return in_order.mapInArrow(partial(_confirm_blocks, similarity), "node long, other long")
 
 
@@ -240,7 +257,7 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Add ``n_shingles``, ``component_id``, the smallest ``doc_id`` that links lead to, and ``kept``, if that is its own.
+    """Add ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links lead to) and ``kept`` (if its own).
 
     Texts are compared by their sets of word shingles, with A to Z in lower case. Shingles are 64-bit
     hashes. No link is false, and a true one is missed with at most ``similarity.miss_chance``.
