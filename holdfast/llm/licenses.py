@@ -83,10 +83,10 @@ def _windows(shingled: DataFrame, wording: Column) -> DataFrame:
     A window without any of them cannot share a minimum with a template, so it needs no signature.
     """
     suspects = with_derived(shingled, F.array_intersect("shingles", wording), lambda found: {"known": found})
-    starts = F.explode(F.sequence(F.lit(1), F.size("shingles"), F.lit(STRIDE)))
-    windows = suspects.where(F.size("known") > 0).withColumn("start", starts)
-    windows = windows.withColumn("stretch", F.slice("shingles", F.col("start"), WINDOW)).drop("shingles", "start")
-    return windows.where(F.arrays_overlap("stretch", "known"))
+    starts = F.sequence(F.lit(1), F.size("shingles"), F.lit(STRIDE))
+    windows = F.transform(starts, lambda start: F.slice("shingles", start, WINDOW))
+    touching = F.explode(F.filter(windows, lambda window: F.arrays_overlap(window, "known")))
+    return suspects.where(F.size("known") > 0).withColumn("stretch", touching).drop("shingles")
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, percent: int = 80) -> DataFrame:

@@ -70,14 +70,14 @@ def _path(path: str | None) -> Column:
     return (F.col(path) if path else F.lit(None)).cast("string")
 
 
-def _secrets(docs: DataFrame, forest: RandomForestClassificationModel, path: str | None, threshold: float) -> DataFrame:
+def _scored(docs: DataFrame, forest: RandomForestClassificationModel, path: str | None) -> DataFrame:
+    """Every candidate with its ``end`` in the text and the ``probability`` that it is a secret."""
     key = row_key(_path(path))
     candidates = _candidates(docs.select("doc_id", "text", *named(**key, path=_path(path)))).distinct()
     so_far = Window.partitionBy(*key).orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     placed = candidates.withColumn("end", F.sum(F.col("gap") + F.length("candidate")).over(so_far))
     scored = forest.transform(_with_features(placed))
-    judged = with_derived(scored, vector_to_array("probability")[1], lambda chance: {"probability": chance})
-    return judged.where(F.col("probability") >= threshold)
+    return with_derived(scored, vector_to_array("probability")[1], lambda chance: {"probability": chance})
 
 
 def scan_secrets(
@@ -92,7 +92,7 @@ def scan_secrets(
     null, a repeated row is reported once, other columns are ignored, and an empty table gives an empty one.
     """
     start, digest = F.col("end") - F.length("candidate"), F.sha2("candidate", 256)
-    found = _secrets(docs, forest, path, threshold)
+    found = _scored(docs, forest, path).where(F.col("probability") >= threshold)
     return found.select("doc_id", start.alias("start"), "end", "probability", digest.alias("sha256"))
 
 
@@ -105,13 +105,13 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace what :func:`scan_secrets` finds with ``mask``. Every row comes back, otherwise unchanged."""
     key = row_key(_path(path))
-    numbers = _secrets(docs, forest, path, threshold).groupBy(*key).agg(F.collect_set("number").alias("numbers"))
+    verdict = F.struct("number", (F.col("probability") >= threshold).alias("is_secret"))
+    in_order = F.sort_array(F.collect_list(verdict))["is_secret"].alias("verdicts")
+    leaking = _scored(docs, forest, path).groupBy(*key).agg(in_order).where(F.array_contains("verdicts", True))
 
     def masked(own: Column) -> dict[str, Column]:
-        def shown(value: Column, number: Column) -> Column:
-            return F.when(F.array_contains(own["numbers"], number), F.lit(mask)).otherwise(value)
-
-        pieces = F.zip_with(_gaps(), F.transform(_values(), shown), lambda gap, value: F.concat_ws("", gap, value))
+        shown = F.zip_with(_values(), own["verdicts"], lambda value, secret: F.when(secret, mask).otherwise(value))
+        pieces = F.zip_with(_gaps(), shown, lambda gap, value: F.concat_ws("", gap, value))
         return {"text": F.when(own.isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))}
 
-    return attach(docs, numbers, key, masked)
+    return attach(docs, leaking, key, masked)

@@ -55,6 +55,11 @@ def test_secrets_are_located_and_masked_and_their_look_alikes_are_left(documents
     assert_same_rows(redact_secrets(docs, forest), expected)
 
 
+def test_a_text_of_nothing_but_secrets(documents, forest):
+    (redacted,) = redact_secrets(documents((1, f"token={DIGEST}\n" * 20_000)), forest).collect()
+    assert redacted.text == f"token={MASK}\n" * 20_000
+
+
 def test_findings_that_were_held_out_are_judged_rightly(spark, forest):
     held_out = starter_findings(spark, seed=1).withColumn("doc_id", F.xxhash64("text"))
     flagged = held_out.join(scan_secrets(held_out, forest, "path"), "doc_id", "left")
