@@ -230,9 +230,10 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity)
     roles = rows_of(
         {"node": F.col("resident"), "visits": F.lit(False)}, {"node": F.col("visitor"), "visits": F.lit(True)}
     )
-    partners = F.collect_list(F.when(F.col("visits"), F.col("resident"))).alias("partners")
+    # Which links are skipped depends on the order, so it is fixed: a task that is run again must give the same ones.
+    partners = F.sort_array(F.collect_list(F.when(F.col("visits"), F.col("resident")))).alias("partners")
     calls = candidates.select("block", "resident", roles).groupBy("block", "node", "visits").agg(partners)
-    in_order = calls.join(texts, "node").repartition("block").sortWithinPartitions("block", "visits")
+    in_order = calls.join(texts, "node").repartition("block").sortWithinPartitions("block", "visits", "node")
     return in_order.mapInArrow(partial(_confirm_blocks, similarity), "node long, other long")
 
 
