@@ -34,9 +34,10 @@ class Memo(dict):
         return result
 
 
-def split_pretokens(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+def split_pretokens(texts: list[str], apart: np.ndarray | None = None) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts before each space that follows something other than white space.
 
+    They are also cut between two bytes ``a`` and ``b`` wherever ``apart[a, b]`` is true.
     Returns the pre-tokens of all texts, and the bounds of each text's among them.
     """
     encoded = [text.encode() for text in texts]
@@ -47,6 +48,8 @@ def split_pretokens(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
     after_blank = (last == 32) | (last - 9 < 5) | ((last >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))
 
     is_cut = np.zeros(len(data) + 1, bool)
+    if apart is not None:
+        is_cut[1:-1] = apart.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     is_cut[spaces[~after_blank]] = is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     pretokens = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))

@@ -36,8 +36,19 @@ def _joined(parts: pa.Array, chosen: np.ndarray, bounds: np.ndarray) -> list[byt
     return pc.binary_join(pa.LargeListArray.from_arrays(bounds, parts.take(chosen)), b"").to_pylist()
 
 
-def _encode_batch(transducer: PieceTransducer, paths: Memo, texts: list[str]) -> pa.Array:
-    pretokens, bounds = split_pretokens(texts)
+def _never_joined(transducer: PieceTransducer) -> np.ndarray:
+    """The pairs of bytes that no piece holds, between which every path returns to the lexicon's root."""
+    # Without byte pieces, a run of unknown characters is one piece and must not be cut.
+    apart = np.full((256, 256), bool(transducer.byte_ids))
+    pieces = np.frombuffer(b"\xff".join(text.encode() for text in transducer.pieces), np.uint8)
+    apart[pieces[:-1], pieces[1:]] = False
+    # The normaliser must see spaces in their context, and a character stays whole.
+    apart[ord(" ")] = apart[:, ord(" ")] = apart[:, 0x80:0xC0] = False
+    return apart
+
+
+def _encode_batch(transducer: PieceTransducer, apart: np.ndarray, paths: Memo, texts: list[str]) -> pa.Array:
+    pretokens, bounds = split_pretokens(texts, apart)
     strings, chosen = different(pretokens), pretokens.indices.to_numpy().copy()
     outputs = list(map(paths.__getitem__, strings))
     # Only the first pre-token of a text meets the normaliser in its start state.
@@ -56,12 +67,13 @@ def encode_pieces(docs: DataFrame, transducer: PieceTransducer, output: str = "p
     table gives an empty one.
     """
     bound_batches(docs.sparkSession)
+    apart = _never_joined(transducer)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         paths = Memo(lambda pretoken: array("i", transducer.shortest_path(pretoken)).tobytes())
         for texts in batches:
-            yield _encode_batch(transducer, paths, as_strings(texts))
+            yield _encode_batch(transducer, apart, paths, as_strings(texts))
 
     return with_derived(docs, encode(text_bytes()), lambda ids: {output: ids})
 

@@ -5,7 +5,8 @@ The *lexicon* is a trie that returns to its root whenever it emits a piece, with
 emits the bytes of a character it lacks. The *grammar* weighs a piece given the one before it.
 
 For a unigram model that weight is the piece's negated score. A BPE model gives a sequence exactly if
-it would give each adjacent pair in it (Berglund et al., 2024), so other pairs weigh infinity.
+it would give each adjacent pair in it (Berglund et al., 2024), so such pairs weigh nothing and all
+others infinity.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ class PieceTransducer:
             return self.costs[piece]
         right = self._merges[self._texts[piece]]
         if not right or previous == _NO_PIECE:
-            return 1.0 if right else inf
+            return 0.0 if right else inf
         left, i, j = self._merges[self._texts[previous]], 0, 0
         while True:
             # The lowest rank merges first, and the leftmost of equal ones.
@@ -91,7 +92,7 @@ class PieceTransducer:
             if across < left_rank and across <= right_rank:
                 return inf
             if left_rank == right_rank == inf:
-                return 1.0
+                return 0.0
             i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
 
     def _normalise(self, text: str, state: int) -> str:
@@ -119,8 +120,11 @@ class PieceTransducer:
             if (state is None or "" not in state) and so_far + self._fallback_cost < distance[end]:
                 distance[end], came_from[end], emitted[end] = so_far + self._fallback_cost, start, _NO_PIECE
             while state is not None:
-                if "" in state and (total := so_far + weights[previous, state[""]]) < distance[end]:
-                    distance[end], came_from[end], emitted[end] = total, start, state[""]
+                # No weight is negative, so an arc need not be weighed if its end is no further than its start.
+                if so_far < distance[end] and "" in state:
+                    total = so_far + weights[previous, state[""]]
+                    if total < distance[end]:
+                        distance[end], came_from[end], emitted[end] = total, start, state[""]
                 state = state.get(text[end]) if end < size else None
                 end += 1
 
@@ -156,6 +160,7 @@ def compile_model(serialized: bytes) -> PieceTransducer:
         "word and character models": training.model_type not in (training.UNIGRAM, training.BPE),
         "character maps": normalising.precompiled_charsmap or not normalising.escape_whitespaces,
         "user-defined and unused pieces": ids[kinds.USER_DEFINED] or ids[kinds.UNUSED],
+        "positive unigram scores": training.model_type == training.UNIGRAM and any(p.score > 0 for p in model.pieces),
         "pieces that span words": any(MARKER in text.lstrip(MARKER) for text in ids[kinds.NORMAL]),
     }
     if found := [feature for feature, used in unsupported.items() if used]:
