@@ -174,15 +174,16 @@ def _pairs_with_leaders(members: DataFrame, similarity: Similarity) -> DataFrame
 
 def _pairs_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Every candidate pair whose texts are not connected yet, once, from the first list that they share."""
-    postings = members.select("*", F.posexplode("prefix").alias("rank", "posting"))
-    postings = postings.withColumn("earlier", F.slice("prefix", 1, F.col("rank")))
+    postings = members.select("node", "component", F.posexplode("prefix").alias("rank", "posting"))
     parts = postings.groupBy("posting", "component").count()
     lists = parts.groupBy("posting").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.ceil(F.sum("count") / similarity.block_rows).alias("rows"),
         F.ceil((F.sum("count") - F.max("count")) / similarity.block_rows).alias("columns"),
     )
-    postings = postings.join(stash(lists.where("columns > 0")), "posting")
+    # Most lists are settled by now, and only the postings of the others are given their sketches.
+    unsettled = postings.join(stash(lists.where("columns > 0")), "posting").join(members.drop("component"), "node")
+    postings = unsettled.withColumn("earlier", F.slice("prefix", 1, F.col("rank")))
 
     def tiled(side: DataFrame, own: str, every: str) -> DataFrame:
         spread = side.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
