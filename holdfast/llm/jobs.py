@@ -16,7 +16,7 @@ from holdfast.llm.packing import pack_documents
 from holdfast.llm.quality import fit_quality_rules, judge_quality
 from holdfast.llm.secret_examples import starter_findings
 from holdfast.llm.secrets import fit_secret_forest, scan_secrets
-from holdfast.llm.sentence_pieces import decode_pieces, encode_pieces, load_transducer
+from holdfast.llm.sentence_pieces import encode_pieces, load_transducer
 from holdfast.llm.suffix_dedup import find_repeats, without_spans
 from holdfast.llm.token_counts import count_tokens, index_tokens
 
@@ -58,11 +58,8 @@ def token_index(spark: SparkSession, source: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    transducer = load_transducer()
-    decoded = decode_pieces(encode_pieces(_texts(spark, source), transducer), transducer)
-    round_trips = F.col("decoded").cast("binary") == text_bytes()
-    checks = named(n_pieces=F.size("piece_ids").cast("long"), round_trips=round_trips)
-    return decoded.select("doc_id", *checks, "piece_ids")
+    encoded = encode_pieces(_texts(spark, source), load_transducer(), verify=True)
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "round_trips", "piece_ids")
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -7,13 +7,14 @@ dictionary-encoded by Arrow, a path is found once for each different one, and Ar
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import bound_batches, text_bytes, tokenizer_file, with_derived
@@ -59,23 +60,46 @@ def _encode_batch(transducer: PieceTransducer, apart: np.ndarray, paths: Memo, t
     return pa.array(ids, pa.list_(pa.int32()))
 
 
-def encode_pieces(docs: DataFrame, transducer: PieceTransducer, output: str = "piece_ids") -> DataFrame:
+def _decode_batch(surfaces: pa.Array, unknown: int, adds_prefix: bool, sequences: pa.Array) -> pa.Array:
+    """Run the inverted transducer: each id writes its surface, and the normaliser's prefix is taken back."""
+    pieces = sequences.flatten().fill_null(unknown).to_numpy()
+    pieces = np.where((pieces >= 0) & (pieces < len(surfaces)), pieces, unknown)
+    bounds = np.append(0, np.cumsum(sequences.value_lengths().fill_null(0).to_numpy()))
+    texts = (text.removeprefix(b" " * adds_prefix) for text in _joined(surfaces, pieces, bounds))
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
+def _decoder(transducer: PieceTransducer) -> Callable[[pa.Array], pa.Array]:
+    surfaces = pa.array(transducer.surfaces, pa.binary())
+    return partial(_decode_batch, surfaces, transducer.unknown_id, transducer.adds_prefix)
+
+
+def encode_pieces(
+    docs: DataFrame, transducer: PieceTransducer, output: str = "piece_ids", verify: bool = False
+) -> DataFrame:
     """Add ``output``: the piece ids of ``text``, as the SentencePiece library gives them, without control pieces.
 
+    With ``verify``, the ids are decoded on the spot, and ``round_trips`` tells whether that gave the text back.
+
     Each row is encoded alone and whole, in time linear in its length, so ids may be null and rows may
-    repeat. Null and empty texts have no pieces. A column named ``output`` is replaced, and an empty
+    repeat. Null and empty texts have no pieces. Columns of the added names are replaced, and an empty
     table gives an empty one.
     """
     bound_batches(docs.sparkSession)
-    apart = _never_joined(transducer)
+    apart, decode = _never_joined(transducer), _decoder(transducer)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, same boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         paths = Memo(lambda pretoken: array("i", transducer.shortest_path(pretoken)).tobytes())
         for texts in batches:
-            yield _encode_batch(transducer, apart, paths, as_strings(texts))
+            ids = _encode_batch(transducer, apart, paths, as_strings(texts))
+            same = pc.equal(decode(ids).cast(texts.type), texts) if verify else pa.nulls(len(ids), pa.bool_())
+            yield pa.StructArray.from_arrays([ids, same], ["ids", "same"])
+
+    def columns(encoded: Column) -> dict[str, Column]:
+        return {output: encoded["ids"]} | ({"round_trips": encoded["same"]} if verify else {})
 
-    return with_derived(docs, encode(text_bytes()), lambda ids: {output: ids})
+    return with_derived(docs, encode(text_bytes()), columns)
 
 
 def decode_pieces(
@@ -88,15 +112,10 @@ def decode_pieces(
     bytes that are no UTF-8 become U+FFFD. A null array gives an empty text.
     """
     bound_batches(docs.sparkSession)
-    surfaces, unknown = pa.array(transducer.surfaces, pa.binary()), transducer.unknown_id
-    prefix = b" " * transducer.adds_prefix
+    decode_batch = _decoder(transducer)
 
     @F.arrow_udf("string")
     def decode(sequences: pa.Array) -> pa.Array:
-        pieces = sequences.flatten().fill_null(unknown).to_numpy()
-        pieces = np.where((pieces >= 0) & (pieces < len(surfaces)), pieces, unknown)
-        bounds = np.append(0, np.cumsum(sequences.value_lengths().fill_null(0).to_numpy()))
-        texts = _joined(surfaces, pieces, bounds)
-        return pa.array([text.removeprefix(prefix).decode(errors="replace") for text in texts], pa.string())
+        return decode_batch(sequences)
 
     return with_derived(docs, decode(ids), lambda text: {output: text})

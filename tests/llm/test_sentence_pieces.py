@@ -88,6 +88,11 @@ def test_odd_rows_clashing_columns_and_no_rows(odd_docs, documents, transducer,
     assert rows(decode_pieces(encode_pieces(documents(), transducer), transducer)) == []
 
 
+def test_only_a_literal_marker_fails_the_round_trip(documents, transducer):
+    verified = encode_pieces(documents(*enumerate([None, "  two\n🧬 ", "a▁b"])), transducer, verify=True)
+    assert values(verified.orderBy("doc_id"), "round_trips") == [True, True, False]
+
+
 def test_odd_ids_decode_to_marks(table, transducer, library):
     sequences = [None, [], [1, *library.encode("hi"), 2], [0, None, -1, 10**6], [library.piece_to_id("<0xFF>")]]
     decoded = decode_pieces(table("piece_ids array<int>", *zip(sequences)), transducer)
