@@ -86,7 +86,9 @@ def test_a_stored_model_scores_a_new_delivery_without_the_training_tables(spark,
     assert sorted(features) == sorted(refined_features(awkward))
 
     known = frame_of(awkward, features_sql.ACCOUNT_MODEL_MATRIX_SQL)
-    new = frame_of(awkward, f"WITH {integration_sql.CLEAN_LAYER} FROM ({features_sql.ACCOUNT_MODEL_MATRIX_SQL})")
+    # Delivered ids repeat, so the features are selected beside the mart's columns and not joined to them.
+    featured = features_sql.ACCOUNT_FEATURE_TABLE_SQL.replace("SELECT account_id,", "SELECT *,", 1)
+    new = frame_of(awkward, f"WITH {integration_sql.CLEAN_LAYER} FROM ({featured})")
     train, labels = known[features].astype(float), known.target_churn.to_numpy()
     assert np.abs(gradient(design_matrix(train, train), labels, beta)).max() < 1e-3
     chances = probabilities(design_matrix(train, new[features].astype(float)), beta).tolist()
