@@ -15,7 +15,7 @@ from holdfast.llm.minhash import Similarity, near_duplicates
 from holdfast.llm.packing import pack_documents
 from holdfast.llm.quality import fit_quality_rules, judge_quality
 from holdfast.llm.secret_examples import starter_findings
-from holdfast.llm.secrets import fit_secret_forest, scan_secrets
+from holdfast.llm.secret_scan import fit_secret_forest, scan_secrets
 from holdfast.llm.sentence_pieces import encode_pieces, load_transducer
 from holdfast.llm.suffix_dedup import find_repeats, without_spans
 from holdfast.llm.token_counts import count_tokens, index_tokens

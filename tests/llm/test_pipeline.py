@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from holdfast.llm.corpus import read_corpus_table, stash
-from holdfast.llm.secrets import MASK
+from holdfast.llm.secret_scan import MASK
 from tests.comparison import assert_same_rows, rows, values
 from tests.llm.texts import CLASHING, ODD_ROWS, prose, with_changes
 

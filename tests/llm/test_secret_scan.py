@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import jobs
 from holdfast.llm.secret_examples import starter_findings
-from holdfast.llm.secrets import MASK, fit_secret_forest, redact_secrets, scan_secrets
+from holdfast.llm.secret_scan import MASK, fit_secret_forest, redact_secrets, scan_secrets
 from tests.comparison import assert_same_rows, rows, values
 from tests.llm.texts import prose
 from tests.test_plan_shapes import plan

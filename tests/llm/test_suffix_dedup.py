@@ -101,6 +101,11 @@ def test_odd_rows_and_clashing_columns(odd_docs):
     assert_same_rows(found, expected)
 
 
+def test_one_row_repeated_so_often_that_it_is_every_splitter(documents):
+    docs = [(None, prose("same", 100))] * 400 + [(1, prose("other", 100))]
+    assert_same_rows(find_repeats(documents(*docs)), expected_spans(docs, 400))
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_rows(documents):
     # The letters on either side of the passage differ, but share one of their two bytes.
     passage = prose("passage", 40)
