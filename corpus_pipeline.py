@@ -15,7 +15,7 @@ from holdfast.llm.jobs import reviewed_secret_forest
 from holdfast.llm.minhash import Similarity, drop_near_duplicates
 from holdfast.llm.packing import pack_documents
 from holdfast.llm.quality import drop_low_quality, fit_quality_rules
-from holdfast.llm.secrets import redact_secrets
+from holdfast.llm.secret_scan import redact_secrets
 from holdfast.llm.suffix_dedup import remove_repeats
 from holdfast.llm.token_counts import count_tokens
 
