@@ -120,7 +120,13 @@ class Window:
 
     def gradient(self) -> np.ndarray:
         """Of the mean negative log-likelihood, propagated back to the start of this window. It uses the window up."""
-        weights, slope, size = self.weights, Weights(self.weights.shape), self.weights.shape.hidden
+        slope = Weights(self.weights.shape)
+        self._back_through_time(slope, self._back_through_output(slope))
+        return slope.flat / np.float32(max(len(self.order), 1))
+
+    def _back_through_output(self, slope: Weights) -> np.ndarray:
+        """Fill in the slopes of both softmax layers, and return the error of each state."""
+        weights, size = self.weights, self.weights.shape.hidden
         class_error, member_error = self.class_chances, self.member_chances
         class_error[self.true_class] -= 1
         member_error[self.true_member] -= 1
@@ -132,8 +138,11 @@ class Window:
             feature_error[rows] += error.T @ weights.to_member[k]
         state_error = np.zeros((self.inputs.size, size), np.float32)
         state_error[self.order] = feature_error
-        state_error = state_error.reshape(*self.inputs.shape, size).transpose(0, 2, 1)
+        return state_error.reshape(*self.inputs.shape, size).transpose(0, 2, 1)
 
+    def _back_through_time(self, slope: Weights, state_error: np.ndarray) -> None:
+        """Fill in the slopes of the gates and the embedding, from the last step to the first."""
+        weights, size = self.weights, self.weights.shape.hidden
         carried, input_error = np.zeros_like(self.state), np.empty((size, *self.inputs.shape), np.float32)
         gate_error = np.empty_like(self.gates[0])
         update_error, reset_error, proposal_error = gate_error.reshape(3, size, -1)
@@ -153,7 +162,6 @@ class Window:
         inputs = self.inputs.ravel().astype(np.intp)
         for feature, error in enumerate(input_error):
             slope.embedding[:, feature] = np.bincount(inputs, error.ravel(), weights.shape.symbols)
-        return slope.flat / np.float32(max(len(self.order), 1))
 
 
 def windows(weights: Weights, lanes: np.ndarray, steps: int) -> Iterator[Window]:

@@ -78,22 +78,35 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield distinct(hash_windows(words, min(width, len(words)))) if len(words) else words
 
 
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """For each coordinate, one number that stands for the coordinate and the lowest shingle in its order."""
+    lowest = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
+    for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
+        lowest = np.minimum(lowest, (shingles[first : first + _SHINGLES_AT_ONCE] * _PERMUTATIONS).min(axis=1))
+    return mix(lowest ^ _PERMUTATIONS[:, 0]).view(np.int64)
+
+
+def _sketch(signature: np.ndarray) -> np.ndarray:
+    """For each of the low bits of a coordinate, a number that has this bit of all coordinates."""
+    bits = signature.astype(np.uint8) >> np.arange(_SKETCH_BITS, dtype=np.uint8)[:, None] & 1
+    return np.packbits(bits).view(np.int64)
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which every shingle flips one bit (Sandes et al., 2020)."""
+    flips = np.bincount((shingles % _PARITY_BITS).view(np.int64), minlength=_PARITY_BITS)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
 def _sign(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, parities, lowest = [], [], np.full((len(batch), COORDINATES), np.iinfo(np.uint64).max, np.uint64)
-        for own, shingles in zip(lowest, _shingle_sets(batch["text"], width)):
-            sizes.append(len(shingles))
-            odd = np.bincount((shingles % _PARITY_BITS).view(np.int64), minlength=_PARITY_BITS) & 1
-            parities.append(np.packbits(odd.astype(bool)).view(np.int64))
-            for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
-                np.minimum(own, (shingles[first : first + _SHINGLES_AT_ONCE] * _PERMUTATIONS).min(axis=1), out=own)
-        postings = mix(lowest ^ _PERMUTATIONS.T)
-        planes = postings.astype(np.uint8)[:, None, :] >> np.arange(_SKETCH_BITS, dtype=np.uint8)[:, None] & 1
+        sets = list(_shingle_sets(batch["text"], width))
+        signatures = list(map(_signature, sets))
         added = {
-            "n_shingles": pa.array(sizes, pa.int64()),
-            "signature": pa.array(list(postings.view(np.int64)), pa.list_(pa.int64())),
-            "sketch": pa.array(list(np.packbits(planes, axis=2).view(np.int64)[:, :, 0]), pa.list_(pa.int64())),
-            "parity": pa.array(parities, pa.list_(pa.int64())),
+            "n_shingles": list(map(len, sets)),
+            "signature": signatures,
+            "sketch": list(map(_sketch, signatures)),
+            "parity": list(map(_parity, sets)),
         }
         yield pa.record_batch({name: batch[name] for name in ("doc_id", "hash_1", "hash_2")} | added)
 
@@ -253,7 +266,8 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     stars = connected_components(_confirmed(_pairs_with_leaders(members, similarity), texts, similarity))
     bridges = _confirmed(_pairs_across_components(with_component(members, stars), similarity), texts, similarity)
-    grouped = with_component(nodes.drop("signature", "sketch"), connected_components(stars.union(bridges)))
+    components = connected_components(stars.union(bridges))
+    grouped = with_component(nodes.select("node", "doc_id", "n_shingles", *_text_key()), components)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *_text_key(), "node")
     return with_totals(grouped, "component", first=F.min(rank))
 

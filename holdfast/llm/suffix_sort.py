@@ -164,41 +164,65 @@ def _equal_bytes(windows: np.ndarray, at: np.ndarray, room: np.ndarray, pairs: n
     return agreed
 
 
-def repeats_in_bucket(texts: list[bytes], lead_starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where in each run the windows that another run has too start and end. Both are equal if there are none.
+class _Bucket:
+    """The runs of one bucket, laid end to end in ``data``.
 
-    Neighbours in the suffix array agree longest after their leads. The order of the suffixes that
-    start further left follows from it, by regrouping stably on the nearest byte that differs.
+    Attributes:
+        before, after: for how many bytes around its lead a run agrees with the run that follows it in the order.
+        reach_before, reach_after: how far around its lead a run is known to be repeated.
     """
-    padding = bytes(length + 1)
-    data = np.frombuffer(b"".join([padding, *texts, padding]), np.uint8)
-    forwards, backwards = sliding_window_view(data, length + 1), sliding_window_view(data[::-1].copy(), length + 1)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    ends = len(padding) + np.cumsum(sizes)
-    leads = ends - sizes + lead_starts
-    room_after, mirrored = ends - leads, len(data) - leads
-    reach_before, reach_after, before, after = np.zeros((4, len(texts)), np.int64)
-    compared_with = np.full(len(texts), -1)
-
-    order, family = multikey_quicksort(data, leads, ends), np.zeros(len(texts), np.int64)
-    while len(order) > 1:
-        upper, lower, related = order[:-1], order[1:], family[:-1] == family[1:]
-        pairs = np.array([upper, lower])[:, related & (compared_with[upper] != lower)]
-        compared_with[pairs[0]] = pairs[1]
-        after[pairs[0]] = _equal_bytes(forwards, leads, room_after, pairs)
-        before[pairs[0]] = _equal_bytes(backwards, mirrored, lead_starts, pairs)
-        repeats = pairs[:, before[pairs[0]] + after[pairs[0]] >= length]
-        for side in repeats:
-            reach_before[side] = np.maximum(reach_before[side], before[repeats[0]])
-            reach_after[side] = np.maximum(reach_after[side], after[repeats[0]])
-
-        related &= after[upper] >= lead_length(length)
+
+    def __init__(self, texts: list[bytes], lead_starts: np.ndarray, length: int):
+        padding, sizes = bytes(length + 1), np.fromiter(map(len, texts), np.int64, len(texts))
+        self.length, self.lead_starts = length, lead_starts
+        self.data = np.frombuffer(b"".join([padding, *texts, padding]), np.uint8)
+        self.ends = len(padding) + np.cumsum(sizes)
+        self.leads = self.ends - sizes + lead_starts
+        self.before, self.after, self.reach_before, self.reach_after = np.zeros((4, len(texts)), np.int64)
+
+        self._compared_with = np.full(len(texts), -1)
+        self._forwards = sliding_window_view(self.data, length + 1), self.leads, self.ends - self.leads
+        mirrored = sliding_window_view(self.data[::-1].copy(), length + 1)
+        self._backwards = mirrored, len(self.data) - self.leads, lead_starts
+
+    def compare(self, pairs: np.ndarray) -> None:
+        """Compare those of the neighbours that have not been yet, and note the repeats among them."""
+        pairs = pairs[:, self._compared_with[pairs[0]] != pairs[1]]
+        before, after = _equal_bytes(*self._backwards, pairs), _equal_bytes(*self._forwards, pairs)
+        self._compared_with[pairs[0]], self.before[pairs[0]], self.after[pairs[0]] = pairs[1], before, after
+        repeated = before + after >= self.length
+        for runs in pairs[:, repeated]:
+            self.reach_before[runs] = np.maximum(self.reach_before[runs], before[repeated])
+            self.reach_after[runs] = np.maximum(self.reach_after[runs], after[repeated])
+
+    def step_left(self, order: np.ndarray, related: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Split each family of ``related`` neighbours by the nearest byte before their leads on which they differ.
+
+        The sort is stable, so each new family is the suffix array of the suffixes that start at that byte.
+        Runs that do not reach so far left drop out.
+        """
+        related = related & (self.after[order[:-1]] >= lead_length(self.length))
         family = np.append(0, np.cumsum(~related))
-        shared = np.full(family[-1] + 1, length)
-        np.minimum.at(shared, family[:-1][related], before[upper][related])
-        goes_on = shared[family] < lead_starts[order]
+        shared = np.full(family[-1] + 1, self.length)
+        np.minimum.at(shared, family[:-1][related], self.before[order[:-1][related]])
+
+        goes_on = shared[family] < self.lead_starts[order]
         order, family = order[goes_on], family[goes_on]
-        family = family * 256 + data[leads[order] - shared[family] - 1]
+        family = family * 256 + self.data[self.leads[order] - shared[family] - 1]
         regrouped = np.argsort(family, kind="stable")
-        order, family = order[regrouped], family[regrouped]
-    return lead_starts - reach_before, lead_starts + reach_after
+        return order[regrouped], np.diff(family[regrouped]) == 0
+
+
+def repeats_in_bucket(texts: list[bytes], lead_starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where in each run the windows that another run has too start and end. Both are equal if there are none.
+
+    Among runs that agree equally far before their leads, neighbours in the suffix array agree longest
+    after them. So only neighbours are compared, in ever smaller families.
+    """
+    bucket = _Bucket(texts, lead_starts, length)
+    order = multikey_quicksort(bucket.data, bucket.leads, bucket.ends)
+    related = np.ones_like(order[1:], bool)
+    while related.any():
+        bucket.compare(np.array([order[:-1][related], order[1:][related]]))
+        order, related = bucket.step_left(order, related)
+    return lead_starts - bucket.reach_before, lead_starts + bucket.reach_after
