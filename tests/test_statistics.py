@@ -6,11 +6,12 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import two_sided_normal_tail
-from holdfast.operators import significance
+from holdfast.operators import correlation, significance
 from holdfast.operators.correlation import correlation_matrix, high_correlation_pairs
 from tests.comparison import assert_same_rows, values
 
@@ -95,3 +96,12 @@ def test_chi_square_on_a_worked_example(table):
     assert_same_rows(results, [flag, ("always", 0, 0, 50, 33, None, 33 / 83, None, None, None, False)])
     assert values(significance.significant_features(results)) == ["flag"]
     assert values(significance.significant_features(results, alpha=0.01)) == []
+
+
+def test_a_partition_reports_its_moments_once_however_many_batches_it_has():
+    cells = np.random.default_rng(12).normal(1e6, size=(90, 3))
+    cells[:40, 1] = np.nan
+    whole = pa.record_batch(list(cells.T), ["a", "b", "c"])
+    (pooled,) = correlation._partition_moments(whole.slice(start, 30) for start in (0, 30, 60))
+    (at_once,) = correlation._partition_moments(iter([whole]))
+    assert len(pooled) == 6 and pooled.to_pandas().to_numpy() == pytest.approx(at_once.to_pandas().to_numpy())
