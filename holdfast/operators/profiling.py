@@ -118,7 +118,7 @@ def value_profile(df: DataFrame) -> DataFrame:
     as_number = {
         "string": "length({0})",
         "date": "unix_date({0})",
-        "timestamp_ntz": "timestampdiff(microsecond, timestamp_ntz'1970-01-01', {0})",
+        "timestamp_ntz": "cast({0} - timestamp_ntz'1970-01-01' as decimal(20,6)) * 1000000",
     }
 
     def cell(name: str, data_type: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.operators.profiling import value_profile
 from holdfast.plans.ingestion import load_analysis_tables
 from holdfast.schema import ACCOUNTS, CHURN_EVENTS, ENTITIES
 from holdfast.sources.csv import HeaderMismatch, read_csv_raw, read_csv_typed, write_csv
@@ -140,6 +141,11 @@ def test_delivered_csv_keeps_line_breaks_and_real_words_and_loses_missing_ones(s
     assert {name: tuple(rest) for name, _, *rest in rows(profile)} == dict(zip(CHURN_EVENTS.columns, figures))
 
 
+def test_times_are_summed_without_the_zone_of_the_session(table):
+    summer = table("moment timestamp_ntz", (datetime(1970, 7, 1, microsecond=1),), (None,))
+    assert rows(value_profile(summer)) == [("moment", 2, 1, 1, 181 * 86_400_000_000 + 1)]
+
+
 def test_a_store_lists_a_table_once_and_still_sees_what_others_write(spark, store, output, monkeypatch):
     Store(spark, output).note("marker", step=0)
     entries, listings = Folder.entries, []
