@@ -4,7 +4,8 @@
    A count of the leads spares the runs that nothing else can equal, so unique text is never sorted.
 2. Sampled splitters range-partition the other runs by their leads. Runs on a boundary are compared
    with its splitter.
-3. Each bucket is sorted by multikey quicksort, and neighbours are compared byte by byte.
+3. Each bucket is sorted by multikey quicksort, and neighbours are compared byte by byte. Only runs
+   with one lead can share a window, so a task takes its bucket a few sections of leads at a time.
 
 Hashes only decide what is worth sorting. Every reported repeat has been compared in full.
 """
@@ -12,6 +13,7 @@ Hashes only decide what is worth sorting. Every reported repeat has been compare
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -33,9 +35,13 @@ MIN_BYTES = 400
 BYTES_PER_BUCKET = 32 << 20
 # Up to so many buckets are added for size alone, which bounds the sample and the splitters.
 MAX_SIZED_BUCKETS = 1 << 15
+# A task holds about so many bytes of runs at a time, however large its bucket is. It changes no result.
+BYTES_PER_SORT = 32 << 20
 
+_SECTIONS = 1 << 16
 _SPANS = "array<struct<start:int,end:int>>"
 _SPAN_COLUMNS = "_id long, _hash long, start long, end long"
+_DEALT_COLUMNS = f"{_SPAN_COLUMNS}, text binary, lead long, to long, section long"
 
 
 def _documents(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], bytes]]:
@@ -134,8 +140,9 @@ def _document_parts(row: tuple[int, int], text: bytes, lone: set[int], splitters
 
 
 def _deal_runs(splitters: Splitters, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Address runs to their buckets. Repeats that are already known travel along, without text."""
+    """Address runs to their buckets and sections. Repeats that are already known travel along, without text."""
     number, sent = pa.int64(), Counter()
+    span_types = dict.fromkeys(("_id", "_hash", "start", "end"), number)
     for batch in batches:
         rows, spans = [], set()
         for (row, text), lone in zip(_documents(batch), batch["lone"].to_pylist()):
@@ -148,18 +155,34 @@ def _deal_runs(splitters: Splitters, batches: Iterator[pa.RecordBatch]) -> Itera
                     sent[part] += 1
                     if sent[part] > 2:
                         continue
-                rows.append((*row, part.offset, None, part.text, part.lead_start, splitters.bucket(part)))
-        rows += [(*row, start, end, None, None, row[1]) for row, start, end in _merged(spans)]
-        yield _batch(rows, _id=number, _hash=number, start=number, end=number, text=pa.binary(), lead=number, to=number)
+                address = splitters.bucket(part), zlib.crc32(part.lead()) % _SECTIONS
+                rows.append((*row, part.offset, None, part.text, part.lead_start, *address))
+        for row, start, end in _merged(spans):
+            rows.append((*row, start, end, None, None, row[1], (row[1] >> 32) % _SECTIONS))
+        yield _batch(rows, **span_types, text=pa.binary(), lead=number, to=number, section=number)
 
 
-def _sort_bucket(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = []
+def _whole_sections(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Gather rows that come in order of ``section`` into tables that end with the first section past ``size`` bytes."""
+    held, held_bytes = [], 0
     for batch in batches:
-        parts.append(batch.filter(batch["text"].is_valid()))
-        yield batch.filter(batch["text"].is_null()).select(["_id", "_hash", "start", "end"])
-    if parts:
-        runs = pa.Table.from_batches(parts)
+        if held_bytes >= size:
+            cut = int(np.searchsorted(batch["section"], held[-1]["section"][-1].as_py(), side="right"))
+            if cut < len(batch):
+                yield pa.Table.from_batches([*held, batch[:cut]])
+                held, held_bytes, batch = [], 0, batch[cut:]
+        held.append(batch)
+        held_bytes += batch.nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _sort_bucket(length: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parts in _whole_sections(batches, size):
+        yield from parts.filter(parts["text"].is_null()).select(["_id", "_hash", "start", "end"]).to_batches()
+        runs = parts.filter(parts["text"].is_valid())
+        if not len(runs):
+            continue
         ids, hashes, offsets, leads = (runs[name].to_numpy() for name in ("_id", "_hash", "start", "lead"))
         start, end = repeats_in_bucket(runs["text"].to_pylist(), leads, length)
         found = pa.record_batch({"_id": ids, "_hash": hashes, "start": offsets + start, "end": offsets + end})
@@ -198,9 +221,9 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, output: str = "rep
 
     marked = attach(docs.select("doc_id", "text"), _lone_runs(texts, min_bytes), key, lambda own: {"own": own})
     open_texts = marked.where(~F.col("own.all_lone").eqNullSafe(True)).select(*keyed, "own.lone")
-    runs = open_texts.mapInArrow(partial(_deal_runs, splitters), f"{_SPAN_COLUMNS}, text binary, lead long, to long")
-    dealt = runs.repartitionById(buckets, F.pmod("to", F.lit(buckets)).cast("int"))
-    spans = _maximal_spans(dealt.mapInArrow(partial(_sort_bucket, min_bytes), _SPAN_COLUMNS))
+    runs = open_texts.mapInArrow(partial(_deal_runs, splitters), _DEALT_COLUMNS)
+    dealt = runs.repartitionById(buckets, F.pmod("to", F.lit(buckets)).cast("int")).sortWithinPartitions("section")
+    spans = _maximal_spans(dealt.mapInArrow(partial(_sort_bucket, min_bytes, BYTES_PER_SORT), _SPAN_COLUMNS))
     return attach(docs, spans, key, lambda own: {output: F.coalesce(own["spans"], F.array().cast(_SPANS))})
 
 

@@ -7,11 +7,12 @@ from itertools import groupby
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import jobs, jobs_sql
+from holdfast.llm import jobs, jobs_sql, suffix_dedup
 from holdfast.llm.suffix_dedup import find_repeats, remove_repeats
 from holdfast.llm.suffix_sort import Run, Span, Splitters, find_runs, lead_length, multikey_quicksort, repeats_in_bucket
 from tests.comparison import assert_same_rows, rows
@@ -58,14 +59,19 @@ def test_multikey_quicksort_sorts(strings):
     assert [strings[index] for index in order] == sorted(strings)
 
 
+@pytest.mark.parametrize("lead_by_lead", [False, True])
 @settings(deadline=None, max_examples=150)
 @given(st.integers(), st.sampled_from([8, 13, 24, 40, 70]), st.sampled_from([b"ab", b"abcdefgh"]), st.integers(1, 9))
-def test_buckets_and_boundaries_lose_no_window_whichever_splitters_are_drawn(seed, length, alphabet, every):
+def test_buckets_and_boundaries_lose_no_window_whichever_splitters_are_drawn(
+    lead_by_lead, seed, length, alphabet, every
+):
     chance = Random(seed)
     passages = [bytes(chance.choices(alphabet, k=chance.randint(1, length))) for _ in range(6)]
     texts = [b"".join(chance.choices(passages, k=chance.randint(0, 12))) for _ in range(25)]
     runs = all_runs(texts, length)
     spans, buckets = dealt(runs, Splitters(runs[::every], length))
+    if lead_by_lead:
+        buckets = [list(same) for bucket in buckets for _, same in groupby(sorted(bucket, key=Run.lead), Run.lead)]
     for bucket in buckets:
         found = repeats_in_bucket([run.text for run in bucket], np.array([run.lead_start for run in bucket]), length)
         spans += [Span(run.row, run.offset + start, run.offset + end) for run, start, end in zip(bucket, *found)]
@@ -84,8 +90,18 @@ def test_a_passage_in_every_document_fills_no_bucket():
     assert sum(map(len, buckets)) < len(runs)
 
 
+def test_a_large_bucket_is_taken_in_small_parts_that_split_no_section():
+    sections = np.arange(10_000) // 70
+    parts = list(suffix_dedup._whole_sections(pa.table({"section": sections}).to_batches(50), size=4_000))
+    assert pa.concat_tables(parts)["section"].to_pylist() == sections.tolist()
+    assert sum(len(part["section"].unique()) for part in parts) == len(set(sections))
+    assert max(part.nbytes for part in parts) <= 4_000 + 8 * (50 + 70)
+
+
+@pytest.mark.parametrize("bytes_per_sort", [1, suffix_dedup.BYTES_PER_SORT])
 @pytest.mark.parametrize("length", [50, 400])
-def test_exactly_the_repeated_bytes_are_found(documents, as_at_scale, length):
+def test_exactly_the_repeated_bytes_are_found(documents, as_at_scale, monkeypatch, length, bytes_per_sort):
+    monkeypatch.setattr(suffix_dedup, "BYTES_PER_SORT", bytes_per_sort)
     just_enough, too_short, hot = "A" + "é" * (length // 2 - 1) + "Z", prose(1, 200)[:20], prose("hot", 90)
     texts = [f"{prose(n, 30)}{n}{just_enough}{n}{too_short}{n}" for n in range(2)]
     texts += [f"{prose(n, n)} {hot} {prose(-n, 40)}" for n in range(10, 70)]
