@@ -5,6 +5,7 @@ Every value here is drawn from a seeded random generator and opens nothing.
 
 from __future__ import annotations
 
+import base64
 import string
 import uuid
 from collections.abc import Iterator
@@ -21,6 +22,10 @@ _PLACEHOLDERS = ("your_api_key_here", "changeme", "<insert-token>", "${SECRET_VA
 _PLAIN_PATHS = (None, "web", "forum/thread", "src/client.py", "config/production.yml", ".env", "docs/setup.md")
 _SAMPLE_PATHS = ("tests/test_login.py", "docs/example.md", "fixtures/mock.json")
 _GENERATED_PATHS = ("package-lock.json", "go.sum", "CHANGELOG")
+# The labels of PEM blocks that must stay secret, and of those that are meant to be handed out.
+_PRIVATE_BLOCKS = ("PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
+_PUBLIC_BLOCKS = ("CERTIFICATE", "CERTIFICATE REQUEST", "PUBLIC KEY", "PGP PUBLIC KEY BLOCK", "PGP SIGNATURE")
+_LOGIN_SCHEMES = ("amqp", "ftp", "https", "mysql", "postgres", "redis")
 
 
 class _Inventor(Random):
@@ -44,6 +49,18 @@ class _Inventor(Random):
     def password(self) -> str:
         return self.letters(string.ascii_letters + string.digits + "!#%*", 10, 18)
 
+    def web_token(self) -> str:
+        claims = (f'{{"{name}":"{self.password()}"}}'.encode() for name in ("alg", "sub"))
+        return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in (*claims, self.randbytes(32)))
+
+    def armoured(self, labels: tuple[str, ...], body: str | None = None) -> str:
+        body = body or base64.encodebytes(self.randbytes(self.randint(48, 900))).decode()
+        return "-----BEGIN {0}-----\n{1}-----END {0}-----".format(self.choice(labels), body)
+
+    def login(self, password: str) -> str:
+        user, host = self.letters(string.ascii_lowercase, 0, 9), self.letters(string.ascii_lowercase, 2, 12)
+        return f"{self.choice(_LOGIN_SCHEMES)}://{user}:{password}@{host}.invalid"
+
     def identifier(self) -> str:
         words = self.choices(DICTIONARY, k=self.randint(2, 5))
         styles = ("".join(map(str.title, words)), "_".join(words).upper(), "/".join(words), ".".join(words))
@@ -55,6 +72,18 @@ class _Inventor(Random):
 
     def findings(self) -> Iterator[tuple[tuple, str, str, bool]]:
         """One of each kind: where it may lie, the wording around the value, the value, and the verdict."""
+        yield from self.named_or_bare()
+        yield from self.in_known_formats()
+
+    def in_known_formats(self) -> Iterator[tuple[tuple, str, str, bool]]:
+        elided = self.armoured(_PRIVATE_BLOCKS, body=self.choice(("...", f" {self.prose()} ")))
+        secrets, harmless = (self.armoured(_PRIVATE_BLOCKS), self.web_token()), (self.armoured(_PUBLIC_BLOCKS), elided)
+        for value in (*secrets, *harmless):
+            yield _PLAIN_PATHS, self.choice((value, self.assigned(SECRET_WORDS, value))), value, value in secrets
+        yield _PLAIN_PATHS, self.login(value := self.choice((self.password, self.digest))()), value, True
+        yield _PLAIN_PATHS, self.login(value := self.choice(_PLACEHOLDERS)), value, False
+
+    def named_or_bare(self) -> Iterator[tuple[tuple, str, str, bool]]:
         for value in (self.digest(), self.key(), self.password(), self.provider_key()):
             yield _PLAIN_PATHS + _SAMPLE_PATHS, self.assigned(SECRET_WORDS, value), value, True
         yield _PLAIN_PATHS, (value := self.provider_key()), value, True

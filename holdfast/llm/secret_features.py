@@ -26,11 +26,13 @@ DICTIONARY = tuple(
     token type update user value version view window write your""".split()
 )
 
+_ARMOURED = r"-----BEGIN [A-Z ]++-----(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----"
 _QUOTED = r"""(?<=[:=] ?["'])[^\s"']{8,}+(?=["'])"""
 _ASSIGNED = r"""(?<=[:=] ?)(?!/)[^\s"'@,;:=?&()]{8,}+={0,2}"""
 _UNBROKEN = r"(?=[\w+/-]{16})(?=.[a-z_+/-]*+[0-9A-Z])[\w+/-]++(?:\.[\w-]{16,}+){0,2}={0,2}"
-# A value of 8 characters or more after ":" or "=", or a run of 16 key characters with a digit or an inner capital.
-CANDIDATE_PATTERN = rf"(?<![\w+/-])(?:{_QUOTED}|{_ASSIGNED}|{_UNBROKEN})"
+# A whole PEM block, a value of 8 characters or more after ":" or "=", or a run of 16 key characters with a digit
+# or an inner capital.
+CANDIDATE_PATTERN = rf"(?<![\w+/-])(?:{_ARMOURED}|{_QUOTED}|{_ASSIGNED}|{_UNBROKEN})"
 
 
 def _any_of(words: Iterable[str]) -> str:
@@ -58,10 +60,14 @@ def features(value: Column, before: Column, after: Column, path: Column) -> dict
         "standstills": share(r"(.)(?=\1)"),
         "dictionary_coverage": share(f"(?i){_any_of(DICTIONARY)}"),
         "provider_prefix": value.rlike(f"^{_any_of(PROVIDER_PREFIXES)}"),
+        "armoured": value.startswith("-----BEGIN "),
+        "private_key": value.rlike("^-----BEGIN [A-Z ]*PRIVATE KEY"),
+        "web_token": value.rlike(r"^eyJ[\w-]++\.eyJ"),
         "specimen_path": path.rlike("(?i)test|example|sample|fixture|mock"),
         "generated_path": path.rlike(r"(?i)lock|\.sum$|changelog"),
         "settings_path": path.rlike(r"(?i)config|settings|\.env|credential"),
         "assigned": before.rlike(r"""[:=] ?["']?\z"""),
+        "in_login": before.rlike(r"://[^\s/:@]*:\z") & after.startswith("@"),
         "named_secret": named_by(SECRET_WORDS),
         "named_harmless": named_by(HARMLESS_WORDS),
         "specimen_nearby": F.concat_ws(" ", before, after).rlike(rf"(?i){_any_of(SPECIMEN_WORDS)}(?!\.)"),

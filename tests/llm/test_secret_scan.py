@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 
@@ -55,6 +56,38 @@ def test_secrets_are_located_and_masked_and_their_look_alikes_are_left(documents
     assert_same_rows(redact_secrets(docs, forest), expected)
 
 
+def armoured(kind: str, line_break: str = "\n") -> str:
+    body = base64.encodebytes(hashlib.shake_128(b"made up").digest(600)).decode()
+    return f"-----BEGIN {kind}-----\n{body}-----END {kind}-----".replace("\n", line_break)
+
+
+def test_private_keys_web_tokens_and_passwords_in_addresses_are_masked_whole(documents, forest):
+    parts = b'{"alg":"HS256"}', b'{"sub":"nobody","exp":1}', hashlib.sha256(b"made up").digest()
+    web_token = ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
+    leaks = [
+        ("copy this:\n{}\nand log in", armoured("RSA PRIVATE KEY")),
+        ('"private_key": "{}\\n",', armoured("PRIVATE KEY", line_break="\\n")),
+        ("postgres://reports:{}@db.invalid:5432/sales", "k7Rw2pXq9Lm4"),
+        ("redis://:{}@cache.invalid", DIGEST),
+        ("the reply was {} and no more", web_token),
+    ]
+    harmless = [
+        armoured("CERTIFICATE"),
+        armoured("PUBLIC KEY"),
+        "it runs from -----BEGIN PRIVATE KEY----- down to -----END PRIVATE KEY-----",
+        "postgres://reports:${DB_PASSWORD}@db.invalid/sales",
+        "write to mailto:anna.lindqvist84@mail.invalid",
+    ]
+    docs = documents(*enumerate([wording.format(value) for wording, value in leaks] + harmless))
+    masked = [wording.format(MASK) for wording, _ in leaks]
+    assert values(redact_secrets(docs, forest).orderBy("doc_id"), "text") == masked + harmless
+
+
+def test_armour_that_never_ends_is_passed_over(documents, forest):
+    opening = "-----BEGIN PRIVATE KEY-----\n"
+    assert rows(scan_secrets(documents((1, opening * 20_000), (2, opening + "a-b " * 200_000)), forest)) == []
+
+
 def test_a_text_of_nothing_but_secrets(documents, forest):
     (redacted,) = redact_secrets(documents((1, f"token={DIGEST}\n" * 20_000)), forest).collect()
     assert redacted.text == f"token={MASK}\n" * 20_000
