@@ -41,7 +41,7 @@ def _never_joined(transducer: PieceTransducer) -> np.ndarray:
     """The pairs of bytes that no piece holds, between which every path returns to the lexicon's root."""
     # Without byte pieces, a run of unknown characters is one piece and must not be cut.
     apart = np.full((256, 256), bool(transducer.byte_ids))
-    pieces = np.frombuffer(b"\xff".join(text.encode() for text in transducer.pieces), np.uint8)
+    pieces = np.frombuffer(b"\xff".join(text.encode() for text in transducer.pieces | transducer.user_pieces), np.uint8)
     apart[pieces[:-1], pieces[1:]] = False
     # The normaliser must see spaces in their context, and a character stays whole.
     apart[ord(" ")] = apart[:, ord(" ")] = apart[:, 0x80:0xC0] = False
@@ -49,7 +49,8 @@ def _never_joined(transducer: PieceTransducer) -> np.ndarray:
 
 
 def _encode_batch(transducer: PieceTransducer, apart: np.ndarray, paths: Memo, texts: list[str]) -> pa.Array:
-    pretokens, bounds = split_pretokens(texts, apart)
+    mapped = list(map(transducer.character_map.rewrite, texts)) if transducer.character_map else texts
+    pretokens, bounds = split_pretokens(mapped, apart)
     strings, chosen = different(pretokens), pretokens.indices.to_numpy().copy()
     outputs = list(map(paths.__getitem__, strings))
     # Only the first pre-token of a text meets the normaliser in its start state.
@@ -57,6 +58,9 @@ def _encode_batch(transducer: PieceTransducer, apart: np.ndarray, paths: Memo, t
         outputs.append(array("i", transducer.shortest_path(strings[chosen[first]], opens_text=True)).tobytes())
         chosen[first] = len(outputs) - 1
     ids = [np.frombuffer(packed, np.int32) for packed in _joined(pa.array(outputs, pa.binary()), chosen, bounds)]
+    for row in np.flatnonzero(np.diff(bounds) == 0).tolist():
+        if texts[row]:
+            ids[row] = np.int32(transducer.erased_path())
     return pa.array(ids, pa.list_(pa.int32()))
 
 
@@ -107,7 +111,8 @@ def decode_pieces(
 ) -> DataFrame:
     """Add ``output``: the text of the piece ids in the column ``ids``.
 
-    Decoding undoes encoding, except that U+2581 comes back as a space and squeezed spaces stay so.
+    Decoding undoes encoding, except that U+2581 comes back as a space, and mapped characters and
+    squeezed spaces stay so.
     Control pieces write nothing, null and unknown ids write the model's mark for the unknown, and
     bytes that are no UTF-8 become U+FFFD. A null array gives an empty text.
     """

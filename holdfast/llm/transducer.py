@@ -1,20 +1,22 @@
 """A SentencePiece model compiled to a weighted finite-state transducer from characters to piece ids.
 
-Three machines are chained. The *normaliser* adds the leading marker and escapes or squeezes spaces.
-The *lexicon* is a trie that returns to its root whenever it emits a piece, with a fallback arc that
-emits the bytes of a character it lacks. The *grammar* weighs a piece given the one before it.
+Three machines are chained. The *normaliser* applies the model's character map, adds the leading
+marker and escapes or squeezes spaces. The *lexicon* is a trie that returns to its root whenever it
+emits a piece, with a fallback arc that emits the bytes of a character it lacks. The *grammar* weighs
+a piece given the one before it.
 
 For a unigram model that weight is the piece's negated score. A BPE model gives a sequence exactly if
 it would give each adjacent pair in it (Berglund et al., 2024), so such pairs weigh nothing and all
-others infinity.
+others infinity. Its user-defined pieces never merge, so every path takes their arcs.
 """
 
 from __future__ import annotations
 
 from math import inf
 
-from sentencepiece import sentencepiece_model_pb2
+from sentencepiece import SentencePieceNormalizer, sentencepiece_model_pb2
 
+from holdfast.llm.character_map import CharacterMap, longest_of
 from holdfast.llm.pretokens import Memo
 from holdfast.runtime import ship_with_tasks
 
@@ -31,8 +33,10 @@ class PieceTransducer:
     """Build it with :func:`compile_model`.
 
     Attributes:
+        character_map: what whole texts pass through before they are cut into pre-tokens, if anything.
         normaliser: by state and whether the character is a space, the next state and what is written.
         pieces: the ids of the ordinary pieces by their text.
+        user_pieces: the same for the user-defined pieces.
         costs: by id, the negated score, which is the merge rank in a BPE model.
         byte_ids: the ids of the 256 byte pieces, or none if unknown characters give ``unknown_id``.
         surfaces: by id, the bytes that the inverted transducer writes.
@@ -40,8 +44,10 @@ class PieceTransducer:
 
     def __init__(
         self,
+        character_map: CharacterMap | None,
         normaliser: list[list[tuple[int, str]]],
         pieces: dict[str, int],
+        user_pieces: dict[str, int],
         costs: list[float],
         byte_ids: list[int],
         unknown_id: int,
@@ -50,7 +56,8 @@ class PieceTransducer:
     ):
         self.normaliser, self.pieces, self.costs = normaliser, pieces, costs
         self.byte_ids, self.unknown_id, self.surfaces = byte_ids, unknown_id, surfaces
-        self.adds_prefix = bool(normaliser[_START][False][1])
+        self.character_map, self.user_pieces, self._user_piece = character_map, user_pieces, longest_of(user_pieces)
+        self.adds_prefix, self._squeezes = bool(normaliser[_START][False][1]), len(normaliser) > _AFTER_SPACE
         self._fallback_cost = max(costs[piece] for piece in pieces.values()) + _UNKNOWN_PENALTY
         self._texts = {piece: text for text, piece in pieces.items()} if is_bpe else {}
         self._merges, self._pair_weights = Memo(self._merge_steps), Memo(self._pair_weight)
@@ -109,10 +116,27 @@ class PieceTransducer:
     def shortest_path(self, pretoken: str, opens_text: bool = False) -> list[int]:
         """Compose a pre-token with the transducer, and give the output of its cheapest path in the (min, +) semiring.
 
+        The pre-token has passed the character map.
+        """
+        text = self._normalise(pretoken, _START if opens_text else _INSIDE)
+        if not self.user_pieces:
+            return self._cheapest_pieces(text)
+        first, *parts = self._user_piece.split(text)
+        path = self._cheapest_pieces(first)
+        for user_piece, between in zip(parts[::2], parts[1::2]):
+            path += [self.user_pieces[user_piece], *self._cheapest_pieces(between)]
+        return path
+
+    def erased_path(self) -> list[int]:
+        """The output for a text of which the character map leaves nothing: at most the leading marker."""
+        return [] if self._squeezes or not self.adds_prefix else self.shortest_path(" ")
+
+    def _cheapest_pieces(self, text: str) -> list[int]:
+        """Relax the arcs of the lexicon over normalised text.
+
         One state a position is enough: unigram weights ignore the piece before, and under BPE only one
         path to each position is finite.
         """
-        text = self._normalise(pretoken, _START if opens_text else _INSIDE)
         size, root, weights = len(text), self._root, self._pair_weights
         distance, came_from, emitted = [0.0] + [inf] * size, [0] * (size + 1), [_NO_PIECE] * (size + 1)
         for start in range(size):
@@ -156,12 +180,16 @@ def compile_model(serialized: bytes) -> PieceTransducer:
     for number, piece in enumerate(model.pieces):
         ids[piece.type][piece.piece] = number
 
+    pieces, user_pieces = ids[kinds.NORMAL], ids[kinds.USER_DEFINED]
     unsupported = {
         "word and character models": training.model_type not in (training.UNIGRAM, training.BPE),
-        "character maps": normalising.precompiled_charsmap or not normalising.escape_whitespaces,
-        "user-defined and unused pieces": ids[kinds.USER_DEFINED] or ids[kinds.UNUSED],
+        "unescaped spaces": not normalising.escape_whitespaces,
+        "markers at the end of words": training.treat_whitespace_as_suffix,
+        "character maps for decoding": model.denormalizer_spec.precompiled_charsmap,
+        "unused pieces": ids[kinds.UNUSED],
+        "user-defined pieces in unigram models": training.model_type == training.UNIGRAM and user_pieces,
         "positive unigram scores": training.model_type == training.UNIGRAM and any(p.score > 0 for p in model.pieces),
-        "pieces that span words": any(MARKER in text.lstrip(MARKER) for text in ids[kinds.NORMAL]),
+        "pieces that span words": any(MARKER in text.lstrip(MARKER) for text in pieces | user_pieces),
     }
     if found := [feature for feature, used in unsupported.items() if used]:
         raise ValueError(f"not supported: {', '.join(found)}")
@@ -169,11 +197,16 @@ def compile_model(serialized: bytes) -> PieceTransducer:
     def surface(kind: int, text: str) -> bytes:
         if kind == kinds.BYTE:
             return bytes.fromhex(text[3:5])
-        return {kinds.NORMAL: text.replace(MARKER, " "), kinds.UNKNOWN: training.unk_surface}.get(kind, "").encode()
+        if kind in (kinds.NORMAL, kinds.USER_DEFINED):
+            return text.replace(MARKER, " ").encode()
+        return training.unk_surface.encode() if kind == kinds.UNKNOWN else b""
 
+    rules = normalising.precompiled_charsmap and dict(SentencePieceNormalizer(model_proto=serialized).decompile())
     return PieceTransducer(
+        character_map=CharacterMap(rules, user_pieces) if rules else None,
         normaliser=_compile_normaliser(MARKER * normalising.add_dummy_prefix, normalising.remove_extra_whitespaces),
-        pieces=ids[kinds.NORMAL],
+        pieces=pieces,
+        user_pieces=user_pieces,
         costs=[-piece.score for piece in model.pieces],
         byte_ids=[ids[kinds.BYTE][f"<0x{byte:02X}>"] for byte in range(256 * training.byte_fallback)],
         unknown_id=min(ids[kinds.UNKNOWN].values()),

@@ -6,7 +6,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from holdfast.llm import jobs
@@ -17,6 +17,8 @@ from tests.comparison import assert_same_rows, rows, values
 from tests.llm.texts import CLASHING, ODD_ROWS
 
 TRICKY = (" ", " ", "   ", " " * 17, "▁", "\n", "\r", ";", "a", "aaa", "the", "tion", "=", "====", "é", "7", "漢", "🧬")
+# Characters that the standard maps widen, compose, fold, erase or turn into spaces.
+MAPPED = ("Ａ", "ﬁ", "½", "e", "E", "́", "̣", "ᄀ", "ᅡ", "ᆨ", "\x01", "\t", "\xa0", "¨", "ｶ", "ﾞ")
 
 
 @pytest.fixture
@@ -74,9 +76,27 @@ def test_read_as_a_unigram_model_the_path_has_the_best_score(model):
         assert sum(map(other.get_score, paths[0])) == pytest.approx(sum(map(other.get_score, paths[1])))
 
 
+@pytest.mark.parametrize(("rule", "squeeze"), [("identity", False), ("nmt_nfkc", True), ("nmt_nfkc_cf", False)])
+def test_character_maps_and_user_defined_pieces_follow_the_library(model, documents, rule, squeeze):
+    standard = ModelProto.FromString(SentencePieceNormalizer(rule_name=rule).serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = standard.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = squeeze
+    user_pieces = ("<Sep>", "<Sep>Ａ", "\n\n", "🧬7", "▁ﬁ=")
+    for text in user_pieces:
+        model.pieces.add(piece=text, type=model.SentencePiece.USER_DEFINED)
+    serialized = model.SerializeToString()
+    compiled, other = compile_model(serialized), SentencePieceProcessor(model_proto=serialized)
+
+    texts = ["", "\x01", *tricky_texts((*TRICKY, *MAPPED, *user_pieces, "<Se"), 2_000)]
+    found = decode_pieces(encode_pieces(documents(*enumerate(texts)), compiled), compiled).orderBy("doc_id").collect()
+    assert [row.piece_ids for row in found] == other.encode(texts)
+    assert all("<Sep>" in row.decoded for row in found if "<Sep>" in row.text)
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused(model):
+    model.trainer_spec.model_type, model.trainer_spec.treat_whitespace_as_suffix = model.trainer_spec.UNIGRAM, True
     model.pieces[300].type = model.SentencePiece.USER_DEFINED
-    with pytest.raises(ValueError, match="user-defined"):
+    with pytest.raises(ValueError, match="end of words, user-defined"):
         compile_model(model.SerializeToString())
 
 
