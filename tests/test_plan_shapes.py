@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.catalog import jobs
-from holdfast.domain import layers, summaries
+from holdfast.domain import layers, marts, summaries
 from holdfast.plans.integration import store_customer_base
-from holdfast.reports import quality
+from holdfast.reports import profiles, quality, usage
 from holdfast.schema import ENTITIES, FEATURE_USAGE
 from holdfast.sources.tables import Tables, read_raw_tables, read_tables
+from tests.comparison import assert_same_rows, rows
 
 # The JVM interprets, and never compiles, methods of more bytecode than this.
 JIT_LIMIT = 8_000
@@ -77,6 +78,29 @@ def test_the_customer_base_reads_the_usage_log_once(spark, small, store):
     assert rows_read.value == tables.usage.count()
 
 
+def test_the_subscription_mart_scans_the_usage_log_once_where_ids_may_repeat(spark, small):
+    mart = marts.subscription_mart(Tables(read_tables(spark, small).__getitem__))
+    assert plan(mart).count("feature_usage.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        profiles.entity_summary_profile,
+        lambda tables, adoption: usage.usage_by_plan(tables.usage, tables.subscriptions, adoption),
+    ],
+    ids=["entity_summary_profile", "usage_by_plan"],
+)
+def test_a_stored_adoption_summary_spares_a_report_the_usage_log(spark, small, store, report):
+    tables = read_tables(spark, small)
+    from_summary = report(tables, store.replace("adoption", summaries.feature_adoption(tables.usage)))
+    assert_same_rows(from_summary, rows(report(tables, None)))
+
+    unreadable = tables.usage.withColumn("feature_name", F.raise_error("usage_id").cast("string"))
+    without_log = Tables(lambda entity: unreadable if entity is FEATURE_USAGE else tables[entity])
+    assert_same_rows(report(without_log, store.read("adoption")), rows(from_summary))
+
+
 @pytest.mark.parametrize(
     ("job", "unused"),
     [
