@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named
-from holdfast.llm.corpus import read_corpus_table, text_bytes
+from holdfast.llm.corpus import attach, read_corpus_table, releasing_shuffles, row_key, stash, text_bytes
 from holdfast.llm.embedding_dedup import near_duplicate_vectors
 from holdfast.llm.language_model import fit_language_model, score_documents
 from holdfast.llm.licenses import scan_licenses
@@ -17,7 +17,7 @@ from holdfast.llm.quality import fit_quality_rules, judge_quality
 from holdfast.llm.secret_examples import starter_findings
 from holdfast.llm.secret_scan import fit_secret_forest, scan_secrets
 from holdfast.llm.sentence_pieces import encode_pieces, load_transducer
-from holdfast.llm.suffix_dedup import find_repeats, without_spans
+from holdfast.llm.suffix_dedup import find_repeated_words, find_repeats, without_spans
 from holdfast.llm.token_counts import count_tokens, index_tokens
 
 
@@ -25,6 +25,10 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_corpus_table(spark, source).select("doc_id", "text")
 
 
+def _total_length(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def reviewed_secret_forest(session: SparkSession, folder: str) -> RandomForestClassificationModel:
     """A forest trained on the folder's table ``reviewed_secrets`` or, if it has none, on the starter findings."""
     try:
@@ -35,15 +39,25 @@ def reviewed_secret_forest(session: SparkSession, folder: str) -> RandomForestCl
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
-    """How many bytes of each document lie in 400-byte strings that occur twice, and a digest of the rest."""
-    spans = F.col("repeats")
+    """How many bytes of each document lie in 400-byte strings that occur twice, and a digest of the rest.
+
+    A passage of over 50 words can be too short to be cut. ``n_passage_words`` counts the words in all
+    such passages that occur twice, cut or not.
+    """
+    docs, key, spans = _texts(spark, source), row_key(), F.col("repeats")
+    # The two sorts take turns, so that the disks hold the shuffle files of only one.
+    with releasing_shuffles(spark):
+        # With the key taken first, the texts need not travel to their ranges.
+        passages = find_repeated_words(docs.withColumns(key), min_words=51)
+        counts = stash(passages.select(*key, _total_length(spans).alias("words")).distinct())
     digest = named(
         n_bytes=F.length(text_bytes()).cast("long"),
-        n_removed=F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]),
+        n_removed=_total_length(spans),
         n_spans=F.size(spans).cast("long"),
         kept_sha256=F.sha2(without_spans(spans), 256),
     )
-    return find_repeats(_texts(spark, source), min_bytes=400).select("doc_id", *digest)
+    cut = find_repeats(docs, min_bytes=400).select("doc_id", "text", *digest)
+    return attach(cut, counts, key, lambda own: {"n_passage_words": own["words"]}).drop("text")
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:

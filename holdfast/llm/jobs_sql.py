@@ -6,7 +6,7 @@ _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 _PLAIN_WORDS = _WORDS.format("text")
 _LOWER_WORDS = _WORDS.format(f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')")
 
-REPEATED_PASSAGES_SQL = """
+REPEATED_PASSAGES_SQL = f"""
 WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS bytes, octet_length(bytes) AS n_bytes FROM documents),
 windows AS (
     SELECT doc_id, place, md5_number(bytes[place + 1 : place + 400]) AS digest
@@ -22,12 +22,23 @@ spans AS (
 listed AS (
     SELECT doc_id, sum(last - first) AS n_removed, count(*) AS n_spans,
         list(first ORDER BY first) AS firsts, list(last ORDER BY last) AS lasts
-    FROM spans GROUP BY doc_id)
+    FROM spans GROUP BY doc_id),
+worded AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+word_windows AS (
+    SELECT doc_id, place, md5_number(array_to_string(words[place + 1 : place + 51], ' ')) AS digest
+    FROM (SELECT doc_id, words, unnest(range(len(words) - 50)) AS place FROM worded)),
+passages AS (SELECT doc_id, place FROM word_windows QUALIFY count(*) OVER (PARTITION BY digest) > 1),
+counted AS (
+    SELECT doc_id, sum(least(step, 51)) AS n_passage_words
+    FROM (SELECT doc_id, coalesce(place - lag(place) OVER (PARTITION BY doc_id ORDER BY place), 51) AS step
+        FROM passages)
+    GROUP BY doc_id)
 SELECT doc_id, n_bytes, coalesce(n_removed, 0)::BIGINT AS n_removed, coalesce(n_spans, 0) AS n_spans,
     sha256(unhex(array_to_string(
         [hex(bytes[gap[1] + 1 : gap[2]]) FOR gap IN list_zip(list_prepend(0, lasts), list_append(firsts, n_bytes))], ''
-    ))) AS kept_sha256
-FROM texts LEFT JOIN listed USING (doc_id)
+    ))) AS kept_sha256,
+    coalesce(n_passage_words, 0)::BIGINT AS n_passage_words
+FROM texts LEFT JOIN listed USING (doc_id) LEFT JOIN counted USING (doc_id)
 """
 
 NEAR_DUPLICATE_DOCUMENTS_SQL = f"""

@@ -7,7 +7,8 @@
 3. Each bucket is sorted by multikey quicksort, and neighbours are compared byte by byte. Only runs
    with one lead can share a window, so a task takes its bucket a few sections of leads at a time.
 
-Hashes only decide what is worth sorting. Every reported repeat has been compared in full.
+Hashes only decide what is worth sorting. Every reported range of bytes has been compared in full.
+Repeated words are found by the same sort, over texts in which a code stands for each word.
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named
-from holdfast.llm.corpus import attach, bound_batches, row_key, spare_name, text_bytes, with_derived
+from holdfast.llm.corpus import attach, bound_batches, row_key, spare_name, stash, text_bytes, with_derived
 from holdfast.llm.suffix_sort import SAMPLES_PER_BUCKET, Run, Span, Splitters, find_runs, lead_length, repeats_in_bucket
+from holdfast.llm.words import hash_words
 from holdfast.runtime import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 # There is a bucket for so many bytes of text, or for each shuffle partition if those are more.
 BYTES_PER_BUCKET = 32 << 20
 # Up to so many buckets are added for size alone, which bounds the sample and the splitters.
@@ -39,6 +42,7 @@ MAX_SIZED_BUCKETS = 1 << 15
 BYTES_PER_SORT = 32 << 20
 
 _SECTIONS = 1 << 16
+_CODE_BYTES = 5
 _SPANS = "array<struct<start:int,end:int>>"
 _SPAN_COLUMNS = "_id long, _hash long, start long, end long"
 _DEALT_COLUMNS = f"{_SPAN_COLUMNS}, text binary, lead long, to long, section long"
@@ -227,6 +231,34 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, output: str = "rep
     return attach(docs, spans, key, lambda own: {output: F.coalesce(own["spans"], F.array().cast(_SPANS))})
 
 
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Each text with the leading bytes of a hash for every word, and nothing between them."""
+    hashes = (words.astype(">u8").view(np.uint8).reshape(-1, 8) for words in hash_words(texts.to_pylist()))
+    return pa.array([words[:, :_CODE_BYTES].tobytes() for words in hashes], pa.binary())
+
+
+def _whole_words(span: Column) -> Column:
+    """A range of codes as a range of words. Part of a code may agree by chance at either end, and is left out."""
+    return F.struct(*named(start=F.ceil(span["start"] / _CODE_BYTES), end=F.floor(span["end"] / _CODE_BYTES)))
+
+
+def find_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, output: str = "repeats") -> DataFrame:
+    """Add ``output``: the maximal word ranges of ``text`` covered by ``min_words`` in a row that start elsewhere too.
+
+    A passage is found however short its words are, and whatever white space lies between them.
+    Words are compared as 40-bit hashes: no repeat is missed, and two different words pass for the
+    same about once in 10^12 times. Rows, columns and occurrences are treated as by :func:`find_repeats`.
+    """
+    if not 2 <= min_words <= 10_000:
+        raise ValueError("min_words must lie between 2 and 10,000")
+    bound_batches(docs.sparkSession)
+    key = row_key()
+    coded = stash(docs.select("doc_id", *named(**key, text=F.arrow_udf(_word_codes, "binary")(text_bytes()))))
+    found = find_repeats(coded.withColumn("text", F.col("text").cast("string")), min_words * _CODE_BYTES)
+    spans = found.select(*key, F.transform("repeats", _whole_words).cast(_SPANS).alias("spans")).distinct()
+    return attach(docs, spans, key, lambda own: {output: own["spans"]})
+
+
 def without_spans(spans: Column, whole_characters: bool = False) -> Column:
     """The bytes of ``text`` outside ``spans``. With ``whole_characters``, what is left of a cut character goes too."""
 

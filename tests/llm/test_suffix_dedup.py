@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import groupby
 from random import Random
 
@@ -13,10 +14,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm import jobs, jobs_sql, suffix_dedup
-from holdfast.llm.suffix_dedup import find_repeats, remove_repeats
+from holdfast.llm.corpus import releasing_shuffles
+from holdfast.llm.suffix_dedup import find_repeated_words, find_repeats, remove_repeats
 from holdfast.llm.suffix_sort import Run, Span, Splitters, find_runs, lead_length, multikey_quicksort, repeats_in_bucket
 from tests.comparison import assert_same_rows, rows
-from tests.llm.texts import CLASHING, ODD_ROWS, prose, with_changes
+from tests.llm.texts import CLASHING, ODD_ROWS, prose, with_changes, words_of
 
 
 def covered_bytes(texts: list[bytes], length: int) -> list[set[int]]:
@@ -35,6 +37,12 @@ def expected_spans(docs: list[tuple], length: int) -> list[tuple]:
     return [(*doc, spans(places)) for doc, places in zip(docs, covered, strict=True)]
 
 
+def expected_word_spans(docs: list[tuple], length: int) -> list[tuple]:
+    covered = covered_bytes([tuple(words_of(text)) for _, text in docs], length)
+    edges = [sorted(places ^ {place + 1 for place in places}) for places in covered]
+    return [(*doc, list(zip(own[::2], own[1::2]))) for doc, own in zip(docs, edges, strict=True)]
+
+
 def all_runs(texts: list[bytes], length: int) -> list[Run]:
     return [
         Run((number, 0), start, text[start:end], lead - start, lead - start + lead_length(length))
@@ -122,6 +130,37 @@ def test_one_row_repeated_so_often_that_it_is_every_splitter(documents):
     assert_same_rows(find_repeats(documents(*docs)), expected_spans(docs, 400))
 
 
+@pytest.mark.parametrize("length", [2, 51])
+def test_exactly_the_repeated_words_are_found(documents, as_at_scale, length):
+    just_enough, too_short, spaced = prose("enough", length), prose("short", length - 1), prose("spaced", 60)
+    # Among so many neighbouring words, some have codes that start or end alike.
+    texts = [f"a{n} {just_enough} b{n} {too_short} c{n}" for n in range(200)]
+    texts += [with_changes(prose("near", 250), 7 * n) for n in range(30)]
+    texts += [spaced, spaced.replace(" ", "\r\n\t"), spaced.upper(), "x " * length, "y " * (length + 1)]
+    docs = list(enumerate(texts))
+    assert_same_rows(find_repeated_words(documents(*docs), length), expected_word_spans(docs, length))
+
+
+def test_repeated_words_of_odd_rows_and_of_none(odd_docs, documents):
+    found = find_repeated_words(odd_docs.withColumn("repeats", odd_docs.text))
+    expected = [(*row, *["mine"] * len(CLASHING), spans) for *row, spans in expected_word_spans(ODD_ROWS, 51)]
+    assert_same_rows(found, expected)
+    assert rows(find_repeated_words(documents())) == []
+
+
+def test_releasing_shuffles_leaves_the_session_as_it_was(spark, configure):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with pytest.raises(OSError), releasing_shuffles(spark):
+        assert spark.conf.get(setting) == "true"
+        raise OSError("lost")
+    assert spark.conf.get(setting, None) is None
+
+    configure({setting: "false"})
+    with releasing_shuffles(spark):
+        assert spark.conf.get(setting) == "false"
+    assert spark.conf.get(setting, None) == "false"
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_rows(documents):
     # The letters on either side of the passage differ, but share one of their two bytes.
     passage = prose("passage", 40)
@@ -135,3 +174,15 @@ def test_no_rows(documents):
 
 def test_the_job_matches_its_statement(spark, small, sql_rows):
     assert_same_rows(jobs.repeated_passages(spark, small), sql_rows(small, jobs_sql.REPEATED_PASSAGES_SQL))
+
+
+def test_the_job_counts_passages_of_over_fifty_words_that_are_too_short_to_cut(spark, documents, tmp_path):
+    # Made-up passages of two-digit words: 51 take up 152 bytes.
+    over_fifty, fifty = " ".join(map(str, range(10, 61))), " ".join(map(str, range(99, 49, -1)))
+    texts = [f"a {over_fifty} b", f"c {over_fifty} d", f"e {fifty} f", f"g {fifty} h", prose("alone", 300)]
+    documents(*enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, len(text.encode()), 0, 0, sha256(text.encode()).hexdigest(), n_passage_words)
+        for doc_id, (text, n_passage_words) in enumerate(zip(texts, [51, 51, 0, 0, 0], strict=True))
+    ]
+    assert sorted(rows(jobs.repeated_passages(spark, str(tmp_path)))) == expected
